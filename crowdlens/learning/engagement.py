@@ -3,9 +3,9 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,16 @@ def _log_scale(count: ColumnOrName) -> Column:
     return F.log1p(F.greatest(count, F.lit(0)))
 
 
+def _examples(rows: DataFrame, label: Column) -> DataFrame:
+    return rows.select(array_to_vector(F.col("features")).alias("features"), label.alias("label"))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model as a plain expression over `features`, so that no model object is shipped."""
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum(F.col("features")[index] * weight for index, weight in weights) + model.intercept
+
+
 def _track_records(posts: DataFrame, average: float) -> DataFrame:
     """Per post, how far above average its author's, community's and tags' training posts did.
 
@@ -61,7 +71,7 @@ def _track_records(posts: DataFrame, average: float) -> DataFrame:
     return (
         join_lookup(rows, records, ["trait"], "left")
         .groupBy(*kept)
-        .agg(array_to_vector(F.array(*features)).alias("features"))
+        .agg(F.array(*features).alias("features"))
     )
 
 
@@ -84,11 +94,9 @@ def predict_breakouts(posts: DataFrame, cutoff: datetime, threshold: int = 500)
         scored = labelled.withColumn("probability", F.lit(base_rate or 0.0))
     else:
         examples = materialize(_track_records(labelled, average))
-        training = examples.where("training").withColumn("label", label)
+        training = _examples(examples.where("training"), label)
         model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training)
-        scored = model.transform(examples).withColumn(
-            "probability", vector_to_array(F.col("probability"))[1]
-        )
+        scored = examples.withColumn("probability", 1 / (1 + F.exp(-_linear_score(model))))
     return scored.where(~F.col("training")).select("id", "is_breakout", "probability")
 
 
@@ -117,7 +125,7 @@ def _growth_features() -> Column:
     )
     oddities = (age < 0, first < 0, first == 0, F.isnull("score"), F.isnull("num_comments"))
     flags = (oddity.cast("double") for oddity in oddities)
-    return array_to_vector(F.array(_log_scale(first), *youth, *flags))
+    return F.array(_log_scale(first), *youth, *flags)
 
 
 def forecast_engagement(fetched: DataFrame, cutoff: datetime, hours: int = 10) -> DataFrame:
@@ -137,12 +145,11 @@ def forecast_engagement(fetched: DataFrame, cutoff: datetime, hours: int = 10) -
     )
     start = _log_scale("first_engagement")
     training = posts.where(F.col("training") & F.col("later_engagement").isNotNull())
-    if training.isEmpty():
-        grown = posts.withColumn("prediction", F.lit(0.0))
-    else:
-        examples = training.withColumn("label", _log_scale("later_engagement") - start)
-        grown = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples).transform(posts)
-    level = F.least(F.greatest(start + F.col("prediction"), F.lit(0.0)), F.lit(_MAX_LOG_ENGAGEMENT))
-    return grown.where(~F.col("training")).select(
+    growth = F.lit(0.0)
+    if not training.isEmpty():
+        examples = _examples(training, _log_scale("later_engagement") - start)
+        growth = _linear_score(LinearRegression(solver="normal", regParam=_RIDGE).fit(examples))
+    level = F.least(F.greatest(start + growth, F.lit(0.0)), F.lit(_MAX_LOG_ENGAGEMENT))
+    return posts.where(~F.col("training")).select(
         "id", "first_engagement", "later_engagement", F.expm1(level).alias("forecast")
     )

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,14 +102,14 @@ def profile_records(profiles: DataFrame, signals: Sequence[str] = STANDARD_SIGNA
 
 def export_posts(posts: DataFrame, folder: str) -> Export:
     """Export the post table under `folder`, which is created if absent."""
-    return _export(post_records(posts), folder, POST_TABLE)
+    return _export(post_records(posts), posts.count(), f"{folder}/{POST_TABLE}")
 
 
 def export_profiles(
     profiles: DataFrame, folder: str, signals: Sequence[str] = STANDARD_SIGNALS
 ) -> Export:
     """Export the profile table under `folder`, which is created if absent."""
-    return _export(profile_records(profiles, signals), folder, PROFILE_TABLE)
+    return _export(profile_records(profiles, signals), profiles.count(), f"{folder}/{PROFILE_TABLE}")
 
 
 def current_export(spark: SparkSession, folder: str, table: str) -> str | None:
@@ -118,11 +118,8 @@ def current_export(spark: SparkSession, folder: str, table: str) -> str | None:
     return commits[-1].path if commits else None
 
 
-def _export(records: DataFrame, folder: str, table: str) -> Export:
-    written = Observation()
-    counted = records.observe(written, F.count("*").alias("records"))
-    exports = CommitFolder(records.sparkSession, f"{folder}/{table}")
-    commit = exports.commit("csv", lambda path: counted.write.csv(path, **_FORMAT))
-    export = Export(commit.path, records.schema, written.get["records"])
-    _log.info("exported %d records of %s to %s", export.records, table, export.path)
-    return export
+def _export(records: DataFrame, count: int, folder: str) -> Export:
+    exports = CommitFolder(records.sparkSession, folder)
+    commit = exports.commit("csv", lambda path: records.write.csv(path, **_FORMAT))
+    _log.info("exported %d records to %s", count, commit.path)
+    return Export(commit.path, records.schema, count)
