@@ -65,20 +65,20 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(bounded.cast("long"))
 
 
-def _utc_text(time: ColumnOrName, pattern: str) -> Column:
+def _utc_text(time: ColumnOrName) -> Column:
+    """Text like 2025-03-01 08:05:00.25. `date_format` would go through the session time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch), pattern)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
 
 
 def to_plain_text(time: ColumnOrName) -> Column:
     """Text like 2025-02-03 14:05:09, without the fraction."""
-    return _utc_text(time, "yyyy-MM-dd HH:mm:ss")
+    return F.substring_index(_utc_text(time), ".", 1)
 
 
 def to_rfc3339(time: ColumnOrName) -> Column:
     """Text like 2025-03-01T08:05:00.25Z, with no more decimals than needed."""
-    padded = _utc_text(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return F.regexp_replace(padded, r"\.?0*Z$", "Z")
+    return F.concat(F.replace(_utc_text(time), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def from_rfc3339(text: Column) -> Column:

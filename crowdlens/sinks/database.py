@@ -138,13 +138,13 @@ class Database:
         ).withColumns(self.dialect.key_extras(table))
         stage = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
         row_number = "stage_row BIGINT GENERATED ALWAYS AS IDENTITY"
-        self._execute(f"CREATE TABLE {stage} ({self._columns(table)}, {row_number})")
+        self.execute(f"CREATE TABLE {stage} ({self._columns(table)}, {row_number})")
         try:
             writer = encoded.repartition(self.connections, *table.keys).write
             writer.jdbc(self.url, stage, "append", self.properties)
-            self._execute(*self._apply_stage(table, stage, encoded.columns))
+            self.execute(*self._apply_stage(table, stage, encoded.columns))
         finally:
-            self._execute(f"DROP TABLE {stage}")
+            self.execute(f"DROP TABLE {stage}")
 
     def read(self, table: TableSpec) -> DataFrame:
         """A table's rows, fetched in parallel by time range."""
@@ -172,6 +172,12 @@ class Database:
 
         return rows.select(*map(decoded, table.schema))
 
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in the database, each in a transaction of its own."""
+        with self._statement() as statement:
+            for sql in statements:
+                statement.execute(sql)
+
     def _apply_stage(self, table: TableSpec, stage: str, columns: Sequence[str]) -> list[str]:
         key = self._key(table)
         updates = ", ".join(f"{name} = s.{name}" for name in table.refreshed)
@@ -203,11 +209,6 @@ class Database:
             names.add(found.getString("TABLE_NAME").lower())
         return names
 
-    def _execute(self, *statements: str) -> None:
-        with self._statement() as statement:
-            for sql in statements:
-                statement.execute(sql)
-
     @contextmanager
     def _statement(self) -> Iterator:
         jvm = self.spark._jvm

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.operators.merging import POST_RULE, PROFILE_RULE, arrival, arrived_at
 from crowdlens.schemas import POST, PROFILE
 from crowdlens.sinks.tables import MergedTable
+from crowdlens.sources.dataset import Dataset
 
 POST_TABLE = "raw_posts"
 PROFILE_TABLE = "user_profiles"
@@ -25,6 +26,19 @@ class Store:
         self.post_table = MergedTable(spark, f"{self.folder}/{POST_TABLE}", POST_RULE)
         self.profile_table = MergedTable(spark, f"{self.folder}/{PROFILE_TABLE}", PROFILE_RULE)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> "Store":
+        """The store in a folder, for readers that must not take a wrong path for an empty store."""
+        store = cls(spark, folder)
+        if not (store.post_table.exists() or store.profile_table.exists()):
+            raise FileNotFoundError(f"there is no post or profile table in {folder}")
+        return store
+
+    def create_from(self, data: Dataset) -> None:
+        """Create absent tables, as copies of an input folder's stored tables where it has them."""
+        self.create_posts(data.read_or_empty("stored_posts"))
+        self.create_profiles(data.read_or_empty("stored_profiles"))
+
     def create_posts(self, inherited: DataFrame | None = None) -> None:
         """Create the post table if it is absent, as a copy of an earlier table or empty."""
         self.post_table.create(_before_all_arrivals(inherited))

@@ -49,12 +49,12 @@ class MergedTable:
         A stream that restarts repeats its last micro-batch. Given its `batch_id`, the repeat is
         recognised and not written again.
         """
-        live = self.live_commits()
-        if batch_id is not None and live and live[-1].batch_id == batch_id:
+        numbered = [commit for commit in self.folder.commits() if commit.batch_id is not None]
+        if numbered and numbered[-1].batch_id == batch_id:
             # The batch must still be computed, or the stream's state would miss it.
             folded.write.format("noop").mode("append").save()
-            return self._scan(live[-1:])
-        if self.compact_after is not None and len(live) > self.compact_after:
+            return self._scan(numbered[-1:])
+        if self.compact_after is not None and len(self.live_commits()) > self.compact_after:
             self.compact()
         return self._scan([self._write(CHANGE, folded, batch_id)])
 
@@ -89,7 +89,8 @@ class MergedTable:
         else:
             result = self._write(DIGEST, self.rule.fold(self._scan(changes)))
         # What was live until now stays for one more generation, for readers still at work.
-        needed = {commit.number for commit in [*snapshot, *changes, result]}
+        last_batch = [commit for commit in self.folder.commits() if commit.kind == CHANGE][-1:]
+        needed = {commit.number for commit in [*snapshot, *changes, *last_batch, result]}
         self.folder.discard_own(lambda commit: commit.number not in needed)
 
     def live_commits(self) -> list[Commit]:

@@ -46,7 +46,7 @@ class Dataset:
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """Read a table. Ask for `spread` ahead of costly per-row work such as tokenising."""
-        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(self._existing_path(name))
         return self._spread(name, rows) if spread else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -57,9 +57,15 @@ class Dataset:
         self, name: str, files_per_batch: int | None = None, spread: bool = False
     ) -> DataFrame:
         """Read a table as a stream of its files."""
-        rows = stream_files(self.spark, self.path(name), INPUT_TABLES[name], files_per_batch)
+        path = self._existing_path(name)
+        rows = stream_files(self.spark, path, INPUT_TABLES[name], files_per_batch)
         return self._spread(name, rows) if spread else rows
 
+    def _existing_path(self, name: str) -> str:
+        if not self.has(name):
+            raise FileNotFoundError(f"the input table {self.path(name)} does not exist")
+        return self.path(name)
+
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share out a table that is too small to give each core a piece; leave others alone."""
         cores = self.spark.sparkContext.defaultParallelism

@@ -39,6 +39,9 @@ class FolderFeed:
 
     A dump of a topic brings its own positions. In files written here, each file is a partition
     and the row number is the offset.
+
+    Readers of a folder that a stream writes see only that stream's files. So a folder takes either
+    batches or one stream, and refuses the other kind rather than hide messages.
     """
 
     path: str
@@ -52,11 +55,21 @@ class FolderFeed:
         return self._positioned(stream_files(spark, self.path, MESSAGE))
 
     def publish(self, messages: DataFrame) -> None:
+        self._check_writer(messages)
         messages.write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        self._check_writer(messages)
         return messages.writeStream.format("parquet").option("path", self.path)
 
+    def _check_writer(self, messages: DataFrame) -> None:
+        spark = messages.sparkSession
+        streamed = Location(spark, f"{self.path}/_spark_metadata").exists()
+        folder = Location(spark, self.path)
+        in_use = folder.exists() and not folder.has_fewer_files_than(1)
+        if in_use and streamed != messages.isStreaming:
+            raise ValueError(f"a streamed feed needs a folder of its own, unlike {self.path}")
+
     def _positioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {
