@@ -54,9 +54,9 @@ def test_rows_that_were_staged_twice_arrive_once(spark, database):
 
 def test_a_delivery_with_one_bad_row_changes_nothing(spark, database):
     database.upsert(POSTS, frame(spark, POST, [post("a", score=1)]))
-    database.execute("ALTER TABLE raw_posts ADD CONSTRAINT modest CHECK (score < 10)")
-    delivery = [post("a", score=2), post("b", score=3), post("c", score=99), post("d", score=4)]
-    with pytest.raises(Exception, match="MODEST"):
+    database.execute("CREATE UNIQUE INDEX one_per_score ON raw_posts (score)")
+    delivery = [post("a", score=2), post("b", score=3), post("c", score=4), post("d", score=4)]
+    with pytest.raises(Exception, match="ONE_PER_SCORE"):
         database.upsert(POSTS, frame(spark, POST, delivery))
     assert [(row["id"], row["score"]) for row in records(database.read(POSTS))] == [("a", 1)]
 
