@@ -85,7 +85,7 @@ def _link_network(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("posters") > 1)
     )
     edges = (
-        join_lookup(postings, originators, ["url"])
+        join_lookup(postings, originators, ["url"], "inner")
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"))

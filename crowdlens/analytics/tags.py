@@ -92,7 +92,7 @@ def heavy_keywords(posts: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
 
 def tag_communities(
-    posts: DataFrame, min_posts: int = 3, min_lift: float = 3.0, steps: int = 10
+    posts: DataFrame, min_posts: int = 3, min_lift: float = 3.0, steps: int = 6
 ) -> DataFrame:
     """Every tag with its community of tags that are used together, named by its commonest tag.
 

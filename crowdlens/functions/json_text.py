@@ -65,11 +65,15 @@ def object_entries(text: ColumnOrName) -> Column:
 
 def number_map(text: ColumnOrName) -> Column:
     """The entries of a JSON object that hold numbers, as a map; empty if it is unreadable."""
-    numbers = F.filter(
-        object_entries(text),
-        lambda entry: F.schema_of_variant(entry["value"]).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
-    )
-    return F.map_from_entries(numbers).cast("map<string, double>")
+
+    def as_number(member: Column) -> Column:
+        is_number = F.schema_of_variant(member["value"]).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return member.withField("value", F.when(is_number, member["value"].cast("double")))
+
+    # Nearly every object holds only numbers, and those decode much faster than variants do.
+    only_numbers = F.map_entries(parse_strictly(text, "map<string, double>")["value"])
+    members = last_of_each_key(F.coalesce(only_numbers, F.transform(object_members(text), as_number)))
+    return F.map_from_entries(F.filter(members, lambda member: member["value"].isNotNull()))
 
 
 def _quoted(text: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import ColumnOrName, bind
+from crowdlens.functions.arrays import most_frequent
+from crowdlens.functions.columns import ColumnOrName, or_blank
 
 # English words that never become keywords. Shorter ones already fall to the length rule.
 STOP_WORDS = (
@@ -12,8 +13,8 @@ STOP_WORDS = (
 ).split()
 MIN_KEYWORD_BYTES = 3
 
-_TOKEN = r"[\p{L}\p{Nd}]+"
-_INDEX_BITS = 32
+# The same characters as [\p{L}\p{Nd}], matched about twice as fast.
+_TOKEN = r"\p{javaLetterOrDigit}+"
 
 
 def fold_case(text: ColumnOrName) -> Column:
@@ -38,7 +39,7 @@ def post_text() -> Column:
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of Unicode letters and decimal digits, lower-cased and in order; none for null."""
-    return F.regexp_extract_all(fold_case(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(fold_case(or_blank(text)), F.lit(_TOKEN), 0)
 
 
 def is_keyword(token: Column) -> Column:
@@ -51,33 +52,6 @@ def keyword_tokens(text: ColumnOrName) -> Column:
     return F.filter(tokens(text), is_keyword)
 
 
-def most_frequent(words: Column, limit: int) -> Column:
-    """The `limit` commonest elements of an array, by count descending and then in byte order.
-
-    Sorting puts equal words in runs, so the work is n log n in the length of the text and needs
-    no shuffle. Each run is ranked by one long: its negated length above its first index.
-    """
-
-    def leaders(ordered: Column) -> Column:
-        def rank_keys(edges: Column) -> Column:
-            return F.transform(
-                F.slice(edges, 2, F.size(edges)),
-                lambda end, run: F.shiftleft((edges[run] - end).cast("long"), _INDEX_BITS)
-                + edges[run],
-            )
-
-        run_edges = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda index: ~F.get(ordered, index).eqNullSafe(F.get(ordered, index - 1)),
-        )
-        best = F.slice(F.sort_array(bind(run_edges, rank_keys)), 1, limit)
-        return F.transform(
-            best, lambda key: ordered[key.bitwiseAND(2**_INDEX_BITS - 1).cast("int")]
-        )
-
-    return bind(F.sort_array(words), leaders)
-
-
 def top_keywords(text: ColumnOrName, limit: int) -> Column:
     """The `limit` most frequent keywords of a text."""
     return most_frequent(keyword_tokens(text), limit)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.operators.merging import post_changes, profile_changes
-from crowdlens.operators.posts import with_tags
 from crowdlens.sinks.database import POSTS, PROFILES, Database
 from crowdlens.sinks.store import Store
 from crowdlens.sources.dictionary import DEFAULT_TOPICS, Topics
@@ -34,7 +33,7 @@ def upsert_profiles(
 ) -> None:
     """Profile and score the batches and merge them into the profile table."""
     for run in split_by_cycle(fetched, commits):
-        store.profile_table.append(profile_changes(with_tags(run), topics))
+        store.profile_table.append(profile_changes(run, topics))
 
 
 def deliver_tables(database: Database, posts: DataFrame, profiles: DataFrame) -> None:
@@ -48,4 +47,4 @@ def deliver_batches(
     database: Database, fetched: DataFrame, topics: Topics = DEFAULT_TOPICS
 ) -> None:
     """Deliver any number of cycles. Spark folds them first, so each key is sent only once."""
-    deliver_tables(database, post_changes(fetched), profile_changes(with_tags(fetched), topics))
+    deliver_tables(database, post_changes(fetched), profile_changes(fetched, topics))

@@ -69,7 +69,7 @@ def _track_records(posts: DataFrame, average: float) -> DataFrame:
         for kind, prior in _PRIOR_POSTS.items()
     )
     return (
-        join_lookup(rows, records, ["trait"], "left")
+        join_lookup(rows, records, ["trait"])
         .groupBy(*kept)
         .agg(F.array(*features).alias("features"))
     )

@@ -10,7 +10,7 @@ from crowdlens.functions.columns import or_blank
 from crowdlens.functions.text import keyword_tokens, post_text, word_set
 from crowdlens.operators.pairs import both_ways
 from crowdlens.operators.skew import join_lookup, top_per_group
-from crowdlens.session import materialize
+from crowdlens.session import materialize, materialize_as_table
 
 # The share of a subreddit's words that the model takes to be its own and not common talk.
 _OWN_VOCABULARY = 0.1
@@ -19,12 +19,13 @@ _MIN_LIFT = 2.0
 
 
 def _words() -> Column:
-    return F.explode(F.array_union(keyword_tokens(post_text()), word_set("tags"))).alias("word")
+    return F.array_union(keyword_tokens(post_text()), word_set("tags"))
 
 
 def _word_evidence(training: DataFrame) -> DataFrame:
     """The log-likelihood `evidence` that each telling word gives for a subreddit."""
-    counts = materialize(training.select("subreddit", _words()).groupBy("subreddit", "word").count())
+    uses = training.select("subreddit", F.explode(_words()).alias("word"))
+    counts = materialize(uses.groupBy("subreddit", "word").count())
     weighed = counts
     for key in ("word", "subreddit"):
         totals = counts.groupBy(key).agg(F.sum("count").alias(f"{key}_total"))
@@ -42,8 +43,8 @@ def classify_subreddit(posts: DataFrame, cutoff: datetime) -> DataFrame:
     """For each post created from `cutoff` on, the subreddit whose earlier posts it reads most like.
 
     This is naive Bayes, smoothed toward the vocabulary of all subreddits. The model is a table, so
-    it has no limit on words or classes. Everyday words are not in it, so they cost nothing in the
-    join. A post with no telling word goes to the largest subreddit.
+    it has no limit on words or classes. Everyday words are not in it, so they do not fan out in
+    the join. A post with no telling word goes to the largest subreddit.
     """
     training = posts.where((F.col("created_at") < cutoff) & in_subreddit())
     new_posts = posts.where(F.col("created_at") >= cutoff)
@@ -52,23 +53,23 @@ def classify_subreddit(posts: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
     def best(belief: Column) -> Column:
-        return F.min_by("candidate", F.struct(-F.round(belief, 9), "candidate"))
+        standing = F.struct(-F.floor(belief * 1e9), "candidate")
+        return F.min_by("candidate", F.when(belief.isNotNull(), standing))
 
+    words = new_posts.select(
+        "id", or_blank("subreddit").alias("subreddit"), F.explode_outer(_words()).alias("word")
+    )
     beliefs = (
-        join_lookup(new_posts.select("id", _words()), _word_evidence(training), ["word"])
-        .groupBy("id", "candidate")
+        join_lookup(words, materialize_as_table(_word_evidence(training)), ["word"])
+        .groupBy("id", "subreddit", "candidate")
         .agg(F.sum("evidence").alias("evidence"))
     )
-    verdicts = (
+    largest = priors.agg(best(F.col("prior"))).scalar()
+    return (
         join_lookup(beliefs, priors, ["candidate"])
-        .groupBy("id")
+        .groupBy("id", "subreddit")
         .agg(best(F.col("prior") + F.col("evidence")).alias("verdict"))
-    )
-    largest = priors.agg(best(F.col("prior"))).scalar()
-    return new_posts.join(verdicts, "id", "left").select(
-        "id",
-        or_blank("subreddit").alias("subreddit"),
-        F.coalesce("verdict", largest).alias("predicted_subreddit"),
+        .select("id", "subreddit", F.coalesce("verdict", largest).alias("predicted_subreddit"))
     )
 
 
@@ -104,7 +105,7 @@ def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) ->
         "place", F.explode(F.sequence(F.lit(1), "depth"))
     )
     candidates = (
-        join_lookup(wanted, lists, ["home", "place"])
+        join_lookup(wanted, lists, ["home", "place"], "inner")
         .groupBy("username", "subreddit")
         .agg(
             F.max(F.col("posts") * F.col("affinity")).alias("affinity"),

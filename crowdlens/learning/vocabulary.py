@@ -20,6 +20,8 @@ from crowdlens.session import materialize, materialize_as_table
 from crowdlens.sources.dataset import empty_table
 from crowdlens.sources.dictionary import topic_words
 
+_LDA_STEPS = 20
+_LDA_BATCH_POSTS = 4000
 _TOPIC_KEYWORD = schema(
     topic_no=IntegerType(), keyword_rank=IntegerType(), keyword=TEXT, weight=DOUBLE
 )
@@ -55,7 +57,10 @@ def discover_topics(
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     vectors = materialize(counter.transform(texts).select("features"))
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=1, seed=seed).fit(vectors)
+    # A large corpus needs one pass; a small one needs several to fill its mini-batches.
+    batch_share = min(1.0, max(1 / _LDA_STEPS, _LDA_BATCH_POSTS / vectors.count()))
+    lda = LDA(k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1, seed=seed)
+    model = lda.fit(vectors)
     lists = _keyword_lists(model.topicsMatrix().toArray(), vocabulary, keywords)
 
     mixture = vector_to_array(F.col("topicDistribution"))
@@ -134,6 +139,7 @@ def keyword_neighbours(posts: DataFrame, keywords: Sequence[str], limit: int = 5
             vectors.toDF("neighbour", "context", "weight"),
             wanted.toDF("keyword", "context", "keyword_weight"),
             ["context"],
+            "inner",
         )
         .where(F.col("keyword") != F.col("neighbour"))
         .groupBy("keyword", "neighbour")

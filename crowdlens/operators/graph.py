@@ -17,18 +17,18 @@ from crowdlens.session import materialize, materialize_as_table
 DAMPING = 0.85
 
 # Steps between two checkpoints are one plan, in which the edges are shuffled only once.
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 6
 
 
-def _from_src(edges: DataFrame, by_node: DataFrame, how: str = "inner") -> DataFrame:
-    return join_lookup(edges, by_node.withColumnRenamed("node", "src"), ["src"], how)
+def _with_source_state(edges: DataFrame, by_node: DataFrame) -> DataFrame:
+    return join_lookup(edges, by_node.withColumnRenamed("node", "src"), ["src"])
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     """Weighted edges with the damped `share` of its source's score that each one carries."""
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    return materialize_as_table(
+    return materialize(
         join_lookup(edges, outgoing, ["src"]).select("src", "dst", share.alias("share"))
     )
 
@@ -39,32 +39,45 @@ def page_rank(
     """Add to each `node` its weighted PageRank as `rank_score`, within a relative `tolerance`.
 
     Every node starts with one unit and passes on a damped share of all it has and gets. Scaling
-    the sums to 1 equals spreading the score of dead ends evenly. What is yet to arrive anywhere is
-    at most the last step's largest gain times that node's limit, which gives the stopping rule.
+    the sums to 1 equals spreading the score of dead ends evenly. No node's sum is further from its
+    limit, relatively, than the last step's largest gain, which gives the stopping rule.
     """
     transitions = _transitions(edges, damping)
-    receiver = F.col("dst").alias("node")
-    share = F.col("share")
+    receiver, share = F.col("dst").alias("node"), F.col("share")
+    receipts = [
+        F.sum(share * (1 + or_zero("received"))).alias("received"),
+        F.sum(share * or_zero("gain")).alias("gain"),
+    ]
     state = transitions.groupBy(receiver).agg(
         F.sum(share).alias("received"), F.sum(share).alias("gain")
     )
+    slowest_decay = damping**_STEPS_PER_CHECKPOINT
+    error, extrapolated = float("inf"), False
     while True:
+        earlier, earlier_error = state, error
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = (
-                _from_src(transitions, state, "left")
-                .groupBy(receiver)
-                .agg(
-                    F.sum(share * (1 + or_zero("received"))).alias("received"),
-                    F.sum(share * or_zero("gain")).alias("gain"),
-                )
-            )
+            state = _with_source_state(transitions, state).groupBy(receiver).agg(*receipts)
         state = materialize(state)
-        if state.agg(or_zero(F.max("gain"))).first()[0] <= tolerance:
+        error, received = state.agg(or_zero(F.max(F.abs("gain"))), or_zero(F.sum("received"))).first()
+        if 2 * error <= tolerance:
             break
-    total = nodes.count() + state.agg(or_zero(F.sum("received"))).first()[0]
-    return nodes.join(state, "node", "left").select(
-        *nodes.columns, ((1 + or_zero("received")) / total).alias("rank_score")
+        if not extrapolated and error > earlier_error * slowest_decay / 2:
+            state, extrapolated = _extrapolate(earlier, state, slowest_decay), True
+    score = (1 + or_zero("received")) / (nodes.count() + received)
+    return nodes.join(state, "node", "left").select(*nodes.columns, score.alias("rank_score"))
+
+
+def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
+    """Remove the error that shrank by exactly `decay` (Haveliwala, Kamvar and others, 2003).
+
+    That is the score which circles in closed groups, and which would take dozens of steps more.
+    """
+    both = later.join(earlier.toDF("node", "old_received", "old_gain"), "node")
+    limits = (
+        ((F.col(name) - decay * F.col(f"old_{name}")) / (1 - decay)).alias(name)
+        for name in ("received", "gain")
     )
+    return both.select("node", *limits)
 
 
 def spread_scores(
@@ -74,18 +87,17 @@ def spread_scores(
 
     `seeds` gives each starting `node` its scores. In a step, every node sends its scores along its
     weighted edges, and its new ones are the damped receipts plus the rest of its starting ones.
+    A score that has not reached a node is null or 0.
     """
     transitions = _transitions(edges, damping)
     restart = seeds.select("node", *((F.col(name) * (1 - damping)).alias(name) for name in scores))
+    sent = [F.col("dst").alias("node"), *((F.col(n) * F.col("share")).alias(n) for n in scores)]
+    totals = [F.sum(name).alias(name) for name in scores]
     state = seeds
     for step in range(1, steps + 1):
-        sent = _from_src(transitions, state).select(
-            F.col("dst").alias("node"),
-            *((F.col(name) * F.col("share")).alias(name) for name in scores),
-        )
-        totals = (F.sum(name).alias(name) for name in scores)
-        state = sent.unionByName(restart).groupBy("node").agg(*totals)
-        if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
+        receipts = _with_source_state(transitions, state).select(*sent)
+        state = receipts.unionByName(restart).groupBy("node").agg(*totals)
+        if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
     return state
 
@@ -93,30 +105,32 @@ def spread_scores(
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with a `component` label shared by all it reaches.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    neighbour, or itself, that draws the lowest lot. The graph shrinks by a constant factor per
-    step, so even a long chain takes only logarithmically many.
+    The graph is contracted until no edge is left. Each node points at the neighbour, or itself,
+    with the lowest hash, and merges into the node that this one points at. Hashes are as good as
+    random, so even a long chain is gone after a logarithmic number of steps.
     """
 
     def simplified(links: DataFrame) -> DataFrame:
         ends = links.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        return materialize_as_table(ends.where(F.col("a") != F.col("b")).distinct())
+        return materialize(ends.where(F.col("a") != F.col("b")).distinct())
 
     merges = []
     remaining = simplified(edges)
     while not remaining.isEmpty():
-        choices = both_ways(remaining).select("src", F.explode(F.array("src", "dst")).alias("into"))
-        lot = F.xxhash64("into", F.lit(len(merges)))
-        merge = materialize(
-            choices.groupBy(F.col("src").alias("node")).agg(F.min_by("into", lot).alias("into"))
+        pointers = (
+            both_ways(remaining)
+            .select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("via"))
+            .groupBy("node")
+            .agg(F.min_by("via", F.xxhash64("via")).alias("via"))
         )
-        merges.append(merge)
-        moved = join_lookup(remaining, merge.toDF("a", "src"), ["a"])
-        remaining = simplified(join_lookup(moved, merge.toDF("b", "dst"), ["b"]))
+        two_hops = join_lookup(pointers, pointers.toDF("via", "into"), ["via"])
+        merges.append(materialize_as_table(two_hops.select("node", "into")))
+        moved = join_lookup(remaining, merges[-1].toDF("a", "src"), ["a"])
+        remaining = simplified(join_lookup(moved, merges[-1].toDF("b", "dst"), ["b"]))
 
     labels = (merges.pop() if merges else remaining).toDF("node", "component")
     for merge in reversed(merges):
-        followed = join_lookup(merge, labels.toDF("into", "component"), ["into"], "left")
+        followed = join_lookup(merge, labels.toDF("into", "component"), ["into"])
         labels = followed.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
@@ -129,16 +143,13 @@ def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
     least label, so two nodes settle on one label where they would otherwise keep swapping.
     """
     own_votes = edges.groupBy("src").agg(F.max("weight").alias("weight"))
-    voters = materialize_as_table(edges.unionByName(own_votes.withColumn("dst", F.col("src"))))
+    voters = materialize(edges.unionByName(own_votes.withColumn("dst", F.col("src"))))
+    receiver, against = F.col("dst").alias("node"), (-F.sum("weight")).alias("against")
+    winner = F.min(F.struct("against", "label"))["label"].alias("label")
     votes = voters.withColumn("label", F.col("src"))
     for step in range(1, steps + 1):
-        labels = (
-            votes.groupBy(F.col("dst").alias("node"), "label")
-            .agg((-F.sum("weight")).alias("against"))
-            .groupBy("node")
-            .agg(F.min(F.struct("against", "label"))["label"].alias("label"))
-        )
+        labels = votes.groupBy(receiver, "label").agg(against).groupBy("node").agg(winner)
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             labels = materialize(labels)
-        votes = _from_src(voters, labels)
+        votes = _with_source_state(voters, labels)
     return labels

@@ -98,9 +98,9 @@ def post_changes(fetched: DataFrame) -> DataFrame:
     return with_tags(distinct_posts(fetched))
 
 
-def profile_changes(tagged: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
-    """What whole cycles of tagged posts bring to the profile table, in its stored form."""
+def profile_changes(posts: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
+    """What whole cycles of posts bring to the profile table, in its stored form."""
     as_json = {name: F.to_json(name) for name in ("active_hours", "top_subreddits", "signals")}
     places = {"first_arrival": arrival("first_cycle_id"), "last_arrival": arrival("cycle_id")}
-    scored = with_signals(latest_profiles(tagged), topics)
+    scored = with_signals(latest_profiles(posts), topics)
     return scored.withColumns(as_json | places).select(*PROFILE_RULE.schema.names)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import most_frequent
 from crowdlens.functions.columns import ColumnOrName, evaluated_once, or_blank, or_zero
-from crowdlens.functions.text import is_keyword, most_frequent, post_text, tokens, top_keywords
+from crowdlens.functions.text import is_keyword, post_text, tokens, top_keywords
 
 TAGS_PER_POST = 10
 DELETED_AUTHOR = "[deleted]"

@@ -1,4 +1,12 @@
-"""Grouping tagged posts into author profiles."""
+"""Grouping posts into author profiles.
+
+A profile has its author's post count, engagement and time span, histograms of hours and subreddits,
+and the first distinct tags in the order of the posts. Posts that come without a `tags` column are
+tagged on the way.
+
+The groups are counted first. Those known to be small are gathered whole, in one shuffle. A busy
+author is only ever reduced by partial aggregation, so their posts never meet in one task.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,18 +14,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import histogram
+from crowdlens.functions.columns import or_zero
 from crowdlens.functions.scores import engagement
 from crowdlens.functions.text import word_set
 from crowdlens.functions.times import utc_hour
-from crowdlens.operators.posts import attributed
+from crowdlens.operators.posts import attributed, with_tags
 from crowdlens.operators.skew import join_lookup, top_per_group
-from crowdlens.session import materialize
+from crowdlens.session import materialize_as_table
 
 AUTHOR_KEY = ("username", "source")
 KEYWORDS_PER_PROFILE = 15
 
-# How many of an author's first posts are searched for keywords before all of them are.
-_LEADING_POSTS = 32
+# A group with more rows than this is busy.
+MAX_GATHERED_ROWS = 2000
+
+_CYCLE_KEY = (*AUTHOR_KEY, "cycle_id")
 
 
 def cycle_clocks(posts: DataFrame) -> DataFrame:
@@ -25,132 +37,133 @@ def cycle_clocks(posts: DataFrame) -> DataFrame:
     return posts.groupBy("cycle_id").agg(F.max("fetched_at").alias("clock"))
 
 
-def profile_activity(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts, engagement, time span and the hour and subreddit histograms of each group.
-
-    Each post is counted under its hour and under its subreddit. The second step then gathers
-    only the histogram cells, however many posts an author has.
-    """
+def cycle_profiles(posts: DataFrame) -> DataFrame:
+    """One profile per cycle and author. Exact repeats of a row count once."""
+    return _with_clock(_all_profiles(attributed(posts), _CYCLE_KEY, F.col("seq")), posts)
 
-    def cell(is_hour: bool, label: Column) -> Column:
-        return F.struct(F.lit(is_hour).alias("is_hour"), label.alias("label"))
 
-    def histogram(chosen: Column) -> Column:
-        entries = F.collect_list(F.when(chosen, F.struct("label", "posts")))
-        return F.map_from_entries(F.sort_array(entries))
+def latest_profiles(posts: DataFrame) -> DataFrame:
+    """Each author's profile of their last cycle, with `first_cycle_id` and its `first_seen`.
 
-    cells = F.array(
-        cell(True, utc_hour("created_at").cast("string")), cell(False, F.col("subreddit"))
-    )
-    is_hour = F.col("is_hour")
-    return (
-        posts.select(*keys, "engagement", "created_at", F.inline(cells))
-        .where(F.col("label") != "")
-        .groupBy(*keys, "is_hour", "label")
-        .agg(
-            F.count("*").alias("posts"),
-            F.sum("engagement").alias("engagement"),
-            F.min("created_at").alias("first_seen"),
-            F.max("created_at").alias("last_seen"),
-        )
-        .groupBy(*keys)
+    That is all the profile table keeps of a run of cycles, so the posts of earlier cycles are
+    dropped before they are tokenised.
+    """
+    authored = attributed(posts)
+    census = materialize_as_table(
+        authored.groupBy(*_CYCLE_KEY)
+        .agg(F.count("*").alias("group_rows"), F.min("created_at").alias("debut"))
+        .groupBy(*AUTHOR_KEY)
         .agg(
-            F.sum(F.when(is_hour, F.col("posts"))).alias("post_count"),
-            F.sum(F.when(is_hour, F.col("engagement"))).alias("total_engagement"),
-            histogram(is_hour).alias("active_hours"),
-            histogram(~is_hour).alias("top_subreddits"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.max("cycle_id").alias("cycle_id"),
+            F.max_by("group_rows", "cycle_id").alias("group_rows"),
+            F.min("cycle_id").alias("first_cycle_id"),
+            F.min_by("debut", "cycle_id").alias("debut"),
         )
-        .withColumn("avg_score", F.col("total_engagement") / F.col("post_count"))
     )
+    current = join_lookup(authored, census, _CYCLE_KEY, "inner")
+    profiles = _profiles(current, census, [*_CYCLE_KEY, "first_cycle_id", "debut"], F.col("seq"))
+    return _with_clock(profiles, posts).withColumn("first_seen", F.col("debut")).drop("debut")
 
 
-def _in_rank_order(value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("rank", value)))[value]
+def alltime_profiles(stored_posts: DataFrame, as_of: datetime) -> DataFrame:
+    """One profile per author over all their stored posts, oldest post first."""
+    profiles = _all_profiles(attributed(stored_posts), AUTHOR_KEY, F.struct("created_at", "id"))
+    return profiles.withColumn("updated_at", F.lit(as_of))
 
 
-def profile_keywords(
-    posts: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int = KEYWORDS_PER_PROFILE
-) -> DataFrame:
-    """Each group's first `limit` distinct tags, by post order and then tag order.
+def _with_clock(profiles: DataFrame, posts: DataFrame) -> DataFrame:
+    timed = join_lookup(profiles, cycle_clocks(posts), ["cycle_id"])
+    return timed.withColumnRenamed("clock", "updated_at")
 
-    The first few posts settle this for nearly everyone, busy authors included. Only authors who
-    have more posts and still lack keywords have all their tags ranked by first appearance.
-    """
-    tagged = posts.select(*keys, *order, word_set("tags").alias("tags"))
-    leading = (
-        top_per_group(tagged, keys, order, _LEADING_POSTS, "rank")
-        .groupBy(*keys)
-        .agg(
-            F.slice(F.array_distinct(F.flatten(_in_rank_order("tags"))), 1, limit).alias("early"),
-            F.count("*").alias("searched"),
-        )
-    )
-    unsettled = leading.where((F.col("searched") == _LEADING_POSTS) & (F.size("early") < limit))
-    appearances = (
-        join_lookup(tagged, unsettled.select(*keys), keys, "semi")
-        .select(*keys, *order, F.posexplode("tags").alias("index", "tag"))
-        .groupBy(*keys, "tag")
-        .agg(F.min(F.struct(*order, "index")).alias("appearance"))
-    )
-    complete = (
-        top_per_group(appearances, keys, ["appearance"], limit, "rank")
-        .groupBy(*keys)
-        .agg(_in_rank_order("tag").alias("complete"))
-    )
-    return leading.join(complete, list(keys), "left").select(
-        *keys, F.coalesce("complete", "early").alias("top_keywords")
-    )
 
+def _is_busy() -> Column:
+    return or_zero("group_rows") > MAX_GATHERED_ROWS
 
-def _profile_inputs(authored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    carried = dict.fromkeys([*keys, *order, "created_at", "subreddit", "tags"])
-    return authored.select(*carried, engagement().alias("engagement"))
 
+def _all_profiles(authored: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    sizes = authored.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    census = materialize_as_table(sizes.where(_is_busy()))
+    return _profiles(join_lookup(authored, census, keys), census, keys, place)
 
-def _profiles(inputs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return profile_activity(inputs, keys).join(profile_keywords(inputs, keys, order), list(keys))
 
+def _profiles(posts: DataFrame, census: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    """Profiles of posts that carry `group_rows` from the census, which lists all busy groups."""
 
-def _profiles_per_cycle(authored: DataFrame, clocks: DataFrame) -> DataFrame:
-    keys, order = [*AUTHOR_KEY, "cycle_id"], ["seq"]
-    # Several aggregations read these rows; the checkpoint keeps tokenising to a single pass.
-    inputs = materialize(_profile_inputs(authored, keys, order).distinct())
-    profiles = join_lookup(_profiles(inputs, keys, order), clocks, ["cycle_id"])
-    return profiles.withColumnRenamed("clock", "updated_at")
+    def slim(rows: DataFrame) -> DataFrame:
+        stored = "tags" in rows.columns
+        tagged = rows.withColumn("tags", word_set("tags")) if stored else with_tags(rows)
+        measures = [place.alias("place"), engagement().alias("engagement")]
+        return tagged.select(*keys, *measures, "created_at", "subreddit", "tags")
 
+    profiles = _gathered(slim(posts.where(~_is_busy())), keys)
+    if not census.where(_is_busy()).isEmpty():
+        profiles = profiles.unionByName(_reduced(slim(posts.where(_is_busy())), keys))
+    return profiles.withColumn("avg_score", F.col("total_engagement") / F.col("post_count"))
 
-def cycle_profiles(posts: DataFrame) -> DataFrame:
-    """One profile per cycle and author, from tagged posts. Exact repeats of a row count once."""
-    return _profiles_per_cycle(attributed(posts), cycle_clocks(posts))
 
+def _hour_label(time: Column) -> Column:
+    return utc_hour(time).cast("string")
 
-def latest_profiles(posts: DataFrame) -> DataFrame:
-    """Each author's profile of their last cycle, with `first_cycle_id` and its `first_seen`.
 
-    That is all the profile table keeps of a run of cycles, so the posts of the cycles in between
-    are dropped before they are tokenised.
-    """
-    authored = attributed(posts)
-    spans = authored.groupBy(*AUTHOR_KEY).agg(
-        F.max("cycle_id").alias("cycle_id"),
-        F.min(F.struct("cycle_id", "created_at")).alias("debut"),
-    )
-    keys = [*AUTHOR_KEY, "cycle_id"]
-    current = join_lookup(authored, spans.select(*keys), keys, "semi")
-    return (
-        _profiles_per_cycle(current, cycle_clocks(posts))
-        .join(spans, keys)
-        .withColumns(
-            {"first_cycle_id": F.col("debut.cycle_id"), "first_seen": F.col("debut.created_at")}
-        )
-        .drop("debut")
+def _gathered(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Profiles of small groups, each worked out from the array of its posts."""
+    post = F.struct("place", "engagement", "created_at", "subreddit", "tags")
+    gathered = posts.groupBy(*keys).agg(F.sort_array(F.collect_set(post)).alias("posts"))
+    total = F.aggregate("posts.engagement", F.lit(0).cast("long"), lambda so_far, one: so_far + one)
+    keywords = F.slice(F.array_distinct(F.flatten("posts.tags")), 1, KEYWORDS_PER_PROFILE)
+    return gathered.select(
+        *keys,
+        F.size("posts").cast("long").alias("post_count"),
+        total.alias("total_engagement"),
+        keywords.alias("top_keywords"),
+        histogram(F.transform("posts.created_at", _hour_label)).alias("active_hours"),
+        histogram(F.filter("posts.subreddit", lambda name: name != "")).alias("top_subreddits"),
+        F.array_min("posts.created_at").alias("first_seen"),
+        F.array_max("posts.created_at").alias("last_seen"),
     )
 
 
-def alltime_profiles(stored_posts: DataFrame, as_of: datetime) -> DataFrame:
-    """One profile per author over all their stored posts, oldest post first."""
-    order = ["created_at", "id"]
-    inputs = _profile_inputs(attributed(stored_posts), AUTHOR_KEY, order)
-    return _profiles(inputs, AUTHOR_KEY, order).withColumn("updated_at", F.lit(as_of))
+def _reduced(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Profiles of groups of any size.
+
+    Each post is counted in a cell for its hour, one for its subreddit and one for each tag. Only
+    the cells that end up in the profile are gathered.
+    """
+
+    def cell(kind: str, label: Column, index: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), label.alias("label"), index.alias("index"))
+
+    def of(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    def listed(kind: str, *fields: str) -> Column:
+        return F.sort_array(F.collect_list(of(kind, F.struct(*fields))))
+
+    hour = cell("hour", _hour_label(F.col("created_at")), F.lit(0))
+    subreddit = cell("subreddit", F.col("subreddit"), F.lit(0))
+    tags = F.transform("tags", lambda tag, index: cell("tag", tag, index))
+    cells = (
+        posts.distinct()
+        .select("*", F.inline(F.concat(F.array(hour, subreddit), tags)))
+        .where((F.col("kind") != "subreddit") | (F.col("label") != ""))
+        .groupBy(*keys, "kind", "label")
+        .agg(
+            F.count("*").alias("posts"),
+            F.sum("engagement").alias("engagement"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
+            F.struct(F.min("place"), F.min_by("index", "place")).alias("appearance"),
+        )
+        # Tags compete with each other for the keyword list. Any other cell is alone, and stays.
+        .withColumn("contest", F.when(F.col("kind") != "tag", F.col("label")))
+    )
+    kept = top_per_group(cells, [*keys, "contest"], ["appearance"], KEYWORDS_PER_PROFILE, "rank")
+    return kept.groupBy(*keys).agg(
+        F.sum(of("hour", F.col("posts"))).alias("post_count"),
+        F.sum(of("hour", F.col("engagement"))).alias("total_engagement"),
+        listed("tag", "rank", "label")["label"].alias("top_keywords"),
+        F.map_from_entries(listed("hour", "label", "posts")).alias("active_hours"),
+        F.map_from_entries(listed("subreddit", "label", "posts")).alias("top_subreddits"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )

@@ -26,7 +26,7 @@ _MASKS = ("mask_0", "mask_1")
 
 
 def similar_sets(
-    sets: DataFrame, threshold: Fraction, limit: int, bucket_limit: int = 128
+    sets: DataFrame, threshold: Fraction, limit: int, bucket_limit: int = 384
 ) -> DataFrame:
     """For each `node` with distinct `words`, `limit` of its matches, or all if it has fewer.
 
@@ -98,7 +98,7 @@ def _live_buckets(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("crowd"), F.bool_or("searching").alias("wanted"))
         .where(F.col("wanted") & (F.col("crowd") > 1))
     )
-    return join_lookup(entries, crowds.drop("wanted"), ["bucket"])
+    return join_lookup(entries, crowds.drop("wanted"), ["bucket"], "inner")
 
 
 def _enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -109,23 +109,22 @@ def _candidates(entries: DataFrame, crowded: Column, threshold: Fraction, limit:
     """The pairs worth checking. Each entry meets a bounded number of others."""
     blocks = F.when(crowded, F.ceil(F.col("crowd") / _TRIAL_BLOCK)).otherwise(1)
     placed = entries.withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks))
-    partner = F.struct("node", "size", *_MASKS).alias("partner")
+    partner = [F.col(name).alias(f"other_{name}") for name in ("node", "size", *_MASKS)]
     seekers = placed.where("searching")
     smallest = top_per_group(placed.where(crowded), ["bucket"], ["size", "node"], limit + 1, "rank")
-    in_block = seekers.join(placed.select("bucket", "block", partner), ["bucket", "block"])
+    in_block = seekers.join(placed.select("bucket", "block", *partner), ["bucket", "block"])
     with_smallest = join_lookup(
-        seekers.where(crowded), smallest.select("bucket", partner), ["bucket"]
+        seekers.where(crowded), smallest.select("bucket", *partner), ["bucket"], "inner"
     )
 
     # Every bit on which two sketches differ stands for a word that only one of the sets has.
-    other = F.col("partner")
-    differing = sum(F.bit_count(F.col(mask).bitwiseXOR(other[mask])) for mask in _MASKS)
-    sizes = F.col("size") + other["size"]
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _MASKS)
+    sizes = F.col("size") + F.col("other_size")
     return (
         in_block.unionByName(with_smallest)
-        .where(F.col("node") != other["node"])
+        .where(F.col("node") != F.col("other_node"))
         .where(_enough(F.shiftright(sizes - differing, 1), sizes, threshold))
-        .select("node", other["node"].alias("other"))
+        .select("node", F.col("other_node").alias("other"))
         .distinct()
     )
 

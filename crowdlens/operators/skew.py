@@ -10,14 +10,16 @@ from crowdlens.session import materialize
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows that may have hot keys to a lookup with one row per key.
+    """Join rows that may have hot keys to a lookup with few rows per key.
 
     Adaptive execution broadcasts the lookup if it measures small, and otherwise splits the hot
     partitions. It only splits a join that has its own shuffle on both sides and whose
     partitioning no later step relies on, which rules out the usual case of a lookup aggregated by
     the same keys. Joining on the keys' hash as well gives the join a partitioning of its own.
+
+    The default is a left join, in which a wrong size estimate can never get the rows broadcast.
     """
     key_hash = F.xxhash64(*keys)
     return (

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.analytics import authors
 from crowdlens.operators.merging import post_changes
-from crowdlens.operators.posts import with_tags
 from crowdlens.operators.profiles import cycle_profiles
 from crowdlens.sources.dataset import Dataset
 
@@ -17,7 +16,7 @@ def topic_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each profile, with how long it held and what it changed."""
     fetched = Dataset(spark, data_dir).read("fetched_posts", spread=True)
-    return authors.profile_history(cycle_profiles(with_tags(fetched)))
+    return authors.profile_history(cycle_profiles(fetched))
 
 
 def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

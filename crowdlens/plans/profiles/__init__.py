@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import joined
 from crowdlens.operators import profiles, signals
-from crowdlens.operators.posts import with_tags
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.plans.common import AS_OF, flattened
 from crowdlens.schemas import PROFILE
@@ -16,8 +15,8 @@ from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.dictionary import load_named_topics, topics_in_force
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_tags(Dataset(spark, data_dir).read("fetched_posts", spread=True))
+def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read("fetched_posts", spread=True)
 
 
 def topic_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +32,13 @@ def topic_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per cycle and author: engagement, keywords, hours, subreddits and time span."""
-    built = profiles.cycle_profiles(_tagged(spark, data_dir))
+    built = profiles.cycle_profiles(_fetched(spark, data_dir))
     return flattened(built.select("cycle_id", *(n for n in PROFILE.names if n != "signals")))
 
 
 def profile_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven standard signals of every cycle's profiles."""
-    scored = signals.with_signals(profiles.cycle_profiles(_tagged(spark, data_dir)))
+    scored = signals.with_signals(profiles.cycle_profiles(_fetched(spark, data_dir)))
     return scored.select("cycle_id", *AUTHOR_KEY, *signals.signal_columns())
 
 
@@ -48,7 +47,7 @@ def custom_signals(
 ) -> DataFrame:
     """Each author's latest profile, scored with a user's dictionary in place of the defaults."""
     topics = load_named_topics(Dataset(spark, data_dir).read("topic_files"), dictionary)
-    scored = signals.with_signals(profiles.latest_profiles(_tagged(spark, data_dir)), topics)
+    scored = signals.with_signals(profiles.latest_profiles(_fetched(spark, data_dir)), topics)
     return scored.select(*AUTHOR_KEY, F.explode_outer("signals").alias("signal_name", "score"))
 
 

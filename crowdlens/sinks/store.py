@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.operators.merging import POST_RULE, PROFILE_RULE, arrival, arrived_at
 from crowdlens.schemas import POST, PROFILE
+from crowdlens.session import side_by_side
 from crowdlens.sinks.tables import MergedTable
 from crowdlens.sources.dataset import Dataset
 
@@ -36,8 +37,11 @@ class Store:
 
     def create_from(self, data: Dataset) -> None:
         """Create absent tables, as copies of an input folder's stored tables where it has them."""
-        self.create_posts(data.read_or_empty("stored_posts"))
-        self.create_profiles(data.read_or_empty("stored_profiles"))
+        side_by_side(
+            self.spark,
+            lambda: self.create_posts(data.read_or_empty("stored_posts")),
+            lambda: self.create_profiles(data.read_or_empty("stored_profiles")),
+        )
 
     def create_posts(self, inherited: DataFrame | None = None) -> None:
         """Create the post table if it is absent, as a copy of an earlier table or empty."""

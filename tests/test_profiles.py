@@ -5,23 +5,31 @@ import json
 import pytest
 
 from crowdlens.operators.posts import with_tags
-from crowdlens.operators.profiles import cycle_profiles, latest_profiles
+from crowdlens.operators.profiles import MAX_GATHERED_ROWS, cycle_profiles, latest_profiles
 from crowdlens.operators.signals import post_signals, refresh_recency, with_signals
+from crowdlens.plans.catalog import QUERIES
 from crowdlens.schemas import FETCHED_POST, PROFILE, TEXTS, schema
 from crowdlens.sources import dictionary
 from crowdlens.sources.dictionary import DEFAULT_TOPICS, load_topics
-from tests.support import MARCH, at, column, frame, post, records
+from tests.support import MARCH, assert_as_defined, at, column, frame, post, records
 
 TAGGED = schema(*FETCHED_POST, tags=TEXTS)
 
 
+@pytest.fixture(params=["gathered", "busy"])
+def either_path(request, monkeypatch):
+    """Runs a test once as it is, and once with every author treated as busy."""
+    if request.param == "busy":
+        monkeypatch.setattr("crowdlens.operators.profiles.MAX_GATHERED_ROWS", 0)
+
+
 def keywords_of(spark, *tag_lists) -> list[str]:
     posts = [post(str(seq), seq=seq, tags=tags) for seq, tags in enumerate(tag_lists)]
     [keywords] = column(cycle_profiles(frame(spark, TAGGED, posts[::-1])), "top_keywords")
     return keywords
 
 
-def test_one_post_by_hand(spark):
+def test_one_post_by_hand(spark, either_path):
     written = post("hn_1", title="Ape Coding [fiction]", score=164, num_comments=109)
     posts = frame(spark, FETCHED_POST, [written | {"created_at": at(seconds=-60_419)}])
     [profile] = records(with_signals(cycle_profiles(with_tags(posts))))
@@ -32,20 +40,26 @@ def test_one_post_by_hand(spark):
     assert column(post_signals(posts, MARCH), "score") == pytest.approx([0.0764, 0.496936])
 
 
-def test_keywords_are_first_come_first_kept(spark):
+def test_keywords_are_first_come_first_kept(spark, either_path):
     assert keywords_of(spark, ["bbb", "aaa"], ["aaa", "ccc"], ["ccc"]) == ["bbb", "aaa", "ccc"]
     words = [f"w{number}" for number in range(20, 0, -1)]
     assert keywords_of(spark, words[:10], words[10:]) == words[:15]
     assert keywords_of(spark, [], None, [None]) == []
 
 
-@pytest.mark.parametrize("repeats", [30, 31, 32, 500])
+@pytest.mark.parametrize("repeats", [30, MAX_GATHERED_ROWS - 2, MAX_GATHERED_ROWS - 1])
 def test_keywords_are_found_after_any_run_of_repetitive_posts(spark, repeats):
     late = [f"late{number}" for number in range(20, 0, -1)]
     found = keywords_of(spark, *[["zzz", "aaa"]] * repeats, late[:3], ["aaa", *late[3:]])
     assert found == ["zzz", "aaa", *late[:13]]
 
 
+@pytest.mark.parametrize("name", ["cycle_profiles", "alltime_profiles", "upsert_profiles"])
+def test_busy_authors_get_the_same_profiles_as_others(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("crowdlens.operators.profiles.MAX_GATHERED_ROWS", 1)
+    assert_as_defined(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_the_clock_includes_posts_without_an_author(spark):
     posts = [post("a"), post("b", seq=2, author="[deleted]", fetched_at=at(hours=3))]
     [profile] = records(cycle_profiles(frame(spark, TAGGED, posts)))

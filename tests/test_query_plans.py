@@ -47,8 +47,8 @@ def test_scoring_needs_no_shuffle(spark):
         ("document_keywords", "regexp_extract_all"),
         ("term_frequencies", "regexp_extract_all"),
         ("topic_leaders", "regexp_extract_all"),
-        ("top_ai_users", "from_json"),
-        ("segment_profiles", "from_json"),
+        ("top_ai_users", "map_from_entries"),
+        ("segment_profiles", "map_from_entries"),
         ("reconcile_log_and_store", "from_json"),
     ],
 )
