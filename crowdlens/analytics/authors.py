@@ -7,7 +7,7 @@ from crowdlens.analytics.topics import totals_by_topic
 from crowdlens.functions.columns import quotient
 from crowdlens.functions.json_text import number_map
 from crowdlens.functions.scores import engagement, influence
-from crowdlens.functions.times import DAY, HOUR, utc_date, utc_week
+from crowdlens.functions.times import DAY, HOUR, elapsed, utc_date, utc_week
 from crowdlens.operators.posts import attributed
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.operators.skew import (
@@ -177,3 +177,52 @@ def rolling_active_authors(fetched: DataFrame, spans: tuple[int, ...] = (1, 7, 2
         return F.hll_sketch_estimate(merged).alias(f"authors_{days}d")
 
     return daily.select("source", "crawl_day", *map(authors, spans))
+
+
+def signal_stability(scored_profiles: DataFrame) -> DataFrame:
+    """Per source and signal, how much an author's score moves from one profile to their next.
+
+    The profile table holds only an author's last cycle. A signal whose successive values hardly
+    correlate says little about the author, and makes a poor basis for a segment.
+    """
+    versions = Window.partitionBy(*AUTHOR_KEY).orderBy("cycle_id")
+    score, earlier = F.col("score"), F.col("earlier_signals")[F.col("signal_name")]
+    varies = (F.min(score) < F.max(score)) & (F.min(earlier) < F.max(earlier))
+    correlation = F.covar_pop(score, earlier) / F.stddev_pop(score) / F.stddev_pop(earlier)
+    return (
+        scored_profiles.withColumn("earlier_signals", F.lag("signals").over(versions))
+        .where(F.col("earlier_signals").isNotNull())
+        .select("source", "earlier_signals", F.explode("signals").alias("signal_name", "score"))
+        .groupBy("source", "signal_name")
+        .agg(
+            F.count("*").alias("successions"),
+            F.avg(F.abs(score - earlier)).alias("mean_change"),
+            F.when(varies, correlation).alias("correlation"),
+        )
+    )
+
+
+def posting_rhythm(posts: DataFrame, min_posts: int = 5) -> DataFrame:
+    """For authors with enough posts, the pauses between them, to tell machines from people.
+
+    `burstiness` is -1 for posts like clockwork, near 0 for random times and near 1 for rare bursts
+    (Goh and Barabási, 2008). It is null if all posts are simultaneous.
+    """
+    timeline = with_preceding(
+        attributed(posts).select(*AUTHOR_KEY, "created_at", "id"),
+        AUTHOR_KEY,
+        ["created_at", "id"],
+        latest={"previous": F.col("created_at")},
+    )
+    pause = elapsed("previous", "created_at", HOUR)
+    mean, deviation = F.avg(pause), F.stddev_pop(pause)
+    return (
+        timeline.groupBy(*AUTHOR_KEY)
+        .agg(
+            F.count("*").alias("posts"),
+            mean.alias("mean_pause_hours"),
+            F.max(pause).alias("longest_pause_hours"),
+            F.try_divide(deviation - mean, deviation + mean).alias("burstiness"),
+        )
+        .where(F.col("posts") >= min_posts)
+    )

@@ -32,8 +32,8 @@ def memberships(posts: DataFrame) -> DataFrame:
 
 def audience_overlap(members: DataFrame) -> DataFrame:
     """For each pair of subreddits with common `memberships`: their sizes and Jaccard overlap."""
-    haunts = members.groupBy("username").agg(F.collect_list("subreddit").alias("subreddits"))
-    pairs = co_occurrences(haunts, "subreddits").toDF("subreddit_a", "subreddit_b", "shared_authors")
+    haunts = members.groupBy("username").agg(F.collect_list("subreddit").alias("homes"))
+    pairs = co_occurrences(haunts, "homes").toDF("subreddit_a", "subreddit_b", "shared_authors")
     audiences = members.groupBy("subreddit").count()
     for subreddit, size in (("subreddit_a", "authors_a"), ("subreddit_b", "authors_b")):
         pairs = join_lookup(pairs, audiences.toDF(subreddit, size), [subreddit])

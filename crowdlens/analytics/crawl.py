@@ -13,6 +13,7 @@ from crowdlens.operators.responses import (
     response_verdicts,
 )
 from crowdlens.operators.skew import with_preceding
+from crowdlens.session import materialize
 
 # The configured subreddits are handed to every task, so their number is checked first.
 MAX_TARGETS = 200_000
@@ -87,3 +88,29 @@ def front_page_tenure(top_ids: DataFrame) -> DataFrame:
             F.max_by("listed_at", "cycle_id").alias("last_listed_at"),
         )
     )
+
+
+def front_page_churn(top_ids: DataFrame) -> DataFrame:
+    """How each top list differs from the one before it, to tell how often to crawl.
+
+    Cycles without a list are passed over, and the first list has nothing to differ from.
+    """
+    rank, old_rank = F.col("story_rank"), F.col("old_rank")
+    ranks = materialize(top_ids.groupBy("cycle_id", "item_id").agg(F.min(rank).alias("story_rank")))
+    lists = with_preceding(
+        ranks.groupBy("cycle_id").agg(F.count("*").alias("stories")),
+        [],
+        ["cycle_id"],
+        latest={"previous_cycle_id": F.col("cycle_id"), "old_stories": F.col("stories")},
+    ).where(F.col("previous_cycle_id").isNotNull())
+    old_ranks = ranks.toDF("previous_cycle_id", "item_id", "old_rank")
+    return (
+        lists.join(ranks, "cycle_id")
+        .join(old_ranks, ["previous_cycle_id", "item_id"], "left")
+        .groupBy("cycle_id", "previous_cycle_id", "stories")
+        .agg(
+            F.count_if(old_rank.isNull()).alias("entered"),
+            (F.max("old_stories") - F.count(old_rank)).alias("dropped_out"),
+            F.avg(F.abs(rank - old_rank)).alias("mean_rank_move"),
+        )
+    )

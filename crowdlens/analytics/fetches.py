@@ -1,8 +1,11 @@
 """What repeated fetches say about a post, which the post table forgets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.columns import or_zero
 from crowdlens.functions.scores import engagement, freshness, virality
 from crowdlens.functions.times import HOUR, elapsed
 from crowdlens.operators.posts import DELETED_AUTHOR, with_defaults
@@ -74,3 +77,29 @@ def post_edits(fetched: DataFrame) -> DataFrame:
             new["title"].alias("new_title"),
         )
     )
+
+
+def refetch_yield(fetched: DataFrame, age_bands: Sequence[int] = (6, 24, 72, 168)) -> DataFrame:
+    """How often fetching a post again brings new counts, by source and the post's age in hours.
+
+    It shows from which age on refetching is wasted. A band is named by its `min_age_hours`.
+    """
+    order = ["fetched_at", "cycle_id", "seq"]
+    age = elapsed("created_at", "fetched_at", HOUR)
+    band = F.greatest(F.lit(0), *(F.when(age >= hours, hours) for hours in age_bands))
+    counts = F.struct(engagement().alias("engagement"), or_zero("score").alias("score"))
+    readings = fetched.select(
+        "id", *order, "source", band.alias("min_age_hours"), counts.alias("new")
+    ).distinct()
+    old, new = F.col("old"), F.col("new")
+    return (
+        with_preceding(readings, ["id"], order, latest={"old": new})
+        .where(old.isNotNull())
+        .groupBy("source", "min_age_hours")
+        .agg(
+            F.count("*").alias("refetches"),
+            F.count_if(old != new).alias("changed"),
+            F.avg(new["engagement"] - old["engagement"]).alias("mean_gain"),
+        )
+        .withColumn("change_rate", F.col("changed") / F.col("refetches"))
+    )

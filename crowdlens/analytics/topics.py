@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import evaluated_once, or_zero
 from crowdlens.functions.scores import engagement, topic_matches
-from crowdlens.functions.text import fold_case, word_set
+from crowdlens.functions.text import STOP_WORDS, fold_case, is_keyword, tokens, word_set
 from crowdlens.functions.times import utc_date
 from crowdlens.operators.graph import spread_scores
 from crowdlens.operators.pairs import both_ways, co_occurrences
+from crowdlens.operators.signals import BEHAVIOUR_SIGNALS
 from crowdlens.session import materialize
-from crowdlens.sources.dictionary import DEFAULT_TOPICS, Topics, topic_words
+from crowdlens.sources.dictionary import DEFAULT_TOPICS, Topics, topic_words, topics_in_force
 
 
 def totals_by_topic(posts: DataFrame, keys: Sequence[str], topics: Topics) -> DataFrame:
-    """Per group and topic: all `posts`, the `topic_posts` with a tag on it, and their engagement."""
+    """Per group and topic: all `posts`, the `topic_posts` with a tag on it, and their total."""
     on_topic = F.array(*(topic_matches("folded", entries) > 0 for entries in topics.values()))
 
     def totals(index: int, topic: str) -> Column:
@@ -81,3 +82,33 @@ def expand_topic_keywords(
         .join(seeds.withColumn("seed", F.lit(True)), ["topic", "node"], "left")
         .select("topic", F.col("node").alias("tag"), F.isnotnull("seed").alias("is_seed"), "score")
     )
+
+
+def dictionary_coverage(files: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each word of each dictionary file: the profiles that have it, and any flaw in it.
+
+    A word that can never be a keyword still lengthens its topic's list, as does a repeat, and so
+    lowers every score for that topic.
+    """
+    word = F.col("word")
+    entries = (
+        topics_in_force(files)
+        .select("file_name", "topic", F.explode(F.transform("keywords", fold_case)).alias("word"))
+        .groupBy("file_name", "topic", "word")
+        .agg(F.count("*").alias("entries"))
+    )
+    users = (
+        profiles.select(F.explode(word_set(F.transform("top_keywords", fold_case))).alias("word"))
+        .groupBy("word")
+        .count()
+    )
+    flaw = (
+        F.when(F.col("topic").isin(*BEHAVIOUR_SIGNALS), "topic_overridden")
+        .when(tokens(word) != F.array(word), "not_one_token")
+        .when(word.isin(STOP_WORDS), "stop_word")
+        .when(~is_keyword(word), "too_short")
+        .when(F.col("entries") > 1, "repeated")
+    )
+    return entries.join(users, "word", "left").select(
+        *entries.columns, or_zero("count").alias("profiles"), flaw.alias("flaw")
+    )

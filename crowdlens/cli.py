@@ -5,7 +5,9 @@ import logging
 import signal
 import sys
 import threading
+import typing
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from crowdlens.analytics.lookups import row_counts
 from crowdlens.jobs import batches, landing
 from crowdlens.jobs.cycles import CycleJob
 from crowdlens.jobs.replay import replay
+from crowdlens.jobs.snapshot import snapshot_posts, snapshot_profiles
 from crowdlens.operators.ingest import STORY_LIMIT
 from crowdlens.operators.messages import POSITION, topic_sizes
 from crowdlens.operators.signals import STANDARD_SIGNALS
@@ -35,6 +38,17 @@ from crowdlens.streaming.windows import HourlyVolume, TrendingTags
 
 Arguments = argparse.Namespace
 
+
+class UsageError(ValueError):
+    """The arguments do not fit together."""
+
+
+def timestamp(text: str) -> datetime:
+    """An ISO 8601 date or time, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 # Each consumer of the feed, and the table of a store that it starts from, if any.
 CONSUMERS = {
     "mirror": (PostMirror, Store.posts),
@@ -65,10 +79,18 @@ _ARGUMENTS = {
     "--until-caught-up": {"action": "store_true", "help": "exit when there is nothing new"},
     "--signals": {"nargs": "+", "default": STANDARD_SIGNALS, "help": "signals to give a column"},
     "--limit": {"type": int, "help": "read only so many messages from the start"},
+    "--as-of": {"type": timestamp, "help": "bring every profile's recency up to this time"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the query; an empty value unsets an optional one",
+    },
     "--database": {"help": f"JDBC address; by default the setting {URL_SETTING}"},
 }
 _JOB_OPTIONS = ("--story-limit", "--dictionary", "--feed")
 _STREAM_OPTIONS = ("--every", "--until-caught-up")
+_PARAMETER_PARSERS = {str: str, int: int, float: float, datetime: timestamp}
 _SHOWN_ROWS = 50
 
 
@@ -147,12 +169,19 @@ def _export(spark: SparkSession, args: Arguments) -> None:
         print(f"{export.records} records in {export.path}")
 
 
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Copy both tables of a store into a folder on which the ready-made queries can run."""
+    store, output = Store.existing(spark, args.store), Dataset(spark, args.output)
+    snapshot_posts(store.posts(), output)
+    snapshot_profiles(store.profiles(), output, args.as_of)
+
+
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Upsert both tables of a store into a database, and show what it then holds."""
     store = Store.existing(spark, args.store)
     url = args.database or spark.conf.get(URL_SETTING, None)
     if not url:
-        raise DatabaseUnavailable(f"give --database or set {URL_SETTING}")
+        raise UsageError(f"give --database or set {URL_SETTING}")
     database = Database(spark, url)
     batches.deliver_tables(database, store.posts(), store.profiles())
     _show(control_totals(database.read(POSTS), database.read(PROFILES)))
@@ -185,20 +214,42 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
     """Run one of the feed's consumers, and show its result when it ends."""
     kind, starting_table = CONSUMERS[args.consumer]
     if starting_table and not args.store:
-        raise FileNotFoundError(f"the consumer {args.consumer} needs --store")
+        raise UsageError(f"the consumer {args.consumer} needs --store")
     tables = [starting_table(Store.existing(spark, args.store))] if starting_table else []
     consumer = kind(spark, args.output, *tables)
     _run_until_signalled(consumer.start(open_feed(args.feed).stream(spark), _interval(args)))
     _show(consumer.result())
 
 
+def _settable(query: Callable) -> dict[str, tuple[type, ...]]:
+    """A query's parameters that can be given as text, each with the types it allows."""
+    hints = list(typing.get_type_hints(query).items())[2:]
+    allowed = {name: typing.get_args(hint) or (hint,) for name, hint in hints}
+    return {name: types for name, types in allowed.items() if types[0] in _PARAMETER_PARSERS}
+
+
+def _parameter(query: Callable, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    types = _settable(query).get(name)
+    if not types:
+        raise UsageError(f"{query.__name__} has no parameter {name!r}")
+    if not text and type(None) in types:
+        return name, None
+    try:
+        return name, _PARAMETER_PARSERS[types[0]](text)
+    except ValueError as error:
+        raise UsageError(f"{name}: {error}") from None
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _show(QUERIES[args.name](spark, args.input), args.output)
+    query = QUERIES[args.name]
+    parameters = dict(_parameter(query, setting) for setting in args.set)
+    _show(query(spark, args.input, **parameters), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="crowdlens", description="Social-post analytics on Spark.")
+    parser = argparse.ArgumentParser("crowdlens", description="Social-post analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, action: Callable[[SparkSession, Arguments], None], *arguments: str) -> None:
@@ -213,12 +264,13 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "input", "output", "--story-limit")
     add("merge", _merge, "input", "store", "--dictionary")
     add("export", _export, "store", "output", "--signals")
+    add("snapshot", _snapshot, "store", "output", "--as-of")
     add("deliver", _deliver, "store", "--database")
     add("sql", _sql, "store", "statement", "--output")
     add("publish", _publish, "input", "checkpoint", "--feed", *_STREAM_OPTIONS)
     add("replay", _replay, "feed", "output", "--limit")
     add("consume", _consume, "consumer", "feed", "output", "--store", *_STREAM_OPTIONS)
-    add("query", _query, "name", "input", "--output")
+    add("query", _query, "name", "input", "--set", "--output")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
@@ -228,13 +280,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in QUERIES.items():
-            print(f"{name:26}{query.__doc__}")
+            print(f"{name}({', '.join(_settable(query))}): {query.__doc__}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("crowdlens").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(), args)
-    except (FileNotFoundError, DatabaseUnavailable) as error:
+    except (UsageError, FileNotFoundError, DatabaseUnavailable) as error:
         print(f"crowdlens {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

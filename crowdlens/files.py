@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,9 +23,10 @@ class Location:
         """Bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def matches(self) -> list[str]:
-        """The paths that this location matches as a glob pattern."""
-        return [found.getPath().toString() for found in self._system.globStatus(self._path) or []]
+    def names(self) -> list[str]:
+        """The names of a folder's entries; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def has_fewer_files_than(self, count: int) -> bool:
         """Whether this is a file or a flat folder with fewer than `count` entries."""
@@ -32,5 +36,15 @@ class Location:
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
+
+class NewLocation(Location):
+    """A path that nothing has used before: `prefix` with a random ending.
+
+    Whatever is there was therefore written by this run. No other kind of location can be removed.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex[:16]}")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)

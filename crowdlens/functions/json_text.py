@@ -72,7 +72,8 @@ def number_map(text: ColumnOrName) -> Column:
 
     # Nearly every object holds only numbers, and those decode much faster than variants do.
     only_numbers = F.map_entries(parse_strictly(text, "map<string, double>")["value"])
-    members = last_of_each_key(F.coalesce(only_numbers, F.transform(object_members(text), as_number)))
+    mixed = F.transform(object_members(text), as_number)
+    members = last_of_each_key(F.coalesce(only_numbers, mixed))
     return F.map_from_entries(F.filter(members, lambda member: member["value"].isNotNull()))
 
 

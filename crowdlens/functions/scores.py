@@ -51,7 +51,7 @@ def recency(last_seen: ColumnOrName, as_of: ColumnOrName) -> Column:
 
 
 def activity_consistency(hour_counts: Column) -> Column:
-    """How evenly posts spread over the day: the entropy of the counts over that of 24 equal ones."""
+    """How evenly posts spread over the day: the counts' entropy over that of 24 equal ones."""
     counts = F.filter(hour_counts, lambda count: count > 0)
 
     def entropy(total: Column) -> Column:

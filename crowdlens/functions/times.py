@@ -58,7 +58,7 @@ def utc_week(time: ColumnOrName) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The instant of whole epoch seconds. Null is the epoch; absurd values stop at year 1 or 9999."""
+    """The instant of whole epoch seconds. Null is 0; absurd values stop at year 1 or 9999."""
     bounded = F.least(
         F.greatest(F.coalesce(seconds, F.lit(0)), F.lit(_FIRST_SECOND)), F.lit(_LAST_SECOND)
     )

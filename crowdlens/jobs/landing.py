@@ -18,14 +18,14 @@ def split_responses(responses: DataFrame, folder: str) -> DataFrame:
     Usable responses go to `outcome=accepted` and the others to `outcome=rejected`, in one pass.
     The folder must not exist yet.
     """
-    judged = decode_responses(responses.distinct()).select(
+    checked = decode_responses(responses.distinct()).select(
         *RESPONSE.names,
         "verdict",
         "entries",
         F.when(is_ok(), "accepted").otherwise("rejected").alias("outcome"),
     )
-    judged.write.partitionBy("outcome").parquet(folder)
-    return responses.sparkSession.read.schema(judged.schema).parquet(folder)
+    checked.write.partitionBy("outcome").parquet(folder)
+    return responses.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
 def decode_once(responses: DataFrame, cycle_ids: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from crowdlens.session import materialize
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
-    """Each profile's k-means cluster by its seven signals, and its distance from that's mean."""
+    """Each profile's k-means cluster by its seven signals, and its distance from the mean."""
     signals = F.array(*(or_zero(F.col("signals")[name]) for name in STANDARD_SIGNALS))
     points = materialize(with_parsed_signals(profiles).select(*AUTHOR_KEY, signals.alias("point")))
     if points.isEmpty():

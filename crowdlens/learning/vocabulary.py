@@ -59,8 +59,9 @@ def discover_topics(
     vectors = materialize(counter.transform(texts).select("features"))
     # A large corpus needs one pass; a small one needs several to fill its mini-batches.
     batch_share = min(1.0, max(1 / _LDA_STEPS, _LDA_BATCH_POSTS / vectors.count()))
-    lda = LDA(k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1, seed=seed)
-    model = lda.fit(vectors)
+    model = LDA(
+        k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1, seed=seed
+    ).fit(vectors)
     lists = _keyword_lists(model.topicsMatrix().toArray(), vocabulary, keywords)
 
     mixture = vector_to_array(F.col("topicDistribution"))
@@ -111,7 +112,8 @@ def word_vectors(
         .count()
     )
     counts = both_ways(materialize_as_table(near)).toDF("word", "context", "together")
-    totals = materialize(counts.groupBy("word").agg(F.sum("together").cast("double").alias("total")))
+    total = F.sum("together").cast("double").alias("total")
+    totals = materialize(counts.groupBy("word").agg(total))
     pairs = counts.where(F.col("together") >= min_count)
     for end in ("word", "context"):
         pairs = join_lookup(pairs, totals.toDF(end, f"{end}_total"), [end])

@@ -34,7 +34,7 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-4
+    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3
 ) -> DataFrame:
     """Add to each `node` its weighted PageRank as `rank_score`, within a relative `tolerance`.
 
@@ -58,7 +58,9 @@ def page_rank(
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = _with_source_state(transitions, state).groupBy(receiver).agg(*receipts)
         state = materialize(state)
-        error, received = state.agg(or_zero(F.max(F.abs("gain"))), or_zero(F.sum("received"))).first()
+        summary = state.agg(or_zero(F.max(F.abs("gain"))), or_zero(F.sum("received")))
+        error, received = summary.first()
+        # A score is a sum over the total of all sums, and either may be off.
         if 2 * error <= tolerance:
             break
         if not extrapolated and error > earlier_error * slowest_decay / 2:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.analytics import authors
 from crowdlens.operators.merging import post_changes
 from crowdlens.operators.profiles import cycle_profiles
+from crowdlens.operators.signals import with_signals
 from crowdlens.sources.dataset import Dataset
 
 
@@ -43,3 +44,14 @@ def author_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and four-weekly active authors per source."""
     return authors.rolling_active_authors(Dataset(spark, data_dir).read("fetched_posts"))
+
+
+def signal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steady each signal is from one of an author's cycles to their next."""
+    fetched = Dataset(spark, data_dir).read("fetched_posts", spread=True)
+    return authors.signal_stability(with_signals(cycle_profiles(fetched)))
+
+
+def posting_rhythm(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
+    """How regularly each frequent author posts, to spot automated accounts."""
+    return authors.posting_rhythm(Dataset(spark, data_dir).read("stored_posts"), min_posts)

@@ -1,6 +1,7 @@
 -- uses: tagged_arrivals, default_topics
 WITH posts AS (
-    SELECT source, author, tags, arg_max(engagement, [cycle_id, seq]) OVER (PARTITION BY id) AS final
+    SELECT source, author, tags,
+        arg_max(engagement, [cycle_id, seq]) OVER (PARTITION BY id) AS final
     FROM tagged_arrivals
     WHERE origin = 'batches'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY cycle_id, seq) = 1

@@ -23,7 +23,9 @@ def flattened(rows: DataFrame) -> DataFrame:
             return [joined(field.name).alias(field.name)]
         if not isinstance(field.dataType, MapType):
             return [F.col(field.name)]
-        return signal_columns() if field.name == "signals" else [F.to_json(field.name).alias(field.name)]
+        if field.name == "signals":
+            return signal_columns()
+        return [F.to_json(field.name).alias(field.name)]
 
     return rows.select(*(column for field in rows.schema for column in plain(field)))
 

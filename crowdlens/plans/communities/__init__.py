@@ -28,5 +28,5 @@ def posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated engagement percentiles per source, against which to judge the score ceilings."""
+    """Estimated engagement percentiles per source, to compare with the score ceilings."""
     return communities.engagement_quantiles(Dataset(spark, data_dir).read("stored_posts"))

@@ -1,6 +1,8 @@
 -- uses: measured_posts
 WITH cells AS (
-    SELECT source, count(*) AS all_posts, unnest(range(168)) AS cell FROM stored_posts GROUP BY source
+    SELECT source, count(*) AS all_posts, unnest(range(168)) AS cell
+    FROM stored_posts
+    GROUP BY source
 )
 SELECT c.source, (cell // 24 + 1)::INTEGER AS day_of_week, (cell % 24)::INTEGER AS hour_of_day,
     count(id) AS posts, count(id) / all_posts AS share, avg(engagement) AS mean_engagement

@@ -15,7 +15,7 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every response, write the usable and the unusable apart, and list the verdicts."""
+    """Check every response, write the usable and the unusable apart, and list the verdicts."""
     responses = Dataset(spark, data_dir).read("api_responses")
     written = landing.split_responses(responses, scratch_folder(spark, "responses"))
     return written.select(*REQUEST_KEY, "verdict", "entries")
@@ -67,3 +67,8 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def front_page_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each story stayed among the top stories, and how high it climbed."""
     return crawl.front_page_tenure(hn_top_ids(spark, data_dir))
+
+
+def front_page_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many top stories entered, dropped out or moved from each snapshot to the next."""
+    return crawl.front_page_churn(hn_top_ids(spark, data_dir))

@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: checked_responses
 SELECT cycle_id, kind, request_key, verdict,
     CASE
         WHEN verdict <> 'ok' THEN NULL
@@ -6,4 +6,4 @@ SELECT cycle_id, kind, request_key, verdict,
         WHEN kind = 'hn_top' THEN json_array_length(body)
         ELSE coalesce(json_array_length(body, '$.data.children'), 0)
     END::BIGINT AS entries
-FROM judged_responses
+FROM checked_responses

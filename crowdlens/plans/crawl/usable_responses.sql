@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT * FROM judged_responses WHERE verdict = 'ok'
+-- uses: checked_responses
+SELECT * FROM checked_responses WHERE verdict = 'ok'

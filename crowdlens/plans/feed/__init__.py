@@ -57,6 +57,11 @@ def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_sizes(Dataset(spark, data_dir).read("message_log"))
 
 
+def feed_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the messages that are missing, undecodable, wrongly keyed or out of order."""
+    return audits.partition_health(Dataset(spark, data_dir).read("message_log", spread=True))
+
+
 def reconcile_log_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feed and the post table agree on each post."""
     data = Dataset(spark, data_dir)

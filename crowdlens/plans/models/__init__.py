@@ -15,7 +15,8 @@ FETCH_CUTOFF = datetime(2025, 3, 22, tzinfo=UTC)
 
 def lookalike_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each profile, up to five others with similar keywords, on any site."""
-    return audiences.lookalike_authors(Dataset(spark, data_dir).read("stored_profiles", spread=True))
+    profiles = Dataset(spark, data_dir).read("stored_profiles", spread=True)
+    return audiences.lookalike_authors(profiles)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:

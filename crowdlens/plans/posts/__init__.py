@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.analytics import fetches
 from crowdlens.functions.columns import joined
 from crowdlens.functions.scores import engagement
-from crowdlens.functions.text import post_text
+from crowdlens.functions.text import is_keyword, post_text
 from crowdlens.operators import posts, signals
 from crowdlens.operators.merging import distinct_posts
 from crowdlens.plans.common import AS_OF, flattened
@@ -22,6 +22,13 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every stored post with its position, and whether it can be a keyword."""
+    stored = Dataset(spark, data_dir).read("stored_posts", spread=True)
+    tokens = posts.token_table(stored, ["id"], post_text())
+    return tokens.withColumn("is_keyword", is_keyword(tokens["token"]))
+
+
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword occurs in each post's first text, and where first."""
     first_texts = distinct_posts(Dataset(spark, data_dir).read("fetched_posts"))
@@ -54,3 +61,8 @@ def rising_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits and deletions seen between fetches of a post."""
     return fetches.post_edits(Dataset(spark, data_dir).read("fetched_posts", spread=True))
+
+
+def refetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a refetch brings new counts, by source and age of the post."""
+    return fetches.refetch_yield(Dataset(spark, data_dir).read("fetched_posts"))

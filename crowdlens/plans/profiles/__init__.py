@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import joined
+from crowdlens.jobs.snapshot import snapshot_profiles
 from crowdlens.operators import profiles, signals
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.plans.common import AS_OF, flattened
@@ -20,7 +21,7 @@ def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that each dictionary file puts in force, which are the defaults if it is unusable."""
+    """The topics that each dictionary file puts in force; the defaults if it is unusable."""
     return topics_in_force(Dataset(spark, data_dir).read("topic_files")).select(
         "file_name",
         "topic",
@@ -66,10 +67,11 @@ def rescore_stored_profiles(
     return signals.rescore_profiles(data.read("stored_profiles"), topics)
 
 
-def refresh_recency(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_recency(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Write a copy of the profile table with recency brought up to date, and list the changes."""
     stored = Dataset(spark, data_dir).read("stored_profiles", spread=True)
+    snapshot_profiles(stored, Dataset(spark, output or scratch_folder(spark, "refreshed")), as_of)
     refreshed = signals.refresh_recency(stored, as_of)
-    copy = Dataset(spark, scratch_folder(spark, "refreshed"))
-    refreshed.select(*PROFILE.names).write.parquet(copy.path("stored_profiles"))
     return refreshed.select(*AUTHOR_KEY, "idle_days", "recency", "old_recency", "went_stale")

@@ -21,7 +21,8 @@ WITH posts AS (
     GROUP BY ALL
 ), described AS (
     SELECT *, total_engagement / post_count AS avg_score,
-        [t FOR t, i IN all_tags IF t IS NOT NULL AND list_position(all_tags, t) = i][:15] AS keywords,
+        [t FOR t, i IN all_tags IF t IS NOT NULL AND list_position(all_tags, t) = i][:15]
+            AS keywords,
         (SELECT map(list(topic), list(words)) FROM default_topics) AS topics
     FROM grouped
 )
@@ -36,6 +37,7 @@ SELECT origin, cycle_id, username, source, post_count, avg_score, total_engageme
     least(greatest(avg_score / 1000, 0), 1) AS influence_score,
     list_sum([n / post_count * log2(post_count / n) FOR n IN map_values(hours)]) / log2(24)
         AS activity_consistency,
-    least(greatest(1 - (epoch_us(updated_at) - epoch_us(last_seen)) / 86400e6 / 30, 0), 1) AS recency,
+    least(greatest(1 - (epoch_us(updated_at) - epoch_us(last_seen)) / 86400e6 / 30, 0), 1)
+        AS recency,
     first_seen, last_seen, updated_at
 FROM described

@@ -1,7 +1,8 @@
 -- uses: scored_stored_profiles
 WITH idle AS (
     SELECT username, source, recency AS old_recency,
-        (epoch_us(TIMESTAMPTZ '2025-03-01 00:00:00+00') - epoch_us(last_seen)) / 86400e6 AS idle_days
+        (epoch_us(TIMESTAMPTZ '2025-03-01 00:00:00+00') - epoch_us(last_seen)) / 86400e6
+            AS idle_days
     FROM scored_stored_profiles
 )
 SELECT username, source, idle_days,

@@ -3,7 +3,8 @@
 WITH members AS (
     SELECT file_name, member.key AS topic, member.value AS entries, member.id AS place,
         member.type = 'NULL' OR member.type = 'ARRAY' AND len(
-            [t FOR t IN json_type(member.value, '$[*]') IF t NOT IN ('VARCHAR', 'NULL')]) = 0 AS fits
+            [t FOR t IN json_type(member.value, '$[*]') IF t NOT IN ('VARCHAR', 'NULL')]
+        ) = 0 AS fits
     FROM topic_files,
         json_each(CASE WHEN try(json_type(file_text)) = 'OBJECT' THEN file_text END) AS member
 ), usable AS (

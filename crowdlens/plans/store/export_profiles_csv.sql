@@ -3,7 +3,8 @@ WITH objects AS (
     SELECT DISTINCT unnest([active_hours, top_subreddits]) AS stored FROM stored_profiles
 ), rewritten AS (
     SELECT stored,
-        '{' || string_agg(to_json(key) || ': ' || value, ', ' ORDER BY strlen(key), key) || '}' AS text
+        '{' || string_agg(to_json(key) || ': ' || value, ', ' ORDER BY strlen(key), key) || '}'
+            AS text
     FROM objects, json_each(CASE WHEN try(json_type(stored)) = 'OBJECT' THEN stored END)
     GROUP BY stored
 )

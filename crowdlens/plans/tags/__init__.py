@@ -43,3 +43,9 @@ def topic_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags scored as new words for each default topic, by their nearness to its keywords."""
     return topics.expand_topic_keywords(_posts(spark, data_dir))
+
+
+def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many profiles each dictionary word reaches, and which words can never score."""
+    data = Dataset(spark, data_dir)
+    return topics.dictionary_coverage(data.read("topic_files"), data.read("stored_profiles"))

@@ -1,10 +1,6 @@
--- uses: stop_words
-WITH words AS (
-    SELECT unnest(regexp_extract_all(lower(concat(title, ' ', body)), '[\p{L}\p{Nd}]+')) AS token
-    FROM stored_posts
-)
+-- uses: post_tokens
 SELECT token, count(*) AS approx_count, (sum(count(*)) OVER ())::BIGINT AS total_tokens
-FROM words
-WHERE strlen(token) > 2 AND token NOT IN (SELECT word FROM stop_words)
+FROM post_tokens
+WHERE is_keyword
 GROUP BY token
 QUALIFY approx_count >= 0.0015 * total_tokens

@@ -3,26 +3,33 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdlens.files import NewLocation
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Recommended for any session that runs these jobs. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default type for times has no statistics, so filters on it could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Micro-batches and graph steps repeat the same plans, whose code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+_temporary_tables: ContextVar[list[NewLocation]] = ContextVar("temporary_tables")
+
 
 def build_session(app_name: str = "crowdlens") -> SparkSession:
     """A session for the command line. Master and resources are left to `spark-submit`."""
@@ -57,9 +64,13 @@ def _temporary_folder() -> str:
     return made
 
 
+def _new_shared_location(spark: SparkSession, purpose: str) -> NewLocation:
+    return NewLocation(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return _new_shared_location(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,9 +86,23 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     joins and misses the fan-out of `explode`. A written table is planned by its real size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = _new_shared_location(spark, "table")
+    _temporary_tables.get([]).append(table)
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread materialised within it."""
+    made: list[NewLocation] = []
+    outer = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for table in made:
+            table.remove()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -1,18 +1,15 @@
 """All-or-nothing writes into a folder, on any file system.
 
-Each write goes to a new numbered subfolder and counts only once a marker file is in it. Nothing
-is overwritten or renamed, so a failed write leaves readers with what they had.
+Each write goes to a new numbered subfolder and counts only once a marker in `_commits` names it.
+Nothing is overwritten or renamed, so a failed write leaves readers with what they had.
 """
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from crowdlens.files import Location
-
-_MARKER = "_COMMITTED"
+from crowdlens.files import Location, NewLocation
 
 
 @dataclass(frozen=True)
@@ -24,11 +21,6 @@ class Commit:
     batch_id: int | None
     path: str
 
-    @classmethod
-    def at(cls, path: str) -> "Commit":
-        number, kind, batch_id, _ = path.rpartition("/")[2].split("-")
-        return cls(int(number), kind, int(batch_id) if batch_id.isdigit() else None, path)
-
 
 class CommitFolder:
     """A folder of commits. It takes one writer at a time and any number of readers."""
@@ -36,13 +28,13 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._written: list[Commit] = []
+        self._markers = f"{self.path}/_commits"
+        self._written: dict[Commit, tuple[NewLocation, NewLocation]] = {}
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        markers = Location(self.spark, f"{self.path}/*/{_MARKER}").matches()
-        commits = (Commit.at(marker.rpartition("/")[0]) for marker in markers)
-        return sorted(commits, key=lambda commit: commit.number)
+        markers = Location(self.spark, self._markers).names()
+        return [self._named_by(marker) for marker in sorted(markers)]
 
     def commit(
         self, kind: str, write: Callable[[str], None], batch_id: int | None = None
@@ -50,14 +42,22 @@ class CommitFolder:
         """Call `write` with a new path, and make its files visible if it succeeds."""
         number = max((commit.number for commit in self.commits()), default=0) + 1
         batch = "x" if batch_id is None else batch_id
-        commit = Commit.at(f"{self.path}/{number:08d}-{kind}-{batch}-{uuid.uuid4().hex[:12]}")
-        write(commit.path)
-        Location(self.spark, f"{commit.path}/{_MARKER}").create_empty_file()
-        self._written.append(commit)
+        files = NewLocation(self.spark, f"{self.path}/{number:08d}-{kind}-{batch}")
+        write(files.path)
+        marker = NewLocation(self.spark, f"{self._markers}/{files.path.rpartition('/')[2]}")
+        marker.create_empty_file()
+        commit = Commit(number, kind, batch_id, files.path)
+        self._written[commit] = (marker, files)
         return commit
 
-    def discard_own(self, is_obsolete: Callable[[Commit], bool]) -> None:
-        """Remove obsolete commits, but only those that this very object wrote."""
-        for commit in list(filter(is_obsolete, self._written)):
-            Location(self.spark, commit.path).remove()
-            self._written.remove(commit)
+    def discard_own(self, keep: Collection[Commit]) -> None:
+        """Remove the commits that this very object wrote, except those to `keep`."""
+        for commit in self._written.keys() - keep:
+            for location in self._written.pop(commit):
+                location.remove()
+
+    def _named_by(self, marker: str) -> Commit:
+        subfolder = marker.rpartition("-")[0]
+        number, kind, batch, _ = subfolder.split("-")
+        batch_id = int(batch) if batch.isdigit() else None
+        return Commit(int(number), kind, batch_id, f"{self.path}/{subfolder}")

@@ -109,7 +109,8 @@ def export_profiles(
     profiles: DataFrame, folder: str, signals: Sequence[str] = STANDARD_SIGNALS
 ) -> Export:
     """Export the profile table under `folder`, which is created if absent."""
-    return _export(profile_records(profiles, signals), profiles.count(), f"{folder}/{PROFILE_TABLE}")
+    records = profile_records(profiles, signals)
+    return _export(records, profiles.count(), f"{folder}/{PROFILE_TABLE}")
 
 
 def current_export(spark: SparkSession, folder: str, table: str) -> str | None:

@@ -4,6 +4,7 @@ Executors fill a staging table in parallel. One MERGE statement then applies it
 each delivery is all or nothing. PostgreSQL 15 or later and Apache Derby are supported.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -85,7 +86,11 @@ class DerbyDialect:
         return "VARCHAR(32672)" if comparable else self._types[field.dataType]
 
     def encode(self, field: StructField) -> Column:
-        return F.to_json(field.name) if field.dataType == TEXTS else F.col(field.name)
+        """The value as the database accepts it: no arrays and only finite numbers."""
+        value = F.col(field.name)
+        if field.dataType == DOUBLE:
+            return F.when(F.abs(value) < math.inf, value)
+        return F.to_json(value) if field.dataType == TEXTS else value
 
     def key_extras(self, table: TableSpec) -> dict[str, Column]:
         """Derby ignores trailing spaces when it compares, so lengths are part of the key."""

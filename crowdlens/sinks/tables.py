@@ -4,8 +4,6 @@ Plain Parquet has no MERGE, and rewriting a large table for every batch is out o
 a merge appends only the batch's folded rows, and a read folds those into the last snapshot.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.files import Location
@@ -23,9 +21,7 @@ _REWRITE_SHARE = 0.25
 class MergedTable:
     """A table at `path` whose rows combine by `rule`. One that was never written reads as empty."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, rule: MergeRule, compact_after: int | None = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, rule: MergeRule, compact_after: int = 16):
         self.spark = spark
         self.rule = rule
         self.compact_after = compact_after
@@ -54,7 +50,7 @@ class MergedTable:
             # The batch must still be computed, or the stream's state would miss it.
             folded.write.format("noop").mode("append").save()
             return self._scan(numbered[-1:])
-        if self.compact_after is not None and len(self.live_commits()) > self.compact_after:
+        if len(self.live_commits()) > self.compact_after:
             self.compact()
         return self._scan([self._write(CHANGE, folded, batch_id)])
 
@@ -67,8 +63,8 @@ class MergedTable:
         base, changed = self._scan(snapshot), self._scan(changes)
         keys = list(self.rule.keys)
         touched = base.join(changed.select(*keys), keys, "semi").unionByName(changed)
-        parts = [base.join(changed.select(*keys), keys, "anti"), self.rule.fold(touched)]
-        return reduce(DataFrame.unionByName, parts).select(*self.rule.schema.names)
+        untouched = base.join(changed.select(*keys), keys, "anti")
+        return untouched.unionByName(self.rule.fold(touched)).select(*self.rule.schema.names)
 
     def versions(self, wanted: DataFrame) -> DataFrame:
         """The unfolded rows, old and new, of the keys that occur in `wanted`."""
@@ -90,8 +86,7 @@ class MergedTable:
             result = self._write(DIGEST, self.rule.fold(self._scan(changes)))
         # What was live until now stays for one more generation, for readers still at work.
         last_batch = [commit for commit in self.folder.commits() if commit.kind == CHANGE][-1:]
-        needed = {commit.number for commit in [*snapshot, *changes, *last_batch, result]}
-        self.folder.discard_own(lambda commit: commit.number not in needed)
+        self.folder.discard_own(keep=[*snapshot, *changes, *last_batch, result])
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now. Any other subfolder is obsolete."""

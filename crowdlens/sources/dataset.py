@@ -17,6 +17,15 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of a table too small to give each core a piece; leave others alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    table = Location(rows.sparkSession, path)
+    if table.has_fewer_files_than(cores) and table.size() < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -32,7 +41,7 @@ def stream_files(
 
 
 class Dataset:
-    """The tables `<folder>/<name>.parquet`, each a file or a folder, with their declared schemas."""
+    """The tables `<folder>/<name>.parquet`, each a file or a folder, read by declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -46,8 +55,9 @@ class Dataset:
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """Read a table. Ask for `spread` ahead of costly per-row work such as tokenising."""
-        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(self._existing_path(name))
-        return self._spread(name, rows) if spread else rows
+        path = self._existing_path(name)
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        return spread_out(rows, path) if spread else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a table that may not have been written yet."""
@@ -59,17 +69,9 @@ class Dataset:
         """Read a table as a stream of its files."""
         path = self._existing_path(name)
         rows = stream_files(self.spark, path, INPUT_TABLES[name], files_per_batch)
-        return self._spread(name, rows) if spread else rows
+        return spread_out(rows, path) if spread else rows
 
     def _existing_path(self, name: str) -> str:
         if not self.has(name):
             raise FileNotFoundError(f"the input table {self.path(name)} does not exist")
         return self.path(name)
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a table that is too small to give each core a piece; leave others alone."""
-        cores = self.spark.sparkContext.defaultParallelism
-        table = Location(self.spark, self.path(name))
-        if table.has_fewer_files_than(cores) and table.size() < cores * _ROW_GROUP_BYTES:
-            return rows.repartition(cores)
-        return rows

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crowdlens.files import Location
 from crowdlens.schemas import MESSAGE
-from crowdlens.sources.dataset import empty_table, stream_files
+from crowdlens.sources.dataset import empty_table, spread_out, stream_files
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -49,7 +49,8 @@ class FolderFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             return empty_table(spark, MESSAGE)
-        return self._positioned(spark.read.schema(MESSAGE).parquet(self.path))
+        messages = self._positioned(spark.read.schema(MESSAGE).parquet(self.path))
+        return spread_out(messages, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._positioned(stream_files(spark, self.path, MESSAGE))

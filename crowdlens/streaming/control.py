@@ -5,7 +5,7 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crowdlens.session import overridden
+from crowdlens.session import overridden, runs_in_one_process
 
 # No message is ever too late, so state is never evicted and has to live off the heap.
 _STATE_DEFAULTS = {
@@ -25,7 +25,11 @@ def start(
     A query started on the `checkpoint` of an earlier one carries on where that left off.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    defaults = dict(_STATE_DEFAULTS)
+    if runs_in_one_process(spark):
+        # Each partition opens a state store of its own, and Spark would make 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with overridden(spark, unset):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 

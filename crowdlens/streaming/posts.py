@@ -12,7 +12,6 @@ from crowdlens.operators.signals import signal_columns, with_parsed_signals
 from crowdlens.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, schema
 from crowdlens.session import materialize
 from crowdlens.sinks.store import Store
-from crowdlens.sinks.tables import MergedTable
 from crowdlens.streaming.consumer import Consumer, TableConsumer
 
 
@@ -65,8 +64,7 @@ class NewPosts(TableConsumer):
     def __init__(self, spark: SparkSession, folder: str, stored_posts: DataFrame):
         super().__init__(spark, folder)
         self._stored_ids = stored_posts.select("id")
-        rule = upsert_rule(self.RECORD, ["id"], refreshed=())
-        self._emitted = MergedTable(spark, f"{self.folder}/new_posts", rule, compact_after=None)
+        self._emitted = self.table("new_posts", upsert_rule(self.RECORD, ["id"], refreshed=()))
 
     def updates(self, messages: DataFrame) -> DataFrame:
         posts = arrived_at(accepted_posts(messages), log_order())

@@ -4,16 +4,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from crowdlens.session import SESSION_SETTINGS
 from tests.awkward_data import write_awkward_tables
 from tests.support import write_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
+        # On tables this small, thorough compilation costs the JVM more than it gains.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

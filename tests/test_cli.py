@@ -97,10 +97,24 @@ def test_queries_are_listed_and_run(run, sample_dir, capsys):
     assert "hackernews" in capsys.readouterr().out
 
 
+def test_a_snapshot_feeds_queries_with_their_parameters(spark, run, site, tmp_path):
+    assert run("snapshot", site / "store", tmp_path / "copy", "--as-of", "2030-01-01") == 0
+    signals = pq.read_table(tmp_path / "copy/stored_profiles.parquet")["signals"].to_pylist()
+    assert {json.loads(text)["recency"] for text in signals} == {0}
+
+    settings = ["source=hackernews", "author=", "created_from=", "created_before=2030-01-01"]
+    options = [f"--set={setting}" for setting in settings] + ["--output", tmp_path / "found"]
+    assert run("query", "lookup_posts_by_author", tmp_path / "copy", *options) == 0
+    stories = Store(spark, site / "store").posts().where("source = 'hackernews'")
+    assert pq.read_table(tmp_path / "found").num_rows == stories.count() > 0
+
+
 def test_missing_inputs_fail_clearly(run, site, tmp_path, capsys):
     failures = {
         ("export", tmp_path, tmp_path / "csv"): "no post or profile table",
         ("query", "export_posts_csv", tmp_path): "stored_posts.parquet does not exist",
+        ("query", "recent_posts", tmp_path, "--set=size=3"): "no parameter 'size'",
+        ("query", "recent_posts", tmp_path, "--set=limit=few"): "limit: invalid literal",
         ("deliver", site / "store"): "give --database",
     }
     for command, complaint in failures.items():
@@ -109,5 +123,6 @@ def test_missing_inputs_fail_clearly(run, site, tmp_path, capsys):
 
 
 def test_unwritten_tables_count_as_empty_and_are_open_to_sql(spark, tmp_path):
-    assert dict(table_counts(spark, str(tmp_path)).collect()) == {"raw_posts": 0, "user_profiles": 0}
+    counts = table_counts(spark, str(tmp_path))
+    assert dict(counts.collect()) == {"raw_posts": 0, "user_profiles": 0}
     assert spark.sql("SELECT id FROM raw_posts JOIN user_profiles USING (source)").isEmpty()

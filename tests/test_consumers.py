@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -54,8 +55,9 @@ def forget_last_batch(consumer) -> None:
     (commits / f".{last}.crc").unlink()
 
 
-def consume_in_disorder(make_consumer, data_dir: str, folder: Path):
+def consume_in_disorder(spark, data_dir: str, folder: Path, kind, *needs: str):
     """Deliver a shuffled log in three parts, the second of which is processed twice."""
+    make_consumer = partial(kind, spark, folder / "out", *map(Dataset(spark, data_dir).read, needs))
     messages = table_rows(data_dir, "message_log")
     random.Random(2).shuffle(messages)
     deliver(make_consumer(), folder, messages[0::3])
@@ -66,9 +68,7 @@ def consume_in_disorder(make_consumer, data_dir: str, folder: Path):
 
 @pytest.mark.parametrize("name", CONSUMERS)
 def test_disorder_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    kind, *needs = CONSUMERS[name]
-    tables = [Dataset(spark, awkward_dir).read(table) for table in needs]
-    result = consume_in_disorder(lambda: kind(spark, tmp_path / "out", *tables), awkward_dir, tmp_path)
+    result = consume_in_disorder(spark, awkward_dir, tmp_path, *CONSUMERS[name])
     assert_as_defined(flattened(result), name, awkward_dir)
 
 
@@ -92,10 +92,7 @@ def test_a_crash_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, m
 
 
 def test_each_new_post_is_emitted_once_from_one_of_its_messages(spark, awkward_dir, tmp_path):
-    stored = Dataset(spark, awkward_dir).read("stored_posts")
-    emitted = records(
-        consume_in_disorder(lambda: NewPosts(spark, tmp_path / "out", stored), awkward_dir, tmp_path)
-    )
+    emitted = records(consume_in_disorder(spark, awkward_dir, tmp_path, NewPosts, "stored_posts"))
     expected_ids = defined_result("stream_new_posts", awkward_dir)["id"].to_pylist()
     assert sorted(row["id"] for row in emitted) == sorted(expected_ids)
     logged = defined_result("logged_posts", awkward_dir).select(NewPosts.RECORD.names).to_pylist()

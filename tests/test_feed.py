@@ -72,7 +72,7 @@ def test_a_folder_feed_refuses_a_second_kind_of_writer(spark, tmp_path):
     land(tmp_path, "fetched_posts", [post("a")])
     data = Dataset(spark, tmp_path)
     messages = encode_posts(with_tags(data.read("fetched_posts")))
-    streamed, batched = FolderFeed(str(tmp_path / "streamed")), FolderFeed(str(tmp_path / "batched"))
+    streamed, batched = FolderFeed(f"{tmp_path}/streamed"), FolderFeed(f"{tmp_path}/batched")
     publish_posts(data.stream("fetched_posts"), streamed, str(tmp_path / "one")).awaitTermination()
     batched.publish(messages)
     with pytest.raises(ValueError, match="folder of its own"):
@@ -116,7 +116,8 @@ def test_feed_addresses():
 def test_posts_survive_the_record_layout_of_kafka(spark):
     tagged = with_tags(frame(spark, FETCHED_POST, [post("a", title="Rust é")]))
     [sent] = records(to_kafka_records(encode_posts(tagged)))
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    layout = """key binary, value binary, topic string,
+        partition int, offset long, timestamp timestamp"""
     stored = sent | {"topic": "posts", "partition": 2, "offset": 7, "timestamp": MARCH}
     messages = from_kafka_records(frame(spark, layout, [stored]))
     assert messages.schema == MESSAGE

@@ -84,9 +84,9 @@ def test_only_whole_well_typed_json_is_valid(spark):
         *['{"n": 9223372036854775808}', '{"d": NaN}', '{"d": "NaN"}', '{"other": Infinity}'],
         *['{"xs": {}}', '{"xs": [1, "2"]}', '{"other": "a\nb"}', '{"other": "\\q"}', "{} // end"],
     ]
-    valid = json_text.parse_strictly("x", "struct<n: bigint, d: double, xs: array<bigint>>")["valid"]
+    parsed = json_text.parse_strictly("x", "struct<n: bigint, d: double, xs: array<bigint>>")
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
-    assert outcomes(spark, "string", expected, valid) == expected
+    assert outcomes(spark, "string", expected, parsed["valid"]) == expected
 
 
 def test_number_maps_keep_only_numbers_and_the_last_of_a_key(spark):

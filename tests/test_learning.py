@@ -74,7 +74,8 @@ def test_training_posts_of_one_class_give_a_constant(spark):
 def test_every_newly_fetched_post_gets_a_forecast(spark, data_dir):
     fetches = defaultdict(list)
     for row in table_rows(data_dir, "fetched_posts"):
-        fetches[row["id"]].append((row["fetched_at"], row["cycle_id"], row["seq"], engagement_of(row)))
+        place = row["fetched_at"], row["cycle_id"], row["seq"]
+        fetches[row["id"]].append((*place, engagement_of(row)))
     expected = []
     for id, course in fetches.items():
         start, *_, first = min(course)
@@ -100,7 +101,8 @@ def test_a_forecast_uses_only_the_first_fetch(spark):
             for cycle, score in enumerate([9, later_score])
         ]
 
-    fetched = frame(spark, FETCHED_POST, course("a", 5, 39) + course("b", 25, 0) + course("c", 25, 999))
+    courses = course("a", 5, 39) + course("b", 25, 0) + course("c", 25, 999)
+    fetched = frame(spark, FETCHED_POST, courses)
     forecasts = column(engagement.forecast_engagement(fetched, FETCH_CUTOFF), "forecast")
     assert forecasts == pytest.approx([39, 39])
 
@@ -151,7 +153,10 @@ def test_picks_equal_scoring_every_subreddit_for_every_author(spark, data_dir):
             audience[home].add(author)
 
     def standing(homes: Counter, name: str) -> tuple:
-        ties = (n * (len(audience[h] & audience[name]) / len(audience[h])) for h, n in homes.items())
+        ties = (
+            posts * (len(audience[home] & audience[name]) / len(audience[home]))
+            for home, posts in homes.items()
+        )
         return -max(ties), -len(audience[name]), name
 
     picks = picks_of(spark, data_dir)

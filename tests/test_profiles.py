@@ -30,10 +30,10 @@ def keywords_of(spark, *tag_lists) -> list[str]:
 
 
 def test_one_post_by_hand(spark, either_path):
-    written = post("hn_1", title="Ape Coding [fiction]", score=164, num_comments=109)
+    written = post("hn_1", title="Owl Spotting [notes]", score=164, num_comments=109)
     posts = frame(spark, FETCHED_POST, [written | {"created_at": at(seconds=-60_419)}])
     [profile] = records(with_signals(cycle_profiles(with_tags(posts))))
-    assert profile["top_keywords"] == ["ape", "coding", "fiction"]
+    assert profile["top_keywords"] == ["notes", "owl", "spotting"]
     assert (profile["avg_score"], profile["active_hours"]) == (382, [("7", 1)])
     expected = {"influence_score": 0.382, "activity_consistency": 0, "recency": 0.976690}
     assert dict(profile["signals"]) == pytest.approx(dict.fromkeys(DEFAULT_TOPICS, 0) | expected)
@@ -97,7 +97,8 @@ def test_refreshing_changes_only_the_recency_signal(spark):
         {"signals": signals, "last_seen": None},
         {"signals": None, "last_seen": at(days=-45)},
     ]
-    seen, unseen, unscored = column(refresh_recency(frame(spark, PROFILE, stored), MARCH), "signals")
+    refreshed = refresh_recency(frame(spark, PROFILE, stored), MARCH)
+    seen, unseen, unscored = column(refreshed, "signals")
     assert json.loads(seen) == json.loads(signals) | {"recency": 0.5}
     assert unseen == signals
     assert json.loads(unscored) == {"recency": 0}

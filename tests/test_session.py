@@ -5,7 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from crowdlens.session import materialize, overridden, scratch_folder, shared_folder
+from crowdlens.session import (
+    materialize,
+    materialize_as_table,
+    overridden,
+    scratch_folder,
+    shared_folder,
+    temporary_tables,
+)
 
 
 def session_without_a_folder(master: str) -> Mock:
@@ -24,6 +31,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert set(configured.glob("*/rdd-*")) - before
 
 
+def test_only_tables_made_within_a_temporary_block_are_removed(spark):
+    folder = Path(shared_folder(spark))
+    lasting = materialize_as_table(spark.range(3))
+    before = set(folder.iterdir())
+    with temporary_tables():
+        assert materialize_as_table(lasting).count() == 3
+        assert set(folder.iterdir()) > before
+    assert set(folder.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

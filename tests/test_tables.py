@@ -121,7 +121,7 @@ def test_small_changes_are_compacted_without_rewriting_the_snapshot(spark, tmp_p
         table.merge(frame(spark, TALLY, [("5", 1), ("new", 1)]))
     assert table.live_commits()[0] == snapshot
     assert len(table.live_commits()) <= 4
-    assert len(list(tmp_path.iterdir())) <= 8
+    assert len(list(tmp_path.glob("0*"))) == len(table.folder.commits()) <= 8
     expected = {str(number): number for number in range(20_000)}
     assert tallies(table) == expected | {"5": 17, "new": 12}
 
