@@ -31,7 +31,11 @@ def memberships(posts: DataFrame) -> DataFrame:
 
 
 def audience_overlap(members: DataFrame) -> DataFrame:
-    """For each pair of subreddits with common `memberships`: their sizes and Jaccard overlap."""
+    """For each pair of subreddits with common `memberships`: their sizes and Jaccard overlap.
+
+    Authors are never paired. An author's list has one entry per subreddit, however much they post,
+    and each pair from it is a row of the result.
+    """
     haunts = members.groupBy("username").agg(F.collect_list("subreddit").alias("homes"))
     pairs = co_occurrences(haunts, "homes").toDF("subreddit_a", "subreddit_b", "shared_authors")
     audiences = members.groupBy("subreddit").count()

@@ -35,6 +35,7 @@ def cross_source_links(posts: DataFrame) -> DataFrame:
             F.sum("posts").alias("posts"),
             F.count("*").alias("sources"),
             F.sum("total_engagement").alias("total_engagement"),
+            # One entry per source, however often the link was posted.
             F.sort_array(F.collect_list("debut")).alias("debuts"),
         )
         .where(F.col("sources") > 1)

@@ -30,7 +30,10 @@ def tag_counts(posts: DataFrame) -> DataFrame:
 def trending_tags(
     posts: DataFrame, prior_days: int = 7, min_posts: int = 2, limit: int = 10
 ) -> DataFrame:
-    """Each day's tags with the greatest lift over their daily mean in the days before."""
+    """Each day's tags with the greatest lift over their daily mean in the days before.
+
+    Posts are counted first, so the window holds one row per day, however common the tag.
+    """
     days_before = (
         Window.partitionBy("tag").orderBy(F.unix_date("post_day")).rangeBetween(-prior_days, -1)
     )

@@ -8,12 +8,14 @@ import threading
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdlens.analytics.audits import control_totals
 from crowdlens.analytics.lookups import row_counts
+from crowdlens.files import Location
 from crowdlens.jobs import batches, landing
 from crowdlens.jobs.cycles import CycleJob
 from crowdlens.jobs.replay import replay
@@ -77,6 +79,7 @@ _ARGUMENTS = {
     "--story-limit": {"type": int, "default": STORY_LIMIT, "help": "top stories per cycle"},
     "--every": {"default": CYCLE_INTERVAL, "help": "interval between batches"},
     "--until-caught-up": {"action": "store_true", "help": "exit when there is nothing new"},
+    "--stop-file": {"help": "stop after the batch at hand once this file exists"},
     "--signals": {"nargs": "+", "default": STANDARD_SIGNALS, "help": "signals to give a column"},
     "--limit": {"type": int, "help": "read only so many messages from the start"},
     "--as-of": {"type": timestamp, "help": "bring every profile's recency up to this time"},
@@ -89,7 +92,7 @@ _ARGUMENTS = {
     "--database": {"help": f"JDBC address; by default the setting {URL_SETTING}"},
 }
 _JOB_OPTIONS = ("--story-limit", "--dictionary", "--feed")
-_STREAM_OPTIONS = ("--every", "--until-caught-up")
+_STREAM_OPTIONS = ("--every", "--until-caught-up", "--stop-file")
 _PARAMETER_PARSERS = {str: str, int: int, float: float, datetime: timestamp}
 _SHOWN_ROWS = 50
 
@@ -111,18 +114,24 @@ def _cycle_job(spark: SparkSession, args: Arguments) -> CycleJob:
     )
 
 
-def _interval(args: Arguments) -> str | None:
-    return None if args.until_caught_up else args.every
+def _stream(
+    spark: SparkSession, args: Arguments, start: Callable[..., StreamingQuery | None]
+) -> None:
+    """Run the query that `start(every=...)` gives until it ends, or a signal or file stops it."""
+    signalled = threading.Event()
+    stop_file = Location(spark, args.stop_file) if args.stop_file else None
 
+    def stop_requested() -> bool:
+        return signalled.is_set() or (stop_file is not None and stop_file.exists())
 
-def _run_until_signalled(query: StreamingQuery) -> None:
-    stop = threading.Event()
     handlers = {
-        number: signal.signal(number, lambda *_: stop.set())
+        number: signal.signal(number, lambda *_: signalled.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        control.run_until(query, stop)
+        query = start(every=None if args.until_caught_up else args.every)
+        if query:
+            control.run_until(query, stop_requested)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
@@ -135,7 +144,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Keep a store current as crawl cycles land. SIGTERM stops it after the batch at hand."""
-    _run_until_signalled(serve(_cycle_job(spark, args), _interval(args)))
+    _stream(spark, args, partial(serve, _cycle_job(spark, args)))
 
 
 def _split(spark: SparkSession, args: Arguments) -> None:
@@ -197,9 +206,7 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Stream batches of posts, tagged, into a feed."""
     fetched = Dataset(spark, args.input).stream("fetched_posts")
-    query = publish_posts(fetched, open_feed(args.feed), args.checkpoint, _interval(args))
-    if query:
-        _run_until_signalled(query)
+    _stream(spark, args, partial(publish_posts, fetched, open_feed(args.feed), args.checkpoint))
 
 
 def _replay(spark: SparkSession, args: Arguments) -> None:
@@ -217,7 +224,7 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
         raise UsageError(f"the consumer {args.consumer} needs --store")
     tables = [starting_table(Store.existing(spark, args.store))] if starting_table else []
     consumer = kind(spark, args.output, *tables)
-    _run_until_signalled(consumer.start(open_feed(args.feed).stream(spark), _interval(args)))
+    _stream(spark, args, partial(consumer.start, open_feed(args.feed).stream(spark)))
     _show(consumer.result())
 
 

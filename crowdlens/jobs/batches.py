@@ -15,11 +15,11 @@ def split_by_cycle(rows: DataFrame, parts: int) -> list[DataFrame]:
         return [rows]
     shares = [part / parts for part in range(1, parts)]
     cuts = sorted(set(rows.agg(F.percentile_approx("cycle_id", shares)).first()[0] or []))
-    runs = []
+    runs, rest = [], rows
     for cut in cuts:
-        runs.append(rows.where(F.col("cycle_id") <= cut))
-        rows = rows.where(F.col("cycle_id") > cut)
-    return [*runs, rows]
+        runs.append(rest.where(F.col("cycle_id") <= cut))
+        rest = rows.where(F.col("cycle_id") > cut)
+    return [*runs, rest]
 
 
 def upsert_posts(store: Store, fetched: DataFrame, commits: int = 2) -> None:

@@ -48,7 +48,7 @@ def ingest(
     cycle_ids = finished(data.read("crawl_cycles"))
     decoded = decode_once(data.read("api_responses"), cycle_ids)
     others = [source.join(cycle_ids, "cycle_id", "semi") for source in further_sources]
-    batches = post_batches(decoded, data.read("crawl_targets"), story_limit, others)
+    batches = post_batches(decoded, data.targets(), story_limit, others)
     rejected(decoded).write.parquet(output.path("rejected_responses"))
     batches.write.parquet(output.path("fetched_posts"))
     return output.read("fetched_posts")

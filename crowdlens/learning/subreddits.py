@@ -22,6 +22,11 @@ def _words() -> Column:
     return F.array_union(keyword_tokens(post_text()), word_set("tags"))
 
 
+def _log_points(ratio: Column) -> Column:
+    """A logarithm in whole millionths, so that sums and ties do not depend on row order."""
+    return (1e6 * F.log(ratio)).cast("long")
+
+
 def _word_evidence(training: DataFrame) -> DataFrame:
     """The log-likelihood `evidence` that each telling word gives for a subreddit."""
     uses = training.select("subreddit", F.explode(_words()).alias("word"))
@@ -31,7 +36,7 @@ def _word_evidence(training: DataFrame) -> DataFrame:
         totals = counts.groupBy(key).agg(F.sum("count").alias(f"{key}_total"))
         weighed = join_lookup(weighed, totals, [key])
     overall_share = F.col("word_total") / counts.agg(F.sum("count")).scalar()
-    evidence = F.log1p(F.col("lift") * (_OWN_VOCABULARY / (1 - _OWN_VOCABULARY)))
+    evidence = _log_points(1 + F.col("lift") * (_OWN_VOCABULARY / (1 - _OWN_VOCABULARY)))
     return (
         weighed.withColumn("lift", F.col("count") / F.col("subreddit_total") / overall_share)
         .where(F.col("lift") >= _MIN_LIFT)
@@ -49,12 +54,11 @@ def classify_subreddit(posts: DataFrame, cutoff: datetime) -> DataFrame:
     training = posts.where((F.col("created_at") < cutoff) & in_subreddit())
     new_posts = posts.where(F.col("created_at") >= cutoff)
     priors = training.groupBy(F.col("subreddit").alias("candidate")).agg(
-        F.log(F.count("*")).alias("prior")
+        _log_points(F.count("*")).alias("prior")
     )
 
     def best(belief: Column) -> Column:
-        standing = F.struct(-F.floor(belief * 1e9), "candidate")
-        return F.min_by("candidate", F.when(belief.isNotNull(), standing))
+        return F.min_by("candidate", F.when(belief.isNotNull(), F.struct(-belief, "candidate")))
 
     words = new_posts.select(
         "id", or_blank("subreddit").alias("subreddit"), F.explode_outer(_words()).alias("word")
@@ -73,30 +77,39 @@ def classify_subreddit(posts: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) -> DataFrame:
-    """For each Reddit author before `cutoff`, the subreddits new to them that suit them best.
+def _best_first() -> list[Column]:
+    return [F.desc("affinity"), F.desc("audience"), F.asc("subreddit")]
 
-    A subreddit suits an author as strongly as its closest tie to one of their own: their posts
-    there, times the share of that audience which also posts in it. Popularity breaks ties and
-    fills up short lists. An author of n subreddits needs only the first n + `picks` entries of
-    each ranked list for that, so the result is exact without scoring every subreddit for everyone.
+
+def _ranked_lists(members: DataFrame) -> DataFrame:
+    """For each `home` subreddit, those that its audience also posts in, with their `place`.
+
+    The list of all subreddits by popularity has the home '', which no subreddit is called. A list
+    has one row per subreddit at most, however many authors and posts there are.
     """
-    members = materialize(memberships(posts.where(F.col("created_at") < cutoff)))
     audiences = members.groupBy("subreddit").count()
     overlaps = audience_overlap(members).select("subreddit_a", "subreddit_b", "shared_authors")
     ties = both_ways(overlaps, "subreddit_a", "subreddit_b")
     for end, size in (("src", "home_audience"), ("dst", "audience")):
         ties = join_lookup(ties, audiences.toDF(end, size), [end])
-    ties = ties.select("src", "dst", "audience", F.col("shared_authors") / F.col("home_audience"))
-    # The popularity list hangs off the empty name, which no subreddit has and every author gets.
-    popular = audiences.select(F.lit(""), "subreddit", "count", F.lit(0.0))
-    order = [F.desc("affinity"), F.desc("audience"), "subreddit"]
-    lists = (
-        ties.union(popular)
+    place = F.row_number().over(Window.partitionBy("home").orderBy(*_best_first()))
+    return (
+        ties.select("src", "dst", "audience", F.col("shared_authors") / F.col("home_audience"))
+        .union(audiences.select(F.lit(""), "subreddit", "count", F.lit(0.0)))
         .toDF("home", "subreddit", "audience", "affinity")
-        .withColumn("place", F.row_number().over(Window.partitionBy("home").orderBy(*order)))
+        .withColumn("place", place)
     )
 
+
+def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) -> DataFrame:
+    """For each Reddit author before `cutoff`, the subreddits new to them that suit them best.
+
+    A subreddit suits an author as strongly as its closest tie to one of their own: their posts
+    there, times the share of that audience which also posts in it. Popularity breaks ties and
+    fills up short lists. An author of n subreddits needs only the first n + `picks` entries of
+    each ranked list for that, so the result is exact without scoring every subreddit for everyone.
+    """
+    members = materialize(memberships(posts.where(F.col("created_at") < cutoff)))
     depths = members.groupBy("username").agg((F.count("*") + picks).cast("int").alias("depth"))
     homes = members.withColumnRenamed("subreddit", "home").unionByName(
         depths.select("username", F.lit("").alias("home"), F.lit(0).alias("posts"))
@@ -105,7 +118,7 @@ def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) ->
         "place", F.explode(F.sequence(F.lit(1), "depth"))
     )
     candidates = (
-        join_lookup(wanted, lists, ["home", "place"], "inner")
+        join_lookup(wanted, _ranked_lists(members), ["home", "place"], "inner")
         .groupBy("username", "subreddit")
         .agg(
             F.max(F.col("posts") * F.col("affinity")).alias("affinity"),
@@ -113,5 +126,5 @@ def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) ->
         )
         .join(members, ["username", "subreddit"], "anti")
     )
-    ranked = top_per_group(candidates, ["username"], order, picks, "pick_rank")
+    ranked = top_per_group(candidates, ["username"], _best_first(), picks, "pick_rank")
     return ranked.select("username", "pick_rank", "subreddit")

@@ -52,9 +52,7 @@ def subreddit_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each configured subreddit gave in each cycle."""
     data = Dataset(spark, data_dir)
     return crawl.subreddit_fetch_report(
-        data.read("api_responses", spread=True),
-        data.read("crawl_cycles"),
-        data.read("crawl_targets"),
+        data.read("api_responses", spread=True), data.read("crawl_cycles"), data.targets()
     )
 
 

@@ -4,6 +4,7 @@ Each write goes to a new numbered subfolder and counts only once a marker in `_c
 Nothing is overwritten or renamed, so a failed write leaves readers with what they had.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from crowdlens.files import Location, NewLocation
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -48,6 +51,7 @@ class CommitFolder:
         marker.create_empty_file()
         commit = Commit(number, kind, batch_id, files.path)
         self._written[commit] = (marker, files)
+        _log.info("committed %s", commit.path)
         return commit
 
     def discard_own(self, keep: Collection[Commit]) -> None:

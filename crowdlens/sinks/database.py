@@ -124,7 +124,8 @@ class Database:
         self.spark = spark
         self.url = url
         self.dialect = dialects[0]()
-        self.properties = {**self.dialect.properties, **(properties or {})}
+        self.properties = {"driver": self.dialect.jdbc_class, **self.dialect.properties}
+        self.properties.update(properties or {})
         self.connections = min(connections, spark.sparkContext.defaultParallelism)
 
     def create_tables(self) -> None:

@@ -9,6 +9,11 @@ from crowdlens.schemas import INPUT_TABLES
 
 # The usual size of a Parquet row group, the smallest piece that a task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
+# A backlog is streamed in batches of this size, so that a failure repeats only part of it.
+_BATCH_BYTES_PER_CORE = 2**30
+
+# The subreddits that count, in crawling order, where a folder has no table of targets.
+DEFAULT_SUBREDDITS = ["golang", "programming", "datascience", "MachineLearning", "finance"]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,6 +38,9 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if Location(spark, path).is_file():
         # The file source refuses the path of a file, but takes a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
@@ -63,6 +71,13 @@ class Dataset:
         """Read a table that may not have been written yet."""
         return self.read(name) if self.has(name) else empty_table(self.spark, INPUT_TABLES[name])
 
+    def targets(self) -> DataFrame:
+        """The configured subreddits with their `list_position`, or the default ones."""
+        if self.has("crawl_targets"):
+            return self.read("crawl_targets")
+        listed = self.spark.tvf.posexplode(F.lit(DEFAULT_SUBREDDITS))
+        return listed.toDF("list_position", "subreddit").to(INPUT_TABLES["crawl_targets"])
+
     def stream(
         self, name: str, files_per_batch: int | None = None, spread: bool = False
     ) -> DataFrame:

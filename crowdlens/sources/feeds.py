@@ -53,6 +53,8 @@ class FolderFeed:
         return spread_out(messages, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        if not Location(spark, self.path).exists():
+            raise FileNotFoundError(f"nothing has been published to {self.path} yet")
         return self._positioned(stream_files(spark, self.path, MESSAGE))
 
     def publish(self, messages: DataFrame) -> None:

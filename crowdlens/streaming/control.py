@@ -1,6 +1,6 @@
 """Starting and stopping streaming queries."""
 
-import threading
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +14,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 1
 
 
 def start(
@@ -34,10 +34,10 @@ def start(
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
-def run_until(query: StreamingQuery, stop_requested: threading.Event) -> None:
+def run_until(query: StreamingQuery, stop_requested: Callable[[], bool]) -> None:
     """Wait for the query to end, or stop it on request once the batch at hand is finished."""
     while not query.awaitTermination(_POLL_SECONDS):
-        if stop_requested.is_set():
+        if stop_requested():
             _finish_batch(query)
             query.stop()
 

@@ -72,8 +72,9 @@ def test_the_feed_of_a_run_has_no_post_that_its_store_lacks(run, site, tmp_path)
     assert pq.read_table(tmp_path / "new/new_posts").num_rows == 0
 
 
-def test_publish_streams_every_row(run, awkward_dir, tmp_path):
-    options = ["--feed", tmp_path / "feed", "--until-caught-up"]
+def test_publish_streams_every_row_until_its_stop_file_appears(run, awkward_dir, tmp_path):
+    first_batch_done = tmp_path / "checkpoint/commits/0"
+    options = ["--feed", tmp_path / "feed", "--stop-file", first_batch_done]
     assert run("publish", awkward_dir, tmp_path / "checkpoint", *options) == 0
     fetched = pq.read_table(f"{awkward_dir}/fetched_posts.parquet")
     assert pq.read_table(tmp_path / "feed").num_rows == fetched.num_rows
@@ -115,6 +116,7 @@ def test_missing_inputs_fail_clearly(run, site, tmp_path, capsys):
         ("query", "export_posts_csv", tmp_path): "stored_posts.parquet does not exist",
         ("query", "recent_posts", tmp_path, "--set=size=3"): "no parameter 'size'",
         ("query", "recent_posts", tmp_path, "--set=limit=few"): "limit: invalid literal",
+        ("consume", "viral-alerts", tmp_path / "feed", tmp_path): "nothing has been published",
         ("deliver", site / "store"): "give --database",
     }
     for command, complaint in failures.items():

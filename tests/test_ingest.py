@@ -10,7 +10,7 @@ from crowdlens.operators.ingest import hn_top_stories, post_batches, reddit_post
 from crowdlens.operators.responses import decode_responses
 from crowdlens.schemas import FETCHED_POST, RESPONSE, TARGET
 from crowdlens.sources.dataset import Dataset
-from tests.support import MARCH, column, frame, post, records, write_tables
+from tests.support import MARCH, column, frame, land, post, records, write_tables
 
 
 def response(kind: str, key: str, body: object, status: int | None = 200, cycle_id: int = 1):
@@ -117,3 +117,12 @@ def test_ingest_writes_the_batches_and_rejects_of_finished_cycles(spark, tmp_pat
     assert column(batches, "id") == ["reddit_a"]
     rejects = pq.read_table(tmp_path / "out/rejected_responses.parquet")
     assert rejects["verdict"].to_pylist() == ["undecodable"]
+
+
+def test_responses_may_land_in_cycle_folders_and_targets_have_defaults(spark, tmp_path):
+    listings = [listing(name, {"id": name}) for name in ("finance", "knitting", "golang")]
+    landed = frame(spark, RESPONSE, listings).write.partitionBy("cycle_id")
+    landed.parquet(str(tmp_path / "api_responses.parquet"))
+    land(tmp_path, "crawl_cycles", [{"cycle_id": 1, "started_at": MARCH, "finished_at": MARCH}])
+    batches = landing.ingest(Dataset(spark, tmp_path), str(tmp_path / "out"))
+    assert column(batches.orderBy("seq"), "id") == ["reddit_golang", "reddit_finance"]
