@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import ColumnOrName, descending_fraction, or_zero
-from crowdlens.functions.text import is_keyword, post_text, tokens, word_set
+from crowdlens.functions.text import is_keyword, post_text, tokens
 from crowdlens.functions.times import utc_date
 from crowdlens.operators.graph import propagate_labels
 from crowdlens.operators.pairs import both_ways, co_occurrences
@@ -19,7 +20,7 @@ _SKETCH_BITS = 13
 
 def tag_uses(posts: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per post and distinct `tag`, with the given columns."""
-    return posts.select(*columns, F.explode(word_set("tags")).alias("tag"))
+    return posts.select(*columns, F.explode(distinct_elements("tags")).alias("tag"))
 
 
 def tag_counts(posts: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def trending_tags(
 def tag_cooccurrence(posts: DataFrame, min_posts: int = 3) -> DataFrame:
     """Pairs of tags that share posts, and how many times more often than chance would have it."""
     pairs = (
-        co_occurrences(posts, word_set("tags"))
+        co_occurrences(posts, "tags")
         .toDF("tag_a", "tag_b", "posts")
         .where(F.col("posts") >= min_posts)
     )

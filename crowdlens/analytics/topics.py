@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import evaluated_once, or_zero
 from crowdlens.functions.scores import engagement, topic_matches
-from crowdlens.functions.text import STOP_WORDS, fold_case, is_keyword, tokens, word_set
+from crowdlens.functions.text import STOP_WORDS, fold_case, is_keyword, tokens
 from crowdlens.functions.times import utc_date
 from crowdlens.operators.graph import spread_scores
 from crowdlens.operators.pairs import both_ways, co_occurrences
@@ -60,7 +61,7 @@ def expand_topic_keywords(
     Weight flows between tags in proportion to the posts that carry both. All topics travel
     together as columns, so a step is one pass over the graph. Each topic's scores sum to 1.
     """
-    pairs = materialize(co_occurrences(posts, word_set("tags")))
+    pairs = materialize(co_occurrences(posts, "tags"))
     edges = both_ways(pairs.withColumnRenamed("together", "weight"))
     words = topic_words(posts.sparkSession, topics).withColumnRenamed("word", "src")
     seeds = materialize(
@@ -97,11 +98,8 @@ def dictionary_coverage(files: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("file_name", "topic", "word")
         .agg(F.count("*").alias("entries"))
     )
-    users = (
-        profiles.select(F.explode(word_set(F.transform("top_keywords", fold_case))).alias("word"))
-        .groupBy("word")
-        .count()
-    )
+    keywords = distinct_elements(F.transform("top_keywords", fold_case))
+    users = profiles.select(F.explode(keywords).alias("word")).groupBy("word").count()
     flaw = (
         F.when(F.col("topic").isin(*BEHAVIOUR_SIGNALS), "topic_overridden")
         .when(tokens(word) != F.array(word), "not_one_token")

@@ -1,7 +1,7 @@
-"""Counting the elements of an array within its row.
+"""Distinct elements and their counts, within one row's array.
 
-Sorting puts equal elements in runs, so the work is n log n in the array's length and needs no
-shuffle. The arrays must not hold nulls.
+Sorting puts equal elements in runs, so counting takes n log n in the array's length and needs no
+shuffle. Arrays to be counted must not hold nulls.
 """
 
 from collections.abc import Callable
@@ -9,11 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import bind
+from crowdlens.functions.columns import ColumnOrName, bind
 
 _INDEX_BITS = 32
 
 
+def distinct_elements(values: ColumnOrName) -> Column:
+    """The distinct non-null elements, in order of first appearance. A null array has none."""
+    return F.coalesce(F.array_distinct(F.array_compact(values)), F.array())
+
+
 def _for_each_run(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
     """`describe(first index, length)` for each run of equal elements."""
 

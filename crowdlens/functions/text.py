@@ -57,11 +57,6 @@ def top_keywords(text: ColumnOrName, limit: int) -> Column:
     return most_frequent(keyword_tokens(text), limit)
 
 
-def word_set(words: ColumnOrName) -> Column:
-    """The distinct non-null elements of a stored list. A null list is empty."""
-    return F.coalesce(F.array_distinct(F.array_compact(words)), F.array())
-
-
 def link_host(url: ColumnOrName) -> Column:
     """The lower-case host of a web address without a leading 'www.'; '' for any other address."""
     host = F.regexp_extract(url, r"(?i)^https?://([^/?#:]*)", 1)

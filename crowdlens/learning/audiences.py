@@ -6,8 +6,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import or_zero
-from crowdlens.functions.text import word_set
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.operators.signals import STANDARD_SIGNALS, with_parsed_signals
 from crowdlens.operators.similarity import similar_sets
@@ -43,7 +43,7 @@ def lookalike_authors(
         profiles.select(
             F.monotonically_increasing_id().alias("node"),
             *AUTHOR_KEY,
-            word_set("top_keywords").alias("words"),
+            distinct_elements("top_keywords").alias("words"),
         )
     )
     names = nodes.drop("words")

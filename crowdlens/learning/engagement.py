@@ -9,9 +9,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import ColumnOrName, or_blank, or_zero
 from crowdlens.functions.scores import clamp_unit, engagement
-from crowdlens.functions.text import word_set
 from crowdlens.functions.times import HOUR, elapsed, micros_between
 from crowdlens.operators.skew import join_lookup
 from crowdlens.session import materialize
@@ -52,7 +52,7 @@ def _track_records(posts: DataFrame, average: float) -> DataFrame:
             trait("author", "source", or_blank("author")),
             trait("community", "source", or_blank("subreddit")),
         ),
-        F.transform(word_set("tags"), lambda tag: trait("tag", tag)),
+        F.transform(distinct_elements("tags"), lambda tag: trait("tag", tag)),
     )
     kept = ["id", "training", "is_breakout"]
     own = F.when(F.col("training"), F.col("outcome") - average)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlens.analytics.communities import audience_overlap, in_subreddit, memberships
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import or_blank
-from crowdlens.functions.text import keyword_tokens, post_text, word_set
+from crowdlens.functions.text import keyword_tokens, post_text
 from crowdlens.operators.pairs import both_ways
 from crowdlens.operators.skew import join_lookup, top_per_group
 from crowdlens.session import materialize, materialize_as_table
@@ -19,7 +20,7 @@ _MIN_LIFT = 2.0
 
 
 def _words() -> Column:
-    return F.array_union(keyword_tokens(post_text()), word_set("tags"))
+    return F.array_union(keyword_tokens(post_text()), distinct_elements("tags"))
 
 
 def _log_points(ratio: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from crowdlens.functions.columns import or_zero
+from crowdlens.functions.columns import bind, or_zero
 from crowdlens.functions.text import keyword_tokens, post_text
 from crowdlens.operators.pairs import both_ways
 from crowdlens.operators.skew import join_lookup, top_per_group
@@ -31,8 +31,8 @@ def discover_topics(
     posts: DataFrame,
     topics: int = 12,
     keywords: int = 15,
-    min_posts: int = 3,
-    vocabulary_size: int = 2**16,
+    min_posts: int = 5,
+    vocabulary_size: int = 2**15,
     seed: int = 1,
 ) -> DataFrame:
     """Draft dictionary topics by online LDA: each one's keywords, and the posts mainly on it.
@@ -65,11 +65,7 @@ def discover_topics(
     lists = _keyword_lists(model.topicsMatrix().toArray(), vocabulary, keywords)
 
     mixture = vector_to_array(F.col("topicDistribution"))
-    sizes = (
-        model.transform(vectors)
-        .groupBy(F.when(F.array_max(mixture) > 0, _index_of_max(mixture)).alias("topic_no"))
-        .count()
-    )
+    sizes = model.transform(vectors).groupBy(bind(mixture, _main_topic).alias("topic_no")).count()
     return (
         spark.createDataFrame(lists, _TOPIC_KEYWORD)
         .join(sizes, "topic_no", "left")
@@ -77,8 +73,10 @@ def discover_topics(
     )
 
 
-def _index_of_max(values: Column) -> Column:
-    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+def _main_topic(mixture: Column) -> Column:
+    """The number of a post's largest topic; null for a post with no word of the vocabulary."""
+    largest = F.array_max(mixture)
+    return F.when(largest > 0, F.array_position(mixture, largest) - 1).cast("int")
 
 
 def _keyword_lists(mass: np.ndarray, vocabulary: list[str], keywords: int) -> pa.Table:

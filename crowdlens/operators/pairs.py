@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import ColumnOrName
 
 # The most items on either side of the pairs that one row is expanded to.
@@ -10,22 +11,22 @@ _TILE = 64
 
 
 def co_occurrences(rows: DataFrame, items: ColumnOrName) -> DataFrame:
-    """For arrays of distinct items: each pair `a` < `b` with the rows that have them `together`.
+    """Each pair of non-null items `a` < `b`, with the number of rows that have them `together`.
 
     An ordinary array is expanded where it lies and counted before the shuffle. A long one is
     first cut into tiles that are shared among tasks, so no task is left with its square.
     """
-    baskets = rows.select(F.sort_array(items).alias("items"))
-    size = F.array_size("items")
+    basket = F.sort_array(distinct_elements(items)).alias("items")
+    is_short = F.array_size(items) <= _TILE
+    size = F.greatest(F.size("items"), F.lit(1))
 
     def tile(start: str) -> Column:
         return F.slice("items", F.col(start), _TILE)
 
-    short = baskets.where(size <= _TILE).select(
-        F.col("items").alias("left"), F.col("items").alias("right")
-    )
+    short = rows.where(is_short).select(basket).select("items", "items").toDF("left", "right")
     tiled = (
-        baskets.where(size > _TILE)
+        rows.where(~is_short)
+        .select(basket)
         .withColumn("row", F.explode(F.sequence(F.lit(1), size, F.lit(_TILE))))
         .withColumn("column", F.explode(F.sequence("row", size, F.lit(_TILE))))
         .select(tile("row").alias("left"), tile("column").alias("right"))

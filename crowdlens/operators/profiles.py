@@ -14,10 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.arrays import histogram
+from crowdlens.functions.arrays import distinct_elements, histogram
 from crowdlens.functions.columns import or_zero
 from crowdlens.functions.scores import engagement
-from crowdlens.functions.text import word_set
 from crowdlens.functions.times import utc_hour
 from crowdlens.operators.posts import attributed, with_tags
 from crowdlens.operators.skew import join_lookup, top_per_group
@@ -91,7 +90,7 @@ def _profiles(posts: DataFrame, census: DataFrame, keys: Sequence[str], place: C
 
     def slim(rows: DataFrame) -> DataFrame:
         stored = "tags" in rows.columns
-        tagged = rows.withColumn("tags", word_set("tags")) if stored else with_tags(rows)
+        tagged = rows.withColumn("tags", distinct_elements("tags")) if stored else with_tags(rows)
         measures = [place.alias("place"), engagement().alias("engagement")]
         return tagged.select(*keys, *measures, "created_at", "subreddit", "tags")
 

@@ -15,13 +15,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import quotient
+from crowdlens.functions.columns import evaluated_once, quotient
 from crowdlens.operators.skew import join_lookup, top_per_group
 from crowdlens.session import materialize, materialize_as_table
 
 # Members of a crowded bucket first meet in random blocks of about this size. That settles
 # clusters of near copies at once, before splitting could multiply them.
-_TRIAL_BLOCK = 8
+_TRIAL_BLOCK = 4
 _MASKS = ("mask_0", "mask_1")
 
 
@@ -131,10 +131,10 @@ def _candidates(entries: DataFrame, crowded: Column, threshold: Fraction, limit:
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     words = members.select("node", "words")
-    overlap = F.size(F.array_intersect("words", "other_words"))
-    sizes = F.size("words") + F.size("other_words")
+    overlap, sizes = F.col("overlap"), F.size("words") + F.size("other_words")
     return (
         join_lookup(candidates.join(words, "node"), words.toDF("other", "other_words"), ["other"])
+        .withColumn("overlap", evaluated_once(F.size(F.array_intersect("words", "other_words"))))
         .where(_enough(overlap, sizes, threshold))
         .select("node", "other", (overlap / (sizes - overlap)).alias("similarity"))
     )

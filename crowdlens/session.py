@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     # Micro-batches and graph steps repeat the same plans, whose code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a call site for every column operation takes a third of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _temporary_tables: ContextVar[list[NewLocation]] = ContextVar("temporary_tables")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import or_zero
-from crowdlens.functions.text import word_set
 from crowdlens.functions.times import HOUR, MINUTE, micros_between, period_start
 from crowdlens.operators.merging import MergeRule, sum_rule
 from crowdlens.operators.messages import accepted_posts
@@ -97,7 +97,7 @@ class TrendingTags(TableConsumer):
     def updates(self, messages: DataFrame) -> DataFrame:
         uses = (
             accepted_posts(messages)
-            .select("id", "created_at", F.explode(word_set("tags")).alias("tag"))
+            .select("id", "created_at", F.explode(distinct_elements("tags")).alias("tag"))
             .withColumn("window", F.window("created_at", self.length, self.slide))
             .select(F.col("window.start").alias("window_start"), "tag", "id")
         )

@@ -78,7 +78,8 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 def test_pairs_are_counted_in_arrays_of_any_length(spark):
     chance = random.Random(4)
     baskets = [chance.sample(range(250), size) for size in (0, 1, 2, 5, 63, 64, 65, 128, 200)]
-    rows = frame(spark, "items array<int>", [(basket,) for basket in [*baskets, None]])
+    no_pairs = [None, [None] * 70, [7, None, 7] * 30]
+    rows = frame(spark, "items array<int>", [(basket,) for basket in [*baskets, *no_pairs]])
     found = {(row.a, row.b): row.together for row in co_occurrences(rows, "items").collect()}
     assert found == Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
 
