@@ -1,5 +1,7 @@
 """Tokenising and keyword extraction."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,19 +44,21 @@ def tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(fold_case(or_blank(text)), F.lit(_TOKEN), 0)
 
 
-def is_keyword(token: Column) -> Column:
+def is_keyword(token: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """Whether a token is long enough, in UTF-8 bytes, and not a stop word."""
-    return (F.octet_length(token) >= MIN_KEYWORD_BYTES) & ~token.isin(STOP_WORDS)
+    return (F.octet_length(token) >= MIN_KEYWORD_BYTES) & ~token.isin(list(stop_words))
 
 
-def keyword_tokens(text: ColumnOrName) -> Column:
+def keyword_tokens(text: ColumnOrName, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """The tokens that may become keywords, in order and with repeats."""
-    return F.filter(tokens(text), is_keyword)
+    return F.filter(tokens(text), lambda token: is_keyword(token, stop_words))
 
 
-def top_keywords(text: ColumnOrName, limit: int) -> Column:
+def top_keywords(
+    text: ColumnOrName, limit: int, stop_words: Collection[str] = STOP_WORDS
+) -> Column:
     """The `limit` most frequent keywords of a text."""
-    return most_frequent(keyword_tokens(text), limit)
+    return most_frequent(keyword_tokens(text, stop_words), limit)
 
 
 def link_host(url: ColumnOrName) -> Column:

@@ -99,8 +99,14 @@ def post_changes(fetched: DataFrame) -> DataFrame:
 
 
 def profile_changes(posts: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
-    """What whole cycles of posts bring to the profile table, in its stored form."""
+    """What whole cycles of posts bring to the profile table, in its stored form.
+
+    If a cycle is scored twice, say with a new dictionary, the later scoring wins.
+    """
     as_json = {name: F.to_json(name) for name in ("active_hours", "top_subreddits", "signals")}
-    places = {"first_arrival": arrival("first_cycle_id"), "last_arrival": arrival("cycle_id")}
+    places = {
+        "first_arrival": arrival("first_cycle_id"),
+        "last_arrival": arrival("cycle_id", F.unix_micros(F.current_timestamp())),
+    }
     scored = with_signals(latest_profiles(posts), topics)
     return scored.withColumns(as_json | places).select(*PROFILE_RULE.schema.names)

@@ -1,13 +1,13 @@
 """Row-by-row work on posts: defaults, attribution, tags and token tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.arrays import most_frequent
 from crowdlens.functions.columns import ColumnOrName, evaluated_once, or_blank, or_zero
-from crowdlens.functions.text import is_keyword, post_text, tokens, top_keywords
+from crowdlens.functions.text import STOP_WORDS, is_keyword, post_text, tokens, top_keywords
 
 TAGS_PER_POST = 10
 DELETED_AUTHOR = "[deleted]"
@@ -33,9 +33,11 @@ def attributed(posts: DataFrame) -> DataFrame:
     return posts.where(has_author()).withColumnRenamed("author", "username")
 
 
-def with_tags(posts: DataFrame, limit: int = TAGS_PER_POST) -> DataFrame:
+def with_tags(
+    posts: DataFrame, limit: int = TAGS_PER_POST, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """Set `tags` to the most frequent keywords of title and body, without a shuffle."""
-    return posts.withColumn("tags", top_keywords(post_text(), limit))
+    return posts.withColumn("tags", top_keywords(post_text(), limit, stop_words))
 
 
 def token_table(rows: DataFrame, keys: Sequence[str], text: ColumnOrName) -> DataFrame:
@@ -60,7 +62,7 @@ def keyword_summary(
     """Token counts and top keywords for any table with a text column."""
     return (
         rows.select(*keys, evaluated_once(tokens(text)).alias("tokens"))
-        .withColumn("kept", F.filter("tokens", is_keyword))
+        .withColumn("kept", F.filter("tokens", lambda token: is_keyword(token, STOP_WORDS)))
         .select(
             *keys,
             F.size("tokens").cast("long").alias("token_count"),

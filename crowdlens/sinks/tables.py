@@ -45,11 +45,13 @@ class MergedTable:
         A stream that restarts repeats its last micro-batch. Given its `batch_id`, the repeat is
         recognised and not written again.
         """
-        numbered = [commit for commit in self.folder.commits() if commit.batch_id is not None]
-        if numbered and numbered[-1].batch_id == batch_id:
+        last = None if batch_id is None else self._last_batch()
+        if last and last.batch_id > batch_id:
+            raise ValueError(f"{self.folder.path} is ahead of the stream's checkpoint")
+        if last and last.batch_id == batch_id:
             # The batch must still be computed, or the stream's state would miss it.
             folded.write.format("noop").mode("append").save()
-            return self._scan(numbered[-1:])
+            return self._scan([last])
         if len(self.live_commits()) > self.compact_after:
             self.compact()
         return self._scan([self._write(CHANGE, folded, batch_id)])
@@ -57,9 +59,10 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows. Snapshot rows whose key has not changed bypass the fold."""
         snapshot, changes = self._layers()
-        if not snapshot or not changes:
-            commits = snapshot + changes
-            return self.rule.fold(self._scan(commits)) if commits[1:] else self._scan(commits)
+        if len(snapshot + changes) < 2:
+            return self._scan(snapshot + changes)
+        if not snapshot:
+            return self.rule.fold(self._scan(changes))
         base, changed = self._scan(snapshot), self._scan(changes)
         keys = list(self.rule.keys)
         touched = base.join(changed.select(*keys), keys, "semi").unionByName(changed)
@@ -85,14 +88,17 @@ class MergedTable:
         else:
             result = self._write(DIGEST, self.rule.fold(self._scan(changes)))
         # What was live until now stays for one more generation, for readers still at work.
-        last_batch = [commit for commit in self.folder.commits() if commit.kind == CHANGE][-1:]
-        self.folder.discard_own(keep=[*snapshot, *changes, *last_batch, result])
+        self.folder.discard_own(keep=[*snapshot, *changes, result, self._last_batch() or result])
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now. Any other subfolder is obsolete."""
         snapshot, changes = self._layers()
         return snapshot + changes
 
+    def _last_batch(self) -> Commit | None:
+        newest_first = reversed(self.folder.commits())
+        return next((commit for commit in newest_first if commit.batch_id is not None), None)
+
     def _layers(self) -> tuple[list[Commit], list[Commit]]:
         snapshot, changes = [], []
         for commit in self.folder.commits():

@@ -40,6 +40,12 @@ def test_one_post_by_hand(spark, either_path):
     assert column(post_signals(posts, MARCH), "score") == pytest.approx([0.0764, 0.496936])
 
 
+def test_profiles_follow_the_tagging_that_the_caller_chose(spark):
+    posts = frame(spark, FETCHED_POST, [post("a", title="the the show show rust zig")])
+    tagged = with_tags(posts, limit=2, stop_words={"show"})
+    assert column(cycle_profiles(tagged), "top_keywords") == [["the", "rust"]]
+
+
 def test_keywords_are_first_come_first_kept(spark, either_path):
     assert keywords_of(spark, ["bbb", "aaa"], ["aaa", "ccc"], ["ccc"]) == ["bbb", "aaa", "ccc"]
     words = [f"w{number}" for number in range(20, 0, -1)]

@@ -58,6 +58,14 @@ def test_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     assert_as_defined(profiles, "upsert_profiles", awkward_dir)
 
 
+def test_scoring_a_cycle_again_with_another_dictionary_takes_effect(spark, tmp_path):
+    store, fetched = Store(spark, str(tmp_path)), frame(spark, FETCHED_POST, [post("a")])
+    for topic in ("first_topic", "second_and_longer_topic", "third"):
+        upsert_profiles(store, fetched, {topic: ["word"]}, commits=1)
+        [profile] = records(store.profiles())
+        assert topic in profile["signals"]
+
+
 def test_runs_of_cycles_are_whole_ordered_and_complete(spark):
     rows = spark.range(600).select((F.col("id") % 12).alias("cycle_id"))
     runs = [[row.cycle_id for row in run.collect()] for run in split_by_cycle(rows, 3)]
@@ -105,6 +113,13 @@ def test_a_repeated_micro_batch_is_counted_once(spark, tmp_path):
     assert tallies(table) == {"a": 6}
 
 
+def test_a_stream_that_lost_its_checkpoint_cannot_count_everything_again(spark, tmp_path):
+    table = tally_table(spark, tmp_path)
+    table.merge(frame(spark, TALLY, [("a", 1)]), batch_id=3)
+    with pytest.raises(ValueError, match="ahead of the stream's checkpoint"):
+        table.merge(frame(spark, TALLY, [("a", 1)]), batch_id=0)
+
+
 def test_a_repeat_is_recognised_after_a_compaction_in_between(spark, tmp_path):
     table = tally_table(spark, tmp_path)
     for _ in range(2):
