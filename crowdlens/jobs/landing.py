@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.operators.ingest import STORY_LIMIT, decode_cycles, finished, post_batches
+from crowdlens.operators.ingest import STORY_LIMIT, decode_cycles, finished, in_cycles, post_batches
 from crowdlens.operators.responses import decode_responses, is_ok, rejected
 from crowdlens.schemas import RESPONSE
 from crowdlens.session import materialize
@@ -47,7 +47,7 @@ def ingest(
     output = Dataset(data.spark, folder)
     cycle_ids = finished(data.read("crawl_cycles"))
     decoded = decode_once(data.read("api_responses"), cycle_ids)
-    others = [source.join(cycle_ids, "cycle_id", "semi") for source in further_sources]
+    others = [in_cycles(source, cycle_ids) for source in further_sources]
     batches = post_batches(decoded, data.targets(), story_limit, others)
     rejected(decoded).write.parquet(output.path("rejected_responses"))
     batches.write.parquet(output.path("fetched_posts"))

@@ -16,7 +16,7 @@ from crowdlens.operators.responses import (
     accepted,
     decode_responses,
 )
-from crowdlens.operators.skew import with_preceding
+from crowdlens.operators.skew import join_lookup, with_preceding
 from crowdlens.schemas import FETCHED_POST, UNTAGGED_POST
 
 HACKER_NEWS = "hackernews"
@@ -29,9 +29,14 @@ def finished(cycles: DataFrame) -> DataFrame:
     return cycles.where(F.col("finished_at").isNotNull()).select("cycle_id")
 
 
+def in_cycles(rows: DataFrame, cycle_ids: DataFrame) -> DataFrame:
+    """The rows of the given cycles, however unevenly they are spread over them."""
+    return join_lookup(rows, cycle_ids, ["cycle_id"], "semi")
+
+
 def decode_cycles(responses: DataFrame, cycle_ids: DataFrame) -> DataFrame:
     """The decoded responses of the given cycles, each request once."""
-    return decode_responses(responses.join(cycle_ids, "cycle_id", "semi").distinct())
+    return decode_responses(in_cycles(responses, cycle_ids).distinct())
 
 
 def _hn_post(item: Column) -> Column:

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crowdlens.operators.ingest import decode_cycles
 from crowdlens.operators.pairs import co_occurrences
 from crowdlens.operators.skew import join_lookup, top_per_group, with_preceding
 from crowdlens.plans.catalog import QUERIES
+from crowdlens.schemas import RESPONSE
 from crowdlens.session import overridden
-from tests.support import assert_as_defined, assert_same_rows, frame, plan_of, records
+from tests.support import assert_as_defined, assert_same_rows, column, frame, plan_of, records
 
 # Makes small tables behave like large ones: many partitions, and nothing broadcast unasked.
 AS_IF_LARGE = {
@@ -71,6 +73,12 @@ def test_a_join_to_its_own_aggregate_has_its_hot_partition_split(spark, skewed):
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_the_responses_of_one_huge_cycle_are_decoded_by_many_tasks(spark):
+    responses = [{"cycle_id": 1, "kind": "hn_item", "request_key": str(n)} for n in range(2000)]
+    decoded = decode_cycles(frame(spark, RESPONSE, responses), spark.range(3).toDF("cycle_id"))
+    assert max(Counter(column(decoded, F.spark_partition_id())).values()) < 200
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 3, "rank"))
 
@@ -92,6 +100,7 @@ def test_pairs_are_counted_in_arrays_of_any_length(spark):
         "custom_signals",
         "engagement_concentration",
         "engagement_growth",
+        "ingest_posts",
         "post_edits",
         "signal_distribution",
         "subreddit_scorecard",
