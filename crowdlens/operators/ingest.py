@@ -145,15 +145,16 @@ def post_batches(
         "cycle_id",
         F.lit(1).alias("site"),
         F.col("list_position").alias("place"),
+        "request_key",
         _listing_posts().alias("posts"),
     )
     earlier = (
         Window.partitionBy("cycle_id")
-        .orderBy("site", "place")
+        .orderBy("site", "place", "request_key")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     crawled = (
-        stories.unionByName(listings)
+        stories.unionByName(listings, allowMissingColumns=True)
         .withColumn("offset", or_zero(F.sum(F.array_size("posts")).over(earlier)))
         .select("cycle_id", "offset", F.posexplode("posts").alias("pos", "post"))
         .select("cycle_id", (F.col("offset") + F.col("pos") + 1).alias("seq"), "post.*")

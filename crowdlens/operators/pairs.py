@@ -18,6 +18,7 @@ def co_occurrences(rows: DataFrame, items: ColumnOrName) -> DataFrame:
     """
     basket = F.sort_array(distinct_elements(items)).alias("items")
     is_short = F.array_size(items) <= _TILE
+    # A long array may hold nothing but nulls, and a sequence cannot be empty.
     size = F.greatest(F.size("items"), F.lit(1))
 
     def tile(start: str) -> Column:

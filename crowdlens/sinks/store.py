@@ -52,9 +52,11 @@ class Store:
         self.profile_table.create(_before_all_arrivals(inherited))
 
     def posts(self) -> DataFrame:
+        """The current posts, without the arrival columns."""
         return self.post_table.read().select(*POST.names)
 
     def profiles(self) -> DataFrame:
+        """The current profiles, without the arrival columns."""
         return self.profile_table.read().select(*PROFILE.names)
 
 

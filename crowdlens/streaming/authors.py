@@ -57,6 +57,7 @@ class AuthorTotals(TableConsumer):
                 F.max("created_at").alias("last_seen"),
             )
         )
+        # An author who has lost all their posts gets an empty row, which hides the old one.
         totals = touched.join(recounted, list(AUTHOR_KEY), "left")
         self._totals.append(arrived_at(totals, arrival(F.lit(batch_id))), batch_id)
 

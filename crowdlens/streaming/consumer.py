@@ -46,6 +46,7 @@ class TableConsumer(Consumer):
     """A consumer that merges each micro-batch into tables."""
 
     def table(self, name: str, rule: MergeRule) -> MergedTable:
+        """A table in this consumer's folder."""
         return MergedTable(self.spark, f"{self.folder}/{name}", rule)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
