@@ -55,6 +55,8 @@ class _Page:
             lambda: self.main("h2", 1, 8) + self.main("p", 10, 90): 2,
             lambda: self.main("blockquote", 5, 40): 1,
             lambda: f"<ul>{self.some(2, 4, lambda: self.main('li', 1, 12))}</ul>": 1,
+            lambda: f"<table><tr>{self.some(2, 4, lambda: self.main('td', 1, 4))}</table>": 0.3,
+            lambda: f"<div>{self.some(1, 3, lambda: self.main('p', 5, 90))}</div>": 0.5,
             lambda: f'<div class="ad">{self.words(3, 30)}</div>': 1,
             lambda: self.links(8): 0.7,
         }

@@ -24,10 +24,12 @@ FEATURES = (
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TEXT_ELEMENTS = _HEADINGS | set(
     "address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre summary table "
-    "tbody td tfoot th thead tr ul".split()
+    "tbody tfoot th thead tr ul".split()
 )
 _FURNITURE_ELEMENTS = set("aside dialog footer form header menu nav".split())
-_CONTAINERS = _FURNITURE_ELEMENTS | set("article center details div fieldset main section".split())
+_CONTAINERS = _FURNITURE_ELEMENTS | set(
+    "article center details div fieldset main section td".split()
+)
 _UNSEEN_ELEMENTS = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -67,6 +69,7 @@ class _Element:
     furniture: bool = False
     unseen: bool = False
     holds_headline: bool = False
+    all_blocks: int = 0
     # Words outside links: in the whole subtree, and in the blocks of which this is the container.
     all_words: int = 0
     own_words: int = 0
@@ -171,8 +174,10 @@ def _weigh_elements(elements: list[_Element], blocks: list[_Block]) -> None:
     An element with the headline and most of the words wraps the page, whatever it is called.
     """
     for block in blocks:
+        block.element.all_blocks += 1
         block.element.all_words += block.words - block.linked_words
     for element in reversed(elements[1:]):
+        elements[element.parent].all_blocks += element.all_blocks
         elements[element.parent].all_words += element.all_words
         elements[element.parent].holds_headline |= element.holds_headline
     for element in elements[1:]:
@@ -181,17 +186,13 @@ def _weigh_elements(elements: list[_Element], blocks: list[_Block]) -> None:
         element.furniture = is_furniture or elements[element.parent].furniture
     for block in blocks:
         if not block.element.furniture:
-            elements[block.element.container].own_words += block.words - block.linked_words
+            _container(elements, block).own_words += block.words - block.linked_words
 
 
-def _container_weights(elements: list[_Element], blocks: list[_Block]) -> list[int]:
-    """For each block, the words of its container. A container of one block counts as a paragraph."""
-    sizes = Counter(block.element.container for block in blocks)
-    homes = {own: elements[own].parent if size == 1 else own for own, size in sizes.items()}
-    weights = Counter()
-    for own, home in homes.items():
-        weights[home] += elements[own].own_words
-    return [weights[homes[block.element.container]] for block in blocks]
+def _container(elements: list[_Element], block: _Block) -> _Element:
+    """The container that a block shares with its siblings. One that it has alone is a paragraph."""
+    nearest = elements[block.element.container]
+    return elements[elements[nearest.parent].container] if nearest.all_blocks == 1 else nearest
 
 
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
@@ -212,10 +213,11 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     if not blocks:
         return [], np.zeros((0, len(FEATURES)))
     _weigh_elements(reader.elements, blocks)
-    weights = _container_weights(reader.elements, blocks)
+    weights = [_container(reader.elements, block).own_words for block in blocks]
     fullest = max(*weights, 1)
-    best = max((block.element.marking for block in blocks if not block.element.furniture), default=0)
-    shallow = [(0, 0), *((block.words, block.linked_words / block.words) for block in blocks), (0, 0)]
+    best = max(0 if block.element.furniture else block.element.marking for block in blocks)
+    counted = ((block.words, block.linked_words / block.words) for block in blocks)
+    shallow = [(0, 0), *counted, (0, 0)]
     features = [
         (
             *shallow[place + 1],

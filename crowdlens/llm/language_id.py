@@ -36,9 +36,8 @@ class LanguageIdentifier(NamedTuple):
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of texts, with line breaks and tabs as spaces."""
-    lowered = [
-        data.translate(_BLANKS).decode(errors="replace").lower() for data in texts.to_pylist()
-    ]
+    blanked = (data.translate(_BLANKS) for data in texts.cast(pa.binary()).to_pylist())
+    lowered = [data.decode(errors="replace").lower() for data in blanked]
     return marked_words(pa.array(lowered, pa.string()))
 
 
