@@ -29,6 +29,11 @@ class _Page:
     def words(self, least: int, most: int) -> str:
         return " ".join(f"w{next(self.serial)}" for _ in range(self.draw.randint(least, most)))
 
+    def chatter(self, least: int, most: int) -> str:
+        """Text outside the article. Where the markup tells it apart, it may be of any length."""
+        is_long = self.style != _BARE and self.draw.random() < 0.3
+        return self.words(least, 6 * most if is_long else most)
+
     def some(self, least: int, most: int, make) -> str:
         return "".join(make() for _ in range(self.draw.randint(least, most)))
 
@@ -57,32 +62,34 @@ class _Page:
             lambda: f"<ul>{self.some(2, 4, lambda: self.main('li', 1, 12))}</ul>": 1,
             lambda: f"<table><tr>{self.some(2, 4, lambda: self.main('td', 1, 4))}</table>": 0.3,
             lambda: f"<div>{self.some(1, 3, lambda: self.main('p', 5, 90))}</div>": 0.5,
-            lambda: f'<div class="ad">{self.words(3, 30)}</div>': 1,
+            lambda: f'<div class="ad">{self.chatter(3, 30)}</div>': 1,
             lambda: self.links(8): 0.7,
         }
         return self.draw.choices(list(makers), list(makers.values()))[0]()
 
     def comment(self) -> str:
-        return f'<div><a href="/">{self.words(1, 2)}</a><p>{self.words(3, 50)}</p></div>'
+        return f'<div><a href="/">{self.words(1, 2)}</a><p>{self.chatter(3, 50)}</p></div>'
 
     def html(self) -> str:
-        article = self.main("h1", 2, 14) + self.main("p", 5, 120) + self.some(0, 12, self.passage)
-        sidebar = f"<h3>{self.words(1, 3)}</h3><p>{self.words(0, 35)}</p>{self.links(7)}"
+        passages = self.draw.choice([0, 4, 12])
+        article = self.main("h1", 1, 14) + self.main("p", 1, 12 + 10 * passages)
+        article += self.some(0, passages, self.passage)
+        sidebar = f"<h3>{self.words(1, 3)}</h3><p>{self.chatter(0, 35)}</p>{self.links(7)}"
         return "".join(
             [
                 self.part("notice", f'{self.words(8, 35)} <a href="/">{self.words(0, 2)}</a>', 0.4),
                 self.part("header", f"<h2>{self.words(1, 3)}</h2><p>{self.words(2, 9)}</p>", 0.6),
                 self.part("menu", self.links(2)),
-                self.part("advert", self.words(3, 25), 0.6),
+                self.part("advert", self.chatter(3, 25), 0.6),
                 self.part("article", article),
                 self.part("comments", self.some(1, 4, self.comment), 0.5),
-                self.some(0, 1, lambda: f"<form><p>{self.words(2, 25)}</p><input></form>"),
+                self.some(0, 1, lambda: f"<form><p>{self.chatter(2, 25)}</p><input></form>"),
                 self.part("sidebar", sidebar, 0.6),
-                self.part("footer", f'{self.words(3, 30)} <a href="/">{self.words(0, 3)}</a>'),
+                self.part("footer", f'{self.chatter(3, 30)} <a href="/">{self.words(0, 3)}</a>'),
             ]
         )
 
 
-def example_pages(pages: int = 150) -> list[tuple[str, str]]:
+def example_pages(pages: int = 300) -> list[tuple[str, str]]:
     """Rows of (html, main text), the same on every call."""
     return [(page.html(), "\n".join(page.main_blocks)) for page in map(_Page, range(pages))]
