@@ -1,6 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +36,9 @@ class Location:
         entries = self._system.listStatus(self._path)
         return len(entries) < count and all(entry.isFile() for entry in entries)
 
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
@@ -45,6 +51,38 @@ class NewLocation(Location):
 
     def __init__(self, spark: SparkSession, prefix: str):
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex[:16]}")
+        self._spark = spark
+
+    def entry(self, name: str) -> "NewLocation":
+        """A file or folder inside this one, which is just as new."""
+        inner = copy(self)
+        Location.__init__(inner, self._spark, f"{self.path}/{name}")
+        return inner
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def concatenate(self, head: bytes, parts: Sequence[Location]) -> None:
+        """Write `head` and then the files' bytes here, through a small buffer."""
+        with closing(self._unchecked_system().create(self._path, False)) as output:
+            output.write(bytearray(head))
+            for part in parts:
+                with closing(part._system.open(part._path)) as content:
+                    content.transferTo(output)
+
+    def publish_as(self, target: Location) -> None:
+        """Give this file or folder its final name in one step. A file there is overwritten."""
+        system = self._unchecked_system()
+        system.mkdirs(target._path.getParent())
+        if not system.rename(self._path, target._path):
+            # HDFS and object stores overwrite only when asked through the newer interface.
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(self._path, target._path, options)
+
+    def _unchecked_system(self):
+        """The file system, without the checksum files that it keeps on a local disk."""
+        is_local = self._system.getUri().getScheme() == "file"
+        return self._system.getRawFileSystem() if is_local else self._system

@@ -1,32 +1,36 @@
 """Tidy CSV exports of the post and profile tables.
 
-An export is a folder of files that run in order by name. A new export takes the place of the
-earlier one at the moment it is complete; `current_export` names the one in force.
+A table is exported as the single file `<table>.csv`, for spreadsheets and scripts, or as files in
+the folder `<table>/` that run in order by name, for tables of any size. Either way the records are
+sorted and written in parallel under a hidden name. Only complete files overwrite those of the
+earlier export, and no other file is touched.
 """
 
+import csv
+import io
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crowdlens.files import Location, NewLocation
 from crowdlens.functions.columns import ColumnOrName, joined, or_blank, or_zero
 from crowdlens.functions.json_text import spaced_object
 from crowdlens.functions.times import to_plain_text
 from crowdlens.operators.posts import with_defaults
 from crowdlens.operators.signals import STANDARD_SIGNALS, with_parsed_signals
 from crowdlens.schemas import POST, TEXT
-from crowdlens.sinks.commits import CommitFolder
-from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE
+from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store
 
 EXPORTED_BODY_LENGTH = 2000
 
 _PROFILE_TIMES = ("first_seen", "last_seen", "updated_at")
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim white space.
 _FORMAT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
@@ -39,7 +43,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Export:
-    """A finished export: where its files are, their columns and how many records they hold."""
+    """A finished export: its file or folder, its columns and how many records it holds."""
 
     path: str
     schema: StructType
@@ -48,7 +52,7 @@ class Export:
     def read(self, spark: SparkSession) -> DataFrame:
         """The records, read back from the files."""
         rows = spark.read.schema(self.schema).csv(
-            self.path, multiLine=True, mode="FAILFAST", **_FORMAT
+            self.path, header=True, multiLine=True, mode="FAILFAST", **_FORMAT
         )
         # The reader takes an empty text for null, but only times are ever exported as null.
         texts = (f.name for f in self.schema if f.dataType == TEXT and f.name not in _PROFILE_TIMES)
@@ -100,27 +104,78 @@ def profile_records(profiles: DataFrame, signals: Sequence[str] = STANDARD_SIGNA
     )
 
 
-def export_posts(posts: DataFrame, folder: str) -> Export:
+def export_posts(posts: DataFrame, folder: str, single_file: bool = False) -> Export:
     """Export the post table under `folder`, which is created if absent."""
-    return _export(post_records(posts), posts.count(), f"{folder}/{POST_TABLE}")
+    [export] = _export({POST_TABLE: post_records(posts)}, folder, single_file)
+    return export
 
 
 def export_profiles(
-    profiles: DataFrame, folder: str, signals: Sequence[str] = STANDARD_SIGNALS
+    profiles: DataFrame,
+    folder: str,
+    signals: Sequence[str] = STANDARD_SIGNALS,
+    single_file: bool = False,
 ) -> Export:
     """Export the profile table under `folder`, which is created if absent."""
-    records = profile_records(profiles, signals)
-    return _export(records, profiles.count(), f"{folder}/{PROFILE_TABLE}")
-
-
-def current_export(spark: SparkSession, folder: str, table: str) -> str | None:
-    """The folder of a table's latest complete export, if it has one."""
-    commits = CommitFolder(spark, f"{folder}/{table}").commits()
-    return commits[-1].path if commits else None
-
-
-def _export(records: DataFrame, count: int, folder: str) -> Export:
-    exports = CommitFolder(records.sparkSession, folder)
-    commit = exports.commit("csv", lambda path: records.write.csv(path, **_FORMAT))
-    _log.info("exported %d records to %s", count, commit.path)
-    return Export(commit.path, records.schema, count)
+    [export] = _export({PROFILE_TABLE: profile_records(profiles, signals)}, folder, single_file)
+    return export
+
+
+def export_store(
+    store: Store, folder: str, signals: Sequence[str] = STANDARD_SIGNALS, single_file: bool = True
+) -> list[Export]:
+    """Export the posts and the profiles of a store. If either fails, neither is replaced."""
+    tables = {
+        POST_TABLE: post_records(store.posts()),
+        PROFILE_TABLE: profile_records(store.profiles(), signals),
+    }
+    return _export(tables, folder, single_file)
+
+
+def _export(tables: Mapping[str, DataFrame], folder: str, single_file: bool) -> list[Export]:
+    spark = next(iter(tables.values())).sparkSession
+    stage = _stage_file if single_file else _stage_folder
+    staging, moves, exports = NewLocation(spark, f"{folder}/_export"), {}, []
+    try:
+        for table, records in tables.items():
+            target = f"{folder}/{table}.csv" if single_file else f"{folder}/{table}"
+            moves |= stage(records, NewLocation(spark, f"{staging.path}/{table}"), target)
+            exports.append(Export(target, records.schema, records.count()))
+        for target, staged in moves.items():
+            staged.publish_as(Location(spark, target))
+    finally:
+        staging.remove()
+    for export in exports:
+        _log.info("exported %d records to %s", export.records, export.path)
+    return exports
+
+
+def _write_parts(records: DataFrame, folder: NewLocation, header: bool) -> list[NewLocation]:
+    """Write the records in parallel, and list the files in the order of their tasks."""
+    records.write.csv(folder.path, header=header, **_FORMAT)
+    names = (name for name in folder.names() if name.startswith("part-"))
+    return [folder.entry(name) for name in sorted(names, key=lambda name: (len(name), name))]
+
+
+def _with_header(records: DataFrame, folder: NewLocation, parts: Sequence[Location]) -> NewLocation:
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(records.columns)
+    file = NewLocation(records.sparkSession, f"{folder.path}/joined")
+    file.concatenate(header.getvalue().encode(), parts)
+    return file
+
+
+def _stage_file(records: DataFrame, staging: NewLocation, target: str) -> dict[str, NewLocation]:
+    return {target: _with_header(records, staging, _write_parts(records, staging, header=False))}
+
+
+def _stage_folder(records: DataFrame, staging: NewLocation, target: str) -> dict[str, NewLocation]:
+    """A file for every name that the earlier export has, if need be with only a header."""
+    table = target.rpartition("/")[2]
+    present = Location(records.sparkSession, target).names()
+    parts = _write_parts(records, staging, header=True)
+    files = {f"{table}-{number:06d}.csv": part for number, part in enumerate(parts)}
+    for name in present:
+        if re.fullmatch(rf"{table}-\d{{6}}\.csv", name) and name not in files:
+            files[name] = _with_header(records, staging, [])
+    return {f"{target}/{name}": file for name, file in files.items()}

@@ -4,9 +4,12 @@ import csv
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark.sql import functions as F
+
 from crowdlens.schemas import POST, PROFILE
 from crowdlens.session import overridden
-from crowdlens.sinks.csv_export import current_export, export_posts, export_profiles, fixed_point
+from crowdlens.sinks.csv_export import export_posts, export_profiles, fixed_point
 from crowdlens.sources.dataset import Dataset
 from tests.support import assert_same_rows, column, defined_result, frame, post
 
@@ -14,7 +17,8 @@ SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def csv_files(path: str) -> list[Path]:
-    return sorted(Path(urlparse(path).path).glob("*.csv"))
+    place = Path(urlparse(path).path)
+    return [place] if place.is_file() else sorted(place.glob("*.csv"))
 
 
 def csv_records(path: str) -> list[dict]:
@@ -76,9 +80,23 @@ def test_numbers_are_rounded_as_they_read(spark):
     assert column(rows, fixed_point("x", 4)) == list(expected.values())
 
 
-def test_a_new_export_takes_the_place_of_the_earlier_one(spark, tmp_path):
-    assert current_export(spark, tmp_path, "raw_posts") is None
-    for ids in (["a", "b"], ["c"]):
-        export_posts(frame(spark, POST, [post(id) for id in ids]), tmp_path)
-    current = csv_records(current_export(spark, tmp_path, "raw_posts"))
-    assert [record["id"] for record in current] == ["c"]
+@pytest.mark.parametrize("single_file", [True, False])
+def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path, single_file):
+    def export(ids: str, title=F.lit("")) -> str:
+        posts = frame(spark, POST, [post(id) for id in ids]).repartition(2)
+        with overridden(spark, SEVERAL_FILES):
+            return export_posts(posts.withColumn("title", title), tmp_path, single_file).path
+
+    (tmp_path / "raw_posts").mkdir()
+    foreign = [tmp_path / "notes.csv", tmp_path / "raw_posts/notes.txt"]
+    for file in foreign:
+        file.write_text("mine")
+    path = export("abcdef")
+    with pytest.raises(Exception, match="lost"):
+        export("uvw", F.when(F.col("id") == "w", F.raise_error("lost")).otherwise(""))
+    assert [record["id"] for record in csv_records(path)] == list("abcdef")
+    for ids in ("xy", ""):
+        assert export(ids) == path
+        assert [record["id"] for record in csv_records(path)] == list(ids)
+    assert all(file.read_text() == "mine" for file in foreign)
+    assert {entry.name for entry in tmp_path.iterdir()} == {"notes.csv", "raw_posts", Path(path).name}
