@@ -1,5 +1,7 @@
 """Strict JSON decoding, and the JSON objects in which profiles keep counts and signals."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_END_KEY = "crowdlens:end-of-document"
+# Drawn anew in every process, so that no document can close the envelope by naming its keys.
+_PARTS_KEY, _END_KEY = (f"key_{secrets.token_hex(16)}" for _ in range(2))
 
 
 def parse_strictly(text: ColumnOrName, value_type: str) -> Column:
@@ -20,15 +23,15 @@ def parse_strictly(text: ColumnOrName, value_type: str) -> Column:
     and cannot tell `null` from an error. Nested in an envelope the document gets none of that
     leniency: it is valid only if the envelope's closing key is the very next thing read.
     """
-    envelope = F.concat(F.lit('{"parts":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
-    parsed = F.from_json(envelope, f"parts map<string, {value_type}>, corrupt string", _STRICT)
+    opening, closing = f'{{"{_PARTS_KEY}":{{"value":', f',"{_END_KEY}":null}}}}'
+    fields = f"{_PARTS_KEY} map<string, {value_type}>, corrupt string"
+    parsed = F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), fields, _STRICT)
 
     def outcome(result: Column) -> Column:
-        whole = F.map_keys(result["parts"]).eqNullSafe(F.lit(["value", _END_KEY]))
+        parts = result[_PARTS_KEY]
+        whole = F.map_keys(parts).eqNullSafe(F.lit(["value", _END_KEY]))
         valid = result["corrupt"].isNull() & whole
-        return F.struct(
-            valid.alias("valid"), F.when(valid, result["parts"]["value"]).alias("value")
-        )
+        return F.struct(valid.alias("valid"), F.when(valid, parts["value"]).alias("value"))
 
     return bind(parsed, outcome)
 

@@ -14,10 +14,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)\z"
-# Epoch seconds of the first and last moments of the years 1 to 9999.
-_FIRST_SECOND = -62_135_596_800
-_LAST_SECOND = 253_402_300_799
+# Years beyond 9999 or before 0 carry a sign, as ISO 8601 extends the format.
+_RFC_3339 = r"^(\d{4}|[+-]\d{4,6})-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)\z"
+# About 146,000 years: as far from the epoch as two instants can be and still be subtracted.
+MAX_EPOCH_SECONDS = 2**62 // SECOND
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -58,10 +58,12 @@ def utc_week(time: ColumnOrName) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The instant of whole epoch seconds. Null is 0; absurd values stop at year 1 or 9999."""
-    bounded = F.least(
-        F.greatest(F.coalesce(seconds, F.lit(0)), F.lit(_FIRST_SECOND)), F.lit(_LAST_SECOND)
-    )
+    """The instant of whole epoch seconds. Null is 0.
+
+    Values beyond `MAX_EPOCH_SECONDS` stop there. The table audit counts such a post as misdated.
+    """
+    limit = F.lit(MAX_EPOCH_SECONDS)
+    bounded = F.least(F.greatest(F.coalesce(seconds, F.lit(0)), -limit), limit)
     return F.timestamp_seconds(bounded.cast("long"))
 
 

@@ -89,6 +89,13 @@ def test_only_whole_well_typed_json_is_valid(spark):
     assert outcomes(spark, "string", expected, parsed["valid"]) == expected
 
 
+def test_a_document_cannot_close_the_envelope_it_is_read_in(spark):
+    # Deliberately crafted documents, made up for this test.
+    crafted = ['[1]},"parts":{"value":[2]', '[1],"crowdlens:end-of-document":null}} junk', "[1]}} x"]
+    valid = json_text.parse_strictly("x", "array<bigint>")["valid"]
+    assert not any(outcomes(spark, "string", crafted, valid).values())
+
+
 def test_number_maps_keep_only_numbers_and_the_last_of_a_key(spark):
     expected = {
         '{"a": 1, "b": "2", "c": null, "d": [3], "e": true, "f": 1e-5}': [("a", 1), ("f", 1e-5)],
@@ -148,9 +155,12 @@ def test_calendar_before_the_epoch(spark):
     assert column(rows, times.utc_week("x")) == [date(1969, 12, 29)]
 
 
-def test_absurd_epoch_seconds_do_not_fail(spark):
-    found = outcomes(spark, "double", [1e300, -math.inf], times.from_epoch_seconds(F.col("x")))
-    assert [time.year for time in found.values()] == [9999, 1]
+def test_far_epoch_seconds_keep_their_instant_and_absurd_ones_do_not_fail(spark):
+    limit = times.MAX_EPOCH_SECONDS
+    expected = {1.74e12: 1_740_000_000_000, -1e11: -(10**11), 1e300: limit, -math.inf: -limit}
+    instant = times.from_epoch_seconds(F.col("x"))
+    for time in (instant, times.from_rfc3339(times.to_rfc3339(instant))):
+        assert outcomes(spark, "double", expected, F.unix_seconds(time)) == expected
 
 
 def test_activity_consistency(spark):
