@@ -15,30 +15,19 @@ from crowdlens.operators.responses import (
 from crowdlens.operators.skew import with_preceding
 from crowdlens.session import materialize
 
-# The configured subreddits are handed to every task, so their number is checked first.
-MAX_TARGETS = 200_000
-
 
 def subreddit_fetch_report(
     responses: DataFrame, cycles: DataFrame, targets: DataFrame
 ) -> DataFrame:
     """For each cycle and configured subreddit: the verdict or 'missing', and the posts it gave."""
-    if targets.count() > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} subreddits are configured")
-    configured = targets.agg(F.collect_list("subreddit")).scalar()
-    expected = cycles.select("cycle_id", configured.alias("configured")).select(
-        "cycle_id", F.explode_outer("configured").alias("subreddit")
-    )
+    expected = cycles.select("cycle_id").crossJoin(targets.select("subreddit"))
     listings = response_verdicts(responses.where(F.col("kind") == REDDIT_LISTING))
-    return (
-        expected.where(F.col("subreddit").isNotNull())
-        .join(listings.withColumnRenamed("request_key", "subreddit"), expected.columns, "left")
-        .select(
-            "cycle_id",
-            "subreddit",
-            F.coalesce("verdict", F.lit("missing")).alias("outcome"),
-            or_zero("entries").alias("posts"),
-        )
+    fetched = listings.withColumnRenamed("request_key", "subreddit")
+    return expected.join(fetched, expected.columns, "left").select(
+        "cycle_id",
+        "subreddit",
+        F.coalesce("verdict", F.lit("missing")).alias("outcome"),
+        or_zero("entries").alias("posts"),
     )
 
 

@@ -49,6 +49,27 @@ def top_by_signal(profiles: DataFrame, signal: str, above: float, limit: int) ->
     return top_list(qualified, [strength.desc(), *AUTHOR_KEY], limit, "list_rank")
 
 
+def top_ai_users(profiles: DataFrame, above: float = 0.2, limit: int = 15) -> DataFrame:
+    """The authors who talk most about AI, with their interest in technology."""
+    return top_by_signal(profiles, "ai_interest", above, limit).select(
+        "list_rank",
+        *AUTHOR_KEY,
+        F.col("signals")["ai_interest"].alias("ai_score"),
+        F.col("signals")["tech_interest"].alias("tech_score"),
+        "post_count",
+    )
+
+
+def high_ai_users(profiles: DataFrame, above: float = 0.5, limit: int = 20) -> DataFrame:
+    """The authors with a high interest in AI, with their influence."""
+    return top_by_signal(profiles, "ai_interest", above, limit).select(
+        "list_rank",
+        *AUTHOR_KEY,
+        F.col("signals")["ai_interest"].alias("ai_score"),
+        F.col("signals")["influence_score"].alias("influence"),
+    )
+
+
 def find_posts(
     posts: DataFrame,
     source: str | None = None,

@@ -95,9 +95,7 @@ def heavy_keywords(posts: DataFrame, min_share: float = 0.0015) -> DataFrame:
     )
 
 
-def tag_communities(
-    posts: DataFrame, min_posts: int = 3, min_lift: float = 3.0, steps: int = 6
-) -> DataFrame:
+def tag_communities(posts: DataFrame, min_posts: int = 3, min_lift: float = 3.0) -> DataFrame:
     """Every tag with its community of tags that are used together, named by its commonest tag.
 
     Tags are tied if they share `min_posts` posts and `min_lift` times more than chance, which
@@ -110,7 +108,7 @@ def tag_communities(
         .where(F.col("lift") >= min_lift)
         .select("tag_a", "tag_b", strength.alias("weight"))
     )
-    labels = propagate_labels(both_ways(materialize(ties), "tag_a", "tag_b"), steps)
+    labels = propagate_labels(both_ways(materialize(ties), "tag_a", "tag_b"))
     members = (
         tag_counts(posts)
         .join(labels.withColumnRenamed("node", "tag"), "tag", "left")

@@ -14,10 +14,10 @@ from crowdlens.operators.graph import spread_scores
 from crowdlens.operators.pairs import both_ways, co_occurrences
 from crowdlens.operators.signals import BEHAVIOUR_SIGNALS
 from crowdlens.session import materialize
-from crowdlens.sources.dictionary import DEFAULT_TOPICS, Topics, topic_words, topics_in_force
+from crowdlens.sources.dictionary import DEFAULT_TOPICS, TopicLists, topic_words, topics_in_force
 
 
-def totals_by_topic(posts: DataFrame, keys: Sequence[str], topics: Topics) -> DataFrame:
+def totals_by_topic(posts: DataFrame, keys: Sequence[str], topics: TopicLists) -> DataFrame:
     """Per group and topic: all `posts`, the `topic_posts` with a tag on it, and their total."""
     on_topic = F.array(*(topic_matches("folded", entries) > 0 for entries in topics.values()))
 
@@ -39,7 +39,7 @@ def totals_by_topic(posts: DataFrame, keys: Sequence[str], topics: Topics) -> Da
     )
 
 
-def topic_share_daily(posts: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
+def topic_share_daily(posts: DataFrame, topics: TopicLists = DEFAULT_TOPICS) -> DataFrame:
     """Each topic's share of the posts created on a day and source, and its engagement."""
     dated = posts.withColumn("post_day", utc_date("created_at"))
     return totals_by_topic(dated, ["post_day", "source"], topics).select(
@@ -54,7 +54,7 @@ def topic_share_daily(posts: DataFrame, topics: Topics = DEFAULT_TOPICS) -> Data
 
 
 def expand_topic_keywords(
-    posts: DataFrame, topics: Topics = DEFAULT_TOPICS, steps: int = 10
+    posts: DataFrame, topics: TopicLists = DEFAULT_TOPICS, steps: int = 10
 ) -> DataFrame:
     """Score tags as candidates for each topic by spreading weight outward from its keywords.
 

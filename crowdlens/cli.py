@@ -14,20 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdlens.analytics.audits import control_totals
-from crowdlens.analytics.lookups import row_counts
 from crowdlens.files import Location
 from crowdlens.jobs import batches, landing
 from crowdlens.jobs.cycles import CycleJob
+from crowdlens.jobs.questions import QUESTIONS, ask
 from crowdlens.jobs.replay import replay
 from crowdlens.jobs.snapshot import snapshot_posts, snapshot_profiles
-from crowdlens.operators.ingest import STORY_LIMIT
+from crowdlens.operators.ingest import STORY_LIMIT, align_with_cycles
 from crowdlens.operators.messages import POSITION, topic_sizes
 from crowdlens.operators.signals import STANDARD_SIGNALS
 from crowdlens.plans.catalog import QUERIES
 from crowdlens.session import build_session
 from crowdlens.sinks import csv_export
 from crowdlens.sinks.database import POSTS, PROFILES, URL_SETTING, Database, DatabaseUnavailable
-from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store, register_views
+from crowdlens.sinks.store import Store
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.dictionary import load_topics
 from crowdlens.sources.feeds import open_feed
@@ -70,12 +70,20 @@ _ARGUMENTS = {
     "feed": {"help": "folder or kafka://brokers/topic"},
     "checkpoint": {"help": "folder in which the stream records its progress"},
     "statement": {"help": "Spark SQL over raw_posts and user_profiles"},
+    "question": {"choices": QUESTIONS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the `queries` command"},
     "consumer": {"choices": CONSUMERS},
     "--feed": {"help": "folder or kafka://brokers/topic; nothing is published without it"},
     "--store": {"help": "store that mirror, new-posts and influencer-posts start from"},
     "--output": {"help": "new folder for the result as Parquet; by default it is shown"},
     "--dictionary": {"help": "JSON file of topics; the defaults apply if it is unusable"},
+    "--source": {
+        "action": "append",
+        "default": [],
+        "help": "input folder whose fetched_posts join the cycles by their time of fetch",
+    },
+    "--again": {"action": "store_true", "help": "also redo applied cycles, e.g. to rescore them"},
+    "--in-parts": {"action": "store_true", "help": "write a folder of files for each table"},
     "--story-limit": {"type": int, "default": STORY_LIMIT, "help": "top stories per cycle"},
     "--every": {"default": CYCLE_INTERVAL, "help": "interval between batches"},
     "--until-caught-up": {"action": "store_true", "help": "exit when there is nothing new"},
@@ -89,9 +97,9 @@ _ARGUMENTS = {
         "metavar": "NAME=VALUE",
         "help": "a parameter of the query; an empty value unsets an optional one",
     },
-    "--database": {"help": f"JDBC address; by default the setting {URL_SETTING}"},
+    "--database": {"help": f"JDBC address; by default the setting {URL_SETTING}, if there is one"},
 }
-_JOB_OPTIONS = ("--story-limit", "--dictionary", "--feed")
+_JOB_OPTIONS = ("--story-limit", "--dictionary", "--feed", "--database")
 _STREAM_OPTIONS = ("--every", "--until-caught-up", "--stop-file")
 _PARAMETER_PARSERS = {str: str, int: int, float: float, datetime: timestamp}
 _SHOWN_ROWS = 50
@@ -104,13 +112,24 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
         rows.show(_SHOWN_ROWS, truncate=60)
 
 
-def _cycle_job(spark: SparkSession, args: Arguments) -> CycleJob:
+def _database(spark: SparkSession, args: Arguments, needed: bool = True) -> Database | None:
+    url = args.database or spark.conf.get(URL_SETTING, None)
+    if needed and not url:
+        raise UsageError(f"give --database or set {URL_SETTING}")
+    return Database(spark, url) if url else None
+
+
+def _cycle_job(spark: SparkSession, args: Arguments, sources: Sequence[str] = ()) -> CycleJob:
+    data = Dataset(spark, args.input)
+    fetched = (Dataset(spark, folder).read("fetched_posts") for folder in sources)
     return CycleJob(
-        Dataset(spark, args.input),
+        data,
         Store(spark, args.store),
         story_limit=args.story_limit,
         topics=load_topics(spark, args.dictionary),
         feed=open_feed(args.feed),
+        further_sources=[align_with_cycles(rows, data.read("crawl_cycles")) for rows in fetched],
+        database=_database(spark, args, needed=False),
     )
 
 
@@ -138,8 +157,8 @@ def _stream(
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Apply all finished crawl cycles to a store, and show the latest cycles' counts."""
-    _show(_cycle_job(spark, args).run().orderBy("cycle_id", ascending=False))
+    """Apply the new finished crawl cycles to a store, and show the latest cycles' counts."""
+    _show(_cycle_job(spark, args, args.source).run(args.again).orderBy("cycle_id", ascending=False))
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -166,15 +185,13 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     store.create_from(data)
     batches.upsert_posts(store, fetched)
     batches.upsert_profiles(store, fetched, load_topics(spark, args.dictionary))
-    _show(row_counts({POST_TABLE: store.posts(), PROFILE_TABLE: store.profiles()}))
+    _show(ask(store, "table_counts"))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export both tables of a store as CSV, in place of any earlier export."""
     store = Store.existing(spark, args.store)
-    posts = csv_export.export_posts(store.posts(), args.output)
-    profiles = csv_export.export_profiles(store.profiles(), args.output, args.signals)
-    for export in (posts, profiles):
+    for export in csv_export.export_store(store, args.output, args.signals, not args.in_parts):
         print(f"{export.records} records in {export.path}")
 
 
@@ -187,20 +204,26 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Upsert both tables of a store into a database, and show what it then holds."""
-    store = Store.existing(spark, args.store)
-    url = args.database or spark.conf.get(URL_SETTING, None)
-    if not url:
-        raise UsageError(f"give --database or set {URL_SETTING}")
-    database = Database(spark, url)
+    store, database = Store.existing(spark, args.store), _database(spark, args)
     batches.deliver_tables(database, store.posts(), store.profiles())
     _show(control_totals(database.read(POSTS), database.read(PROFILES)))
 
 
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Start a store from the post and profile tables of a database."""
+    store = Store(spark, args.store)
+    batches.import_tables(_database(spark, args), store)
+    _show(ask(store, "table_counts"))
+
+
+def _ask(spark: SparkSession, args: Arguments) -> None:
+    """Answer an everyday question straight from a store."""
+    _show(ask(Store.existing(spark, args.store), args.question), args.output)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement on a store."""
-    store = Store.existing(spark, args.store)
-    register_views(store.posts(), store.profiles())
-    _show(spark.sql(args.statement), args.output)
+    _show(ask(Store.existing(spark, args.store), args.statement), args.output)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -265,14 +288,16 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("run", _run, "input", "store", *_JOB_OPTIONS)
+    add("run", _run, "input", "store", *_JOB_OPTIONS, "--source", "--again")
     add("serve", _serve, "input", "store", *_JOB_OPTIONS, *_STREAM_OPTIONS)
     add("split", _split, "input", "output")
     add("ingest", _ingest, "input", "output", "--story-limit")
     add("merge", _merge, "input", "store", "--dictionary")
-    add("export", _export, "store", "output", "--signals")
+    add("export", _export, "store", "output", "--signals", "--in-parts")
     add("snapshot", _snapshot, "store", "output", "--as-of")
     add("deliver", _deliver, "store", "--database")
+    add("import", _import, "store", "--database")
+    add("ask", _ask, "store", "question", "--output")
     add("sql", _sql, "store", "statement", "--output")
     add("publish", _publish, "input", "checkpoint", "--feed", *_STREAM_OPTIONS)
     add("replay", _replay, "feed", "output", "--limit")

@@ -1,4 +1,4 @@
-"""Jobs that take untagged post batches from any crawler into a store or a database."""
+"""Jobs that take post batches from any crawler, or whole tables, into a store or a database."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +48,10 @@ def deliver_batches(
 ) -> None:
     """Deliver any number of cycles. Spark folds them first, so each key is sent only once."""
     deliver_tables(database, post_changes(fetched), profile_changes(fetched, topics))
+
+
+def import_tables(database: Database, store: Store) -> None:
+    """Start a store from a database's two tables. A table that the store has stays as it is."""
+    posts, profiles = database.read(POSTS), database.read(PROFILES)
+    store.create_posts(posts)
+    store.create_profiles(profiles)

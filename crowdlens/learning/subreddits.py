@@ -1,22 +1,30 @@
 """Matching posts and authors to subreddits."""
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlens.analytics.communities import audience_overlap, in_subreddit, memberships
 from crowdlens.functions.arrays import distinct_elements
-from crowdlens.functions.columns import or_blank
+from crowdlens.functions.columns import or_blank, or_zero
 from crowdlens.functions.text import keyword_tokens, post_text
 from crowdlens.operators.pairs import both_ways
-from crowdlens.operators.skew import join_lookup, top_per_group
+from crowdlens.operators.skew import join_lookup, top_per_group, with_preceding
 from crowdlens.session import materialize, materialize_as_table
 
 # The share of a subreddit's words that the model takes to be its own and not common talk.
 _OWN_VOCABULARY = 0.1
-# A word speaks for a subreddit only if it is this many times commoner there than overall.
-_MIN_LIFT = 2.0
+# Posts are scored in blocks of about so many sums, one for each post and subreddit.
+_SUMS_PER_BLOCK = 2**22
+# A word that every post is given and no text has. Its evidence is the subreddits' sizes.
+_PRIOR_WORD = "\0"
 
 
 def _words() -> Column:
@@ -29,7 +37,7 @@ def _log_points(ratio: Column) -> Column:
 
 
 def _word_evidence(training: DataFrame) -> DataFrame:
-    """The log-likelihood `evidence` that each telling word gives for a subreddit."""
+    """The log-likelihood `evidence` that each word gives for each subreddit that uses it."""
     uses = training.select("subreddit", F.explode(_words()).alias("word"))
     counts = materialize(uses.groupBy("subreddit", "word").count())
     weighed = counts
@@ -38,43 +46,63 @@ def _word_evidence(training: DataFrame) -> DataFrame:
         weighed = join_lookup(weighed, totals, [key])
     overall_share = F.col("word_total") / counts.agg(F.sum("count")).scalar()
     evidence = _log_points(1 + F.col("lift") * (_OWN_VOCABULARY / (1 - _OWN_VOCABULARY)))
-    return (
-        weighed.withColumn("lift", F.col("count") / F.col("subreddit_total") / overall_share)
-        .where(F.col("lift") >= _MIN_LIFT)
-        .select("word", F.col("subreddit").alias("candidate"), evidence.alias("evidence"))
-    )
+    lifted = weighed.withColumn("lift", F.col("count") / F.col("subreddit_total") / overall_share)
+    return lifted.select("word", "subreddit", evidence.alias("evidence"))
+
+
+def _best_classes(uses: DataFrame, classes: int) -> DataFrame:
+    """Each post's `class_no` with the most evidence; the least one in a tie.
+
+    A row of `uses` has the `ids` of one `block`'s posts with some word, and that word's evidence.
+    The rows stream through a task, which holds only the block's sums.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(classes, np.int64))
+        for batch in batches:
+            for ids, entries in zip(batch["ids"].to_pylist(), batch["entries"]):
+                numbers, evidence = (field.to_numpy() for field in entries.values.flatten())
+                for id in ids:
+                    np.add.at(sums[id], numbers, evidence)
+        yield pa.record_batch({"id": list(sums), "class_no": [own.argmax() for own in sums.values()]})
+
+    by_block = uses.select("block", "ids", "entries").groupBy("block")
+    return by_block.applyInArrow(choose, "id string, class_no long")
 
 
 def classify_subreddit(posts: DataFrame, cutoff: datetime) -> DataFrame:
     """For each post created from `cutoff` on, the subreddit whose earlier posts it reads most like.
 
-    This is naive Bayes, smoothed toward the vocabulary of all subreddits. The model is a table, so
-    it has no limit on words or classes. Everyday words are not in it, so they do not fan out in
-    the join. A post with no telling word goes to the largest subreddit.
+    This is naive Bayes over all words, smoothed toward the vocabulary of all subreddits. The model
+    is a table with one packed row per word, so it has no limit on words or classes, and a block of
+    posts receives each of its words' rows once. A post with no known word goes to the largest
+    subreddit.
     """
     training = posts.where((F.col("created_at") < cutoff) & in_subreddit())
     new_posts = posts.where(F.col("created_at") >= cutoff)
-    priors = training.groupBy(F.col("subreddit").alias("candidate")).agg(
-        _log_points(F.count("*")).alias("prior")
+    priors = training.groupBy("subreddit").agg(_log_points(F.count("*")).alias("evidence"))
+    classes = materialize_as_table(with_preceding(priors, [], ["subreddit"], {"class_no": F.lit(1)}))
+    numbers = classes.drop("evidence")
+    packed = materialize_as_table(
+        join_lookup(_word_evidence(training), numbers, ["subreddit"])
+        .unionByName(classes.withColumn("word", F.lit(_PRIOR_WORD)))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("class_no", "evidence")).alias("entries"))
     )
-
-    def best(belief: Column) -> Column:
-        return F.min_by("candidate", F.when(belief.isNotNull(), F.struct(-belief, "candidate")))
-
-    words = new_posts.select(
-        "id", or_blank("subreddit").alias("subreddit"), F.explode_outer(_words()).alias("word")
+    class_count = classes.count()
+    blocks = max(
+        posts.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(new_posts.count() * max(class_count, 64) / _SUMS_PER_BLOCK),
     )
-    beliefs = (
-        join_lookup(words, materialize_as_table(_word_evidence(training)), ["word"])
-        .groupBy("id", "subreddit", "candidate")
-        .agg(F.sum("evidence").alias("evidence"))
+    uses = (
+        new_posts.select("id", F.explode_outer(F.array_append(_words(), _PRIOR_WORD)).alias("word"))
+        .groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "word")
+        .agg(F.collect_list("id").alias("ids"))
     )
-    largest = priors.agg(best(F.col("prior"))).scalar()
-    return (
-        join_lookup(beliefs, priors, ["candidate"])
-        .groupBy("id", "subreddit")
-        .agg(best(F.col("prior") + F.col("evidence")).alias("verdict"))
-        .select("id", "subreddit", F.coalesce("verdict", largest).alias("predicted_subreddit"))
+    best = _best_classes(join_lookup(uses, packed, ["word"], "inner"), class_count)
+    verdicts = join_lookup(best, numbers.toDF("predicted_subreddit", "class_no"), ["class_no"])
+    return new_posts.join(verdicts, "id", "left").select(
+        "id", or_blank("subreddit").alias("subreddit"), "predicted_subreddit"
     )
 
 
@@ -94,12 +122,13 @@ def _ranked_lists(members: DataFrame) -> DataFrame:
     for end, size in (("src", "home_audience"), ("dst", "audience")):
         ties = join_lookup(ties, audiences.toDF(end, size), [end])
     place = F.row_number().over(Window.partitionBy("home").orderBy(*_best_first()))
-    return (
+    related = (
         ties.select("src", "dst", "audience", F.col("shared_authors") / F.col("home_audience"))
-        .union(audiences.select(F.lit(""), "subreddit", "count", F.lit(0.0)))
         .toDF("home", "subreddit", "audience", "affinity")
         .withColumn("place", place)
     )
+    popular = with_preceding(audiences, [], [-F.col("count"), "subreddit"], {"ahead": F.lit(1)})
+    return related.union(popular.selectExpr("''", "subreddit", "count", "0D", "ahead + 1"))
 
 
 def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) -> DataFrame:
@@ -107,25 +136,41 @@ def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) ->
 
     A subreddit suits an author as strongly as its closest tie to one of their own: their posts
     there, times the share of that audience which also posts in it. Popularity breaks ties and
-    fills up short lists. An author of n subreddits needs only the first n + `picks` entries of
-    each ranked list for that, so the result is exact without scoring every subreddit for everyone.
+    fills up short lists. Only the first `picks` new entries of each ranked list can matter, so the
+    result is exact without scoring every subreddit for everyone: a list is read further down only
+    for the authors who have not found so many in it yet.
     """
     members = materialize(memberships(posts.where(F.col("created_at") < cutoff)))
-    depths = members.groupBy("username").agg((F.count("*") + picks).cast("int").alias("depth"))
-    homes = members.withColumnRenamed("subreddit", "home").unionByName(
-        depths.select("username", F.lit("").alias("home"), F.lit(0).alias("posts"))
-    )
-    wanted = join_lookup(homes, depths, ["username"]).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), "depth"))
-    )
+    lists = materialize_as_table(_ranked_lists(members))
+    lengths = lists.groupBy("home").agg(F.count("*").alias("length"))
+    everywhere = F.col("count") == lists.where(F.col("home") == "").count()
+    seekers = members.groupBy("username").count().where(~everywhere).select("username")
+    homes = join_lookup(members.withColumnRenamed("subreddit", "home"), seekers, ["username"], "semi")
+    homes = homes.unionByName(seekers.withColumns({"home": F.lit(""), "posts": F.lit(0)}))
+    reader, tasks = ["username", "home"], posts.sparkSession.sparkContext.defaultParallelism
+    reading = join_lookup(homes, lengths, ["home"], "inner").withColumn("lacking", F.lit(picks))
+    found, first, last = [], 1, 4 * picks
+    while not found or not reading.isEmpty():
+        reading = materialize_as_table(reading)
+        places = F.explode(F.sequence(F.lit(first), F.least(F.lit(last), "length")))
+        wanted = reading.repartition(tasks, *reader).withColumn("place", places)
+        entries = join_lookup(wanted, lists, ["home", "place"], "inner")
+        unvisited = entries.join(members, ["username", "subreddit"], "anti")
+        found.append(materialize_as_table(top_per_group(unvisited, reader, ["place"], picks, "rank")))
+        reading = (
+            reading.join(found[-1].groupBy(*reader).count(), reader, "left")
+            .withColumn("lacking", F.col("lacking") - or_zero("count"))
+            .where((F.col("lacking") > 0) & (F.col("length") > last))
+            .drop("count")
+        )
+        first, last = last + 1, 16 * last
     candidates = (
-        join_lookup(wanted, _ranked_lists(members), ["home", "place"], "inner")
+        reduce(DataFrame.unionByName, found)
         .groupBy("username", "subreddit")
         .agg(
             F.max(F.col("posts") * F.col("affinity")).alias("affinity"),
             F.max("audience").alias("audience"),
         )
-        .join(members, ["username", "subreddit"], "anti")
     )
     ranked = top_per_group(candidates, ["username"], _best_first(), picks, "pick_rank")
     return ranked.select("username", "pick_rank", "subreddit")

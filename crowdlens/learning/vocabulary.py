@@ -1,102 +1,85 @@
 """Learning from post text which words belong together, to extend a topic dictionary."""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from crowdlens.functions.columns import bind, or_zero
+from crowdlens.functions.columns import or_zero
 from crowdlens.functions.text import keyword_tokens, post_text
 from crowdlens.operators.pairs import both_ways
 from crowdlens.operators.skew import join_lookup, top_per_group
-from crowdlens.schemas import DOUBLE, LONG, TEXT, schema
 from crowdlens.session import materialize, materialize_as_table
-from crowdlens.sources.dataset import empty_table
-from crowdlens.sources.dictionary import topic_words
 
-_LDA_STEPS = 20
-_LDA_BATCH_POSTS = 4000
-_TOPIC_KEYWORD = schema(
-    topic_no=IntegerType(), keyword_rank=IntegerType(), keyword=TEXT, weight=DOUBLE
-)
+# Every word is taken to have so many further uses, spread like all words, which calms rare ones.
+_PRIOR_USES = 10
 
 
 def discover_topics(
-    posts: DataFrame,
-    topics: int = 12,
-    keywords: int = 15,
-    min_posts: int = 5,
-    vocabulary_size: int = 2**15,
-    seed: int = 1,
+    posts: DataFrame, topics: int = 12, keywords: int = 15, passes: int = 10, seed: int = 1
 ) -> DataFrame:
-    """Draft dictionary topics by online LDA: each one's keywords, and the posts mainly on it.
+    """Draft dictionary topics: each one's keywords, and the number of posts mainly on it.
+
+    A post is taken to draw half its distinct words from one topic and half from common talk.
+    Expectation-maximisation fits that mixture in `passes` over all posts and all their words. The
+    model is a table with one row per word, so nothing limits the vocabulary.
 
     A keyword's `weight` is its probability in the topic times the topic's share of its use, which
-    keeps words that are common everywhere off the lists. The model has `topics` times
-    `vocabulary_size` numbers at most, whatever the number of posts.
+    keeps words that are common everywhere off the lists.
     """
-    spark = posts.sparkSession
-    texts = materialize(posts.select(F.array_distinct(keyword_tokens(post_text())).alias("words")))
-    common = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= min_posts)
-        .orderBy(F.desc("count"), "word")
-        .limit(vocabulary_size)
+    words = F.array_distinct(keyword_tokens(post_text()))
+    uses = materialize_as_table(posts.select("id", F.explode_outer(words).alias("word")).dropna())
+    names = [f"topic_{number}" for number in range(topics)]
+    model = uses.select("word").distinct()
+    lifts = [-F.log(_uniform(F.col("word"), F.lit(name), F.lit(seed))) for name in names]
+    for _ in range(passes):
+        shares = _topic_shares(uses, model.select("word", *lifts).toDF("word", *names), names)
+        model = materialize_as_table(
+            shares.select(F.explode("words").alias("word"), *names)
+            .groupBy("word")
+            .agg(*(F.sum(name).alias(name) for name in names))
+            .withColumn("uses", sum(map(F.col, names)))
+        )
+        totals = [1 + (total or 0) for total in model.agg(*map(F.sum, names)).first()]
+        lifts = [
+            (F.col(name) * (sum(totals) / total) + _PRIOR_USES) / (F.col("uses") + _PRIOR_USES)
+            for name, total in zip(names, totals)
+        ]
+
+    weights = (F.col(name) ** 2 / total / F.col("uses") for name, total in zip(names, totals))
+    rated = model.select(
+        F.col("word").alias("keyword"), F.posexplode(F.array(*weights)).alias("topic_no", "weight")
     )
-    vocabulary = [row.word for row in common.collect()]
-    if not vocabulary:
-        return empty_table(spark, schema(*_TOPIC_KEYWORD, topic_posts=LONG))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(counter.transform(texts).select("features"))
-    # A large corpus needs one pass; a small one needs several to fill its mini-batches.
-    batch_share = min(1.0, max(1 / _LDA_STEPS, _LDA_BATCH_POSTS / vectors.count()))
-    model = LDA(
-        k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1, seed=seed
-    ).fit(vectors)
-    lists = _keyword_lists(model.topicsMatrix().toArray(), vocabulary, keywords)
-
-    mixture = vector_to_array(F.col("topicDistribution"))
-    sizes = model.transform(vectors).groupBy(bind(mixture, _main_topic).alias("topic_no")).count()
+    main_topic = F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1
+    sizes = shares.groupBy(main_topic.cast("int").alias("topic_no")).count()
     return (
-        spark.createDataFrame(lists, _TOPIC_KEYWORD)
+        top_per_group(rated, ["topic_no"], [F.desc("weight"), "keyword"], keywords, "keyword_rank")
         .join(sizes, "topic_no", "left")
-        .select(*_TOPIC_KEYWORD.names, or_zero("count").alias("topic_posts"))
+        .select("topic_no", "keyword_rank", "keyword", "weight", or_zero("count").alias("topic_posts"))
     )
 
 
-def _main_topic(mixture: Column) -> Column:
-    """The number of a post's largest topic; null for a post with no word of the vocabulary."""
-    largest = F.array_max(mixture)
-    return F.when(largest > 0, F.array_position(mixture, largest) - 1).cast("int")
+def _uniform(*values: Column) -> Column:
+    """A hash of the values as a number in (0, 1]."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 11) + 1) / 2.0**53
 
 
-def _keyword_lists(mass: np.ndarray, vocabulary: list[str], keywords: int) -> pa.Table:
-    """The best words of each topic, from the model's matrix of words by topics."""
-    weights = (mass / mass.sum(axis=0)) * (mass / mass.sum(axis=1, keepdims=True))
-    rows = [
-        dict(zip(_TOPIC_KEYWORD.names, (topic, rank, vocabulary[word], weights[word, topic])))
-        for topic in range(weights.shape[1])
-        for rank, word in enumerate(np.argsort(-weights[:, topic])[:keywords], start=1)
-    ]
-    return pa.Table.from_pylist(rows)
+def _topic_shares(uses: DataFrame, lifts: DataFrame, names: list[str]) -> DataFrame:
+    """Each post's `words` and its probability of each topic, given the words' lifts in them."""
+    beliefs = (
+        join_lookup(uses, lifts, ["word"])
+        .groupBy("id")
+        .agg(F.collect_list("word").alias("words"), *(F.sum(F.log1p(n)).alias(n) for n in names))
+    )
+    best = F.array_max(F.array(*names))
+    odds = beliefs.select("words", *(F.exp(F.col(name) - best).alias(name) for name in names))
+    total = sum(map(F.col, names))
+    return odds.select("words", *((F.col(name) / total).alias(name) for name in names))
 
 
-def word_vectors(
-    posts: DataFrame, window: int = 4, min_count: int = 3, dimensions: int = 64
-) -> DataFrame:
+def word_vectors(posts: DataFrame, window: int = 4, min_count: int = 3) -> DataFrame:
     """Sparse unit vectors for the keywords of the texts, as rows of word, context and weight.
 
-    A word is described by the `dimensions` words that most surely stand within `window` keywords
-    of it, weighted by positive pointwise mutual information. Such vectors match word2vec for
+    A word is described by all words that stand within `window` keywords of it at least `min_count`
+    times, weighted by positive pointwise mutual information. Such vectors match word2vec for
     similarity (Levy and Goldberg, 2014), and they come from counting, so the vocabulary need not
     fit on one machine.
     """
@@ -116,24 +99,20 @@ def word_vectors(
     for end in ("word", "context"):
         pairs = join_lookup(pairs, totals.toDF(end, f"{end}_total"), [end])
     chance = F.col("word_total") * F.col("context_total") / totals.agg(F.sum("total")).scalar()
-    informative = pairs.withColumn("pmi", F.log(F.col("together") / chance)).where("pmi > 0")
-    order = [F.desc(F.col("together") * F.col("pmi")), "context"]
-    return (
-        top_per_group(informative, ["word"], order, dimensions, "rank")
-        .groupBy("word")
-        .agg(
-            F.collect_list(F.struct("context", "pmi")).alias("entries"),
-            F.sqrt(F.sum(F.col("pmi") ** 2)).alias("length"),
-        )
-        .select("word", "length", F.inline("entries"))
-        .select("word", "context", (F.col("pmi") / F.col("length")).alias("weight"))
+    pmi = F.log(F.col("together") / chance).alias("pmi")
+    informative = materialize_as_table(pairs.select(word, context, pmi).where("pmi > 0"))
+    lengths = informative.groupBy("word").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("length"))
+    return join_lookup(informative, lengths, ["word"]).select(
+        word, context, (F.col("pmi") / F.col("length")).alias("weight")
     )
 
 
-def keyword_neighbours(posts: DataFrame, keywords: Sequence[str], limit: int = 5) -> DataFrame:
-    """For each of the keywords in use, the words most like it by the cosine of `word_vectors`."""
-    vectors = materialize_as_table(word_vectors(posts))
-    wanted = vectors.join(topic_words(posts.sparkSession, {"all": keywords}), "word", "semi")
+def keyword_neighbours(
+    posts: DataFrame, keywords: DataFrame, limit: int = 5, min_count: int = 3
+) -> DataFrame:
+    """For each `word` of `keywords` in use, the words most like it by the cosine of their vectors."""
+    vectors = materialize_as_table(word_vectors(posts, min_count=min_count))
+    wanted = vectors.join(keywords, "word", "semi")
     similarities = (
         join_lookup(
             vectors.toDF("neighbour", "context", "weight"),

@@ -5,6 +5,7 @@ Lineage is cut in the shared folder, which lets a run survive the loss of execut
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,21 +138,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
+def propagate_labels(edges: DataFrame) -> DataFrame:
     """Each `node` of a symmetric weighted graph with the `label` of its community.
 
-    A node takes the label with the most weight among its neighbours (Raghavan, Albert and Kumara,
-    2007). It votes for its own label with the weight of its strongest edge, and ties go to the
-    least label, so two nodes settle on one label where they would otherwise keep swapping.
+    A node takes the label with the most weight among its neighbours, until none would change
+    (Raghavan, Albert and Kumara, 2007). It votes for its own label with the weight of its strongest
+    edge, and ties go to the least label. If all nodes move at once, the only other outcome is that
+    some swap labels for ever. From then on a hashed half of them moves in each step.
     """
     own_votes = edges.groupBy("src").agg(F.max("weight").alias("weight"))
-    voters = materialize(edges.unionByName(own_votes.withColumn("dst", F.col("src"))))
+    voters = materialize_as_table(edges.unionByName(own_votes.withColumn("dst", F.col("src"))))
     receiver, against = F.col("dst").alias("node"), (-F.sum("weight")).alias("against")
-    winner = F.min(F.struct("against", "label"))["label"].alias("label")
-    votes = voters.withColumn("label", F.col("src"))
-    for step in range(1, steps + 1):
-        labels = votes.groupBy(receiver, "label").agg(against).groupBy("node").agg(winner)
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            labels = materialize(labels)
-        votes = _with_source_state(voters, labels)
-    return labels
+    winner = F.min(F.struct("against", "label"))["label"].alias("wanted")
+    label, wanted = F.col("label"), F.col("wanted")
+    labels = voters.where("src = dst").selectExpr("src AS node", "src AS label", "src AS former")
+    swapping = False
+    for step in count():
+        votes = _with_source_state(voters, labels).groupBy(receiver, "label").agg(against)
+        choices = materialize_as_table(votes.groupBy("node").agg(winner).join(labels, "node"))
+        unsettled, novel = choices.agg(
+            F.count_if(wanted != label), F.count_if(wanted != F.col("former"))
+        ).first()
+        if not unsettled:
+            return choices.select("node", "label")
+        swapping = swapping or not novel
+        moves = F.xxhash64("node", F.lit(step)) > 0 if swapping else F.lit(True)
+        chosen = F.when(moves, wanted).otherwise(label)
+        labels = choices.select("node", chosen.alias("label"), label.alias("former"))

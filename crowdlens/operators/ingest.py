@@ -175,3 +175,27 @@ def union_sources(sources: Sequence[DataFrame]) -> DataFrame:
         sums={"earlier": F.lit(1)},
     )
     return placed.withColumn("seq", F.col("earlier") + 1).select(*FETCHED_POST.names)
+
+
+def align_with_cycles(fetched: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Give the distinct fetches of a separate crawler places in the finished `cycles`.
+
+    A fetch joins the last cycle that had started by its time, or else the first, and keeps its own
+    crawler's order there. Without a finished cycle, no fetch has a place.
+    """
+    starts = cycles.where(F.col("finished_at").isNotNull()).select(
+        F.col("started_at").alias("fetched_at"), F.col("cycle_id").alias("opened")
+    )
+    first = starts.agg(F.min_by("opened", F.struct("fetched_at", "opened"))).first()[0]
+    timeline = with_preceding(
+        fetched.distinct().unionByName(starts, allowMissingColumns=True),
+        [],
+        ["fetched_at", F.isnull("opened"), "opened", "cycle_id", "seq"],
+        latest={"host": F.col("opened")},
+    )
+    hosted = timeline.where(F.isnull("opened")).withColumn("host", F.coalesce("host", F.lit(first)))
+    placed = with_preceding(
+        hosted.dropna(subset="host"), ["host"], ["cycle_id", "seq"], sums={"earlier": F.lit(1)}
+    )
+    places = {"cycle_id": F.col("host"), "seq": F.col("earlier") + 1}
+    return placed.withColumns(places).select(*FETCHED_POST.names)

@@ -28,11 +28,16 @@ REFRESHED_PROFILE_COLUMNS = tuple(
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How rows with equal `keys` combine. `fold` must be associative and commutative."""
+    """How rows with equal `keys` combine. `fold` must be associative and commutative.
+
+    `patch`, if the rule has one, gives the same columns from just two rows as structs, of which
+    the second may be null.
+    """
 
     schema: StructType
     keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
+    patch: Callable[[Column, Column], list[Column]] | None = None
 
 
 def arrival(*parts: ColumnOrName) -> Column:
@@ -60,7 +65,18 @@ def upsert_rule(columns: StructType, keys: Sequence[str], refreshed: Sequence[st
             F.max("last_arrival").alias("last_arrival"),
         )
 
-    return MergeRule(schema(*columns, first_arrival=ARRIVAL, last_arrival=ARRIVAL), keys, fold)
+    def patch(row: Column, change: Column) -> list[Column]:
+        is_later = change["last_arrival"] > row["last_arrival"]
+        is_earlier = change["first_arrival"] < row["first_arrival"]
+
+        def patched(name: str) -> Column:
+            wins = is_later if name in (*refreshed, "last_arrival") else is_earlier
+            return row[name] if name in keys else F.when(wins, change[name]).otherwise(row[name])
+
+        return [patched(name).alias(name) for name in stored.names]
+
+    stored = schema(*columns, first_arrival=ARRIVAL, last_arrival=ARRIVAL)
+    return MergeRule(stored, keys, fold, patch)
 
 
 def sum_rule(columns: StructType, keys: Sequence[str]) -> MergeRule:

@@ -21,7 +21,10 @@ VALUE_TYPE = """struct<
 
 
 def encode_posts(tagged: DataFrame) -> DataFrame:
-    """One message per tagged post, keyed by its id. An empty subreddit is left out."""
+    """One message per tagged post, keyed by its id and with its place in `arrival` order.
+
+    An empty subreddit is left out of the value.
+    """
     value = F.struct(
         *("id", "source", "author", "title", "body", "url", "score", "num_comments"),
         to_rfc3339("created_at").alias("created_at"),
@@ -32,7 +35,7 @@ def encode_posts(tagged: DataFrame) -> DataFrame:
     return with_defaults(tagged).select(
         F.col("id").cast("binary").alias("msg_key"),
         F.to_json(value, {"ignoreNullFields": "true"}).cast("binary").alias("msg_value"),
-        F.current_timestamp().alias("sent_at"),
+        arrival("cycle_id", "seq").alias("arrival"),
     )
 
 

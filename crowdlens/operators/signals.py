@@ -7,40 +7,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions import scores
-from crowdlens.functions.columns import evaluated_once
+from crowdlens.functions.columns import evaluated_once, or_zero
 from crowdlens.functions.json_text import number_map, with_number
 from crowdlens.functions.text import fold_case
 from crowdlens.functions.times import DAY, elapsed
 from crowdlens.operators.profiles import AUTHOR_KEY
-from crowdlens.sources.dictionary import DEFAULT_TOPICS, Topics, topic_words
+from crowdlens.operators.skew import join_lookup
+from crowdlens.session import materialize_as_table
+from crowdlens.sources.dictionary import DEFAULT_TOPICS, TopicLists, Topics, topic_words
 
 BEHAVIOUR_SIGNALS = ("influence_score", "activity_consistency", "recency")
 STANDARD_SIGNALS = (*DEFAULT_TOPICS, *BEHAVIOUR_SIGNALS)
 
 
-def _scorable(topics: Topics) -> Topics:
-    """The topics without those whose name a behaviour signal already has."""
-    return {name: entries for name, entries in topics.items() if name not in BEHAVIOUR_SIGNALS}
+def _is_scorable() -> Column:
+    """Whether a topic's name is free, which it is not if a behaviour signal has it."""
+    return ~F.col("topic").isin(*BEHAVIOUR_SIGNALS)
 
 
-def with_signals(profiles: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
-    """Add the `signals` map to built profiles: every topic, then the behaviour signals."""
-    signals = {
+def _topic_matches(profiles: DataFrame, keys: Sequence[str], topics: Topics) -> DataFrame:
+    """The `matches` and `score` of each profile and topic that share a word."""
+    keywords = profiles.select(*keys, F.explode("top_keywords").alias("keyword"))
+    words = topic_words(profiles.sparkSession, topics).where(_is_scorable())
+    score = scores.topic_affinity(F.col("matches"), F.col("list_length"))
+    return (
+        join_lookup(keywords.withColumn("word", fold_case("keyword")), words, ["word"], "inner")
+        .groupBy(*keys, "topic", "list_length")
+        .agg(F.count("*").alias("matches"))
+        .select(*keys, "topic", "matches", score.alias("score"))
+    )
+
+
+def _with_listed_topics(profiles: DataFrame, topics: TopicLists) -> DataFrame:
+    """Set `signals` to the topic scores by one expression per topic, without a shuffle."""
+    affinities = {
         name: scores.topic_affinity(scores.topic_matches("folded", entries), F.lit(len(entries)))
-        for name, entries in _scorable(topics).items()
-    } | {
-        "influence_score": F.when(F.col("post_count") > 0, scores.influence(F.col("avg_score"))),
-        "activity_consistency": scores.activity_consistency(F.map_values("active_hours")),
-        "recency": scores.recency("last_seen", "updated_at"),
+        for name, entries in topics.items()
+        if name not in BEHAVIOUR_SIGNALS
     }
-    by_name = F.map_from_arrays(F.lit(list(signals)), F.array(*signals.values()))
+    by_name = F.map_from_arrays(F.lit(list(affinities)), F.array(*affinities.values()))
+    folded = profiles.withColumn("folded", F.transform("top_keywords", fold_case))
+    return folded.withColumn("signals", by_name).drop("folded")
+
+
+def _with_joined_topics(profiles: DataFrame, topics: DataFrame) -> DataFrame:
+    """Set `signals` to the topic scores by a join on words, in one plan for any dictionary."""
+    numbered = materialize_as_table(profiles.withColumn("row", F.monotonically_increasing_id()))
+    matched = (
+        _topic_matches(numbered, ["row"], topics)
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("topic", "score"))).alias("matched"))
+    )
+    # Every profile lists all topics, so their names are no larger than one row of the result.
+    names = topics.where(_is_scorable()).agg(F.sort_array(F.collect_list("topic"))).scalar()
+    filled = F.transform("names", lambda name: or_zero(F.col("matched")[name]))
     return (
-        profiles.withColumn("folded", F.transform("top_keywords", fold_case))
-        .withColumn("signals", F.map_filter(by_name, lambda _, score: score.isNotNull()))
-        .drop("folded")
+        numbered.join(matched, "row", "left")
+        .withColumn("names", names)
+        .withColumn("signals", F.map_from_arrays("names", filled))
+        .drop("row", "matched", "names")
     )
 
 
+def with_signals(profiles: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
+    """Add the `signals` map to built profiles: every topic, then the behaviour signals."""
+    values = F.array(
+        F.when(F.col("post_count") > 0, scores.influence(F.col("avg_score"))),
+        scores.activity_consistency(F.map_values("active_hours")),
+        scores.recency("last_seen", "updated_at"),
+    )
+    behaviour = F.map_from_arrays(F.lit(list(BEHAVIOUR_SIGNALS)), values)
+    known = F.map_filter(behaviour, lambda _, score: score.isNotNull())
+    with_topics = _with_joined_topics if isinstance(topics, DataFrame) else _with_listed_topics
+    return with_topics(profiles, topics).withColumn("signals", F.map_concat("signals", known))
+
+
 def with_parsed_signals(stored_profiles: DataFrame) -> DataFrame:
     """Turn the stored `signals` JSON into a map, which is empty where the text is unreadable."""
     return stored_profiles.withColumn("signals", evaluated_once(number_map("signals")))
@@ -56,16 +97,7 @@ def rescore_profiles(stored_profiles: DataFrame, topics: Topics) -> DataFrame:
 
     The work grows with the matches, not with the number of topics.
     """
-    keywords = stored_profiles.select(*AUTHOR_KEY, F.explode("top_keywords").alias("keyword"))
-    words = topic_words(stored_profiles.sparkSession, _scorable(topics))
-    score = scores.topic_affinity(F.col("matches"), F.col("list_length"))
-    return (
-        keywords.withColumn("word", fold_case("keyword"))
-        .join(words, "word")
-        .groupBy(*AUTHOR_KEY, "topic", "list_length")
-        .agg(F.count("*").alias("matches"))
-        .select(*AUTHOR_KEY, "topic", "matches", score.alias("score"))
-    )
+    return _topic_matches(stored_profiles, AUTHOR_KEY, topics)
 
 
 def refresh_recency(stored_profiles: DataFrame, as_of: datetime) -> DataFrame:

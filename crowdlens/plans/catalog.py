@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from crowdlens.plans import (
     authors,
     communities,
     crawl,
+    examples,
     feed,
     links,
     models,
@@ -18,9 +20,17 @@ from crowdlens.plans import (
     tags,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for area in (crawl, posts, profiles, store, feed, authors, tags, communities, links, models)
-    for name, query in inspect.getmembers(area, inspect.isfunction)
-    if query.__module__ == area.__name__ and not name.startswith("_")
-}
+
+def _queries_in(*areas: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: query
+        for area in areas
+        for name, query in inspect.getmembers(area, inspect.isfunction)
+        if query.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _queries_in(crawl, posts, profiles, store, feed, authors, tags, communities, links, models)
+
+# The same queries as their SQL definitions state them: with the arguments of the worked examples.
+WORKED_EXAMPLES = QUERIES | _queries_in(examples)

@@ -11,8 +11,10 @@ from crowdlens.operators.signals import signal_columns
 from crowdlens.session import scratch_folder
 from crowdlens.sinks.store import Store
 
-# The default "now" of the queries that score by age.
-AS_OF = datetime(2025, 3, 1, tzinfo=UTC)
+
+def or_now(as_of: datetime | None) -> datetime:
+    """The time that ages are measured at: the given one, or the present."""
+    return as_of or datetime.now(UTC)
 
 
 def flattened(rows: DataFrame) -> DataFrame:

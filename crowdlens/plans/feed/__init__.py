@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 
 from crowdlens.analytics import audits
 from crowdlens.functions.columns import joined
+from crowdlens.jobs.batches import split_by_cycle
+from crowdlens.jobs.cycles import CycleJob
 from crowdlens.jobs.replay import replay
-from crowdlens.operators.messages import POSITION, VALUE_TYPE, topic_sizes
-from crowdlens.plans.common import flattened
+from crowdlens.operators.messages import (
+    POSITION,
+    VALUE_TYPE,
+    accepted_posts,
+    log_order,
+    topic_sizes,
+)
+from crowdlens.operators.skew import with_preceding
+from crowdlens.plans.common import flattened, scratch_store
 from crowdlens.schemas import POST
-from crowdlens.session import scratch_folder
+from crowdlens.session import materialize_as_table, scratch_folder
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.feeds import FolderFeed
 from crowdlens.streaming.authors import AuthorSessions, AuthorTotals
@@ -44,6 +53,26 @@ def stream_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_round_trip(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Publish the cycles in several runs and mirror that feed. Lists each message and its mirror row."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "round-trip")
+    job = CycleJob(data, scratch_store(spark), feed=FolderFeed(f"{folder}/feed"))
+    job.prepare()
+    for cycles in split_by_cycle(data.read("crawl_cycles"), runs):
+        job.apply_new(cycles)
+    mirror = PostMirror(spark, f"{folder}/mirror", data.read_or_empty("stored_posts"))
+    counts = ("score", "num_comments", "fetched_at")
+    mirrored = mirror.catch_up(job.feed.stream(spark)).select(
+        "id", *(F.col(name).alias(f"mirror_{name}") for name in ("title", *counts))
+    )
+    sent = accepted_posts(job.feed.read(spark)).select(
+        "id", log_order().alias("place"), "title", joined("tags").alias("tags"), *counts
+    )
+    numbered = with_preceding(materialize_as_table(sent), ["id"], ["place"], {"earlier": F.lit(1)})
+    number = (F.col("earlier") + 1).alias("message_no")
+    return numbered.select("id", number, "title", "tags", *counts).join(mirrored, "id", "left")
+
+
 def replay_posts(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Every retained message with its position, decoded into a post where it is one."""
     feed = FolderFeed(Dataset(spark, data_dir).path("message_log"))

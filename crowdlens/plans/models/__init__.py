@@ -3,14 +3,21 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdlens.learning import audiences, engagement, subreddits, vocabulary
 from crowdlens.sources.dataset import Dataset
-from crowdlens.sources.dictionary import DEFAULT_TOPICS, load_named_topics
+from crowdlens.sources.dictionary import DEFAULT_TOPICS, load_named_topics, topic_words
 
-# By default, models learn from what came before these times and are applied to the rest.
-POST_CUTOFF = datetime(2025, 2, 15, tzinfo=UTC)
-FETCH_CUTOFF = datetime(2025, 3, 22, tzinfo=UTC)
+# Without a cut-off, a model learns from this share of the rows, the oldest, and takes on the rest.
+_TRAINING_SHARE = 0.8
+
+
+def _cutoff(rows: DataFrame, time: str, given: datetime | None) -> datetime:
+    if given:
+        return given
+    seconds = rows.agg(F.percentile_approx(F.unix_seconds(time), _TRAINING_SHARE)).first()[0]
+    return datetime.fromtimestamp(seconds or 0, UTC)
 
 
 def lookalike_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,33 +33,35 @@ def cluster_profiles(spark: SparkSession, data_dir: str, clusters: int = 8) -> D
 
 
 def predict_breakout_posts(
-    spark: SparkSession, data_dir: str, cutoff: datetime = POST_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """How likely each new post is to draw high engagement."""
     posts = Dataset(spark, data_dir).read("stored_posts", spread=True)
-    return engagement.predict_breakouts(posts, cutoff)
+    return engagement.predict_breakouts(posts, _cutoff(posts, "created_at", cutoff))
 
 
 def forecast_engagement(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FETCH_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """Each new post's engagement ten hours on, forecast from its first fetch."""
-    return engagement.forecast_engagement(Dataset(spark, data_dir).read("fetched_posts"), cutoff)
+    fetched = Dataset(spark, data_dir).read("fetched_posts")
+    return engagement.forecast_engagement(fetched, _cutoff(fetched, "fetched_at", cutoff))
 
 
 def classify_subreddit(
-    spark: SparkSession, data_dir: str, cutoff: datetime = POST_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """The subreddit that each new post, from any site, fits best."""
     posts = Dataset(spark, data_dir).read("stored_posts", spread=True)
-    return subreddits.classify_subreddit(posts, cutoff)
+    return subreddits.classify_subreddit(posts, _cutoff(posts, "created_at", cutoff))
 
 
 def recommend_subreddits(
-    spark: SparkSession, data_dir: str, cutoff: datetime = POST_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """Three subreddits that each Reddit author is likely to post in next."""
-    return subreddits.recommend_subreddits(Dataset(spark, data_dir).read("stored_posts"), cutoff)
+    posts = Dataset(spark, data_dir).read("stored_posts")
+    return subreddits.recommend_subreddits(posts, _cutoff(posts, "created_at", cutoff))
 
 
 def discover_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:
@@ -62,10 +71,11 @@ def discover_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> Dat
 
 
 def keyword_neighbours(
-    spark: SparkSession, data_dir: str, dictionary: str = "custom.json"
+    spark: SparkSession, data_dir: str, dictionary: str | None = None, min_count: int = 3
 ) -> DataFrame:
     """The five closest substitutes of each word in the default topics or a user's dictionary."""
     data = Dataset(spark, data_dir)
     custom = load_named_topics(data.read("topic_files"), dictionary)
-    words = [word for entries in (*DEFAULT_TOPICS.values(), *custom.values()) for word in entries]
-    return vocabulary.keyword_neighbours(data.read("stored_posts", spread=True), words)
+    words = topic_words(spark, DEFAULT_TOPICS).union(topic_words(spark, custom))
+    posts = data.read("stored_posts", spread=True)
+    return vocabulary.keyword_neighbours(posts, words, min_count=min_count)

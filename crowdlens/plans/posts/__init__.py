@@ -10,7 +10,7 @@ from crowdlens.functions.scores import engagement
 from crowdlens.functions.text import is_keyword, post_text
 from crowdlens.operators import posts, signals
 from crowdlens.operators.merging import distinct_posts
-from crowdlens.plans.common import AS_OF, flattened
+from crowdlens.plans.common import flattened, or_now
 from crowdlens.sources.dataset import Dataset
 
 
@@ -43,9 +43,9 @@ def document_keywords(
     return flattened(posts.keyword_summary(documents, ["doc_id"], "text", limit))
 
 
-def post_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def post_signals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The virality and the freshness of every stored post."""
-    return signals.post_signals(Dataset(spark, data_dir).read("stored_posts"), as_of)
+    return signals.post_signals(Dataset(spark, data_dir).read("stored_posts"), or_now(as_of))
 
 
 def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from crowdlens.functions.columns import joined
 from crowdlens.jobs.snapshot import snapshot_profiles
 from crowdlens.operators import profiles, signals
 from crowdlens.operators.profiles import AUTHOR_KEY
-from crowdlens.plans.common import AS_OF, flattened
+from crowdlens.plans.common import flattened, or_now
 from crowdlens.schemas import PROFILE
 from crowdlens.session import scratch_folder
 from crowdlens.sources.dataset import Dataset
@@ -43,23 +43,23 @@ def profile_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("cycle_id", *AUTHOR_KEY, *signals.signal_columns())
 
 
-def custom_signals(
-    spark: SparkSession, data_dir: str, dictionary: str = "custom.json"
-) -> DataFrame:
+def custom_signals(spark: SparkSession, data_dir: str, dictionary: str | None = None) -> DataFrame:
     """Each author's latest profile, scored with a user's dictionary in place of the defaults."""
     topics = load_named_topics(Dataset(spark, data_dir).read("topic_files"), dictionary)
     scored = signals.with_signals(profiles.latest_profiles(_fetched(spark, data_dir)), topics)
     return scored.select(*AUTHOR_KEY, F.explode_outer("signals").alias("signal_name", "score"))
 
 
-def alltime_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def alltime_profiles(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Profiles and signals over each author's whole stored history."""
-    built = profiles.alltime_profiles(Dataset(spark, data_dir).read("stored_posts"), as_of)
+    built = profiles.alltime_profiles(Dataset(spark, data_dir).read("stored_posts"), or_now(as_of))
     return flattened(signals.with_signals(built).select(*PROFILE.names))
 
 
 def rescore_stored_profiles(
-    spark: SparkSession, data_dir: str, dictionary: str = "wide.json"
+    spark: SparkSession, data_dir: str, dictionary: str | None = None
 ) -> DataFrame:
     """The stored profiles' matches with a new dictionary, which may have hundreds of topics."""
     data = Dataset(spark, data_dir)
@@ -68,10 +68,10 @@ def rescore_stored_profiles(
 
 
 def refresh_recency(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Write a copy of the profile table with recency brought up to date, and list the changes."""
-    stored = Dataset(spark, data_dir).read("stored_profiles", spread=True)
+    stored, as_of = Dataset(spark, data_dir).read("stored_profiles", spread=True), or_now(as_of)
     snapshot_profiles(stored, Dataset(spark, output or scratch_folder(spark, "refreshed")), as_of)
     refreshed = signals.refresh_recency(stored, as_of)
     return refreshed.select(*AUTHOR_KEY, "idle_days", "recency", "old_recency", "went_stale")

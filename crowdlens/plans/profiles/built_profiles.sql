@@ -1,4 +1,4 @@
--- Scored profiles of every cycle of both inputs and, with origin 'store', of all stored posts.
+-- Scored profiles of every cycle of each input and, with origin 'store', of all stored posts.
 -- uses: tagged_arrivals, measured_posts, default_topics
 WITH posts AS (
     SELECT origin, cycle_id, author, source, seq, tags, engagement, subreddit, created_at,

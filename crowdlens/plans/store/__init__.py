@@ -1,32 +1,65 @@
 """Queries that keep, export and search the post and profile tables."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.analytics import audits, lookups
+from crowdlens.functions.columns import joined, or_zero
 from crowdlens.functions.scores import engagement
 from crowdlens.jobs import batches
 from crowdlens.jobs.cycles import CycleJob
-from crowdlens.operators.ingest import HACKER_NEWS, REDDIT
+from crowdlens.jobs.questions import ask
+from crowdlens.operators.ingest import HACKER_NEWS, REDDIT, align_with_cycles
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.operators.signals import with_parsed_signals
-from crowdlens.plans.common import AS_OF, flattened, scratch_store
-from crowdlens.session import materialize, scratch_folder
+from crowdlens.plans.common import flattened, scratch_store
+from crowdlens.session import materialize, materialize_as_table, scratch_folder
 from crowdlens.sinks import csv_export
 from crowdlens.sinks.database import POSTS, PROFILES, session_database
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store, register_views
+from crowdlens.sinks.tables import MergedTable
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.feeds import FolderFeed
 from crowdlens.streaming.cycles import backfill
 
+# Where each question's answer has its name, source, value and other value.
+_ANSWER_COLUMNS = {
+    "table_counts": ("table_name", "string(NULL)", "row_count", "NULL"),
+    "posts_by_source": (f"'{POST_TABLE}'", "source", "posts", "NULL"),
+    "recent_posts": ("id", "source", "score", "NULL"),
+    "top_ai_users": ("username", "source", "ai_score", "tech_score"),
+    "high_ai_users": ("username", "source", "ai_score", "influence"),
+}
+
 
 def _flat_profiles(store: Store) -> DataFrame:
     return flattened(with_parsed_signals(store.profiles()))
 
 
+def _profiles_with_post_totals(store: Store) -> DataFrame:
+    stored = (
+        store.posts()
+        .groupBy(F.col("author").alias("username"), "source")
+        .agg(F.count("*").alias("table_posts"), F.sum(engagement()).alias("table_engagement"))
+    )
+    both = _flat_profiles(store).join(stored, list(AUTHOR_KEY), "left")
+    return both.fillna(0, ["table_posts", "table_engagement"])
+
+
+def _row_label(table: str, key: str, keywords: str) -> list[Column]:
+    """The first columns of a result that lists the rows of both tables."""
+    return [
+        F.lit(table).alias("table_name"),
+        F.col("source"),
+        F.col(key).alias("row_key"),
+        joined(keywords).alias("keywords"),
+    ]
+
+
 def run_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, from landed responses to the feed and both tables. Returns its report."""
     store = scratch_store(spark)
@@ -55,13 +88,16 @@ def stream_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table as the streaming service leaves it, with each author's stored posts."""
     store = scratch_store(spark)
     backfill(CycleJob(Dataset(spark, data_dir), store))
-    stored = (
-        store.posts()
-        .groupBy(F.col("author").alias("username"), "source")
-        .agg(F.count("*").alias("table_posts"), F.sum(engagement()).alias("table_engagement"))
-    )
-    both = _flat_profiles(store).join(stored, list(AUTHOR_KEY), "left")
-    return both.fillna(0, ["table_posts", "table_engagement"])
+    return _profiles_with_post_totals(store)
+
+
+def merge_added_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile table after the cycles have also taken in the posts fetched from other sites."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    others = data.read("fetched_posts").where(~F.col("source").isin(HACKER_NEWS, REDDIT))
+    added = align_with_cycles(others, data.read("crawl_cycles"))
+    CycleJob(data, store, further_sources=[added]).run()
+    return _profiles_with_post_totals(store)
 
 
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +125,109 @@ def publish_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(audits.control_totals(database.read(POSTS), database.read(PROFILES)))
 
 
+def cycles_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a database current from the service. Lists its rows, and which were `delivered`."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+
+    def marked(rows: DataFrame, table: MergedTable) -> DataFrame:
+        # The job sends exactly the rows that arrive in the store; inherited rows have no arrival.
+        keys, arrived = list(table.rule.keys), F.size("last_arrival") > 0
+        return rows.join(table.read().select(*keys, arrived.alias("delivered")), keys, "left")
+
+    with session_database(spark) as database:
+        batches.deliver_tables(database, data.read("stored_posts"), data.read("stored_profiles"))
+        backfill(CycleJob(data, store, database=database))
+        posts = marked(database.read(POSTS), store.post_table).select(
+            *_row_label(POST_TABLE, "id", "tags"),
+            engagement().alias("engagement"),
+            F.col("created_at").alias("first_at"),
+            F.col("fetched_at").alias("refreshed_at"),
+            "delivered",
+        )
+        profiles = marked(database.read(PROFILES), store.profile_table).select(
+            *_row_label(PROFILE_TABLE, "username", "top_keywords"),
+            or_zero("total_engagement"),
+            "first_seen",
+            "updated_at",
+            "delivered",
+        )
+        return materialize_as_table(posts.union(profiles).fillna(False, ["delivered"]))
+
+
+def import_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a database with the stored tables, start a store from it alone, and list its rows."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    with session_database(spark) as database:
+        batches.deliver_tables(database, data.read("stored_posts"), data.read("stored_profiles"))
+        batches.import_tables(database, store)
+
+    def listed(rows: DataFrame, table: str, key: str, keywords: str) -> DataFrame:
+        others = rows.drop("source", key, keywords).columns
+        count = F.array_size(keywords).alias("keyword_count")
+        return rows.select(*_row_label(table, key, keywords), count, *others)
+
+    return listed(store.posts(), POST_TABLE, "id", "tags").unionByName(
+        listed(store.profiles(), PROFILE_TABLE, "username", "top_keywords"),
+        allowMissingColumns=True,
+    )
+
+
+def export_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a store before and after all cycles, and list the records that the two files end with."""
+    job = CycleJob(Dataset(spark, data_dir), scratch_store(spark))
+    folder = scratch_folder(spark, "export")
+    job.prepare()
+    csv_export.export_store(job.store, folder)
+    job.run()
+    shown = (
+        ("id", "title", "tags", "score", "fetched_at"),
+        ("username", "active_hours", "top_keywords", "total_engagement", "influence_score"),
+    )
+    # A file with quoted line breaks is read by one task, which numbers its rows from 0.
+    posts, profiles = (
+        materialize_as_table(
+            export.read(spark).select(
+                F.lit(export.path.rpartition("/")[2]).alias("file_name"),
+                (F.monotonically_increasing_id() + 1).alias("record_no"),
+                "source",
+                *columns,
+            )
+        )
+        for export, columns in zip(csv_export.export_store(job.store, folder), shown)
+    )
+    names = ("row_key", "detail", "keywords", "amount", "sort_value")
+    return posts.union(profiles).withColumnsRenamed(dict(zip(shown[0], names)))
+
+
+def query_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five everyday questions, answered from a store before and after all cycles are applied."""
+    job = CycleJob(Dataset(spark, data_dir), scratch_store(spark))
+
+    def answer(question: str) -> DataFrame:
+        rows, (name, source, value, other) = ask(job.store, question), _ANSWER_COLUMNS[question]
+        if "list_rank" not in rows.columns:
+            # The two counts have one row per table or source.
+            order = Window.orderBy(F.expr(name), F.expr(source))
+            rows = rows.withColumn("list_rank", F.row_number().over(order))
+        return rows.selectExpr(
+            f"'{question}' AS question",
+            "list_rank",
+            f"{name} AS name",
+            f"{source} AS source",
+            f"double({value}) AS value",
+            f"double({other}) AS other_value",
+        )
+
+    def answers(stage: str) -> DataFrame:
+        together = reduce(DataFrame.union, map(answer, _ANSWER_COLUMNS))
+        return materialize_as_table(together.select(F.lit(stage).alias("stage"), "*"))
+
+    job.prepare()
+    before = answers("before")
+    job.run()
+    return before.union(answers("after"))
+
+
 def export_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the post table as CSV, and return the records in the files."""
     posts = Dataset(spark, data_dir).read("stored_posts")
@@ -123,27 +262,14 @@ def top_ai_users(
     spark: SparkSession, data_dir: str, above: float = 0.2, limit: int = 15
 ) -> DataFrame:
     """The authors who talk most about AI, with their interest in technology."""
-    profiles = Dataset(spark, data_dir).read("stored_profiles")
-    return lookups.top_by_signal(profiles, "ai_interest", above, limit).select(
-        "list_rank",
-        *AUTHOR_KEY,
-        F.col("signals")["ai_interest"].alias("ai_score"),
-        F.col("signals")["tech_interest"].alias("tech_score"),
-        "post_count",
-    )
+    return lookups.top_ai_users(Dataset(spark, data_dir).read("stored_profiles"), above, limit)
 
 
 def high_ai_users(
     spark: SparkSession, data_dir: str, above: float = 0.5, limit: int = 20
 ) -> DataFrame:
     """The authors with a high interest in AI, with their influence."""
-    profiles = Dataset(spark, data_dir).read("stored_profiles")
-    return lookups.top_by_signal(profiles, "ai_interest", above, limit).select(
-        "list_rank",
-        *AUTHOR_KEY,
-        F.col("signals")["ai_interest"].alias("ai_score"),
-        F.col("signals")["influence_score"].alias("influence"),
-    )
+    return lookups.high_ai_users(Dataset(spark, data_dir).read("stored_profiles"), above, limit)
 
 
 def segment_profiles(
@@ -155,7 +281,7 @@ def segment_profiles(
     return lookups.segment_profiles(Dataset(spark, data_dir).read("stored_profiles"), segments)
 
 
-def lookup_posts_by_tag(spark: SparkSession, data_dir: str, tag: str = "python") -> DataFrame:
+def lookup_posts_by_tag(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
     """The stored posts that carry a tag."""
     found = lookups.find_posts(Dataset(spark, data_dir).read("stored_posts"), tag=tag)
     return found.select("id", "source", "author", "title", "score", "num_comments", "created_at")
@@ -164,10 +290,10 @@ def lookup_posts_by_tag(spark: SparkSession, data_dir: str, tag: str = "python")
 def lookup_posts_by_author(
     spark: SparkSession,
     data_dir: str,
-    source: str | None = REDDIT,
-    author: str | None = "zuvo_digest_bot",
-    created_from: datetime | None = datetime(2025, 2, 1, tzinfo=UTC),
-    created_before: datetime | None = AS_OF,
+    source: str | None = None,
+    author: str | None = None,
+    created_from: datetime | None = None,
+    created_before: datetime | None = None,
 ) -> DataFrame:
     """The stored posts of a source and an author in a time range, each of which may be None."""
     found = lookups.find_posts(
@@ -183,8 +309,8 @@ def lookup_posts_by_author(
 def lookup_recent_profiles(
     spark: SparkSession,
     data_dir: str,
-    source: str | None = HACKER_NEWS,
-    seen_since: datetime | None = datetime(2025, 2, 15, tzinfo=UTC),
+    source: str | None = None,
+    seen_since: datetime | None = None,
 ) -> DataFrame:
     """The profiles of a source that were last seen at or after a time."""
     profiles = Dataset(spark, data_dir).read("stored_profiles")

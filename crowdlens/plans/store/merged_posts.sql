@@ -1,7 +1,7 @@
 -- The post table after the arrivals of each origin.
 -- uses: tagged_arrivals
 WITH versions AS (
-    SELECT unnest(['batches', 'responses']) AS origin, * FROM stored_posts
+    SELECT unnest(['batches', 'responses', 'all_sources']) AS origin, * FROM stored_posts
     UNION ALL BY NAME
     SELECT * FROM tagged_arrivals
 )

@@ -3,7 +3,7 @@
 WITH versions AS (
     SELECT * EXCLUDE (keywords) FROM built_profiles
     UNION ALL BY NAME
-    SELECT unnest(['batches', 'responses']) AS origin,
+    SELECT unnest(['batches', 'responses', 'all_sources']) AS origin,
         * REPLACE (coalesce(array_to_string(top_keywords, '; '), '') AS top_keywords)
     FROM scored_stored_profiles
 )

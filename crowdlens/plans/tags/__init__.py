@@ -20,9 +20,11 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_cooccurrence(_posts(spark, data_dir))
 
 
-def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_communities(
+    spark: SparkSession, data_dir: str, min_posts: int = 3, min_lift: float = 3.0
+) -> DataFrame:
     """The tags split into communities of words used together, as drafts for topics."""
-    return tags.tag_communities(_posts(spark, data_dir))
+    return tags.tag_communities(_posts(spark, data_dir), min_posts, min_lift)
 
 
 def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:

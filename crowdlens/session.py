@@ -81,16 +81,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
     A checkpoint inherits the size estimate of its plan, which drifts without bound over repeated
-    joins and misses the fan-out of `explode`. A written table is planned by its real size.
+    joins and misses the fan-out of `explode`. A written table is planned by its real size, and a
+    filter on the columns to `partition_by` reads only their folders.
     """
     spark = rows.sparkSession
     table = _new_shared_location(spark, "table")
     _temporary_tables.get([]).append(table)
-    rows.write.parquet(table.path)
+    rows.write.partitionBy(*partition_by).parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 

@@ -19,7 +19,7 @@ from crowdlens.functions.json_text import parse_strictly
 from crowdlens.operators.merging import REFRESHED_POST_COLUMNS, REFRESHED_PROFILE_COLUMNS
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.schemas import DOUBLE, LONG, POST, PROFILE, TEXT, TEXTS, TIME
-from crowdlens.session import runs_in_one_process
+from crowdlens.session import materialize_as_table, runs_in_one_process, temporary_tables
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE
 
 URL_SETTING = "spark.crowdlens.database.url"
@@ -28,7 +28,7 @@ _JSON_COLUMNS = ("active_hours", "top_subreddits", "signals")
 
 
 class DatabaseUnavailable(ConnectionError):
-    """The database cannot be reached from this session."""
+    """The database, or a table that should be in it, cannot be reached from this session."""
 
 
 @dataclass(frozen=True)
@@ -137,23 +137,29 @@ class Database:
                     key = f"PRIMARY KEY ({_listed(self._key(table))})"
                     statement.execute(f"CREATE TABLE {table.name} ({self._columns(table)}, {key})")
 
+    @temporary_tables()
     def upsert(self, table: TableSpec, rows: DataFrame) -> None:
         """Insert new keys and refresh known ones, all or nothing. Equal keys must be copies."""
-        encoded = rows.select(
-            *(self.dialect.encode(field).alias(field.name) for field in table.schema)
-        ).withColumns(self.dialect.key_extras(table))
+        values = (self.dialect.encode(field).alias(field.name) for field in table.schema)
+        encoded = materialize_as_table(
+            rows.select(*values).withColumns(self.dialect.key_extras(table))
+        )
         stage = f"{table.name}_stage_{uuid.uuid4().hex[:12]}"
         row_number = "stage_row BIGINT GENERATED ALWAYS AS IDENTITY"
         self.execute(f"CREATE TABLE {stage} ({self._columns(table)}, {row_number})")
         try:
             writer = encoded.repartition(self.connections, *table.keys).write
             writer.jdbc(self.url, stage, "append", self.properties)
-            self.execute(*self._apply_stage(table, stage, encoded.columns))
+            # A task that is retried after its commit stages its rows a second time.
+            if self._count(stage) > encoded.select(*table.keys).distinct().count():
+                self.execute(*self._drop_repeats(table, stage))
+            self.execute(self._merge(table, stage, encoded.columns))
         finally:
             self.execute(f"DROP TABLE {stage}")
 
     def read(self, table: TableSpec) -> DataFrame:
         """A table's rows, fetched in parallel by time range."""
+        self._require(table)
         column = table.split_by
         span = f"(SELECT min({column}) AS low, max({column}) AS high FROM {table.name}) span"
         bounds = self.spark.read.jdbc(self.url, span, properties=self.properties)
@@ -184,22 +190,33 @@ class Database:
             for sql in statements:
                 statement.execute(sql)
 
-    def _apply_stage(self, table: TableSpec, stage: str, columns: Sequence[str]) -> list[str]:
+    def _require(self, table: TableSpec) -> None:
+        with self._statement() as statement:
+            if table.name not in self._table_names(statement.getConnection()):
+                raise DatabaseUnavailable(f"the database has no table {table.name}")
+
+    def _count(self, name: str) -> int:
+        with self._statement() as statement:
+            result = statement.executeQuery(f"SELECT count(*) FROM {name}")
+            result.next()
+            return result.getLong(1)
+
+    def _drop_repeats(self, table: TableSpec, stage: str) -> list[str]:
         key = self._key(table)
-        updates = ", ".join(f"{name} = s.{name}" for name in table.refreshed)
         return [
             f"CREATE INDEX {stage}_key ON {stage} ({_listed(key)}, stage_row)",
-            # A task that is retried after its commit stages its rows a second time.
             f"""DELETE FROM {stage} WHERE EXISTS (
                     SELECT 1 FROM {stage} earlier
                     WHERE {_equal(key, "earlier", stage)}
                       AND earlier.stage_row < {stage}.stage_row)""",
-            f"""MERGE INTO {table.name} t USING {stage} s ON {_equal(key, "t", "s")}
-                WHEN MATCHED THEN UPDATE SET {updates}
-                WHEN NOT MATCHED THEN
-                    INSERT ({_listed(columns)}) VALUES ({_listed(columns, "s.")})""",
         ]
 
+    def _merge(self, table: TableSpec, stage: str, columns: Sequence[str]) -> str:
+        updates = ", ".join(f"{name} = s.{name}" for name in table.refreshed)
+        return f"""MERGE INTO {table.name} t USING {stage} s ON {_equal(self._key(table), "t", "s")}
+            WHEN MATCHED THEN UPDATE SET {updates}
+            WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, "s.")})"""
+
     def _key(self, table: TableSpec) -> list[str]:
         return [*table.keys, *self.dialect.key_extras(table)]
 

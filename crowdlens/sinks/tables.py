@@ -1,13 +1,16 @@
 """Keyed Parquet tables that take upserts.
 
 Plain Parquet has no MERGE, and rewriting a large table for every batch is out of the question. So
-a merge appends only the batch's folded rows, and a read folds those into the last snapshot.
+a merge appends only the batch's folded rows, and a read folds those into the last snapshot. Files
+are sorted by key, so that Parquet's statistics let a lookup skip the pages of other keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdlens.files import Location
 from crowdlens.operators.merging import MergeRule
+from crowdlens.operators.skew import pruned_to
 from crowdlens.sinks.commits import Commit, CommitFolder
 from crowdlens.sources.dataset import empty_table
 
@@ -57,26 +60,37 @@ class MergedTable:
         return self._scan([self._write(CHANGE, folded, batch_id)])
 
     def read(self) -> DataFrame:
-        """The current rows. Snapshot rows whose key has not changed bypass the fold."""
+        """The current rows, from one pass over the snapshot's values.
+
+        The snapshot is shuffled once, or not at all if the changes are a small share of it and
+        within the session's broadcast threshold.
+        """
         snapshot, changes = self._layers()
         if len(snapshot + changes) < 2:
             return self._scan(snapshot + changes)
-        if not snapshot:
-            return self.rule.fold(self._scan(changes))
-        base, changed = self._scan(snapshot), self._scan(changes)
-        keys = list(self.rule.keys)
-        touched = base.join(changed.select(*keys), keys, "semi").unionByName(changed)
-        untouched = base.join(changed.select(*keys), keys, "anti")
-        return untouched.unionByName(self.rule.fold(touched)).select(*self.rule.schema.names)
+        threshold = self.spark._jconf.autoBroadcastJoinThreshold()
+        few = self._size(changes) <= min(threshold, _REWRITE_SHARE * self._size(snapshot))
+        if few and self.rule.patch:
+            return self._patched(self._scan(snapshot), self.rule.fold(self._scan(changes)))
+        return self.rule.fold(self._scan(snapshot + changes)).select(*self.rule.schema.names)
+
+    def unfolded(self, without_batch: int | None = None) -> DataFrame:
+        """All rows, old and new. Filters on any column reach their scan.
 
-    def versions(self, wanted: DataFrame) -> DataFrame:
-        """The unfolded rows, old and new, of the keys that occur in `wanted`."""
+        `without_batch` names the micro-batch at hand, to see the table as it was before it.
+        """
+        live = self.live_commits()
+        return self._scan([c for c in live if without_batch is None or c.batch_id != without_batch])
+
+    def versions(self, wanted: DataFrame, without_batch: int | None = None) -> DataFrame:
+        """The `unfolded` rows of the keys that occur in `wanted`."""
         keys = list(self.rule.keys)
-        return self._scan(self.live_commits()).join(wanted.select(*keys), keys, "semi")
+        nearby = pruned_to(self.unfolded(without_batch), wanted, keys[0])
+        return nearby.join(wanted.select(*keys), keys, "semi")
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, without_batch: int | None = None) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
-        return self.rule.fold(self.versions(wanted))
+        return self.rule.fold(self.versions(wanted, without_batch))
 
     def compact(self) -> None:
         """Fold the changes into one digest or, once they are large, into a new snapshot."""
@@ -95,6 +109,16 @@ class MergedTable:
         snapshot, changes = self._layers()
         return snapshot + changes
 
+    def _patched(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        """The snapshot with a few folded changes, which are broadcast, so that it stays put."""
+        keys, whole = list(self.rule.keys), F.struct("*")
+        changes = F.broadcast(changed.select(*keys, whole.alias("change")))
+        paired = base.select(*keys, whole.alias("row")).join(changes, keys, "left")
+        known = base.select(*keys).join(F.broadcast(changed.select(*keys)), keys, "semi")
+        return paired.select(*self.rule.patch(F.col("row"), F.col("change"))).unionByName(
+            changed.join(F.broadcast(known), keys, "anti")
+        )
+
     def _last_batch(self) -> Commit | None:
         newest_first = reversed(self.folder.commits())
         return next((commit for commit in newest_first if commit.batch_id is not None), None)
@@ -119,4 +143,5 @@ class MergedTable:
         return sum(Location(self.spark, commit.path).size() for commit in commits)
 
     def _write(self, kind: str, rows: DataFrame, batch_id: int | None = None) -> Commit:
-        return self.folder.commit(kind, rows.to(self.rule.schema).write.parquet, batch_id)
+        ordered = rows.to(self.rule.schema).sortWithinPartitions(*self.rule.keys)
+        return self.folder.commit(kind, ordered.write.parquet, batch_id)

@@ -11,11 +11,14 @@ from crowdlens.files import Location
 from crowdlens.functions.columns import evaluated_once, or_blank
 from crowdlens.functions.json_text import last_of_each_key, object_members
 from crowdlens.functions.text import fold_case
+from crowdlens.session import materialize_as_table
 
-Topics = Mapping[str, Sequence[str]]
+TopicLists = Mapping[str, Sequence[str]]
+# A few topics written in code, or a table of `topic` and `keywords` of any size.
+Topics = TopicLists | DataFrame
 
 # The built-in topics and their keywords, in force whenever no usable dictionary is given.
-DEFAULT_TOPICS: Topics = {
+DEFAULT_TOPICS: TopicLists = {
     "tech_interest": (
         "api backend cloud database docker frontend golang kubernetes python rust".split()
     ),
@@ -28,9 +31,6 @@ DEFAULT_TOPICS: Topics = {
     "high_influence": "announce ask build create launch new open release show source".split(),
 }
 
-# A dictionary in use is sent to every executor, so its size is checked first.
-MAX_DICTIONARY_BYTES = 16 * 2**20
-
 _log = logging.getLogger(__name__)
 
 
@@ -59,20 +59,16 @@ def topics_in_force(files: DataFrame) -> DataFrame:
     )
 
 
-def load_named_topics(files: DataFrame, file_name: str) -> Topics:
+def load_named_topics(files: DataFrame, file_name: str | None) -> Topics:
     """The topics of one file in a table of dictionary files; the defaults if it is unusable."""
-    text = F.max("file_text")
-    too_large = F.raise_error(F.lit(f"{file_name} is over {MAX_DICTIONARY_BYTES} bytes"))
-    one_file = files.where(F.col("file_name") == file_name).agg(
-        F.lit(file_name).alias("file_name"),
-        F.when(F.octet_length(text) > MAX_DICTIONARY_BYTES, too_large)
-        .otherwise(text)
-        .alias("file_text"),
-    )
-    topics = topics_in_force(one_file).collect()
-    if topics[0].used_defaults:
+    if file_name is None:
+        return DEFAULT_TOPICS
+    in_force = topics_in_force(files.where(F.col("file_name") == file_name))
+    topics = materialize_as_table(in_force.where("NOT used_defaults").select("topic", "keywords"))
+    if topics.isEmpty():
         _log.warning("dictionary %s is missing or unusable; using the default topics", file_name)
-    return {row.topic: row.keywords for row in topics}
+        return DEFAULT_TOPICS
+    return topics
 
 
 def load_topics(spark: SparkSession, path: str | None) -> Topics:
@@ -87,18 +83,23 @@ def load_topics(spark: SparkSession, path: str | None) -> Topics:
     return load_named_topics(files, path)
 
 
+def topic_table(spark: SparkSession, topics: Topics) -> DataFrame:
+    """A dictionary as a table of `topic` and `keywords`."""
+    if isinstance(topics, DataFrame):
+        return topics
+    text = json.dumps({topic: list(entries) for topic, entries in topics.items()})
+    lists = F.from_json(F.lit(text), "map<string, array<string>>")
+    return spark.range(1, numPartitions=1).select(F.explode(lists).alias("topic", "keywords"))
+
+
 def topic_words(spark: SparkSession, topics: Topics) -> DataFrame:
     """A dictionary as a table of topic, list_length and distinct lower-case word.
 
-    The table is marked for broadcast if the dictionary is within the size limit.
+    A loaded dictionary's words are written down, so that their real size chooses the join method.
     """
-    text = json.dumps({topic: list(entries) for topic, entries in topics.items()})
-    lists = spark.range(1, numPartitions=1).select(
-        F.explode(F.from_json(F.lit(text), "map<string, array<string>>")).alias("topic", "entries")
-    )
-    words = lists.select(
+    words = topic_table(spark, topics).select(
         "topic",
-        F.size("entries").alias("list_length"),
-        F.explode(F.array_distinct(F.transform("entries", fold_case))).alias("word"),
+        F.size("keywords").alias("list_length"),
+        F.explode(F.array_distinct(F.transform("keywords", fold_case))).alias("word"),
     )
-    return F.broadcast(words) if len(text) <= MAX_DICTIONARY_BYTES else words
+    return materialize_as_table(words) if isinstance(topics, DataFrame) else words

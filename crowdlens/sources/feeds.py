@@ -1,25 +1,32 @@
 """Feeds of keyed messages, kept in a Kafka topic or in a folder.
 
-Both kinds take rows of msg_key, msg_value and sent_at, and read back as `schemas.MESSAGE`.
+Both kinds take rows of msg_key, msg_value and arrival, and read back as `schemas.MESSAGE`. In log
+order, each key's messages then follow their arrival, and those of a later call follow them.
 """
 
+import time
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from crowdlens.files import Location
 from crowdlens.schemas import MESSAGE
 from crowdlens.sources.dataset import empty_table, spread_out, stream_files
 
 _KAFKA_SCHEME = "kafka://"
+# Spark numbers a task's rows from 0 in the low bits of an id, and the task in the bits above.
+_ROW_BITS, _TASK_BITS = 33, 30
+_MESSAGES_PER_TASK = 250_000
 
 
 class Feed(Protocol):
     """A place to publish messages to and to read them from."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Open the feed to consumers before its first message."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every partition from its start to its current end."""
 
@@ -27,60 +34,53 @@ class Feed(Protocol):
         """Every message from the start, and new ones as they come."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send a batch of messages, each at least once."""
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that sends a stream of messages."""
+        """Send a batch of messages in order, each at least once."""
 
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """Messages in Parquet files.
-
-    A dump of a topic brings its own positions. In files written here, each file is a partition
-    and the row number is the offset.
+    """Messages in Parquet files with their positions: a dump of a topic, or a feed of its own.
 
-    Readers of a folder that a stream writes see only that stream's files. So a folder takes either
-    batches or one stream, and refuses the other kind rather than hide messages.
+    Every file that is published here is a partition, numbered in the order of its messages. A
+    folder takes one writer at a time.
     """
 
     path: str
 
+    def create(self, spark: SparkSession) -> None:
+        Location(spark, self.path).create_folder()
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             return empty_table(spark, MESSAGE)
-        messages = self._positioned(spark.read.schema(MESSAGE).parquet(self.path))
-        return spread_out(messages, self.path)
+        return spread_out(spark.read.schema(MESSAGE).parquet(self.path), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             raise FileNotFoundError(f"nothing has been published to {self.path} yet")
-        return self._positioned(stream_files(spark, self.path, MESSAGE))
+        return stream_files(spark, self.path, MESSAGE)
 
     def publish(self, messages: DataFrame) -> None:
-        self._check_writer(messages)
-        messages.write.mode("append").parquet(self.path)
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        self._check_writer(messages)
-        return messages.writeStream.format("parquet").option("path", self.path)
-
-    def _check_writer(self, messages: DataFrame) -> None:
-        spark = messages.sparkSession
-        streamed = Location(spark, f"{self.path}/_spark_metadata").exists()
-        folder = Location(spark, self.path)
-        in_use = folder.exists() and not folder.has_fewer_files_than(1)
-        if in_use and streamed != messages.isStreaming:
-            raise ValueError(f"a streamed feed needs a folder of its own, unlike {self.path}")
-
-    def _positioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                "partition_id": F.coalesce("partition_id", F.xxhash64("_metadata.file_name")),
-                "msg_offset": F.coalesce("msg_offset", "_metadata.row_index"),
-                "topic": F.coalesce("topic", F.lit(self.path.rstrip("/").rpartition("/")[2])),
-            }
-        )
+        number, micros = self._next_sending(messages.sparkSession)
+        # Even slices of the arrival order keep a hot key out of any single task.
+        placed = messages.orderBy("arrival").withColumn("place", F.monotonically_increasing_id())
+        placed.select(
+            (F.shiftright("place", _ROW_BITS) + (number << _TASK_BITS)).alias("partition_id"),
+            F.col("place").bitwiseAND(2**_ROW_BITS - 1).alias("msg_offset"),
+            F.lit(self.path.rstrip("/").rpartition("/")[2]).alias("topic"),
+            "msg_key",
+            "msg_value",
+            F.timestamp_micros(F.lit(micros)).alias("sent_at"),
+        ).write.mode("append").parquet(self.path)
+
+    def _next_sending(self, spark: SparkSession) -> tuple[int, int]:
+        """Claim a number and a time after all earlier ones, even if the clock was set back."""
+        if Location(spark, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"readers of {self.path} see only the files of the stream that wrote it")
+        claims = Location(spark, f"{self.path}/_sendings").names()
+        micros = max(time.time_ns() // 1000, max(map(int, claims), default=0) + 1)
+        Location(spark, f"{self.path}/_sendings/{micros}").create_empty_file()
+        return len(claims), micros
 
 
 @dataclass(frozen=True)
@@ -90,29 +90,32 @@ class KafkaFeed:
     brokers: str
     topic: str
 
+    def create(self, spark: SparkSession) -> None:
+        """Topics are set up on the brokers."""
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.load(format="kafka", **self._read_options()))
+        return from_kafka_records(spark.read.load(format="kafka", **self._read_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self._read_options()))
+        per_batch = _MESSAGES_PER_TASK * spark.sparkContext.defaultParallelism
+        options = self._read_options(spark) | {"maxOffsetsPerTrigger": per_batch}
+        return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.save(format="kafka", **self._write_options())
+        # An idempotent producer keeps the order of its sends also when it retries one.
+        options = {"kafka.bootstrap.servers": self.brokers, "kafka.enable.idempotence": "true"}
+        to_kafka_records(messages).write.save(format="kafka", topic=self.topic, **options)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = to_kafka_records(messages).writeStream
-        return writer.format("kafka").options(**self._write_options())
-
-    def _read_options(self) -> dict[str, str]:
+    def _read_options(self, spark: SparkSession) -> dict[str, str | int]:
+        """Offset ranges are cut so that even a topic of one partition is read by many tasks."""
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "minPartitions": spark.sparkContext.defaultParallelism,
+            "maxRecordsPerPartition": _MESSAGES_PER_TASK,
         }
 
-    def _write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
-
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
@@ -127,8 +130,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink, whose producer stamps the send time itself."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Messages as rows for Spark's Kafka sink, whose producer stamps the send time itself.
+
+    Kafka keeps order only within one producer, so each key's messages come from one task.
+    """
+    ordered = messages.repartition("msg_key").sortWithinPartitions("arrival")
+    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def open_feed(address: str | None) -> Feed | None:

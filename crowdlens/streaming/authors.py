@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import or_zero
 from crowdlens.functions.scores import engagement, influence
 from crowdlens.functions.times import MINUTE
 from crowdlens.operators.merging import MergeRule, arrival, arrived_at, upsert_rule
@@ -11,16 +10,18 @@ from crowdlens.operators.messages import accepted_posts, log_order
 from crowdlens.operators.posts import attributed, has_author
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.operators.sessions import merge_sessions
-from crowdlens.operators.skew import join_lookup
+from crowdlens.operators.skew import join_lookup, pruned_to
 from crowdlens.schemas import DOUBLE, LONG, TEXT, TIME, schema
+from crowdlens.session import materialize_as_table, temporary_tables
 from crowdlens.streaming.consumer import TableConsumer, first_sightings
 
 
 class AuthorTotals(TableConsumer):
     """All-time totals and influence per author, with each post counted once at its latest counts.
 
-    A late message can hand a post to another author, so totals cannot simply be added to. A slim
-    ledger keeps one row per post, and each batch recounts the authors whose posts it touched.
+    A slim ledger keeps one row per post. Each batch takes its posts' old rows off the totals and
+    adds their new ones. A time span cannot be taken apart, so an author is recounted if a late
+    message moves one of their posts to another author or time.
     """
 
     LEDGER = schema(id=TEXT, source=TEXT, author=TEXT, created_at=TIME, engagement=LONG)
@@ -43,26 +44,52 @@ class AuthorTotals(TableConsumer):
         posts = accepted_posts(messages).withColumn("engagement", engagement())
         return arrived_at(posts, log_order()).select(*self._ledger.rule.schema.names)
 
+    @temporary_tables()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self._ledger.merge(batch, batch_id)
-        touched = attributed(self._ledger.versions(changed)).select(*AUTHOR_KEY).distinct()
-        recounted = (
-            join_lookup(attributed(self._ledger.read()), touched, AUTHOR_KEY, "semi")
-            .groupBy(*AUTHOR_KEY)
-            .agg(
-                F.count("*").alias("post_count"),
-                F.sum("engagement").alias("total_engagement"),
-                influence(F.sum("engagement") / F.count("*")).alias("influence_score"),
-                F.min("created_at").alias("first_seen"),
-                F.max("created_at").alias("last_seen"),
-            )
+        old = materialize_as_table(self._ledger.lookup(changed, without_batch=batch_id))
+        new = self._ledger.rule.fold(old.unionByName(changed))
+        differences = materialize_as_table(
+            self._as_totals(new, 1)
+            .union(self._as_totals(old, -1))
+            .groupBy(*AUTHOR_KEY, "first_seen", "last_seen")
+            .agg(*(F.sum(name).alias(name) for name in ("post_count", "total_engagement")))
+        )
+        earlier = self._totals.lookup(differences, without_batch=batch_id).where("post_count > 0")
+        parts = earlier.select(*differences.columns).union(differences)
+        shrunk = differences.where("post_count < 0").select(*AUTHOR_KEY).distinct()
+        if not shrunk.isEmpty():
+            parts = join_lookup(parts, shrunk, AUTHOR_KEY, "anti").unionByName(self._recount(shrunk))
+        posts, total = F.sum("post_count"), F.sum("total_engagement")
+        totals = parts.groupBy(*AUTHOR_KEY).agg(
+            posts.alias("post_count"),
+            total.alias("total_engagement"),
+            influence(F.try_divide(total, posts)).alias("influence_score"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
-        # An author who has lost all their posts gets an empty row, which hides the old one.
-        totals = touched.join(recounted, list(AUTHOR_KEY), "left")
         self._totals.append(arrived_at(totals, arrival(F.lit(batch_id))), batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read().where(or_zero("post_count") > 0).select(*self.TOTALS.names)
+        return self._totals.read().where(F.col("post_count") > 0).select(*self.TOTALS.names)
+
+    @staticmethod
+    def _as_totals(posts: DataFrame, sign: int) -> DataFrame:
+        return attributed(posts).select(
+            *AUTHOR_KEY,
+            F.col("created_at").alias("first_seen"),
+            F.col("created_at").alias("last_seen"),
+            F.lit(sign).alias("post_count"),
+            (sign * F.col("engagement")).alias("total_engagement"),
+        )
+
+    def _recount(self, authors: DataFrame) -> DataFrame:
+        """The authors' current posts, and an empty row each that hides the totals of one with none."""
+        entries = pruned_to(attributed(self._ledger.unfolded()), authors, "username")
+        ever_theirs = materialize_as_table(join_lookup(entries, authors, AUTHOR_KEY, "semi"))
+        current = self._as_totals(self._ledger.lookup(ever_theirs), 1)
+        theirs = join_lookup(current, authors, AUTHOR_KEY, "semi")
+        return theirs.unionByName(authors, allowMissingColumns=True)
 
 
 class AuthorSessions(TableConsumer):

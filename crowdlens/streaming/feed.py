@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdlens.operators.messages import encode_posts
 from crowdlens.operators.posts import with_tags
+from crowdlens.session import materialize_as_table, temporary_tables
 from crowdlens.sources.feeds import Feed
 from crowdlens.streaming import control
 
@@ -12,11 +13,18 @@ from crowdlens.streaming import control
 def publish_posts(
     fetched: DataFrame, feed: Feed | None, checkpoint: str, every: str | None = None
 ) -> StreamingQuery | None:
-    """Tag a stream of posts and send each as a message, refetches included.
+    """Tag a stream of posts and send each as a message, refetches included, in arrival order.
 
-    The query has no state and no shuffle. Without a feed, nothing is started.
+    The query has no state. A batch that a crash interrupts is sent again. Without a feed, nothing
+    is started.
     """
     if feed is None:
         return None
-    writer = feed.stream_writer(encode_posts(with_tags(fetched)))
+
+    @temporary_tables()
+    def send(batch: DataFrame, _: int) -> None:
+        # Sorting reads its input twice, and tagging is the costly part.
+        feed.publish(materialize_as_table(batch))
+
+    writer = encode_posts(with_tags(fetched)).writeStream.foreachBatch(send)
     return control.start(fetched.sparkSession, writer, checkpoint, every)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crowdlens.files import Location, NewLocation
 from crowdlens.functions.scores import engagement, virality
 from crowdlens.functions.times import HOUR, elapsed
 from crowdlens.operators.merging import arrival, arrived_at, distinct_rule, upsert_rule
@@ -12,7 +13,8 @@ from crowdlens.operators.signals import signal_columns, with_parsed_signals
 from crowdlens.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, schema
 from crowdlens.session import materialize
 from crowdlens.sinks.store import Store
-from crowdlens.streaming.consumer import Consumer, TableConsumer
+from crowdlens.sources.dataset import empty_table
+from crowdlens.streaming.consumer import Consumer, TableConsumer, first_sightings
 
 
 class PostMirror(TableConsumer):
@@ -48,7 +50,9 @@ class PostMirror(TableConsumer):
 class NewPosts(TableConsumer):
     """One record for each post that is not in `stored_posts`, appended when it is first met.
 
-    The output itself remembers which ids were met, so no second copy of them is held as state.
+    The stream's keyed state knows the ids met so far, and gets the stored ones with the first
+    batch, so no later batch reads either. Each batch adds one subfolder to `new_posts`, which
+    appears when it is complete and never changes.
     """
 
     RECORD = schema(
@@ -64,21 +68,38 @@ class NewPosts(TableConsumer):
     def __init__(self, spark: SparkSession, folder: str, stored_posts: DataFrame):
         super().__init__(spark, folder)
         self._stored_ids = stored_posts.select("id")
-        self._emitted = self.table("new_posts", upsert_rule(self.RECORD, ["id"], refreshed=()))
+        self._output = f"{self.folder}/new_posts"
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        posts = arrived_at(accepted_posts(messages), log_order())
-        return posts.select(*self._emitted.rule.schema.names)
+        seed = f"{self.folder}/stored_ids"
+        if not Location(self.spark, seed).exists():
+            self._write_whole(self._stored_ids, seed)
+        stored = self.spark.readStream.schema(self._stored_ids.schema).parquet(seed)
+        met = accepted_posts(messages).select(
+            "id", log_order().alias("place"), F.struct(*self.RECORD.names).alias("record")
+        )
+        # A stored id comes before all messages and has no record.
+        both = met.unionByName(stored.withColumn("place", arrival()), allowMissingColumns=True)
+        first = first_sightings(both, ["id"], F.min_by("record", "place").alias("record"))
+        return first.where(F.col("record").isNotNull()).select("record.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        met = materialize(self._emitted.rule.fold(batch))
-        # Narrowing the large tables to the batch's ids first keeps them out of the shuffle.
-        stored = self._stored_ids.join(met.select("id"), "id", "semi")
-        known = stored.union(self._emitted.versions(met).select("id"))
-        self._emitted.append(met.join(known, "id", "anti"), batch_id)
+        path = f"{self._output}/batch={batch_id}"
+        if Location(self.spark, path).exists():
+            # The batch must still be computed, or the stream's state would miss it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._write_whole(batch, path)
 
     def result(self) -> DataFrame:
-        return self._emitted.read().select(*self.RECORD.names)
+        if not Location(self.spark, self._output).exists():
+            return empty_table(self.spark, self.RECORD)
+        return self.spark.read.schema(self.RECORD).parquet(self._output).drop("batch")
+
+    def _write_whole(self, rows: DataFrame, path: str) -> None:
+        staged = NewLocation(self.spark, f"{self.folder}/_staged")
+        rows.write.parquet(staged.path)
+        staged.publish_as(Location(self.spark, path))
 
 
 class ViralAlerts(TableConsumer):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from crowdlens.functions.arrays import distinct_elements
 from crowdlens.functions.columns import or_zero
@@ -10,7 +10,7 @@ from crowdlens.functions.times import HOUR, MINUTE, micros_between, period_start
 from crowdlens.operators.merging import MergeRule, sum_rule
 from crowdlens.operators.messages import accepted_posts
 from crowdlens.operators.skew import top_per_group
-from crowdlens.schemas import LONG, TEXT, TIME, schema
+from crowdlens.schemas import LONG, TEXT, TEXTS, TIME, schema
 from crowdlens.streaming.consumer import TableConsumer, first_sightings
 
 
@@ -74,11 +74,13 @@ class HourlyVolume(TableConsumer):
 class TrendingTags(TableConsumer):
     """The tags on most distinct posts in each sliding window of creation time.
 
-    Counts only ever rise, so a window's new leaders are among its old leaders and the tags that
-    the batch raised. No window is ranked from scratch.
+    A ledger keeps one row per post with the distinct forms, time and tags, that it has come in. Only
+    what a batch adds to these raises counts. Counts only ever rise, so a window's new leaders are
+    among its old leaders and the tags just raised, and only the touched windows are read.
     """
 
-    COUNT = schema(window_start=TIME, tag=TEXT, posts=LONG)
+    LEDGER = schema(id=TEXT, forms=ArrayType(schema(created_at=TIME, tags=TEXTS)))
+    COUNT = schema(start_micros=LONG, tag=TEXT, posts=LONG)
     LEADER = schema(window_start=TIME, tag_rank=IntegerType(), tag=TEXT, posts=LONG)
 
     def __init__(
@@ -91,25 +93,40 @@ class TrendingTags(TableConsumer):
     ):
         super().__init__(spark, folder)
         self.length, self.slide, self.limit = length, slide, limit
-        self._counts = self.table("counts", sum_rule(self.COUNT, ["window_start", "tag"]))
+        self._ledger = self.table("ledger", MergeRule(self.LEDGER, ["id"], self._gather_forms))
+        self._counts = self.table("counts", sum_rule(self.COUNT, ["start_micros", "tag"]))
         self._leaders = self.table("leaders", MergeRule(self.LEADER, ["window_start"], self._rank))
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        uses = (
-            accepted_posts(messages)
-            .select("id", "created_at", F.explode(distinct_elements("tags")).alias("tag"))
-            .withColumn("window", F.window("created_at", self.length, self.slide))
-            .select(F.col("window.start").alias("window_start"), "tag", "id")
-        )
-        return first_sightings(uses, uses.columns)
+        tags = F.sort_array(distinct_elements("tags")).alias("tags")
+        forms = F.array(F.struct("created_at", tags))
+        return accepted_posts(messages).select("id", forms.alias("forms"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        raised = self._counts.merge(batch.withColumn("posts", F.lit(1)), batch_id)
-        self._leaders.merge(self._counts.lookup(raised), batch_id)
+        met = self._ledger.merge(batch, batch_id)
+        counted = self._uses(self._ledger.versions(met, without_batch=batch_id))
+        new_uses = self._uses(met).subtract(counted)
+        raised = self._counts.merge(new_uses.withColumn("posts", F.lit(1)), batch_id)
+        current = self._counts.lookup(raised)
+        start = F.timestamp_micros("start_micros")
+        self._leaders.merge(current.withColumn("window_start", start), batch_id)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
 
+    @staticmethod
+    def _gather_forms(posts: DataFrame) -> DataFrame:
+        forms = posts.select("id", F.explode("forms").alias("form"))
+        return forms.groupBy("id").agg(F.collect_set("form").alias("forms"))
+
+    def _uses(self, posts: DataFrame) -> DataFrame:
+        return (
+            posts.select("id", F.inline("forms"))
+            .withColumn("window", F.window("created_at", self.length, self.slide))
+            .withColumn("start_micros", F.unix_micros("window.start"))
+            .select("id", "start_micros", F.explode("tags").alias("tag"))
+        )
+
     def _rank(self, counts: DataFrame) -> DataFrame:
         newest = counts.groupBy("window_start", "tag").agg(F.max("posts").alias("posts"))
         order = [F.desc("posts"), "tag"]

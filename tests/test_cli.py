@@ -1,6 +1,7 @@
 """The commands, chained as an operator would chain them."""
 
 import json
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +11,17 @@ from crowdlens.cli import main
 from crowdlens.plans.catalog import QUERIES
 from crowdlens.plans.common import flattened
 from crowdlens.plans.store import table_counts
+from crowdlens.sinks.database import embedded_database
 from crowdlens.sinks.store import Store
-from tests.support import assert_as_defined, assert_same_rows, column, defined_result, records
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    column,
+    defined_result,
+    land,
+    post,
+    records,
+)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +71,7 @@ def test_sql_and_export_see_the_whole_store(spark, run, site, tmp_path, capsys):
     assert run("sql", site / "store", statement, "--output", tmp_path / "count") == 0
     assert pq.read_table(tmp_path / "count").to_pylist() == [{"n": posts}]
     assert run("export", site / "store", tmp_path / "csv", "--signals", "snakes") == 0
-    assert f"{posts} records in {tmp_path}/csv/raw_posts/" in capsys.readouterr().out
+    assert f"{posts} records in {tmp_path}/csv/raw_posts.csv" in capsys.readouterr().out
 
 
 def test_the_feed_of_a_run_has_no_post_that_its_store_lacks(run, site, tmp_path):
@@ -110,6 +120,33 @@ def test_a_snapshot_feeds_queries_with_their_parameters(spark, run, site, tmp_pa
     assert pq.read_table(tmp_path / "found").num_rows == stories.count() > 0
 
 
+def test_a_further_source_reaches_a_database_and_comes_back(spark, run, crawl_dir, tmp_path):
+    land(tmp_path / "forum", "fetched_posts", [post("forum_1", source="forum", title="Neural nets")])
+    with embedded_database(spark) as database:
+        options = ["--source", tmp_path / "forum", "--database", database.url]
+        assert run("run", crawl_dir, tmp_path / "store", *options) == 0
+        for _ in range(2):
+            assert run("import", tmp_path / "copy", "--database", database.url) == 0
+    store, copy = Store(spark, tmp_path / "store"), Store(spark, tmp_path / "copy")
+    assert column(copy.profiles().where("source = 'forum'"), "top_keywords") == [["nets", "neural"]]
+    assert_same_rows(records(copy.posts()), records(store.posts()))
+    assert_same_rows(records(copy.profiles()), records(store.profiles()))
+
+
+def test_asking_leaves_the_store_as_it_is(run, site, capsys):
+    files = set((site / "store").rglob("*"))
+    assert run("ask", site / "store", "posts_by_source") == 0
+    assert "hackernews" in capsys.readouterr().out
+    assert set((site / "store").rglob("*")) == files
+
+
+def test_ages_are_measured_from_the_present_by_default(run, tmp_path):
+    land(tmp_path, "stored_posts", [post("a", created_at=datetime.now(UTC) - timedelta(days=1))])
+    assert run("query", "post_signals", tmp_path, "--output", tmp_path / "scores") == 0
+    scores = pq.read_table(tmp_path / "scores")["score"].to_pylist()
+    assert scores == pytest.approx([0, 0.368], abs=0.001)
+
+
 def test_missing_inputs_fail_clearly(run, site, tmp_path, capsys):
     failures = {
         ("export", tmp_path, tmp_path / "csv"): "no post or profile table",
@@ -118,6 +155,8 @@ def test_missing_inputs_fail_clearly(run, site, tmp_path, capsys):
         ("query", "recent_posts", tmp_path, "--set=limit=few"): "limit: invalid literal",
         ("consume", "viral-alerts", tmp_path / "feed", tmp_path): "nothing has been published",
         ("deliver", site / "store"): "give --database",
+        ("import", tmp_path, "--database=jdbc:derby:memory:absent"): "cannot connect",
+        ("run", tmp_path, tmp_path, "--database=jdbc:derby:memory:absent"): "cannot connect",
     }
     for command, complaint in failures.items():
         assert run(*command) == 1

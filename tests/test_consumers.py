@@ -5,11 +5,14 @@ import random
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crowdlens.plans.common import flattened
+from crowdlens.session import overridden
 from crowdlens.sinks.commits import CommitFolder
+from crowdlens.sinks.tables import MergedTable
 from crowdlens.sources.dataset import Dataset
 from crowdlens.streaming.authors import AuthorSessions, AuthorTotals
 from crowdlens.streaming.posts import InfluencerPosts, NewPosts, PostMirror, ViralAlerts
@@ -106,6 +109,39 @@ def test_an_emitted_post_is_never_changed(spark, empty_dir, tmp_path):
     assert column(result, "title") == ["met first"]
 
 
+def test_the_output_folder_holds_each_new_post_once_after_many_batches(spark, tmp_path):
+    land(tmp_path, "stored_posts", [post("0")])
+    data = Dataset(spark, tmp_path)
+    make_consumer = partial(NewPosts, spark, tmp_path / "out", data.read("stored_posts"))
+    for offset in range(20):
+        land(tmp_path, "message_log", [message(offset, str(offset)), message(100 + offset, "1")])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        make_consumer().catch_up(data.stream("message_log", files_per_batch=1))
+    forget_last_batch(make_consumer())
+    deliver(make_consumer(), tmp_path, [message(50, "0"), message(51, "19"), message(52, "20")])
+    written = pq.read_table(tmp_path / "out/new_posts")["id"].to_pylist()
+    assert sorted(map(int, written)) == list(range(1, 21))
+
+
+@pytest.mark.parametrize("name", ["stream_trending_tags", "stream_author_totals"])
+def test_compactions_between_batches_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+    eager = partial(MergedTable, compact_after=0)
+    monkeypatch.setattr("crowdlens.streaming.consumer.MergedTable", eager)
+    result = consume_in_disorder(spark, awkward_dir, tmp_path, *CONSUMERS[name])
+    assert list(tmp_path.glob("out/ledger/*-snapshot-*"))
+    assert_as_defined(result, name, awkward_dir)
+
+
+def test_new_counts_and_new_posts_need_no_recount(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(AuthorTotals, "_recount")
+    consumer = AuthorTotals(spark, tmp_path / "out")
+    deliver(consumer, tmp_path, [message(1, "a", score=5), message(2, "b", score=7)])
+    later = [message(3, "a", score=2), message(4, "c", score=1, created_at=at(days=1))]
+    [totals] = records(deliver(consumer, tmp_path, later))
+    assert (totals["post_count"], totals["total_engagement"]) == (3, 10)
+    assert (totals["first_seen"], totals["last_seen"]) == (at(), at(days=1))
+
+
 def test_a_late_post_joins_two_sessions(spark, tmp_path):
     consumer = AuthorSessions(spark, tmp_path / "out")
     apart = [message(1, "a"), message(2, "b", created_at=at(minutes=60))]

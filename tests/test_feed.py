@@ -1,14 +1,16 @@
 """Publishing and replaying the post feed."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from crowdlens.jobs.replay import replay
-from crowdlens.operators.messages import accepted_posts, encode_posts, topic_sizes
+from crowdlens.operators.messages import accepted_posts, encode_posts, log_order, topic_sizes
 from crowdlens.operators.posts import with_tags
 from crowdlens.plans.feed import stream_post_feed
 from crowdlens.schemas import FETCHED_POST, MESSAGE
+from crowdlens.session import overridden
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.feeds import (
     FolderFeed,
@@ -68,17 +70,36 @@ def test_a_restarted_feed_sends_each_new_row_once(spark, tmp_path):
     assert (size["topic"], size["end_offset_total"], size["expired"]) == ("feed", 3, 0)
 
 
-def test_a_folder_feed_refuses_a_second_kind_of_writer(spark, tmp_path):
-    land(tmp_path, "fetched_posts", [post("a")])
-    data = Dataset(spark, tmp_path)
-    messages = encode_posts(with_tags(data.read("fetched_posts")))
-    streamed, batched = FolderFeed(f"{tmp_path}/streamed"), FolderFeed(f"{tmp_path}/batched")
-    publish_posts(data.stream("fetched_posts"), streamed, str(tmp_path / "one")).awaitTermination()
-    batched.publish(messages)
-    with pytest.raises(ValueError, match="folder of its own"):
-        streamed.publish(messages)
-    with pytest.raises(ValueError, match="folder of its own"):
-        publish_posts(data.stream("fetched_posts"), batched, str(tmp_path / "two"))
+def test_streamed_messages_follow_their_arrival_across_partitions(spark, tmp_path):
+    fetches = [post("hot", cycle_id=n // 10, seq=n % 10, score=n) for n in range(200)]
+    for start in range(3):
+        land(tmp_path, "fetched_posts", fetches[start::3][::-1])
+    feed, fetched = FolderFeed(f"{tmp_path}/feed"), Dataset(spark, tmp_path).stream("fetched_posts")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publish_posts(fetched, feed, f"{tmp_path}/checkpoint").awaitTermination()
+    logged = accepted_posts(feed.read(spark)).orderBy(log_order())
+    assert column(logged, "score") == list(range(200))
+    assert len(set(column(logged, "partition_id"))) > 1
+
+
+def test_a_later_sending_comes_later_even_if_the_clock_went_back(spark, tmp_path, monkeypatch):
+    feed = FolderFeed(f"{tmp_path}/feed")
+    for score, nanoseconds in enumerate([9_000_000, 1_000_000]):
+        monkeypatch.setattr("crowdlens.sources.feeds.time", Mock(time_ns=lambda: nanoseconds))
+        feed.publish(encode_posts(with_tags(frame(spark, FETCHED_POST, [post("a", score=score)]))))
+    assert column(accepted_posts(feed.read(spark)).orderBy("sent_at"), "score") == [0, 1]
+
+
+def test_a_folder_that_a_file_stream_owns_is_refused(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="only the files of the stream"):
+        FolderFeed(str(tmp_path)).publish(encode_posts(with_tags(frame(spark, FETCHED_POST, []))))
+
+
+def test_kafka_gets_each_key_from_one_task_in_arrival_order(spark):
+    fetches = [post("a", seq=seq, score=seq) for seq in (3, 1, 4, 2)]
+    sent = to_kafka_records(encode_posts(with_tags(frame(spark, FETCHED_POST, fetches))))
+    assert [json.loads(value)["score"] for value in column(sent, "value")] == [1, 2, 3, 4]
 
 
 def test_nothing_is_started_without_a_destination(spark, awkward_dir, tmp_path):

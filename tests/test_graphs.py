@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from crowdlens.analytics.tags import tag_communities
-from crowdlens.operators.graph import connected_components, page_rank
+from crowdlens.operators.graph import connected_components, page_rank, propagate_labels
 from crowdlens.plans import links, tags
 from crowdlens.schemas import POST
 from crowdlens.sources.dictionary import DEFAULT_TOPICS
@@ -128,3 +128,17 @@ def test_communities_recover_the_default_topics(spark, large_sample_dir):
     found = [{community[w] for w in words if w in community} for words in DEFAULT_TOPICS.values()]
     assert [len(names) for names in found] == [1, 1, 1, 1]
     assert len(set.union(*found)) == 4
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [[(n, n + 1) for n in range(12)], [(left, right) for left in range(3) for right in range(3, 6)]],
+    ids=["a long chain", "two sides that would swap labels"],
+)
+def test_labels_spread_until_no_node_would_change(spark, pairs):
+    edges = [(a, b, 1) for pair in pairs for a, b in permutations(pair)]
+    labels = dict(propagate_labels(frame(spark, "src long, dst long, weight long", edges)).collect())
+    assert len(labels) == len({node for pair in pairs for node in pair})
+    for node, label in labels.items():
+        votes = Counter([label, *(labels[src] for src, dst, _ in edges if dst == node)])
+        assert label == min(votes, key=lambda other: (-votes[other], other))

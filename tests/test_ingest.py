@@ -6,11 +6,16 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 
 from crowdlens.jobs import landing
-from crowdlens.operators.ingest import hn_top_stories, post_batches, reddit_posts
+from crowdlens.operators.ingest import (
+    align_with_cycles,
+    hn_top_stories,
+    post_batches,
+    reddit_posts,
+)
 from crowdlens.operators.responses import decode_responses
-from crowdlens.schemas import FETCHED_POST, RESPONSE, TARGET
+from crowdlens.schemas import CYCLE, FETCHED_POST, RESPONSE, TARGET
 from crowdlens.sources.dataset import Dataset
-from tests.support import MARCH, column, frame, land, post, records, write_tables
+from tests.support import MARCH, at, column, frame, land, post, records, write_tables
 
 
 def response(kind: str, key: str, body: object, status: int | None = 200, cycle_id: int = 1):
@@ -90,6 +95,19 @@ def test_a_batch_runs_from_stories_through_listings_to_further_sources(spark):
     assert batch[-1]["title"] == ""
 
 
+def test_a_separate_crawlers_posts_join_the_latest_finished_cycle(spark):
+    hours = {7: 1, 3: 2, 4: 2, 9: 3}
+    cycles = [(id, at(hours=hour), None if id == 9 else MARCH) for id, hour in hours.items()]
+    fetched = [
+        post("early", cycle_id=1, fetched_at=at()),
+        post("on time", cycle_id=3, fetched_at=at(hours=2)),
+        *[post("late", cycle_id=2, fetched_at=at(hours=4))] * 2,
+    ]
+    aligned = align_with_cycles(frame(spark, FETCHED_POST, fetched), frame(spark, CYCLE, cycles))
+    places = sorted(map(tuple, aligned.select("cycle_id", "seq", "id").collect()))
+    assert places == [(4, 1, "late"), (4, 2, "on time"), (7, 1, "early")]
+
+
 def test_rejects_are_written_apart_with_status_payload_and_reason(spark, tmp_path):
     failed = response("hn_item", "6", {"id": 6}, status=503)
     responses = frame(spark, RESPONSE, [response("hn_item", "5", {"id": 5}), failed, failed])

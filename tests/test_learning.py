@@ -1,6 +1,7 @@
 """The models: complete output on any input, held-out accuracy, and no use of the answers."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -9,10 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crowdlens.learning import engagement, subreddits
+from crowdlens.learning import engagement, subreddits, vocabulary
 from crowdlens.operators.signals import STANDARD_SIGNALS
-from crowdlens.plans import models
-from crowdlens.plans.models import FETCH_CUTOFF, POST_CUTOFF
+from crowdlens.plans import examples, models
+from crowdlens.plans.examples import FETCH_CUTOFF, POST_CUTOFF
 from crowdlens.schemas import FETCHED_POST, POST
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.dictionary import DEFAULT_TOPICS
@@ -44,14 +45,14 @@ def with_new_posts_changed(posts, **values):
 
 
 def test_every_new_post_gets_its_label_and_a_probability(spark, data_dir):
-    rows = records(models.predict_breakout_posts(spark, data_dir))
+    rows = records(examples.predict_breakout_posts(spark, data_dir))
     expected = [(row["id"], engagement_of(row) >= 500) for row in split_posts(data_dir)[1]]
     assert sorted((row["id"], row["is_breakout"]) for row in rows) == sorted(expected)
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
 def test_breakouts_are_ranked_above_other_posts(spark, large_sample_dir):
-    scored = pd.DataFrame(records(models.predict_breakout_posts(spark, large_sample_dir)))
+    scored = pd.DataFrame(records(examples.predict_breakout_posts(spark, large_sample_dir)))
     hits, misses = scored.is_breakout.sum(), (~scored.is_breakout).sum()
     rank_sum = scored.probability.rank()[scored.is_breakout].sum()
     area_under_curve = (rank_sum - hits * (hits + 1) / 2) / (hits * misses)
@@ -82,13 +83,13 @@ def test_every_newly_fetched_post_gets_a_forecast(spark, data_dir):
         later = [fetch for fetch in course if fetch[0] - start >= timedelta(hours=10)]
         if start >= FETCH_CUTOFF:
             expected.append((id, first, min(later)[-1] if later else None))
-    rows = models.forecast_engagement(spark, data_dir).collect()
+    rows = examples.forecast_engagement(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert all(0 <= row.forecast < math.inf for row in rows)
 
 
 def test_forecasts_beat_assuming_no_growth(spark, large_sample_dir):
-    rows = pd.DataFrame(records(models.forecast_engagement(spark, large_sample_dir))).dropna()
+    rows = pd.DataFrame(records(examples.forecast_engagement(spark, large_sample_dir))).dropna()
     logs = np.log1p(rows.drop(columns="id").clip(lower=0))
     errors = (logs.sub(logs.later_engagement, axis=0) ** 2).mean() ** 0.5
     assert errors.forecast <= 0.4 * errors.first_engagement
@@ -109,7 +110,7 @@ def test_a_forecast_uses_only_the_first_fetch(spark):
 
 def test_every_new_post_gets_a_training_subreddit(spark, data_dir):
     earlier, later = split_posts(data_dir)
-    rows = models.classify_subreddit(spark, data_dir).collect()
+    rows = examples.classify_subreddit(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((r["id"], r["subreddit"] or "") for r in later)
     known = {row["subreddit"] for row in earlier if row["subreddit"]}
     assert {row.predicted_subreddit for row in rows} <= known
@@ -129,6 +130,32 @@ def test_most_new_posts_are_placed_by_their_words_alone(spark, large_sample_dir)
     assert np.mean([predicted[row["id"]] == row["subreddit"] for row in later]) >= 0.6
 
 
+def test_weak_evidence_counts_among_thousands_of_subreddits(spark):
+    old = at(days=-60)
+    posts = [post(str(n), subreddit=f"s{n}", title=f"common own{n}", created_at=old) for n in range(2_000)]
+    posts.append(post("plain", subreddit="terse", title="common", created_at=old))
+    posts += [post("a", title="own1234 common"), post("b", title="common"), post("c")]
+    classified = subreddits.classify_subreddit(frame(spark, POST, posts), POST_CUTOFF)
+    assert column(classified.orderBy("id"), "predicted_subreddit") == ["s1234", "terse", "s0"]
+
+
+def test_without_a_cutoff_the_newest_posts_are_classified(spark, sample_dir):
+    posts = len(table_rows(sample_dir, "stored_posts"))
+    assert models.classify_subreddit(spark, sample_dir).count() == pytest.approx(posts / 5, rel=0.05)
+
+
+def test_an_author_in_nearly_all_subreddits_gets_the_few_that_are_left(spark):
+    names = [f"s{number:04d}" for number in range(400)]
+    homes = {"everywhere": names, "nearly": names[:-2], "newcomer": names[:1]}
+    posts = [
+        post(f"{author}/{name}", author=author, subreddit=name, created_at=at(days=-60))
+        for author, own in homes.items()
+        for name in own
+    ]
+    picks = subreddits.recommend_subreddits(frame(spark, POST, posts), POST_CUTOFF)
+    assert column(picks.orderBy("username", "pick_rank"), "subreddit") == names[-2:] + names[1:4]
+
+
 def haunts(posts: list[dict]) -> dict[str, Counter]:
     found = defaultdict(Counter)
     for row in authored(posts):
@@ -139,7 +166,7 @@ def haunts(posts: list[dict]) -> dict[str, Counter]:
 
 def picks_of(spark, data_dir: str) -> dict[str, list[str]]:
     picks = defaultdict(list)
-    for row in models.recommend_subreddits(spark, data_dir).orderBy("pick_rank").collect():
+    for row in examples.recommend_subreddits(spark, data_dir).orderBy("pick_rank").collect():
         picks[row.username].append(row.subreddit)
         assert row.pick_rank == len(picks[row.username])
     return picks
@@ -224,9 +251,37 @@ def test_discovered_topics_include_the_known_ones(spark, large_sample_dir):
         assert max(len(found & set(DEFAULT_TOPICS[topic])) for found in lists.values()) >= 7
 
 
+def test_topics_are_fitted_on_every_post_and_word(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: F.concat_ws("x", "id", n))
+    posts = spark.range(2_000).select("id", F.array_join(words, " ").alias("title"), F.lit("").alias("body"))
+    found = vocabulary.discover_topics(posts, topics=1, keywords=10**6, passes=1)
+    assert found.where("weight > 0").count() == 40_000
+    assert set(column(found, "topic_posts")) == {2_000}
+
+
+def test_neighbours_equal_the_cosines_of_whole_vectors(spark):
+    draw, size = random.Random(1), 300
+    texts = [draw.choices(range(size), k=30) for _ in range(200)]
+    counts = np.zeros((size, size))
+    for text in texts:
+        for distance in range(1, 5):
+            np.add.at(counts, (text[:-distance], text[distance:]), 1)
+    counts = (counts + counts.T) * (1 - np.eye(size))
+    vectors = np.log(np.maximum(counts * counts.sum() / np.outer(*[counts.sum(axis=0)] * 2), 1))
+    assert np.count_nonzero(vectors[0]) > 64
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors[1:] @ vectors[0]
+
+    posts = [post(str(n), title=" ".join(f"word{w}" for w in text)) for n, text in enumerate(texts)]
+    wanted = frame(spark, "word string", [("word0",)])
+    found = vocabulary.keyword_neighbours(frame(spark, POST, posts), wanted, min_count=1)
+    expected = {f"word{index + 1}": cosines[index] for index in np.argsort(-cosines)[:5]}
+    assert dict(found.select("neighbour", "similarity").collect()) == pytest.approx(expected)
+
+
 def test_neighbours_are_ranked_other_words(spark, data_dir):
     lists = defaultdict(list)
-    for row in models.keyword_neighbours(spark, data_dir).orderBy("neighbour_rank").collect():
+    for row in examples.keyword_neighbours(spark, data_dir).orderBy("neighbour_rank").collect():
         assert row.neighbour != row.keyword and 0 < row.similarity <= 1
         lists[row.keyword].append(row.similarity)
         assert row.neighbour_rank == len(lists[row.keyword]) <= 5
@@ -235,7 +290,7 @@ def test_neighbours_are_ranked_other_words(spark, data_dir):
 
 def test_neighbours_of_a_keyword_come_from_its_own_topic(spark, large_sample_dir):
     topic_of = {word: topic for topic, words in DEFAULT_TOPICS.items() for word in words}
-    rows = models.keyword_neighbours(spark, large_sample_dir).collect()
+    rows = examples.keyword_neighbours(spark, large_sample_dir).collect()
     known = [row for row in rows if row.keyword in topic_of and row.neighbour in topic_of]
     assert len(known) >= len(topic_of)
     assert np.mean([topic_of[row.keyword] == topic_of[row.neighbour] for row in known]) >= 0.95

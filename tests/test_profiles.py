@@ -7,11 +7,10 @@ import pytest
 from crowdlens.operators.posts import with_tags
 from crowdlens.operators.profiles import MAX_GATHERED_ROWS, cycle_profiles, latest_profiles
 from crowdlens.operators.signals import post_signals, refresh_recency, with_signals
-from crowdlens.plans.catalog import QUERIES
+from crowdlens.plans.catalog import WORKED_EXAMPLES
 from crowdlens.schemas import FETCHED_POST, PROFILE, TEXTS, schema
-from crowdlens.sources import dictionary
-from crowdlens.sources.dictionary import DEFAULT_TOPICS, load_topics
-from tests.support import MARCH, assert_as_defined, at, column, frame, post, records
+from crowdlens.sources.dictionary import DEFAULT_TOPICS, load_topics, topic_table
+from tests.support import MARCH, assert_as_defined, at, column, frame, plan_of, post, records
 
 TAGGED = schema(*FETCHED_POST, tags=TEXTS)
 
@@ -63,7 +62,7 @@ def test_keywords_are_found_after_any_run_of_repetitive_posts(spark, repeats):
 @pytest.mark.parametrize("name", ["cycle_profiles", "alltime_profiles", "upsert_profiles"])
 def test_busy_authors_get_the_same_profiles_as_others(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("crowdlens.operators.profiles.MAX_GATHERED_ROWS", 1)
-    assert_as_defined(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    assert_as_defined(WORKED_EXAMPLES[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_the_clock_includes_posts_without_an_author(spark):
@@ -83,8 +82,10 @@ def test_the_latest_profile_keeps_only_first_seen_from_before(spark):
     assert (profile["first_seen"], profile["last_seen"]) == (at(days=10), at(days=5))
 
 
-def test_a_custom_dictionary_replaces_the_topics_but_no_behaviour_signal(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_custom_dictionary_replaces_the_topics_but_no_behaviour_signal(spark, as_table):
     topics = {"systems": ["Rust", "rust", "zig", "api"], "empty": [], "recency": ["other"]}
+    topics = topic_table(spark, topics) if as_table else topics
     profiles = cycle_profiles(frame(spark, TAGGED, [post("a", tags=["rust"])]))
     [signals] = column(with_signals(profiles, topics), "signals")
     assert dict(signals) == {
@@ -113,7 +114,7 @@ def test_refreshing_changes_only_the_recency_signal(spark):
 def test_a_dictionary_is_loaded_from_a_file(spark, tmp_path):
     path = tmp_path / "topics.json"
     path.write_text('{\n "a": ["x"],\n "Wörter": ["OÙ", null],\n "a": null\n}\n', encoding="utf-8")
-    assert load_topics(spark, str(path)) == {"a": [], "Wörter": ["OÙ", ""]}
+    assert dict(load_topics(spark, str(path)).collect()) == {"a": [], "Wörter": ["OÙ", ""]}
 
 
 @pytest.mark.parametrize("content", [None, "", "{}", '{"a": ["b"', '{"a": "b"}', '["a"]'])
@@ -124,9 +125,24 @@ def test_an_unusable_dictionary_file_gives_the_defaults(spark, tmp_path, content
     assert load_topics(spark, str(path)) == DEFAULT_TOPICS
 
 
-def test_a_dictionary_too_large_to_send_to_executors_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dictionary, "MAX_DICTIONARY_BYTES", 10)
+def test_a_large_dictionary_scores_if_valid_and_gives_the_defaults_if_not(spark, tmp_path):
     path = tmp_path / "topics.json"
-    path.write_text('{"topic": ["keyword"]}')
-    with pytest.raises(Exception, match="over 10 bytes"):
-        load_topics(spark, str(path))
+    topics = {f"topic{n}": [f"word{n}", "x" * 9_000] for n in range(2_000)}
+    path.write_text(json.dumps(topics))
+    assert path.stat().st_size > 17 * 2**20
+    profiles = cycle_profiles(frame(spark, TAGGED, [post("a", tags=["word7"])]))
+    [signals] = column(with_signals(profiles, load_topics(spark, str(path))), "signals")
+    assert len(signals) == 2_003
+    assert {name: score for name, score in signals if score} == {"topic7": 0.5, "recency": 1}
+    path.write_text(json.dumps(topics)[:-1])
+    assert load_topics(spark, str(path)) is DEFAULT_TOPICS
+
+
+def test_the_plan_does_not_grow_with_a_loaded_dictionary(spark, tmp_path):
+    profiles, sizes = cycle_profiles(frame(spark, TAGGED, [post("a")])), set()
+    for count in (1, 300):
+        path = tmp_path / f"{count}.json"
+        path.write_text(json.dumps({f"topic{n}": ["word"] for n in range(count)}))
+        plan = plan_of(with_signals(profiles, load_topics(spark, str(path))))
+        sizes.add((plan.count("\n"), plan.count("lambda")))
+    assert len(sizes) == 1

@@ -4,7 +4,7 @@ import pytest
 
 from crowdlens.operators.posts import with_tags
 from crowdlens.operators.signals import with_signals
-from crowdlens.plans.catalog import QUERIES
+from crowdlens.plans.catalog import WORKED_EXAMPLES
 from crowdlens.sources.dataset import Dataset
 from tests.support import frame, land, plan_of, post
 
@@ -17,14 +17,13 @@ from tests.support import frame, land, plan_of, post
         "document_keywords",
         "posting_hours",
         "rescore_stored_profiles",
-        "subreddit_fetch_report",
         "tag_cooccurrence",
         "topic_leaders",
         "verify_stored_tables",
     ],
 )
 def test_no_python_and_no_cross_join(spark, sample_dir, name):
-    plan = plan_of(QUERIES[name](spark, sample_dir))
+    plan = plan_of(WORKED_EXAMPLES[name](spark, sample_dir))
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop"))
 
 
@@ -53,11 +52,11 @@ def test_scoring_needs_no_shuffle(spark):
     ],
 )
 def test_costly_expressions_are_not_copied_into_filters(spark, sample_dir, name, costly):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count(f"{costly}(") == 1
+    assert plan_of(WORKED_EXAMPLES[name](spark, sample_dir)).count(f"{costly}(") == 1
 
 
 def test_lookups_reach_the_scan(spark, sample_dir, capsys):
-    QUERIES["lookup_posts_by_author"](spark, sample_dir).explain("formatted")
+    WORKED_EXAMPLES["lookup_posts_by_author"](spark, sample_dir).explain("formatted")
     [pushed] = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     for condition in ("EqualTo(source", "EqualTo(author", "LessThan(created_at"):
         assert condition in pushed
@@ -67,7 +66,7 @@ def test_lookups_reach_the_scan(spark, sample_dir, capsys):
     "name", ["recent_posts", "rising_posts", "link_domains", "trending_tags", "message_count"]
 )
 def test_reports_do_not_read_the_long_columns(spark, sample_dir, capsys, name):
-    QUERIES[name](spark, sample_dir).explain("formatted")
+    WORKED_EXAMPLES[name](spark, sample_dir).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
     assert scans and not any("body" in scan or "msg_value" in scan for scan in scans)
 

@@ -10,10 +10,11 @@ from crowdlens.operators.merging import sum_rule
 from crowdlens.operators.signals import with_parsed_signals
 from crowdlens.plans.common import flattened
 from crowdlens.schemas import FETCHED_POST, LONG, POST, TEXT, schema
+from crowdlens.session import overridden
 from crowdlens.sinks.store import Store
 from crowdlens.sinks.tables import MergedTable
 from crowdlens.sources.dataset import Dataset
-from tests.support import assert_as_defined, at, frame, post, records
+from tests.support import assert_as_defined, assert_same_rows, at, frame, plan_of, post, records
 
 TALLY = schema(key=TEXT, count=LONG)
 
@@ -58,6 +59,25 @@ def test_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     assert_as_defined(profiles, "upsert_profiles", awkward_dir)
 
 
+def test_a_read_scans_the_snapshot_once_and_shuffles_it_at_most_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    first = [post(str(n), cycle_id=5, body=str(hash(str(n))), score=5) for n in range(5_000)]
+    upsert_posts(store, frame(spark, FETCHED_POST, first), commits=1)
+    store.post_table.compact()
+    changes = [post("1", cycle_id=9, score=9), post("2", cycle_id=1, title="earlier"), post("new")]
+    upsert_posts(store, frame(spark, FETCHED_POST, changes), commits=1)
+
+    patched = store.posts()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        folded = store.posts()
+        assert (plan_of(folded).count("FileScan"), plan_of(folded).count("Exchange")) == (1, 1)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(patched)
+    assert sum("-snapshot-" in line and "body" in line for line in plan.splitlines()) == 1
+    assert "Exchange" not in plan.partition("-snapshot-")[0]
+    assert_same_rows(records(patched), records(folded))
+
+
 def test_scoring_a_cycle_again_with_another_dictionary_takes_effect(spark, tmp_path):
     store, fetched = Store(spark, str(tmp_path)), frame(spark, FETCHED_POST, [post("a")])
     for topic in ("first_topic", "second_and_longer_topic", "third"):
