@@ -7,13 +7,13 @@ ones survive small edits of short texts, and the small ones large edits of long
 """
 
 import math
-import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import ColumnOrName, bind, or_blank
+from crowdlens.functions.columns import ColumnOrName, bind, or_blank, or_zero
+from crowdlens.functions.text import tokens
 from crowdlens.llm.rows import join_counted
 
 # Terms found in at most a fifth of the documents, and in at least one of 5,000.
@@ -25,8 +25,7 @@ _SEPARATOR = ":"
 
 def _terms(text: ColumnOrName) -> Column:
     """The 64-bit hashes of a text's distinct lower-cased runs of letters and digits."""
-    words = F.regexp_extract_all(F.lower(or_blank(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(tokens(text), lambda word: F.xxhash64(word)))
 
 
 def idf_lexicon(
@@ -43,25 +42,22 @@ def idf_lexicon(
     return rated.where(F.col("term").isNotNull() & F.col("idf").between(*band))
 
 
-def random_subsets(halvings: int, per_size: int, seed: int) -> list[tuple[int, int]]:
-    """Subsets of the lexicon as (mask, value): the terms whose hash has these bits."""
-    draw = random.Random(seed)
-    masks = [
-        sum(1 << bit for bit in draw.sample(range(63), fixed_bits))
-        for fixed_bits in range(1, halvings + 1)
-        for _ in range(per_size)
-    ]
-    return [(mask, mask & draw.getrandbits(63)) for mask in masks]
-
-
 def _digits(hashed: Column) -> Column:
     leading = F.shiftrightunsigned(hashed, 64 - 4 * _SIGNATURE_DIGITS)
     return F.lpad(F.hex(leading), _SIGNATURE_DIGITS, "0")
 
 
-def _signature(terms: Column, mask: int, value: int) -> Column:
-    chosen = F.filter(terms, lambda term: term.bitwiseAND(mask) == value)
-    return bind(chosen, lambda own: F.when(F.size(own) > 0, _digits(F.xxhash64(own))).otherwise(""))
+def _halved(terms: Column, first_bit: Column, halvings: int) -> Column:
+    """Disjoint subsets of the terms: those with a bit set, then those of the rest with the next."""
+
+    def halve(subsets: Column, bit: Column) -> Column:
+        def half(value: int) -> Column:
+            return F.filter(F.element_at(subsets, -1), lambda term: F.getbit(term, bit) == value)
+
+        return F.concat(F.slice(subsets, 1, F.size(subsets) - 1), F.array(half(1), half(0)))
+
+    bits = F.sequence(first_bit, first_bit + halvings - 1)
+    return F.slice(F.aggregate(bits, F.array(terms), halve), 1, halvings)
 
 
 def fingerprints(
@@ -69,36 +65,42 @@ def fingerprints(
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
     text: str = "text",
+    chains: int = 6,
     halvings: int = 10,
-    per_size: int = 5,
     seed: int = 0,
 ) -> DataFrame:
     """The `keys` and `fingerprint` of each document, under a lexicon from `idf_lexicon`.
 
-    A fingerprint is hexadecimal signatures joined by ':', first that of the whole lexicon and then
-    `per_size` for each of its `halvings`. A subset that holds none of the document's terms has a
-    blank signature. A text with no term of the lexicon is signed by its own hash, so that it
-    resembles only its exact copies.
+    A fingerprint is hexadecimal signatures joined by ':', first that of the whole lexicon. Each of
+    the `chains` then splits off a half of the lexicon, a quarter and so on, `halvings` times, by a
+    hash of the term and the `seed`. A subset that holds none of the document's terms has a blank
+    signature. A text with no term of the lexicon is signed by its own hash, so that it resembles
+    only its exact copies.
 
     A null text is the empty text, a null key is a key like any other, repeated rows give one row,
     and other columns are ignored. Input partitioned by some of the keys is not shuffled again.
     """
+    if min(chains, halvings) < 1 or chains * halvings > 64:
+        raise ValueError("the chains need from 1 to 64 halvings in all, one for each bit of a hash")
+    listed = lexicon.select("term", F.xxhash64(F.lit(seed), "term")).toDF("_term", "_listed")
     occurrences = docs.select(
-        *keys,
-        F.xxhash64(or_blank(text)).alias("_text_hash"),
-        _terms(text).alias("_terms"),
-    ).select(*keys, "_text_hash", F.explode_outer("_terms").alias("_term"))
-    listed = lexicon.select(F.col("term").alias("_term"), F.col("term").alias("_listed"))
+        *keys, F.xxhash64(or_blank(text)).alias("_text_hash"), _terms(text).alias("_terms")
+    ).select(*keys, "_text_hash", F.posexplode_outer("_terms").alias("_place", "_term"))
     gathered = (
         join_counted(occurrences, listed, "_term", "left")
+        # A document's first row stays in any case, or one without listed terms would be lost.
+        .where(F.col("_listed").isNotNull() | (or_zero("_place") == 0))
         .groupBy("_text_hash", *keys)
-        .agg(F.collect_set("_listed").alias("_terms"))
-        .select(*keys, "_text_hash", F.sort_array("_terms").alias("_terms"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list("_listed"))).alias("_terms"))
     )
     terms = F.col("_terms")
     whole = _digits(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("_text_hash")))
-    parts = (_signature(terms, *subset) for subset in random_subsets(halvings, per_size, seed))
-    return gathered.select(*keys, F.concat_ws(_SEPARATOR, whole, *parts).alias("fingerprint"))
+    first_bits = F.lit(list(range(0, chains * halvings, halvings)))
+    subsets = F.flatten(F.transform(first_bits, lambda bit: _halved(terms, bit, halvings)))
+    parts = F.transform(
+        subsets, lambda own: F.when(F.size(own) > 0, _digits(F.xxhash64(own))).otherwise("")
+    )
+    return gathered.select(*keys, F.concat_ws(_SEPARATOR, whole, parts).alias("fingerprint"))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:

@@ -6,9 +6,8 @@ from collections import Counter
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
-from crowdlens.llm.fingerprints import fingerprints, idf_lexicon, likeness, random_subsets
+from crowdlens.llm.fingerprints import fingerprints, idf_lexicon, likeness
 from tests.llm.odd_corpus import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -28,11 +27,18 @@ def term_hashes(text: str | None) -> set[int]:
     return {int.from_bytes(digest, signed=True) for digest in digests}
 
 
+def chained_hash(numbers: list[int], state: int = 42) -> int:
+    for number in numbers:
+        state = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), state)
+    return state
+
+
+def seeded(term: int) -> int:
+    return (chained_hash([term], xxhash.xxh64_intdigest(bytes(4), 42)) + 2**63) % 2**64 - 2**63
+
+
 def signature(terms: list[int]) -> str:
-    chained = 42
-    for term in sorted(terms):
-        chained = xxhash.xxh64_intdigest(term.to_bytes(8, "little", signed=True), chained)
-    return f"{chained >> 16:012X}" if terms else ""
+    return f"{chained_hash(sorted(terms)) >> 16:012X}" if terms else ""
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
@@ -44,10 +50,13 @@ def test_signatures_hash_the_sorted_terms_of_each_lexicon(spark, monkeypatch, br
     lexicon = {term for term, n in counts.items() if BAND[0] <= math.log(len(TEXTS) / n) <= BAND[1]}
     assert 100 < len(lexicon) < len(counts) and len(found) == len(TEXTS)
     for doc_id, text in enumerate(TEXTS):
-        terms = list(term_hashes(text) & lexicon)
+        terms = list(map(seeded, term_hashes(text) & lexicon))
         whole = signature(terms) or f"{xxhash.xxh64_intdigest((text or '').encode(), 42) >> 16:012X}"
-        subsets = random_subsets(10, 5, 0)
-        parts = [signature([t for t in terms if t & mask == value]) for mask, value in subsets]
+        parts = [
+            signature([term for term in terms if (term >> 10 * chain) % (2 << bit) == 1 << bit])
+            for chain in range(6)
+            for bit in range(10)
+        ]
         assert found[doc_id] == ":".join([whole, *parts])
 
 
@@ -80,4 +89,4 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
 
 def test_an_empty_table_has_no_fingerprints(spark):
     docs = documents(spark, [])
-    assert fingerprints(docs, idf_lexicon(docs)).select(F.col("fingerprint")).isEmpty()
+    assert fingerprints(docs, idf_lexicon(docs)).isEmpty()
