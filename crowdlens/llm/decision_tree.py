@@ -14,32 +14,35 @@ class Split(NamedTuple):
     high: "Split | bool"
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    """The least summed impurity that a threshold on these values leaves, and that threshold."""
+def _impurity(true: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return true * (1 - true / rows)
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The most impurity that a threshold on these values removes, and that threshold."""
     distinct, ranks = np.unique(values, return_inverse=True)
+    if len(distinct) < 2:
+        return 0.0, 0.0
+    rows, true = len(labels), labels.sum()
     low, low_true = (np.cumsum(np.bincount(ranks, weights))[:-1] for weights in (None, labels))
-    high, high_true = len(labels) - low, labels.sum() - low_true
-    impurity = low_true * (1 - low_true / low) + high_true * (1 - high_true / high)
-    allowed = np.flatnonzero(np.minimum(low, high) >= min_leaf)
-    if not len(allowed):
-        return np.inf, 0.0
-    best = allowed[impurity[allowed].argmin()]
-    return impurity[best], float(distinct[best] + distinct[best + 1]) / 2
-
-
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Fit boolean labels. Ties go to the first feature, the lowest threshold and False."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if depth == 0 or labels.all() or not labels.any():
-        return majority
-    cuts = [_best_cut(values, labels, min_leaf) for values in features.T]
-    feature = int(np.argmin([impurity for impurity, _ in cuts]))
-    impurity, threshold = cuts[feature]
-    if impurity == np.inf:
-        return majority
+    left = _impurity(low_true, low) + _impurity(true - low_true, rows - low)
+    best = left.argmin()
+    return _impurity(true, rows) - left[best], float(distinct[best] + distinct[best + 1]) / 2
+
+
+def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_gain: float) -> Split | bool:
+    """Fit boolean labels with splits that each remove more impurity than `min_gain`, in rows.
+
+    Ties go to the first feature, the lowest threshold and False.
+    """
+    cuts = [_best_cut(values, labels) for values in features.T]
+    feature = int(np.argmax([gain for gain, _ in cuts]))
+    gain, threshold = cuts[feature]
+    if depth == 0 or gain <= min_gain:
+        return bool(2 * labels.sum() > len(labels))
     goes_low = features[:, feature] <= threshold
     low, high = (
-        grow_tree(features[side], labels[side], depth - 1, min_leaf)
+        grow_tree(features[side], labels[side], depth - 1, min_gain)
         for side in (goes_low, ~goes_low)
     )
     return low if low == high else Split(feature, threshold, low, high)

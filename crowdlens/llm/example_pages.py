@@ -75,17 +75,20 @@ class _Page:
         article = self.main("h1", 1, 14) + self.main("p", 1, 12 + 10 * passages)
         article += self.some(0, passages, self.passage)
         sidebar = f"<h3>{self.words(1, 3)}</h3><p>{self.chatter(0, 35)}</p>{self.links(7)}"
+        footer = f'{self.chatter(3, 30)} <a href="/">{self.words(0, 3)}</a>'
+        if self.draw.random() < 0.1:
+            return self.part("article", article)
         return "".join(
             [
                 self.part("notice", f'{self.words(8, 35)} <a href="/">{self.words(0, 2)}</a>', 0.4),
                 self.part("header", f"<h2>{self.words(1, 3)}</h2><p>{self.words(2, 9)}</p>", 0.6),
-                self.part("menu", self.links(2)),
+                self.part("menu", self.links(2), 0.7),
                 self.part("advert", self.chatter(3, 25), 0.6),
                 self.part("article", article),
                 self.part("comments", self.some(1, 4, self.comment), 0.5),
                 self.some(0, 1, lambda: f"<form><p>{self.chatter(2, 25)}</p><input></form>"),
                 self.part("sidebar", sidebar, 0.6),
-                self.part("footer", f'{self.chatter(3, 30)} <a href="/">{self.words(0, 3)}</a>'),
+                self.part("footer", footer, 0.7),
             ]
         )
 

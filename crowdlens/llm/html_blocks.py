@@ -215,7 +215,8 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     _weigh_elements(reader.elements, blocks)
     weights = [_container(reader.elements, block).own_words for block in blocks]
     fullest = max(*weights, 1)
-    best = max(0 if block.element.furniture else block.element.marking for block in blocks)
+    markings = [0 if block.element.furniture else block.element.marking for block in blocks]
+    best = max(markings)
     counted = ((block.words, block.linked_words / block.words) for block in blocks)
     shallow = [(0, 0), *counted, (0, 0)]
     features = [
@@ -225,7 +226,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
             *shallow[place + 2],
             block.element.tag in _HEADINGS,
             block.element.furniture,
-            0 if not best else 1 if block.element.marking >= best else -1,
+            0 if not best else 1 if markings[place] == best else -1,
             weights[place] / fullest,
         )
         for place, block in enumerate(blocks)

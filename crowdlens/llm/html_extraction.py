@@ -27,19 +27,21 @@ def labelled_blocks(pages: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.nd
 
 
 def fit_block_classifier(
-    labelled: DataFrame | None = None, max_pages: int = 500, depth: int = 8, min_leaf: int = 3
+    labelled: DataFrame | None = None, max_pages: int = 500, depth: int = 8, min_gain: float = 3e-4
 ) -> Split | bool:
     """Learn from a table of pages (`html`, and its main `text` with one block per line).
 
-    The `max_pages` pages with the lowest hashes are used, with nulls as empty texts. A table
-    without blocks gives a tree that keeps nothing. The default is the `example_pages`.
+    The `max_pages` pages with the lowest hashes are used, with nulls as empty texts. A split must
+    remove `min_gain` of impurity per block of the table. A table without blocks gives a tree that
+    keeps nothing. The default is the `example_pages`.
     """
     if labelled is None:
         pages = example_pages()
     else:
         pairs = labelled.select(or_blank("html").alias("html"), or_blank("text").alias("text"))
         pages = pairs.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
-    return grow_tree(*labelled_blocks(pages), depth, min_leaf)
+    features, labels = labelled_blocks(pages)
+    return grow_tree(features, labels, depth, min_gain * len(labels))
 
 
 def main_text(classifier: Split | bool, html: ColumnOrName = "html") -> Column:

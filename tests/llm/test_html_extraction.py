@@ -92,7 +92,7 @@ def test_the_tree_is_right_on_examples_that_it_has_not_seen(classifier):
 def test_a_tree_learns_an_interaction():
     features = np.random.default_rng(1).integers(0, 4, (200, 3)).astype(float)
     labels = (features[:, 0] > 0) != (features[:, 2] > 2)
-    assert np.array_equal(predict(grow_tree(features, labels, 4, 1), features), labels)
+    assert np.array_equal(predict(grow_tree(features, labels, 4, 0), features), labels)
 
 
 def test_a_table_of_own_labels_decides_what_is_kept(spark):
