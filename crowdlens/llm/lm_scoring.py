@@ -135,7 +135,7 @@ def _learn_from(
     """Let every task descend from `start` on its own texts, and mix their results."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = start._replace(weights=start.weights.copy()), visits.copy()
+        own, seen = start.working_copy(), visits.copy()
         random = np.random.default_rng(TaskContext.get().partitionId())
         for rows in text_slices(batches):
             distinct, ids, offsets = _tokenize(rows["text"])
@@ -211,7 +211,8 @@ def score_texts(
         distinct, ids, offsets = _tokenize(rows["text"])
         places = common.find(distinct)
         slots, counts = common.slots[places], common.counts[places]
-        predicted = softmaxes.log10_probabilities(history_features(slots[ids], offsets), slots[ids])
+        features = history_features(slots[ids], offsets)
+        predicted = softmaxes.working_copy().log10_probabilities(features, slots[ids])
         rare = np.flatnonzero((places < 0)[ids])
         return struct_array(
             n_tokens=np.diff(offsets),

@@ -43,7 +43,10 @@ def history_features(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Softmaxes(NamedTuple):
-    """The fixed `priors`, one row for the classes and one per class, and the learned `weights`."""
+    """The fixed `priors`, one row for the classes and one per class, and the learned `weights`.
+
+    Weights are kept and sent in half precision. A task computes on a `working_copy`.
+    """
 
     priors: np.ndarray
     weights: np.ndarray
@@ -54,7 +57,10 @@ class Softmaxes(NamedTuple):
         shares = np.maximum(slot_shares, 1e-60).reshape(FAN_OUT, FAN_OUT)
         classes = shares.sum(axis=1)
         priors = np.log(np.vstack([classes, shares / classes[:, None]])).astype(np.float32)
-        return cls(priors, np.zeros((len(FEATURES) << hash_bits, FAN_OUT), np.float32))
+        return cls(priors, np.zeros((len(FEATURES) << hash_bits, FAN_OUT), np.float16))
+
+    def working_copy(self) -> "Softmaxes":
+        return self._replace(weights=self.weights.astype(np.float32))
 
     def _steps(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """For each batch and softmax: the tokens, active rows, unscaled odds and true outcomes."""
