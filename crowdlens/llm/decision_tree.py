@@ -30,7 +30,9 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return _impurity(true, rows) - left[best], float(distinct[best] + distinct[best + 1]) / 2
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_gain: float) -> Split | bool:
+def grow_tree(
+    features: np.ndarray, labels: np.ndarray, depth: int, min_gain: float
+) -> Split | bool:
     """Fit boolean labels with splits that each remove more impurity than `min_gain`, in rows.
 
     Ties go to the first feature, the lowest threshold and False.

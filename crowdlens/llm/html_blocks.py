@@ -57,6 +57,8 @@ _MAIN_NAMES = set("content main".split())
 _MAIN, _ARTICLE = 1, 2
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class like "has-sidebar" or "tag-cookies" says nothing about the element's own role.
+_MODIFIER = re.compile(r"(?<!\S)(category|has|no|tag|with|without)[-_]\S*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -144,7 +146,8 @@ class _BlockReader(HTMLParser):
         outer, number = self._innermost(), len(self.elements)
         names = {tag}
         for attribute in attributes.keys() & {"class", "id", "role", "itemprop"}:
-            names.update(map(str.lower, _NAME.findall(attributes[attribute] or "")))
+            roles = _MODIFIER.sub("", attributes[attribute] or "")
+            names.update(map(str.lower, _NAME.findall(roles)))
         # An article's own header holds its headline, unlike the header of the page.
         heads_article = "header" in names and (outer.marking == _ARTICLE or names & _ARTICLE_NAMES)
         contains = tag in _CONTAINERS and not heads_article

@@ -110,7 +110,7 @@ class _Segment:
         return self.postings[np.searchsorted(self.postings, lists + low)] <= lists + high
 
     def search(self, phrases: _Phrases, slop: int) -> Iterator[np.ndarray]:
-        """Blocks of matches, as the rows (item, document, start, end) in the segment's positions."""
+        """Blocks of matches as the rows (item, document, start, end), in segment positions."""
         own_ids = pc.index_in(phrases.terms, self.terms).fill_null(-1).to_numpy()[phrases.windows]
         present = np.flatnonzero((own_ids >= 0).all(axis=1))
         order = np.argsort(self.frequencies[own_ids[present]], axis=1, kind="stable")

@@ -53,7 +53,7 @@ class _Sampler:
         return chosen
 
     def walk(self, spans: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Draw one path per span, as (indexes into `spans`, bytes up to the piece's end, pieces)."""
+        """Draw one path per span, as (indexes into `spans`, bytes to the piece's end, pieces)."""
         rows, depths = np.arange(len(spans)), self.lattice.sizes[spans]
         origins = self.lattice.first[spans]
         while len(rows):

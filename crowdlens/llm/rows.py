@@ -21,7 +21,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def identity(key: str, text: str) -> Column:
-    """What tells documents apart even where keys repeat or are null. It sorts by key, nulls last."""
+    """What tells documents apart even if keys repeat or are null. It sorts by key, nulls last."""
     return F.struct(
         F.col(key).isNull().alias("keyless"),
         F.col(key).alias("key"),

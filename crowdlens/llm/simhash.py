@@ -81,7 +81,8 @@ def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
         placed = waiting.select(fingerprint, F.explode(options[free]).alias("free")).withColumn(
             "bucket", F.xxhash64(free, fingerprint.bitwiseOR(free))
         )
-        crowded = materialize_as_table(placed.groupBy("bucket").count().where(F.col("count") > limit))
+        sizes = placed.groupBy("bucket").count()
+        crowded = materialize_as_table(sizes.where(F.col("count") > limit))
         if crowded.isEmpty() or all((mask % 2**64).bit_count() <= radius for mask in masks):
             return reduce(DataFrame.unionByName, settled, placed).select("bucket", "fingerprint")
         settled.append(join_lookup(placed, crowded, ["bucket"], "anti"))
@@ -93,7 +94,8 @@ def _plant_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, members in zip(batch["shard"].to_pylist(), batch["members"]):
             tree = BKTree.build(members.values.to_numpy())
-            yield pa.record_batch({"shard": [shard], "values": [tree.values], "edges": [tree.edges]})
+            row = {"shard": [shard], "values": [tree.values], "edges": [tree.edges]}
+            yield pa.record_batch(row)
 
 
 def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:

@@ -46,9 +46,11 @@ def test_matches_equal_a_scan_of_every_position(spark, monkeypatch, window, slop
     monkeypatch.setattr("crowdlens.llm.phrase_index._CANDIDATES_PER_BLOCK", 100)
     draw = random.Random(window)
     made = [" ".join(draw.choices("abcD", k=draw.randrange(40))) for _ in range(80)]
-    items = [*enumerate(made[:12]), (3, made[3]), (3, "two_words"), (None, "X"), (20, None), (21, "!")]
+    odd_items = [(3, made[3]), (3, "two_words"), (None, "X"), (20, None), (21, "!")]
+    items = [*enumerate(made[:12]), *odd_items]
     texts = [*made, *ODD_TEXTS]
-    found = contamination(documents(spark, texts), frame(spark, ITEMS, items), window=window, slop=slop)
+    benchmark = frame(spark, ITEMS, items)
+    found = contamination(documents(spark, texts), benchmark, window=window, slop=slop)
     expected = [(doc_id, *scanned(text, items, window, slop)) for doc_id, text in enumerate(texts)]
     assert sorted(map(tuple, found.collect())) == expected
 

@@ -23,7 +23,8 @@ TEXTS = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(40))]
 
 
 def term_hashes(text: str | None) -> set[int]:
-    digests = (xxhash.xxh64_digest(w.encode(), 42) for w in re.findall(r"\w+", (text or "").lower()))
+    words = re.findall(r"\w+", (text or "").replace("İ", "i").lower())
+    digests = (xxhash.xxh64_digest(word.encode(), 42) for word in words)
     return {int.from_bytes(digest, signed=True) for digest in digests}
 
 
@@ -51,7 +52,8 @@ def test_signatures_hash_the_sorted_terms_of_each_lexicon(spark, monkeypatch, br
     assert 100 < len(lexicon) < len(counts) and len(found) == len(TEXTS)
     for doc_id, text in enumerate(TEXTS):
         terms = list(map(seeded, term_hashes(text) & lexicon))
-        whole = signature(terms) or f"{xxhash.xxh64_intdigest((text or '').encode(), 42) >> 16:012X}"
+        own_hash = xxhash.xxh64_intdigest((text or "").encode(), 42)
+        whole = signature(terms) or f"{own_hash >> 16:012X}"
         parts = [
             signature([term for term in terms if (term >> 10 * chain) % (2 << bit) == 1 << bit])
             for chain in range(6)

@@ -36,6 +36,7 @@ LAYOUTS = {
     "one form": f"<form><nav>{MENU}</nav><div>{BODY}</div><footer>{OTHER}</footer></form>",
     "an article header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
     "divisions as paragraphs": f"<nav>{MENU}</nav><div>{BODY.replace('p>', 'div>')}</div>",
+    "modifier classes": f"<article>{BODY.replace('</h1>', '</h1><div class=has-ads>')}</article>",
     "nothing else": BODY,
 }
 

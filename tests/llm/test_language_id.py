@@ -26,10 +26,11 @@ def test_a_likelihood_sums_over_all_segmentations(vocabulary):
     weights = np.random.default_rng(1).normal(-6, 2, (len(vocabulary), 11))
     texts = ["there is", "schön 🦖", "a  b", "中文"]
     expected = [
-        np.logaddexp.reduce([weights[path].sum(axis=0) for path in all_segmentations(vocabulary, t)])
+        np.logaddexp.reduce([weights[p].sum(axis=0) for p in all_segmentations(vocabulary, t)])
         for t in texts
     ]
-    assert log_likelihoods(vocabulary, weights, pa.array(texts)) == pytest.approx(np.array(expected))
+    found = log_likelihoods(vocabulary, weights, pa.array(texts))
+    assert found == pytest.approx(np.array(expected))
 
 
 def test_expected_counts_weigh_all_segmentations(vocabulary):
@@ -58,7 +59,8 @@ def test_odd_texts(spark, model):
         f"{prose(51, 50)}\n{prose(52, 5_000, 'de')}": "de",
     }
     texts = [*expected, "Это совсем другой язык", LONG_TEXT]
-    *known, foreign, long = with_language(with_clashing_columns(documents(spark, texts)), model).collect()
+    docs = with_clashing_columns(documents(spark, texts))
+    *known, foreign, long = with_language(docs, model).collect()
     assert [row.lang_pred for row in known] == list(expected.values())
     assert [row.score for row in known] == pytest.approx([0, 0, 0, 1, 1])
     assert foreign.lang_pred in model.languages and foreign.score < 0.01

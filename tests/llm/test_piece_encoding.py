@@ -72,5 +72,6 @@ def test_the_draw_depends_on_key_and_seed_but_not_on_the_other_rows(spark, vocab
 
 def test_decoding_tolerates_ids_that_encoding_never_gives(spark, vocabulary):
     lone_byte = int(vocabulary.byte_pieces[0xC3])
-    rows = frame(spark, "piece_ids array<int>", [(None,), ([1, None, -5, 10**6, 2],), ([lone_byte],)])
+    lists = [(None,), ([1, None, -5, 10**6, 2],), ([lone_byte],)]
+    rows = frame(spark, "piece_ids array<int>", lists)
     assert column(rows, decoded_text(vocabulary)) == ["", "", "�"]

@@ -24,7 +24,8 @@ REJECTED = {
 def corpus_dir(spark, tmp_path_factory) -> str:
     junk = REJECTED["quality_classifier"]
     languages = {n: ["en", "de"][n % 2] for n in CLEAN} | dict.fromkeys(junk, "en")
-    texts = [*CLEAN.items(), (0, CLEAN[0]), *(row for own in REJECTED.values() for row in own.items())]
+    unwanted = [row for own in REJECTED.values() for row in own.items()]
+    texts = [*CLEAN.items(), (0, CLEAN[0]), *unwanted]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[{"doc_id": n, "text": text, "lang": languages.get(n)} for n, text in texts],

@@ -57,7 +57,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
 @pytest.mark.parametrize("size", [FILTER_WIDTH, CHUNK_BYTES, CHUNK_BYTES + 1, 248, 249, 1000])
 def test_every_window_of_a_text_lies_in_a_chunk(size):
     text = np.random.default_rng(size).bytes(size)
-    chunks = [bytes(row[row < 256].tolist()) for row in Chunks(pa.array([text])).symbols(slice(None))]
+    symbols = Chunks(pa.array([text])).symbols(slice(None))
+    chunks = [bytes(row[row < 256].tolist()) for row in symbols]
     windows = (text[start : start + FILTER_WIDTH] for start in range(size - FILTER_WIDTH + 1))
     assert all(any(window in chunk for chunk in chunks) for window in windows)
 

@@ -37,7 +37,7 @@ def odd_dir(spark, tmp_path_factory) -> str:
     numbered = list(enumerate(ODD_TEXTS))
     return write_corpus(
         tmp_path_factory.mktemp("odd"),
-        documents=[{"doc_id": n, "text": text, "lang": [None, "en"][n % 2]} for n, text in numbered],
+        documents=[{"doc_id": n, "text": t, "lang": [None, "en"][n % 2]} for n, t in numbered],
         labels=[{"doc_id": n, "quality": [0, 1, None][n % 3]} for n, _ in numbered],
         benchmark=[{"item_id": n or None, "text": text} for n, text in numbered],
         pages=[{"page_id": n, "url": "", "html": text} for n, text in numbered],

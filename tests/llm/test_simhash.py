@@ -92,7 +92,7 @@ def test_the_sample_documents_get_the_least_id_that_they_reach(spark, sample_dir
 
 def test_one_row_of_each_class_stays_whatever_the_keys(spark):
     long = prose(1, 20_000)
-    kept = [(1, long), (1, "the same key on another text"), (4, None), (7, "twice"), (None, "alone")]
+    kept = [(1, long), (1, "same key, other text"), (4, None), (7, "twice"), (None, "alone")]
     dropped = [(2, f"{long} more"), (None, long), (5, " "), (7, "twice"), (None, "alone")]
     docs = with_clashing_columns(keyed_documents(spark, dropped + kept))
     result = drop_near_duplicates(docs)
