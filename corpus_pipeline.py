@@ -53,7 +53,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into sampled piece ids; a null or empty text into none."""
-    return with_pieces(docs, load_vocabulary()).select("doc_id", "piece_ids", "n_pieces", "lossless")
+    encoded = with_pieces(docs, load_vocabulary())
+    return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
 
 
 STAGES = [
