@@ -64,7 +64,8 @@ def _best_classes(uses: DataFrame, classes: int) -> DataFrame:
                 numbers, evidence = (field.to_numpy() for field in entries.values.flatten())
                 for id in ids:
                     np.add.at(sums[id], numbers, evidence)
-        yield pa.record_batch({"id": list(sums), "class_no": [own.argmax() for own in sums.values()]})
+        best = [own.argmax() for own in sums.values()]
+        yield pa.record_batch({"id": list(sums), "class_no": best})
 
     by_block = uses.select("block", "ids", "entries").groupBy("block")
     return by_block.applyInArrow(choose, "id string, class_no long")
@@ -81,7 +82,8 @@ def classify_subreddit(posts: DataFrame, cutoff: datetime) -> DataFrame:
     training = posts.where((F.col("created_at") < cutoff) & in_subreddit())
     new_posts = posts.where(F.col("created_at") >= cutoff)
     priors = training.groupBy("subreddit").agg(_log_points(F.count("*")).alias("evidence"))
-    classes = materialize_as_table(with_preceding(priors, [], ["subreddit"], {"class_no": F.lit(1)}))
+    numbered = with_preceding(priors, [], ["subreddit"], sums={"class_no": F.lit(1)})
+    classes = materialize_as_table(numbered)
     numbers = classes.drop("evidence")
     packed = materialize_as_table(
         join_lookup(_word_evidence(training), numbers, ["subreddit"])
@@ -145,7 +147,8 @@ def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) ->
     lengths = lists.groupBy("home").agg(F.count("*").alias("length"))
     everywhere = F.col("count") == lists.where(F.col("home") == "").count()
     seekers = members.groupBy("username").count().where(~everywhere).select("username")
-    homes = join_lookup(members.withColumnRenamed("subreddit", "home"), seekers, ["username"], "semi")
+    homes = members.withColumnRenamed("subreddit", "home")
+    homes = join_lookup(homes, seekers, ["username"], "semi")
     homes = homes.unionByName(seekers.withColumns({"home": F.lit(""), "posts": F.lit(0)}))
     reader, tasks = ["username", "home"], posts.sparkSession.sparkContext.defaultParallelism
     reading = join_lookup(homes, lengths, ["home"], "inner").withColumn("lacking", F.lit(picks))
@@ -156,7 +159,8 @@ def recommend_subreddits(posts: DataFrame, cutoff: datetime, picks: int = 3) ->
         wanted = reading.repartition(tasks, *reader).withColumn("place", places)
         entries = join_lookup(wanted, lists, ["home", "place"], "inner")
         unvisited = entries.join(members, ["username", "subreddit"], "anti")
-        found.append(materialize_as_table(top_per_group(unvisited, reader, ["place"], picks, "rank")))
+        leading = top_per_group(unvisited, reader, ["place"], picks, "rank")
+        found.append(materialize_as_table(leading))
         reading = (
             reading.join(found[-1].groupBy(*reader).count(), reader, "left")
             .withColumn("lacking", F.col("lacking") - or_zero("count"))

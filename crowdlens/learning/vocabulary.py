@@ -53,7 +53,8 @@ def discover_topics(
     return (
         top_per_group(rated, ["topic_no"], [F.desc("weight"), "keyword"], keywords, "keyword_rank")
         .join(sizes, "topic_no", "left")
-        .select("topic_no", "keyword_rank", "keyword", "weight", or_zero("count").alias("topic_posts"))
+        .withColumn("topic_posts", or_zero("count"))
+        .select("topic_no", "keyword_rank", "keyword", "weight", "topic_posts")
     )
 
 
@@ -110,7 +111,7 @@ def word_vectors(posts: DataFrame, window: int = 4, min_count: int = 3) -> DataF
 def keyword_neighbours(
     posts: DataFrame, keywords: DataFrame, limit: int = 5, min_count: int = 3
 ) -> DataFrame:
-    """For each `word` of `keywords` in use, the words most like it by the cosine of their vectors."""
+    """For each `word` of `keywords` in use, the words whose vectors have the greatest cosine."""
     vectors = materialize_as_table(word_vectors(posts, min_count=min_count))
     wanted = vectors.join(keywords, "word", "semi")
     similarities = (

@@ -30,7 +30,9 @@ def _queries_in(*areas: ModuleType) -> dict[str, Callable[[SparkSession, str], D
     }
 
 
-QUERIES = _queries_in(crawl, posts, profiles, store, feed, authors, tags, communities, links, models)
+QUERIES = _queries_in(
+    crawl, posts, profiles, store, feed, authors, tags, communities, links, models
+)
 
 # The same queries as their SQL definitions state them: with the arguments of the worked examples.
 WORKED_EXAMPLES = QUERIES | _queries_in(examples)

@@ -54,7 +54,7 @@ def stream_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_round_trip(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Publish the cycles in several runs and mirror that feed. Lists each message and its mirror row."""
+    """Publish the cycles in several runs, mirror that feed, and list each message with its row."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "round-trip")
     job = CycleJob(data, scratch_store(spark), feed=FolderFeed(f"{folder}/feed"))
     job.prepare()

@@ -173,7 +173,7 @@ def import_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a store before and after all cycles, and list the records that the two files end with."""
+    """Export a store before and after all cycles, and list what the two files then hold."""
     job = CycleJob(Dataset(spark, data_dir), scratch_store(spark))
     folder = scratch_folder(spark, "export")
     job.prepare()

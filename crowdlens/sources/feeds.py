@@ -76,7 +76,7 @@ class FolderFeed:
     def _next_sending(self, spark: SparkSession) -> tuple[int, int]:
         """Claim a number and a time after all earlier ones, even if the clock was set back."""
         if Location(spark, f"{self.path}/_spark_metadata").exists():
-            raise ValueError(f"readers of {self.path} see only the files of the stream that wrote it")
+            raise ValueError(f"{self.path} shows only the files of the stream that wrote it")
         claims = Location(spark, f"{self.path}/_sendings").names()
         micros = max(time.time_ns() // 1000, max(map(int, claims), default=0) + 1)
         Location(spark, f"{self.path}/_sendings/{micros}").create_empty_file()

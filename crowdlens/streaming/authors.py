@@ -59,7 +59,8 @@ class AuthorTotals(TableConsumer):
         parts = earlier.select(*differences.columns).union(differences)
         shrunk = differences.where("post_count < 0").select(*AUTHOR_KEY).distinct()
         if not shrunk.isEmpty():
-            parts = join_lookup(parts, shrunk, AUTHOR_KEY, "anti").unionByName(self._recount(shrunk))
+            others = join_lookup(parts, shrunk, AUTHOR_KEY, "anti")
+            parts = others.unionByName(self._recount(shrunk))
         posts, total = F.sum("post_count"), F.sum("total_engagement")
         totals = parts.groupBy(*AUTHOR_KEY).agg(
             posts.alias("post_count"),
@@ -84,7 +85,7 @@ class AuthorTotals(TableConsumer):
         )
 
     def _recount(self, authors: DataFrame) -> DataFrame:
-        """The authors' current posts, and an empty row each that hides the totals of one with none."""
+        """The authors' current posts, and an empty row each, so that one with none is cleared."""
         entries = pruned_to(attributed(self._ledger.unfolded()), authors, "username")
         ever_theirs = materialize_as_table(join_lookup(entries, authors, AUTHOR_KEY, "semi"))
         current = self._as_totals(self._ledger.lookup(ever_theirs), 1)

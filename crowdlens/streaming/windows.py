@@ -74,7 +74,7 @@ class HourlyVolume(TableConsumer):
 class TrendingTags(TableConsumer):
     """The tags on most distinct posts in each sliding window of creation time.
 
-    A ledger keeps one row per post with the distinct forms, time and tags, that it has come in. Only
+    A ledger keeps one row per post with the distinct forms, time and tags, that it came in. Only
     what a batch adds to these raises counts. Counts only ever rise, so a window's new leaders are
     among its old leaders and the tags just raised, and only the touched windows are read.
     """

@@ -121,7 +121,8 @@ def test_a_snapshot_feeds_queries_with_their_parameters(spark, run, site, tmp_pa
 
 
 def test_a_further_source_reaches_a_database_and_comes_back(spark, run, crawl_dir, tmp_path):
-    land(tmp_path / "forum", "fetched_posts", [post("forum_1", source="forum", title="Neural nets")])
+    thread = post("forum_1", source="forum", title="Neural nets")
+    land(tmp_path / "forum", "fetched_posts", [thread])
     with embedded_database(spark) as database:
         options = ["--source", tmp_path / "forum", "--database", database.url]
         assert run("run", crawl_dir, tmp_path / "store", *options) == 0

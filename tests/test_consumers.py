@@ -124,7 +124,7 @@ def test_the_output_folder_holds_each_new_post_once_after_many_batches(spark, tm
 
 
 @pytest.mark.parametrize("name", ["stream_trending_tags", "stream_author_totals"])
-def test_compactions_between_batches_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_compactions_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     eager = partial(MergedTable, compact_after=0)
     monkeypatch.setattr("crowdlens.streaming.consumer.MergedTable", eager)
     result = consume_in_disorder(spark, awkward_dir, tmp_path, *CONSUMERS[name])

@@ -99,4 +99,5 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path, single
         assert export(ids) == path
         assert [record["id"] for record in csv_records(path)] == list(ids)
     assert all(file.read_text() == "mine" for file in foreign)
-    assert {entry.name for entry in tmp_path.iterdir()} == {"notes.csv", "raw_posts", Path(path).name}
+    left = {entry.name for entry in tmp_path.iterdir()}
+    assert left == {"notes.csv", "raw_posts", Path(path).name}

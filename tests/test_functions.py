@@ -91,7 +91,7 @@ def test_only_whole_well_typed_json_is_valid(spark):
 
 def test_a_document_cannot_close_the_envelope_it_is_read_in(spark):
     # Deliberately crafted documents, made up for this test.
-    crafted = ['[1]},"parts":{"value":[2]', '[1],"crowdlens:end-of-document":null}} junk', "[1]}} x"]
+    crafted = ['[1]},"parts":{"value":[2]', '[1],"crowdlens:end-of-document":null}} junk', "[1]}}"]
     valid = json_text.parse_strictly("x", "array<bigint>")["valid"]
     assert not any(outcomes(spark, "string", crafted, valid).values())
 

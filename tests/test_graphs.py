@@ -132,12 +132,13 @@ def test_communities_recover_the_default_topics(spark, large_sample_dir):
 
 @pytest.mark.parametrize(
     "pairs",
-    [[(n, n + 1) for n in range(12)], [(left, right) for left in range(3) for right in range(3, 6)]],
+    [[(n, n + 1) for n in range(12)], [(a, b) for a in range(3) for b in range(3, 6)]],
     ids=["a long chain", "two sides that would swap labels"],
 )
 def test_labels_spread_until_no_node_would_change(spark, pairs):
     edges = [(a, b, 1) for pair in pairs for a, b in permutations(pair)]
-    labels = dict(propagate_labels(frame(spark, "src long, dst long, weight long", edges)).collect())
+    graph = frame(spark, "src long, dst long, weight long", edges)
+    labels = dict(propagate_labels(graph).collect())
     assert len(labels) == len({node for pair in pairs for node in pair})
     for node, label in labels.items():
         votes = Counter([label, *(labels[src] for src, dst, _ in edges if dst == node)])

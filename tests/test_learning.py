@@ -132,7 +132,8 @@ def test_most_new_posts_are_placed_by_their_words_alone(spark, large_sample_dir)
 
 def test_weak_evidence_counts_among_thousands_of_subreddits(spark):
     old = at(days=-60)
-    posts = [post(str(n), subreddit=f"s{n}", title=f"common own{n}", created_at=old) for n in range(2_000)]
+    titles = {f"s{number}": f"common own{number}" for number in range(2_000)}
+    posts = [post(name, subreddit=name, title=titles[name], created_at=old) for name in titles]
     posts.append(post("plain", subreddit="terse", title="common", created_at=old))
     posts += [post("a", title="own1234 common"), post("b", title="common"), post("c")]
     classified = subreddits.classify_subreddit(frame(spark, POST, posts), POST_CUTOFF)
@@ -141,7 +142,8 @@ def test_weak_evidence_counts_among_thousands_of_subreddits(spark):
 
 def test_without_a_cutoff_the_newest_posts_are_classified(spark, sample_dir):
     posts = len(table_rows(sample_dir, "stored_posts"))
-    assert models.classify_subreddit(spark, sample_dir).count() == pytest.approx(posts / 5, rel=0.05)
+    classified = models.classify_subreddit(spark, sample_dir)
+    assert classified.count() == pytest.approx(posts / 5, rel=0.05)
 
 
 def test_an_author_in_nearly_all_subreddits_gets_the_few_that_are_left(spark):
@@ -253,7 +255,8 @@ def test_discovered_topics_include_the_known_ones(spark, large_sample_dir):
 
 def test_topics_are_fitted_on_every_post_and_word(spark):
     words = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: F.concat_ws("x", "id", n))
-    posts = spark.range(2_000).select("id", F.array_join(words, " ").alias("title"), F.lit("").alias("body"))
+    texts = {"title": F.array_join(words, " "), "body": F.lit("")}
+    posts = spark.range(2_000).withColumns(texts)
     found = vocabulary.discover_topics(posts, topics=1, keywords=10**6, passes=1)
     assert found.where("weight > 0").count() == 40_000
     assert set(column(found, "topic_posts")) == {2_000}

@@ -19,7 +19,7 @@ def tuples(rows) -> list[tuple]:
 
 def test_front_page_churn(spark):
     lists = {1: [10, 11, 12], 4: [12, 10, 13, 14]}
-    ranks = [(cycle, item, rank) for cycle, own in lists.items() for rank, item in enumerate(own, 1)]
+    ranks = [(n, item, rank) for n, own in lists.items() for rank, item in enumerate(own, 1)]
     top_ids = frame(spark, "cycle_id long, item_id long, story_rank int", ranks)
     assert tuples(front_page_churn(top_ids)) == [(4, 1, 4, 2, 1, 1.5)]
 
@@ -36,7 +36,8 @@ def test_refetch_yield(spark):
 def test_dictionary_coverage(spark):
     topics = {"t": ["Rust", "rust", "ai", "the", "two words", "zig"], "recency": ["zig"]}
     files = frame(spark, TOPIC_FILE, [("f", json.dumps(topics))])
-    profiles = frame(spark, PROFILE, [{"top_keywords": k} for k in (["RUST", "rust"], ["rust"], None)])
+    keywords = (["RUST", "rust"], ["rust"], None)
+    profiles = frame(spark, PROFILE, [{"top_keywords": own} for own in keywords])
     assert tuples(dictionary_coverage(files, profiles).drop("file_name")) == [
         ("recency", "zig", 1, 0, "topic_overridden"),
         ("t", "ai", 1, 0, "too_short"),
@@ -73,7 +74,8 @@ def test_partition_health(spark):
         (0, 6, "posts", b"b", value, at(hours=1)),
         (0, 9, "posts", b"a", value[:-1], at(hours=3)),
     ]
-    assert tuples(partition_health(frame(spark, MESSAGE, messages))) == [("posts", 0, 3, 2, 1, 1, 1)]
+    health = partition_health(frame(spark, MESSAGE, messages))
+    assert tuples(health) == [("posts", 0, 3, 2, 1, 1, 1)]
 
 
 def test_the_fetch_report_takes_any_number_of_targets(spark):
