@@ -14,8 +14,8 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +39,20 @@ END = b""
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _RARE_SLOT = SLOTS - 1
+# Updates are averaged in so many blocks, each with a share of the rows of every softmax.
 _UPDATE_BLOCKS = 256
 
 
 class CommonTokens(NamedTuple):
     """The commonest tokens. The last of the `counts` and `slots` stands for all other tokens."""
 
-    tokens: pd.Index
+    tokens: pa.Array
     counts: np.ndarray
     slots: np.ndarray
 
     def find(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place, or -1 if it is not common."""
-        return self.tokens.get_indexer(tokens.to_numpy(zero_copy_only=False))
+        return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
 
 
 class LanguageModel(NamedTuple):
@@ -100,9 +101,9 @@ def _common_tokens(counts: DataFrame, limit: int) -> CommonTokens:
     leaders = counts.orderBy(F.desc("count"), "token").limit(limit).toArrow().sort_by("token")
     frequencies = leaders["count"].to_numpy()
     return CommonTokens(
-        pd.Index(leaders["token"].to_numpy(), dtype=object),
+        leaders["token"].combine_chunks(),
         np.append(frequencies, 0),
-        np.append(_alphabetical_slots(frequencies + 1), _RARE_SLOT),
+        np.append(_alphabetical_slots(frequencies + 1), _RARE_SLOT).astype(np.int16),
     )
 
 
@@ -135,31 +136,32 @@ def _learn_from(
     """Let every task descend from `start` on its own texts, and mix their results."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = start.working_copy(), visits.copy()
+        own, seen = Softmaxes(start.priors, start.weights), visits.copy()
         random = np.random.default_rng(TaskContext.get().partitionId())
         for rows in text_slices(batches):
             distinct, ids, offsets = _tokenize(rows["text"])
             slots = common.slots[common.find(distinct)][ids]
             own.descend(history_features(slots, offsets), slots, seen, rate, random)
         for block in range(_UPDATE_BLOCKS):
-            part = slice(block, None, _UPDATE_BLOCKS)
+            part = np.s_[:, block::_UPDATE_BLOCKS]
             if (new_visits := seen[part] - visits[part]).any():
-                yield _update(block, own.weights[part] - start.weights[part], new_visits)
+                yield _update(block, np.log(own.factors[part]) - start.weights[part], new_visits)
 
     columns = "block long, change binary, visits binary"
     updates = texts.mapInArrow(descend, columns).repartition("block")
     mixed = updates.mapInArrow(_average_updates, columns).collect()
     weights, visited = start.weights.copy(), visits.copy()
     for block, change, new_visits in mixed:
-        weights[block::_UPDATE_BLOCKS] += np.frombuffer(change, np.float16).reshape(-1, FAN_OUT)
-        visited[block::_UPDATE_BLOCKS] += np.frombuffer(new_visits, np.float32)
-    return start._replace(weights=weights), visited
+        part = np.s_[:, block::_UPDATE_BLOCKS]
+        weights[part] += np.frombuffer(change, np.float16).reshape(weights[part].shape)
+        visited[part] += np.frombuffer(new_visits, np.float32).reshape(visited[part].shape)
+    return Softmaxes(start.priors, weights), visited
 
 
 def fit_language_model(
     docs: DataFrame,
     text: str = "text",
-    hash_bits: int = 15,
+    hash_bits: int = 10,
     mixings: int = 3,
     rate: float = 0.7,
     common_tokens: int = 2**17,
@@ -169,7 +171,7 @@ def fit_language_model(
     The texts are dealt into `mixings` shares. On each share in turn, the tasks descend from the
     current weights and a shuffle averages their changes (McDonald, Hall and Mann, 2010). The
     weights therefore depend a little on the partitioning; the counts do not. `hash_bits` and
-    `common_tokens` bound what is broadcast, by default to about 20 MB.
+    `common_tokens` bound what is broadcast, by default to about 13 MB.
 
     A null text is the empty text, which is just the end token. Repeated rows count each time.
     Without rows, every token is "unknown", whose probability is then 1.
@@ -184,7 +186,7 @@ def fit_language_model(
     slot_shares = masses / masses.sum()
 
     softmaxes = Softmaxes.unigram(slot_shares, hash_bits)
-    visits = np.zeros(len(softmaxes.weights))
+    visits = np.zeros(softmaxes.weights.shape[:2])
     # A task sends back a whole table of changes, so it should have read tokens to match.
     worthwhile = math.ceil(2 * total / mixings / softmaxes.weights.size)
     tasks = min(worthwhile, 8 * docs.sparkSession.sparkContext.defaultParallelism)
@@ -211,8 +213,8 @@ def score_texts(
         distinct, ids, offsets = _tokenize(rows["text"])
         places = common.find(distinct)
         slots, counts = common.slots[places], common.counts[places]
-        features = history_features(slots[ids], offsets)
-        predicted = softmaxes.working_copy().log10_probabilities(features, slots[ids])
+        own = slots[ids]
+        predicted = softmaxes.log10_probabilities(history_features(own, offsets), own)
         rare = np.flatnonzero((places < 0)[ids])
         return struct_array(
             n_tokens=np.diff(offsets),

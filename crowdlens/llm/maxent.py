@@ -2,15 +2,17 @@
 
 A token is predicted in two softmax steps: its class, and its slot in that class. The logits of
 either are the log unigram probabilities plus one row of weights for each feature of the history.
-Rows are found by hashing, so the model has the same size for any corpus.
+Rows are found by hashing, so the model has the same size for any corpus. Tokens are taken softmax
+by softmax, which keeps the weights in use within the processor's cache.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from crowdlens.llm.batches import enumerate_lists, mix
+from crowdlens.llm.batches import enumerate_lists, offsets_of
 
 # The number of classes, and of slots in each.
 FAN_OUT = 32
@@ -20,32 +22,34 @@ SLOTS = FAN_OUT**2
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_PER_BATCH = 1024
-_MAX_LOGIT = 40
-_RUNNING_SUM = np.triu(np.ones((FAN_OUT, FAN_OUT), np.float32))
+_HASH_FACTOR = np.uint32(0x9E3779B1)
+_RUNNING_SUM = np.tri(FAN_OUT, dtype=np.float32)
 # A row's steps shrink with the root of its visits, counted from this number.
 _PRIOR_VISITS = 64
+# However often a batch repeats a history, it moves no weight further than this.
+_MAX_MOVE = 0.5
 
 
 def history_features(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash for each feature and token. Before a text's start lies a symbol of its own."""
+    """A hash for each token and feature. Before a text's start lies a symbol of its own."""
     _, places = enumerate_lists(np.diff(offsets))
     earlier = {
-        distance: np.where(places >= distance, np.roll(slots, distance), SLOTS)
+        distance: np.where(places >= distance, np.roll(slots, distance), SLOTS).astype(np.uint32)
         for distance in set().union(*FEATURES)
     }
-    hashes = np.empty((len(FEATURES), len(slots)), np.int64)
-    for number, distances in enumerate(FEATURES):
-        code = number + 1
+    hashes = np.zeros((len(FEATURES), len(slots)), np.uint32)
+    for hashed, distances in zip(hashes, FEATURES):
         for distance in distances:
-            code = code * (SLOTS + 1) + earlier[distance]
-        hashes[number] = mix(code) >> 2
-    return hashes
+            hashed += earlier[distance]
+            hashed *= _HASH_FACTOR
+    return hashes.T.copy()
 
 
-class Softmaxes(NamedTuple):
-    """The fixed `priors`, one row for the classes and one per class, and the learned `weights`.
+@dataclass
+class Softmaxes:
+    """The softmax over the classes and then that of each class: fixed `priors`, learned `weights`.
 
-    Weights are kept and sent in half precision. A task computes on a `working_copy`.
+    Weights are kept and sent in half precision. A task computes with their exponentials.
     """
 
     priors: np.ndarray
@@ -53,35 +57,38 @@ class Softmaxes(NamedTuple):
 
     @classmethod
     def unigram(cls, slot_shares: np.ndarray, hash_bits: int) -> "Softmaxes":
-        """The model that ignores history, with 2 ** `hash_bits` rows for each feature."""
-        shares = np.maximum(slot_shares, 1e-60).reshape(FAN_OUT, FAN_OUT)
+        """The model that ignores history, with 2 ** `hash_bits` rows per softmax and feature."""
+        shares = np.maximum(slot_shares, 1e-20).reshape(FAN_OUT, FAN_OUT)
         classes = shares.sum(axis=1)
-        priors = np.log(np.vstack([classes, shares / classes[:, None]])).astype(np.float32)
-        return cls(priors, np.zeros((len(FEATURES) << hash_bits, FAN_OUT), np.float16))
+        priors = np.vstack([classes, shares / classes[:, None]]).astype(np.float32)
+        return cls(priors, np.zeros((len(priors), len(FEATURES) << hash_bits, FAN_OUT), np.float16))
 
-    def working_copy(self) -> "Softmaxes":
-        return self._replace(weights=self.weights.astype(np.float32))
+    @cached_property
+    def factors(self) -> np.ndarray:
+        return np.exp(self.weights, dtype=np.float32)
 
-    def _steps(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """For each batch and softmax: the tokens, active rows, unscaled odds and true outcomes."""
-        size = len(self.weights) // len(FEATURES)
+    def _batches(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
+        """Batches of (softmax, tokens, active rows, unscaled odds, true outcomes)."""
+        size = self.weights.shape[1] // len(FEATURES)
         regions = size * np.arange(len(FEATURES))[:, None]
-        for first in range(0, len(slots), _TOKENS_PER_BATCH):
-            batch = slice(first, first + _TOKENS_PER_BATCH)
-            classes, members = np.divmod(slots[batch], FAN_OUT)
-            for softmax, outcomes in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = ((features[:, batch] + softmax) & (size - 1)) + regions
-                logits = self.priors.take(softmax, axis=0)
+        classes, members = (part.astype(np.uint8) for part in np.divmod(slots, FAN_OUT))
+        borders = offsets_of(np.bincount(classes))[1:-1]
+        by_class = np.split(np.argsort(classes, kind="stable"), borders)
+        for softmax, everyone in enumerate([np.arange(len(slots)), *by_class]):
+            priors = np.tile(self.priors[softmax], (_TOKENS_PER_BATCH, 1))
+            for first in range(0, len(everyone), _TOKENS_PER_BATCH):
+                tokens = everyone[first : first + _TOKENS_PER_BATCH]
+                rows = (features.take(tokens, axis=0).T.copy() & (size - 1)) + regions
+                odds = priors[: len(tokens)].copy()
                 for own in rows:
-                    logits += self.weights.take(own, axis=0)
-                np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
-                yield batch, rows, np.exp(logits, out=logits), outcomes
+                    odds *= self.factors[softmax].take(own, axis=0)
+                yield softmax, tokens, rows, odds, (members if softmax else classes)[tokens]
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's slot, given its history."""
         probabilities = np.ones(len(slots))
-        for batch, _, odds, outcomes in self._steps(features, slots):
-            probabilities[batch] *= odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
+        for _, tokens, _, odds, outcomes in self._batches(features, slots):
+            probabilities[tokens] *= odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
         return np.log10(probabilities)
 
     def descend(
@@ -92,18 +99,21 @@ class Softmaxes(NamedTuple):
         rate: float,
         random: np.random.Generator,
     ) -> None:
-        """Learn from every token once, in random order, changing `weights` and `visits` in place.
+        """Learn from every token once, in random order, changing `factors` and `visits` in place.
 
         The gradient is the true outcome less the expected one. An outcome drawn from the model
         estimates the latter without bias, so an update touches two cells of a row, not all.
         """
         order = random.permutation(len(slots))
-        cells = self.weights.reshape(-1)
-        for _, rows, odds, outcomes in self._steps(features.take(order, axis=1), slots[order]):
-            running = _RUNNING_SUM.T @ odds.T
+        shuffled = self._batches(features.take(order, axis=0), slots[order])
+        for softmax, _, rows, odds, outcomes in shuffled:
+            running = _RUNNING_SUM @ odds.T
             thresholds = running[-1] * random.random(len(odds), np.float32)
             drawn = (running[:-1] < thresholds).sum(axis=0, dtype=np.uint8)
-            np.add.at(visits, rows.ravel(), 1.0)
-            steps = (rate / np.sqrt(visits[rows.ravel()] + _PRIOR_VISITS)).astype(np.float32)
-            np.add.at(cells, (rows * FAN_OUT + outcomes).ravel(), steps)
-            np.subtract.at(cells, (rows * FAN_OUT + drawn).ravel(), steps)
+            repeats = np.bincount(rows.ravel(), minlength=visits.shape[1]).astype(np.float32)
+            visits[softmax] += repeats
+            caution = np.sqrt(visits[softmax] + _PRIOR_VISITS, dtype=np.float32) / rate
+            growth = (1 + 1 / np.maximum(caution, repeats / _MAX_MOVE)).take(rows.ravel())
+            cells, starts = self.factors[softmax].reshape(-1), rows * FAN_OUT
+            np.multiply.at(cells, (starts + outcomes).ravel(), growth)
+            np.divide.at(cells, (starts + drawn).ravel(), growth)

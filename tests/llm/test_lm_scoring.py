@@ -18,7 +18,7 @@ from tests.llm.odd_corpus import (
 )
 from tests.support import column
 
-SMALL = {"hash_bits": 10, "mixings": 2}
+SMALL = {"hash_bits": 5, "mixings": 2}
 
 
 def tokens(text: str | None) -> list[bytes | None]:
@@ -53,7 +53,8 @@ def test_the_probabilities_of_all_texts_sum_to_one(spark):
 
 def test_a_skip_feature_is_learned_by_several_tasks(spark):
     draw = random.Random(1)
-    lines = [f"open{n % 4} x{draw.randrange(9)} y{draw.randrange(9)} close{n % 4}" for n in range(60_000)]
+    fillers = (f"x{draw.randrange(9)} y{draw.randrange(9)}" for _ in range(60_000))
+    lines = [f"open{n % 4} {filler} close{n % 4}" for n, filler in enumerate(fillers)]
     model = fit_language_model(documents(spark, lines).repartition(3), **SMALL)
     scored = score_texts(documents(spark, ["open1 x2 y3 close1", "open1 x2 y3 close2"]), model)
     right, wrong = scored.orderBy("doc_id").collect()
