@@ -81,7 +81,11 @@ def text_slices(batches: Iterator, limit: int = SLICE_BYTES) -> Iterator[pa.Reco
 
 
 def per_text(
-    work: Callable[[pa.RecordBatch], pa.Array], result: str, text: ColumnOrName, **others: Column
+    work: Callable[[pa.RecordBatch], pa.Array],
+    result: str,
+    text: ColumnOrName,
+    slice_bytes: int = SLICE_BYTES,
+    **others: Column,
 ) -> Column:
     """A column of type `result`, which `work` computes from slices of `text` and the `others`.
 
@@ -89,7 +93,7 @@ def per_text(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(work, text_slices(map(pa.RecordBatch.from_struct_array, batches)))
+        return map(work, text_slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes))
 
     # The result is reproducible. The flag stops Catalyst from copying the call into filters.
     function = F.arrow_udf(apply, result).asNondeterministic()

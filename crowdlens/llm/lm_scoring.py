@@ -39,6 +39,10 @@ END = b""
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _RARE_SLOT = SLOTS - 1
+# A longer token never counts as common, which bounds the bytes that tasks are sent.
+_MAX_COMMON_BYTES = 64
+# Every slice passes once over the common tokens and all weights, so slices should not be small.
+_SLICE_BYTES = 2**22
 # Updates are averaged in so many blocks, each with a share of the rows of every softmax.
 _UPDATE_BLOCKS = 256
 
@@ -75,7 +79,7 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in text_slices(batches, _SLICE_BYTES):
         distinct, ids, _ = _tokenize(rows["text"])
         yield pa.record_batch({"token": distinct, "count": np.bincount(ids)})
 
@@ -98,7 +102,8 @@ def _alphabetical_slots(masses: np.ndarray) -> np.ndarray:
 
 
 def _common_tokens(counts: DataFrame, limit: int) -> CommonTokens:
-    leaders = counts.orderBy(F.desc("count"), "token").limit(limit).toArrow().sort_by("token")
+    short = counts.where(F.length("token") <= _MAX_COMMON_BYTES)
+    leaders = short.orderBy(F.desc("count"), "token").limit(limit).toArrow().sort_by("token")
     frequencies = leaders["count"].to_numpy()
     return CommonTokens(
         leaders["token"].combine_chunks(),
@@ -138,7 +143,7 @@ def _learn_from(
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = Softmaxes(start.priors, start.weights), visits.copy()
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             distinct, ids, offsets = _tokenize(rows["text"])
             slots = common.slots[common.find(distinct)][ids]
             own.descend(history_features(slots, offsets), slots, seen, rate, random)
@@ -224,7 +229,8 @@ def score_texts(
         )
 
     result = "struct<n_tokens: long, log_counts: double, gain: double, rare: array<binary>>"
-    scored = docs.select(F.struct(*keys).alias("keys"), per_text(score, result, text).alias("own"))
+    sums = per_text(score, result, text, slice_bytes=_SLICE_BYTES)
+    scored = docs.select(F.struct(*keys).alias("keys"), sums.alias("own"))
     # Once written, the row numbers stay the same whichever task is retried.
     scored = materialize_as_table(
         scored.select("keys", "own.*", F.monotonically_increasing_id().alias("row"))

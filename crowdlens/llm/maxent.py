@@ -22,7 +22,7 @@ SLOTS = FAN_OUT**2
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_PER_BATCH = 1024
-_HASH_FACTOR = np.uint32(0x9E3779B1)
+_HASH_FACTOR = np.uint16(0x79B1)
 _RUNNING_SUM = np.tri(FAN_OUT, dtype=np.float32)
 # A row's steps shrink with the root of its visits, counted from this number.
 _PRIOR_VISITS = 64
@@ -31,13 +31,13 @@ _MAX_MOVE = 0.5
 
 
 def history_features(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash for each token and feature. Before a text's start lies a symbol of its own."""
+    """A 16-bit hash for each token and feature. Before a text lies a symbol of its own."""
     _, places = enumerate_lists(np.diff(offsets))
     earlier = {
-        distance: np.where(places >= distance, np.roll(slots, distance), SLOTS).astype(np.uint32)
+        distance: np.where(places >= distance, np.roll(slots, distance), SLOTS).astype(np.uint16)
         for distance in set().union(*FEATURES)
     }
-    hashes = np.zeros((len(FEATURES), len(slots)), np.uint32)
+    hashes = np.zeros((len(FEATURES), len(slots)), np.uint16)
     for hashed, distances in zip(hashes, FEATURES):
         for distance in distances:
             hashed += earlier[distance]
