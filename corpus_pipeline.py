@@ -42,17 +42,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one document with the least id of each class of near duplicates."""
+    """Keep the one document with the least id of each class of near duplicates.
+
+    Null and blank texts form one class, a null id loses to any other, and of repeats one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold neither ten words in a row of an item nor a whole short one."""
+    """Keep the documents that hold neither ten words in a row of an item nor a whole short one.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into sampled piece ids; a null or empty text into none."""
+    """Turn every row into sampled piece ids; a null or empty text into none.
+
+    Repeated rows get equal pieces, and all columns but `doc_id` are left behind.
+    """
     encoded = with_pieces(docs, load_vocabulary())
     return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
 
