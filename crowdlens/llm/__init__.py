@@ -2,6 +2,8 @@
 
 Nothing else in the library depends on this package. `queries` applies each operator to the tables
 of an input folder.
+
+Every operator reads whole texts of any length, and gives no rows for a table without rows.
 """
 
 import sys
