@@ -78,6 +78,9 @@ def text_slices(batches: Iterator, limit: int = SLICE_BYTES) -> Iterator[pa.Reco
     for batch in batches:
         sizes = np.diff(flat_bytes(batch["text"])[1])
         yield from (batch[rows] for rows in bounded_slices(sizes, limit))
+    # Spark keeps idle workers alive, and they would hold on to their peak memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(
