@@ -184,10 +184,12 @@ def drop_near_duplicates(
     The least key stays; a null key only if its class has no other. A tie between different texts
     goes by their hashes, and of repeated rows one stays.
     """
-    rows = docs.select(identity(key, text).alias("id"), F.struct("*").alias("row"))
     texts = docs.select(identity(key, text).alias("id"), F.col(text).alias("text"))
     classes = near_duplicate_classes(texts, "id", "text", shingle_words, max_distance)
     leaders = classes.select(F.col("component_id").alias("id")).distinct()
+    # With exactly the leaders' type, the window and the join share one shuffle of the rows.
+    own_id = identity(key, text).cast(leaders.schema["id"].dataType)
+    rows = docs.select(own_id.alias("id"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     unrepeated = rows.withColumn("copy", copy).where(F.col("copy") == 1)
     return unrepeated.join(leaders, "id", "semi").select("row.*")
