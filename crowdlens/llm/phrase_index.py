@@ -50,15 +50,17 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             "keys": rows["key"],
         }
         columns = {name: list_array(values, [0, len(values)]) for name, values in lists.items()}
-        yield pa.record_batch({"positions": [postings.astype("<u4").tobytes()], **columns})
+        planes = postings.astype("<u4").view(np.uint8).reshape(-1, 4).T
+        yield pa.record_batch({"positions": [planes.tobytes()], **columns})
 
 
 def build_index(docs: DataFrame, key: ColumnOrName = "doc_id", text: str = "text") -> DataFrame:
     """Index every word of every text, store the index in the shared folder, and return it.
 
     A `segment` lists its documents' `keys` and `lengths` in words, its `terms` with their
-    `frequencies`, and their `positions`, term by term, as little-endian 32-bit numbers. It is a
-    plain table: write it elsewhere to search it again for later benchmarks.
+    `frequencies`, and their `positions`, term by term. These are 32-bit numbers stored as four
+    planes of bytes, lowest first, of which the upper ones compress well. The index is a plain
+    table: write it elsewhere to search it again for later benchmarks.
 
     Every row is a document of its own, whatever its key. A null text has no words.
     """
@@ -100,7 +102,8 @@ class _Segment:
         self.document_starts = offsets_of(row["lengths"].flatten().to_numpy())
         self.frequencies = row["frequencies"].flatten().to_numpy()
         self.list_starts = offsets_of(self.frequencies)
-        self.positions = np.frombuffer(row["positions"][0].as_buffer(), "<u4")
+        planes = np.frombuffer(row["positions"][0].as_buffer(), np.uint8).reshape(4, -1)
+        self.positions = np.stack(planes, axis=1).view("<u4").ravel()
         owners = np.repeat(np.arange(len(self.terms)), self.frequencies)
         self.postings = np.append(owners << 32 | self.positions, np.iinfo(np.int64).max)
 
