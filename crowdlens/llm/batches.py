@@ -104,7 +104,7 @@ def per_text(
     return function(F.struct(utf8(text).alias("text"), *named))
 
 
-def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
     """The words between `separators`, with A-Z in lower case, and each text's offsets into them."""
     data, offsets = flat_bytes(texts)
     table = bytes.maketrans(separators, b" " * len(separators)).lower()
@@ -115,7 +115,7 @@ def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.DictionaryArray,
     begins = inside & follows_gap[:-1]
     letters = data[inside]
     words = binary_array(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
-    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), offsets)
+    return words, np.searchsorted(np.flatnonzero(begins), offsets)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import or_zero
 from crowdlens.llm.batches import (
+    binary_array,
+    flat_bytes,
     list_array,
     per_text,
     split_words,
@@ -34,9 +36,6 @@ from crowdlens.llm.maxent import FAN_OUT, SLOTS, Softmaxes, history_features
 from crowdlens.operators.skew import join_lookup
 from crowdlens.session import materialize_as_table
 
-# No word is empty, so the end token cannot be mistaken for one.
-END = b""
-
 _WHITE_SPACE = b" \t\n\v\f\r"
 _RARE_SLOT = SLOTS - 1
 # A longer token never counts as common, which bounds the bytes that tasks are sent.
@@ -70,18 +69,18 @@ class LanguageModel(NamedTuple):
     softmaxes: Softmaxes
 
 
-def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, all tokens as indexes into them, and each text's offsets."""
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All tokens and each text's offsets into them. The end token is empty, which no word is."""
     words, offsets = split_words(texts, _WHITE_SPACE)
-    distinct = pa.concat_arrays([words.dictionary, pa.array([END])])
-    ids = np.insert(words.indices.to_numpy(), offsets[1:], len(distinct) - 1)
-    return distinct, ids, offsets + np.arange(len(offsets))
+    letters, borders = flat_bytes(words)
+    tokens = binary_array(letters, np.insert(borders, offsets[1:], borders[offsets[1:]]))
+    return tokens, offsets + np.arange(len(offsets))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _SLICE_BYTES):
-        distinct, ids, _ = _tokenize(rows["text"])
-        yield pa.record_batch({"token": distinct, "count": np.bincount(ids)})
+        tokens, _ = _tokenize(rows["text"])
+        yield pa.record_batch(tokens.value_counts().flatten(), ["token", "count"])
 
 
 def _alphabetical_slots(masses: np.ndarray) -> np.ndarray:
@@ -144,13 +143,13 @@ def _learn_from(
         own, seen = Softmaxes(start.priors, start.weights), visits.copy()
         random = np.random.default_rng(TaskContext.get().partitionId())
         for rows in text_slices(batches, _SLICE_BYTES):
-            distinct, ids, offsets = _tokenize(rows["text"])
-            slots = common.slots[common.find(distinct)][ids]
+            tokens, offsets = _tokenize(rows["text"])
+            slots = common.slots.take(common.find(tokens))
             own.descend(history_features(slots, offsets), slots, seen, rate, random)
         for block in range(_UPDATE_BLOCKS):
             part = np.s_[:, block::_UPDATE_BLOCKS]
             if (new_visits := seen[part] - visits[part]).any():
-                yield _update(block, np.log(own.factors[part]) - start.weights[part], new_visits)
+                yield _update(block, own.change(part), new_visits)
 
     columns = "block long, change binary, visits binary"
     updates = texts.mapInArrow(descend, columns).repartition("block")
@@ -215,17 +214,15 @@ def score_texts(
     common, softmaxes, slot_shares = model.common, model.softmaxes, model.slot_shares
 
     def score(rows: pa.RecordBatch) -> pa.Array:
-        distinct, ids, offsets = _tokenize(rows["text"])
-        places = common.find(distinct)
-        slots, counts = common.slots[places], common.counts[places]
-        own = slots[ids]
-        predicted = softmaxes.log10_probabilities(history_features(own, offsets), own)
-        rare = np.flatnonzero((places < 0)[ids])
+        tokens, offsets = _tokenize(rows["text"])
+        places = common.find(tokens)
+        slots, rare = common.slots.take(places), np.flatnonzero(places < 0)
+        predicted = softmaxes.log10_probabilities(history_features(slots, offsets), slots)
         return struct_array(
             n_tokens=np.diff(offsets),
-            log_counts=sum_lists(np.log10(counts + 1)[ids], offsets),
-            gain=sum_lists(predicted - np.log10(slot_shares[slots])[ids], offsets),
-            rare=list_array(distinct.take(ids[rare]), np.searchsorted(rare, offsets)),
+            log_counts=sum_lists(np.log10(common.counts + 1).take(places), offsets),
+            gain=sum_lists(predicted - np.log10(slot_shares[common.slots]).take(places), offsets),
+            rare=list_array(tokens.take(rare), np.searchsorted(rare, offsets)),
         )
 
     result = "struct<n_tokens: long, log_counts: double, gain: double, rare: array<binary>>"

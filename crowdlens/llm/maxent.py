@@ -21,9 +21,12 @@ SLOTS = FAN_OUT**2
 # How far back each feature looks: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_TOKENS_PER_BATCH = 1024
+_TOKENS_PER_BATCH = 2048
 _HASH_FACTOR = np.uint16(0x79B1)
-_RUNNING_SUM = np.tri(FAN_OUT, dtype=np.float32)
+# An outcome is drawn in two steps: a run of so many outcomes, and then one of those.
+_RUN = 8
+_RUN_BORDERS = np.tri(FAN_OUT, dtype=np.float32)[_RUN - 1 :: _RUN].copy()
+_RUNNING_SUM = np.tri(_RUN, dtype=np.float32)
 # A row's steps shrink with the root of its visits, counted from this number.
 _PRIOR_VISITS = 64
 # However often a batch repeats a history, it moves no weight further than this.
@@ -45,11 +48,25 @@ def history_features(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hashes.T.copy()
 
 
+def draw_outcomes(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each row, one of its `FAN_OUT` columns, drawn in proportion to the row's odds."""
+
+    def pick(running: np.ndarray) -> np.ndarray:
+        thresholds = running[-1] * random.random(len(odds), np.float32)
+        return (running[:-1] < thresholds).sum(axis=0, dtype=np.uint8)
+
+    runs = pick(_RUN_BORDERS @ odds.T)
+    by_run = odds.reshape(-1, _RUN)
+    chosen = by_run.take(np.arange(0, len(by_run), len(_RUN_BORDERS)) + runs, axis=0)
+    return runs * _RUN + pick(_RUNNING_SUM @ chosen.T)
+
+
 @dataclass
 class Softmaxes:
     """The softmax over the classes and then that of each class: fixed `priors`, learned `weights`.
 
-    Weights are kept and sent in half precision. A task computes with their exponentials.
+    Weights are kept and sent in half precision. A task computes with their exponentials, the
+    `factors`, and multiplies the priors into those of the first feature once and for all.
     """
 
     priors: np.ndarray
@@ -63,25 +80,44 @@ class Softmaxes:
         priors = np.vstack([classes, shares / classes[:, None]]).astype(np.float32)
         return cls(priors, np.zeros((len(priors), len(FEATURES) << hash_bits, FAN_OUT), np.float16))
 
+    @property
+    def _rows_per_feature(self) -> int:
+        return self.weights.shape[1] // len(FEATURES)
+
     @cached_property
     def factors(self) -> np.ndarray:
-        return np.exp(self.weights, dtype=np.float32)
+        factors = np.exp(self.weights, dtype=np.float32)
+        factors[:, : self._rows_per_feature] *= self.priors[:, None]
+        return factors
+
+    def change(self, part: tuple[slice, slice]) -> np.ndarray:
+        """How far `descend` has moved the weights of some softmaxes and rows."""
+        softmaxes, rows = part
+        with_priors = np.arange(self.weights.shape[1])[rows, None] < self._rows_per_feature
+        priors = np.where(with_priors, self.priors[softmaxes, None], 1)
+        return np.log(self.factors[part] / priors) - self.weights[part]
 
     def _batches(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """Batches of (softmax, tokens, active rows, unscaled odds, true outcomes)."""
-        size = self.weights.shape[1] // len(FEATURES)
+        """Batches of (softmax, tokens, active rows, unscaled odds, true outcomes).
+
+        Each batch overwrites the odds of the one before.
+        """
+        size = self._rows_per_feature
         regions = size * np.arange(len(FEATURES))[:, None]
         classes, members = (part.astype(np.uint8) for part in np.divmod(slots, FAN_OUT))
         borders = offsets_of(np.bincount(classes))[1:-1]
         by_class = np.split(np.argsort(classes, kind="stable"), borders)
+        buffers = np.empty((2, _TOKENS_PER_BATCH, FAN_OUT), np.float32)
         for softmax, everyone in enumerate([np.arange(len(slots)), *by_class]):
-            priors = np.tile(self.priors[softmax], (_TOKENS_PER_BATCH, 1))
+            factors = self.factors[softmax]
             for first in range(0, len(everyone), _TOKENS_PER_BATCH):
                 tokens = everyone[first : first + _TOKENS_PER_BATCH]
                 rows = (features.take(tokens, axis=0).T.copy() & (size - 1)) + regions
-                odds = priors[: len(tokens)].copy()
-                for own in rows:
-                    odds *= self.factors[softmax].take(own, axis=0)
+                odds, spare = buffers[:, : len(tokens)]
+                # No row is out of range, but only this mode writes straight into the buffer.
+                factors.take(rows[0], axis=0, out=odds, mode="clip")
+                for own in rows[1:]:
+                    odds *= factors.take(own, axis=0, out=spare, mode="clip")
                 yield softmax, tokens, rows, odds, (members if softmax else classes)[tokens]
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -107,9 +143,7 @@ class Softmaxes:
         order = random.permutation(len(slots))
         shuffled = self._batches(features.take(order, axis=0), slots[order])
         for softmax, _, rows, odds, outcomes in shuffled:
-            running = _RUNNING_SUM @ odds.T
-            thresholds = running[-1] * random.random(len(odds), np.float32)
-            drawn = (running[:-1] < thresholds).sum(axis=0, dtype=np.uint8)
+            drawn = draw_outcomes(odds, random)
             repeats = np.bincount(rows.ravel(), minlength=visits.shape[1]).astype(np.float32)
             visits[softmax] += repeats
             caution = np.sqrt(visits[softmax] + _PRIOR_VISITS, dtype=np.float32) / rate

@@ -38,9 +38,14 @@ _SEGMENT_BYTES = 2**20
 _CANDIDATES_PER_BLOCK = 2**18
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    words, offsets = split_words(texts, _SEPARATORS)
+    return words.dictionary_encode(), offsets
+
+
 def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _SEGMENT_BYTES):
-        words, offsets = split_words(rows["text"], _SEPARATORS)
+        words, offsets = _words(rows["text"])
         terms = words.indices.to_numpy().astype(np.int64)
         postings = np.sort(terms << 32 | np.arange(len(terms)))
         lists = {
@@ -85,7 +90,7 @@ class _Phrases:
     """
 
     def __init__(self, items: pa.Table, window: int):
-        words, offsets = split_words(items["text"].combine_chunks(), _SEPARATORS)
+        words, offsets = _words(items["text"].combine_chunks())
         sizes = np.diff(offsets)
         self.terms, self.item_ids = words.dictionary, items["item_id"].combine_chunks()
         self.items, starts = enumerate_lists(np.maximum(sizes - window + 1, sizes > 0))

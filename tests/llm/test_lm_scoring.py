@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from crowdlens.llm.lm_scoring import fit_language_model, score_texts
+from crowdlens.llm.maxent import FAN_OUT, SLOTS, Softmaxes, draw_outcomes, history_features
 from crowdlens.llm.queries import language_model_scores
 from tests.llm.odd_corpus import (
     LONG_TEXT,
@@ -51,6 +53,29 @@ def test_the_probabilities_of_all_texts_sum_to_one(spark):
     assert 0.99 < total < 1 + 1e-6
 
 
+def test_outcomes_are_drawn_in_proportion_to_their_odds():
+    odds = np.arange(FAN_OUT, dtype=np.float32) % 5
+    odds[8:16] = 0
+    drawn = draw_outcomes(np.tile(odds, (200_000, 1)), np.random.default_rng(0))
+    shares = np.bincount(drawn, minlength=FAN_OUT) / len(drawn)
+    assert shares == pytest.approx(odds / odds.sum(), abs=0.002)
+    assert not shares[odds == 0].any()
+
+
+def test_the_reported_change_rebuilds_what_a_task_learned():
+    draw = np.random.default_rng(0)
+    slots = draw.integers(0, SLOTS, 5_000)
+    features = history_features(slots, np.array([0, len(slots)]))
+    learner = Softmaxes.unigram(draw.dirichlet(np.ones(SLOTS)), hash_bits=4)
+    learner.descend(features, slots, np.zeros(learner.weights.shape[:2]), 0.7, draw)
+    weights = np.zeros(learner.weights.shape)
+    for first in range(3):
+        weights[:, first::3] = learner.change(np.s_[:, first::3])
+    rebuilt = Softmaxes(learner.priors, weights).log10_probabilities(features, slots)
+    assert abs(weights).max() > 0.1
+    assert rebuilt == pytest.approx(learner.log10_probabilities(features, slots), abs=1e-5)
+
+
 def test_a_skip_feature_is_learned_by_several_tasks(spark):
     draw = random.Random(1)
     fillers = (f"x{draw.randrange(9)} y{draw.randrange(9)}" for _ in range(60_000))
