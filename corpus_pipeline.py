@@ -6,6 +6,8 @@ some of the rows of `docs`, unchanged and with all their columns, whatever these
 empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.llm.corpus import read_table
@@ -15,7 +17,8 @@ from crowdlens.llm.lattice import load_vocabulary
 from crowdlens.llm.piece_encoding import with_pieces
 from crowdlens.llm.quality import fit_quality_model, quality_score
 from crowdlens.llm.simhash import drop_near_duplicates
-from crowdlens.session import materialize_as_table
+from crowdlens.llm.stages import run_stages
+from crowdlens.session import build_session, materialize_as_table
 
 MIN_LANGUAGE_SCORE = 0.5
 MIN_QUALITY_SCORE = 0.5
@@ -81,3 +84,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job that can be restarted, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    for name, rows_in, rows_out, path in run_stages(spark, STAGES, options.corpus, options.output):
+        print(f"{name}: kept {rows_out} of {rows_in} in {path}")
+
+
+if __name__ == "__main__":
+    main()
