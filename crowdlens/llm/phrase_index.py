@@ -35,6 +35,7 @@ WINDOW_WORDS = 10
 
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _SEGMENT_BYTES = 2**20
+_WINDOWS_PER_BLOCK = 2**15
 _CANDIDATES_PER_BLOCK = 2**18
 
 
@@ -84,19 +85,34 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 class _Phrases:
-    """The windows of some items, as rows of indexes into `terms`.
-
-    A short item's one window is filled up by repeating its last word, at that word's offset.
-    """
+    """Some items, whose words take four bytes each. Windows are cut only where they may match."""
 
     def __init__(self, items: pa.Table, window: int):
-        words, offsets = _words(items["text"].combine_chunks())
-        sizes = np.diff(offsets)
-        self.terms, self.item_ids = words.dictionary, items["item_id"].combine_chunks()
-        self.items, starts = enumerate_lists(np.maximum(sizes - window + 1, sizes > 0))
-        self.lengths = np.minimum(sizes, window)[self.items]
-        reach = np.minimum(np.arange(window), self.lengths[:, None] - 1)
-        self.windows = words.indices.to_numpy()[(offsets[self.items] + starts)[:, None] + reach]
+        self.words, self.offsets = _words(items["text"].combine_chunks())
+        self.item_ids, self.window = items["item_id"].combine_chunks(), window
+
+    def _starts(self, known: np.ndarray) -> np.ndarray:
+        """Where the windows start whose words are all `known`."""
+        missed, sizes = offsets_of(~known), np.diff(self.offsets)
+        unbroken = np.flatnonzero(missed[self.window :] == missed[: -self.window])
+        item_ends = self.offsets[np.searchsorted(self.offsets, unbroken, "right")]
+        short = (sizes > 0) & (sizes < self.window) & (np.diff(missed[self.offsets]) == 0)
+        return np.append(unbroken[unbroken + self.window <= item_ends], self.offsets[:-1][short])
+
+    def windows_among(self, terms: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """The windows made only of `terms`, in blocks of (items, lengths, rows of term indexes).
+
+        A short item's one window is filled up by repeating its last word.
+        """
+        indexes = pc.index_in(self.words.dictionary, terms).fill_null(-1)
+        words, sizes = indexes.take(self.words.indices).to_numpy(), np.diff(self.offsets)
+        starts = self._starts(words >= 0)
+        for first in range(0, len(starts), _WINDOWS_PER_BLOCK):
+            block = starts[first : first + _WINDOWS_PER_BLOCK]
+            items = np.searchsorted(self.offsets, block, "right") - 1
+            lengths = np.minimum(sizes[items], self.window)
+            reach = np.minimum(np.arange(self.window), lengths[:, None] - 1)
+            yield items, lengths, words[block[:, None] + reach]
 
 
 class _Segment:
@@ -119,11 +135,14 @@ class _Segment:
 
     def search(self, phrases: _Phrases, slop: int) -> Iterator[np.ndarray]:
         """Blocks of matches as the rows (item, document, start, end), in segment positions."""
-        own_ids = pc.index_in(phrases.terms, self.terms).fill_null(-1).to_numpy()[phrases.windows]
-        present = np.flatnonzero((own_ids >= 0).all(axis=1))
-        order = np.argsort(self.frequencies[own_ids[present]], axis=1, kind="stable")
-        terms = np.take_along_axis(own_ids[present], order, axis=1).astype(np.int64)
-        lengths = phrases.lengths[present]
+        for items, lengths, words in phrases.windows_among(self.terms):
+            yield from self._intersect(items, lengths, words, slop)
+
+    def _intersect(
+        self, items: np.ndarray, lengths: np.ndarray, words: np.ndarray, slop: int
+    ) -> Iterator[np.ndarray]:
+        order = np.argsort(self.frequencies[words], axis=1, kind="stable")
+        terms = np.take_along_axis(words, order, axis=1).astype(np.int64)
         offsets = np.minimum(order, lengths[:, None] - 1)
         leeway = np.where(offsets > 0, slop, 0)
         shifts = 2 * leeway[:, 0] + 1
@@ -144,7 +163,7 @@ class _Segment:
                 )
                 windows, documents, starts = windows[found], documents[found], starts[found]
             ends = np.minimum(starts + lengths[windows], self.document_starts[documents + 1])
-            yield np.stack([phrases.items[present[windows]], documents, starts, ends])
+            yield np.stack([items[windows], documents, starts, ends])
 
 
 def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
@@ -188,7 +207,7 @@ def find_passages(
     items: DataFrame,
     window: int = WINDOW_WORDS,
     slop: int = 0,
-    block_bytes: int = 2**21,
+    block_bytes: int = 2**24,
 ) -> DataFrame:
     """The spans of indexed documents in which windows of the items (`item_id`, `text`) occur.
 

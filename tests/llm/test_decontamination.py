@@ -40,9 +40,10 @@ def scanned(text: str | None, items: list[tuple], window: int, slop: int) -> tup
     return len(own), len(hit), sorted(found), bool(hit)
 
 
-@pytest.mark.parametrize(("window", "slop"), [(4, 0), (10, 0), (6, 1)])
+@pytest.mark.parametrize(("window", "slop"), [(1, 0), (4, 0), (10, 0), (6, 1)])
 def test_matches_equal_a_scan_of_every_position(spark, monkeypatch, window, slop):
     monkeypatch.setattr("crowdlens.llm.phrase_index._SEGMENT_BYTES", 500)
+    monkeypatch.setattr("crowdlens.llm.phrase_index._WINDOWS_PER_BLOCK", 50)
     monkeypatch.setattr("crowdlens.llm.phrase_index._CANDIDATES_PER_BLOCK", 100)
     draw = random.Random(window)
     made = [" ".join(draw.choices("abcD", k=draw.randrange(40))) for _ in range(80)]
@@ -65,6 +66,12 @@ def test_a_stored_index_gives_spans_for_items_in_any_blocks(spark, tmp_path):
     assert found == [(2, 1, 1, 5), (2, 1, 6, 9), (3, 2, 400_000, 400_003)]
 
 
+def test_no_window_reaches_from_one_item_into_the_next(spark):
+    items = frame(spark, ITEMS, [(1, "a b c"), (2, ""), (3, "d e f")])
+    docs = documents(spark, ["b c d e", "e f a b", "c a b c d"]).coalesce(1)
+    assert column(contamination(docs, items, window=3).orderBy("doc_id"), "n_hit") == [0, 0, 3]
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     clean = [(1, "harmless"), (1, "harmless"), (None, "also fine"), (2, None)]
     rows = [*clean, (1, "the secret answer"), (None, "A secret answer!")]
