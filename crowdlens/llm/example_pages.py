@@ -14,10 +14,16 @@ _PARTS = {
     "notice": ('div role="dialog"', 'div class="cookie-notice"'),
     "advert": ('div class="ad"', 'div class="sponsored"'),
     "article": ("article", 'div class="post"'),
+    "main": ("main", 'div id="content"'),
+    "title": ("header", 'div class="title"'),
+    "body": ("section", 'div class="entry-content"'),
+    "box": ("section", "div"),
+    "teaser": ("article", 'div class="related"'),
     "sidebar": ("aside", 'div id="sidebar"'),
     "comments": ('section id="comments"', 'div class="comments"'),
     "footer": ("footer", 'div class="footer"'),
 }
+_ARTICLE_PARTS = {"article", "main", "title", "body"}
 _BARE = 2
 
 
@@ -30,33 +36,43 @@ class _Page:
         return " ".join(f"w{next(self.serial)}" for _ in range(self.draw.randint(least, most)))
 
     def chatter(self, least: int, most: int) -> str:
-        """Text outside the article. Where the markup tells it apart, it may be of any length."""
-        is_long = self.style != _BARE and self.draw.random() < 0.3
+        """Text outside the article, which is at times longer than the article."""
+        is_long = self.draw.random() < (0.1 if self.style == _BARE else 0.3)
         return self.words(least, 6 * most if is_long else most)
 
     def some(self, least: int, most: int, make) -> str:
         return "".join(make() for _ in range(self.draw.randint(least, most)))
 
+    def one_of(self, makers: dict) -> str:
+        """The result of one of the functions, drawn by their weights."""
+        return self.draw.choices(list(makers), list(makers.values()))[0]()
+
     def part(self, name: str, inner: str, chance: float = 1) -> str:
         """Even a page with telling markup leaves some of its furniture unnamed."""
-        bare = self.style == _BARE or (name != "article" and self.draw.random() < 0.2)
+        bare = self.style == _BARE or (name not in _ARTICLE_PARTS and self.draw.random() < 0.2)
         opening = "div" if bare else _PARTS[name][self.style]
         return f"<{opening}>{inner}</{opening.split()[0]}>" if self.draw.random() < chance else ""
 
+    def perhaps_in(self, name: str, inner: str, chance: float) -> str:
+        return self.part(name, inner, chance) or inner
+
     def links(self, most_words: int) -> str:
         items = self.some(3, 7, lambda: f'<li><a href="/">{self.words(1, most_words)}</a></li>')
         return f"<ul>{items}</ul>"
 
     def main(self, tag: str, least: int, most: int, linked: int = 0) -> str:
-        plain, link = self.words(least, most), self.words(0, linked)
+        plain = self.words(least, most)
+        link = self.words(not plain, linked)
         self.main_blocks.append(f"{plain} {link}".strip())
         return f'<{tag}>{plain} <a href="/">{link}</a></{tag}>'
 
     def passage(self) -> str:
         makers = {
             lambda: self.main("p", 20, 150): 8,
+            lambda: self.main("p", 150, 500): 1,
             lambda: self.main("p", 5, 60, linked=6): 3,
             lambda: self.main("p", 1, 15): 4,
+            lambda: self.main("p", 0, 3, linked=8): 1,
             lambda: self.main("h2", 1, 8) + self.main("p", 10, 90): 2,
             lambda: self.main("blockquote", 5, 40): 1,
             lambda: f"<ul>{self.some(2, 4, lambda: self.main('li', 1, 12))}</ul>": 1,
@@ -65,27 +81,51 @@ class _Page:
             lambda: f'<div class="ad">{self.chatter(3, 30)}</div>': 1,
             lambda: self.links(8): 0.7,
         }
-        return self.draw.choices(list(makers), list(makers.values()))[0]()
+        return self.one_of(makers)
 
     def comment(self) -> str:
-        return f'<div><a href="/">{self.words(1, 2)}</a><p>{self.chatter(3, 50)}</p></div>'
+        text = f"<p>{self.chatter(3, 50)}</p>"
+        signed = f'<div><a href="/">{self.words(1, 2)}</a>{text}</div>'
+        return self.draw.choice([text, signed, f"<div><b>{self.words(1, 2)}</b>{text}</div>"])
+
+    def teaser(self) -> str:
+        heading = f'<h3><a href="/">{self.words(3, 8)}</a></h3>'
+        return self.part("teaser", f"{heading}<p>{self.words(8, 30)}</p>", 0.3)
+
+    def article(self) -> str:
+        """Mostly a headline, and then passages that lie beside it or in divisions of their own."""
+        headlines = {
+            lambda: self.main("h1", 1, 14): 15,
+            lambda: self.main("h2", 1, 14): 3,
+            lambda: self.main("h1", 0, 0, linked=12): 2,
+            lambda: "": 1,
+        }
+        headline = self.perhaps_in("title", self.one_of(headlines), 0.3)
+        passages, divided = self.draw.choice([0, 2, 6]), self.draw.random() < 0.4
+        lead = self.main(self.draw.choice(["p", "p", "div"]), 1, 12 + 20 * passages)
+        lead += self.some(0, passages, self.passage)
+        rest = self.some(0, passages, self.passage)
+        body = self.perhaps_in("body", lead, divided) + self.perhaps_in("body", rest, divided)
+        return self.part(self.draw.choice(["article", "article", "main", "box"]), headline + body)
 
     def html(self) -> str:
-        passages = self.draw.choice([0, 4, 12])
-        article = self.main("h1", 1, 14) + self.main("p", 1, 12 + 10 * passages)
-        article += self.some(0, passages, self.passage)
+        if self.draw.random() < 0.05:
+            return self.some(1, 2, lambda: self.main("div", 1, 20))
+        article = self.article()
+        thread = self.some(1, 4, self.comment)
+        comments = self.part(self.draw.choice(["comments", "box"]), thread, 0.5)
         sidebar = f"<h3>{self.words(1, 3)}</h3><p>{self.chatter(0, 35)}</p>{self.links(7)}"
         footer = f'{self.chatter(3, 30)} <a href="/">{self.words(0, 3)}</a>'
         if self.draw.random() < 0.1:
-            return self.part("article", article)
+            return article
         return "".join(
             [
                 self.part("notice", f'{self.words(8, 35)} <a href="/">{self.words(0, 2)}</a>', 0.4),
                 self.part("header", f"<h2>{self.words(1, 3)}</h2><p>{self.words(2, 9)}</p>", 0.6),
                 self.part("menu", self.links(2), 0.7),
                 self.part("advert", self.chatter(3, 25), 0.6),
-                self.part("article", article),
-                self.part("comments", self.some(1, 4, self.comment), 0.5),
+                self.perhaps_in("main", article + comments, 0.3),
+                self.some(0, 3, self.teaser),
                 self.some(0, 1, lambda: f"<form><p>{self.chatter(2, 25)}</p><input></form>"),
                 self.part("sidebar", sidebar, 0.6),
                 self.part("footer", footer, 0.7),
@@ -93,6 +133,6 @@ class _Page:
         )
 
 
-def example_pages(pages: int = 300) -> list[tuple[str, str]]:
+def example_pages(pages: int = 600) -> list[tuple[str, str]]:
     """Rows of (html, main text), the same on every call."""
     return [(page.html(), "\n".join(page.main_blocks)) for page in map(_Page, range(pages))]

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,9 +17,13 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
+    "is_paragraph",
     "in_furniture",
     "article_marking",
     "container_share",
+    "story_place",
+    "story_share",
+    "has_top_headline",
 )
 
 # Elements by what they mean for the text.
@@ -56,6 +62,19 @@ _ARTICLE_NAMES = set("article entry post story".split())
 _MAIN_NAMES = set("content main".split())
 _MAIN, _ARTICLE = 1, 2
 
+# Headings that commonly open reader comments and lists of other articles.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|reply|replies)( \(\d+\))?"
+    r"|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+# How strongly a heading claims to be the headline. Outside the article, one that is a link, or that
+# opens a page with further top-level headings, mostly names the site.
+_HEADLINE_CLAIMS = {"h1": 8, "h2": 1}
+_SITE_NAME_CLAIM = 0.5
+# A box of so few blocks or words holds only the headline with a byline or standfirst.
+_TITLE_BOX_BLOCKS, _TITLE_BOX_WORDS = 2, 20
+
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class like "has-sidebar" or "tag-cookies" says nothing about the element's own role.
 _MODIFIER = re.compile(r"(?<!\S)(category|has|no|tag|with|without)[-_]\S*")
@@ -67,6 +86,7 @@ class _Element:
     tag: str
     parent: int
     container: int
+    first_block: int
     marking: int = 0
     furniture: bool = False
     unseen: bool = False
@@ -76,6 +96,10 @@ class _Element:
     all_words: int = 0
     own_words: int = 0
 
+    @property
+    def places(self) -> range:
+        return range(self.first_block, self.first_block + self.all_blocks)
+
 
 @dataclass(slots=True)
 class _Block:
@@ -84,13 +108,24 @@ class _Block:
     linked_words: int
     element: _Element
 
+    @property
+    def plain_words(self) -> int:
+        """The words that are neither in a link nor in furniture."""
+        return 0 if self.element.furniture else self.words - self.linked_words
+
+
+class _Story(NamedTuple):
+    places: range
+    share: float
+    has_top_headline: bool
+
 
 class _BlockReader(HTMLParser):
     """Collects the runs of text between block-level tags, each with its enclosing element."""
 
     def __init__(self):
         super().__init__()
-        self.elements = [_Element("", 0, 0)]
+        self.elements = [_Element("", 0, 0, 0)]
         self.blocks: list[_Block] = []
         self._open, self._open_tags = [0], Counter()
         self._parts, self._linked_words = [], 0
@@ -149,9 +184,11 @@ class _BlockReader(HTMLParser):
             roles = _MODIFIER.sub("", attributes[attribute] or "")
             names.update(map(str.lower, _NAME.findall(roles)))
         # An article's own header holds its headline, unlike the header of the page.
-        heads_article = "header" in names and (outer.marking == _ARTICLE or names & _ARTICLE_NAMES)
+        in_article = outer.marking == _ARTICLE or self._open_tags["main"]
+        heads_article = "header" in names and (in_article or names & _ARTICLE_NAMES)
         contains = tag in _CONTAINERS and not heads_article
-        element = _Element(tag, self._open[-1], number if contains else outer.container)
+        container = number if contains else outer.container
+        element = _Element(tag, self._open[-1], container, len(self.blocks))
         marking = _ARTICLE if names & _ARTICLE_NAMES else _MAIN if names & _MAIN_NAMES else 0
         element.marking = max(outer.marking, marking if contains else 0)
         named_as_furniture = tag in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES)
@@ -171,6 +208,16 @@ class _BlockReader(HTMLParser):
         return tag
 
 
+def _accompanies_article(element: _Element, blocks: list[_Block], has_article: bool) -> bool:
+    """Whether an element holds comments or teasers, by its heading or as a further <article>."""
+    if element.holds_headline or element.tag not in _CONTAINERS or not element.all_blocks:
+        return False
+    before, first = blocks[element.first_block - 1], blocks[element.first_block]
+    if element.tag == "article" and has_article:
+        return before.element.tag != "h1"
+    return first.element.tag in _HEADINGS and bool(_FURNITURE_HEADING.fullmatch(first.text))
+
+
 def _weigh_elements(elements: list[_Element], blocks: list[_Block]) -> None:
     """Count the elements' words, and pass the furniture flag down to what they enclose.
 
@@ -183,13 +230,17 @@ def _weigh_elements(elements: list[_Element], blocks: list[_Block]) -> None:
         elements[element.parent].all_blocks += element.all_blocks
         elements[element.parent].all_words += element.all_words
         elements[element.parent].holds_headline |= element.holds_headline
+    has_article = any(element.tag == "article" and element.holds_headline for element in elements)
     for element in elements[1:]:
         wraps_page = element.holds_headline and 2 * element.all_words > elements[0].all_words
         is_furniture = element.furniture and (element.tag == "header" or not wraps_page)
-        element.furniture = is_furniture or elements[element.parent].furniture
+        element.furniture = (
+            is_furniture
+            or elements[element.parent].furniture
+            or _accompanies_article(element, blocks, has_article)
+        )
     for block in blocks:
-        if not block.element.furniture:
-            _container(elements, block).own_words += block.words - block.linked_words
+        _container(elements, block).own_words += block.plain_words
 
 
 def _container(elements: list[_Element], block: _Block) -> _Element:
@@ -198,14 +249,52 @@ def _container(elements: list[_Element], block: _Block) -> _Element:
     return elements[elements[nearest.parent].container] if nearest.all_blocks == 1 else nearest
 
 
+def _continues_outside(box: _Element, outer: _Element, blocks: list[_Block]) -> bool:
+    """Whether the story whose headline lies in `box` goes on in the container around it."""
+    if box.all_blocks in (1, outer.all_blocks) or outer.marking == _ARTICLE:
+        return True
+    if not outer.tag or box.first_block > outer.first_block:
+        return False
+    next_is_section = outer.marking and blocks[box.places.stop].element.tag == "h2"
+    is_title_box = box.all_blocks <= _TITLE_BOX_BLOCKS or box.all_words <= _TITLE_BOX_WORDS
+    return next_is_section or is_title_box
+
+
+def _story(elements: list[_Element], blocks: list[_Block]) -> _Story:
+    """The story of the heading that has the strongest claim and the most words to go with it."""
+    scopes = elements[:1]
+    for element in elements[1:]:
+        outer = elements[element.parent].container
+        wider = _continues_outside(element, elements[outer], blocks)
+        scopes.append(scopes[outer] if wider else element)
+    before = [0, *accumulate(block.plain_words for block in blocks)]
+    last_top = max((n for n, block in enumerate(blocks) if block.element.tag == "h1"), default=0)
+    story, best = _Story(range(0), 0, False), 0
+    for place, block in enumerate(blocks):
+        heading, scope = block.element, scopes[block.element.container]
+        claim, is_top = _HEADLINE_CLAIMS.get(heading.tag), heading.tag == "h1"
+        if not claim or heading.furniture:
+            continue
+        if not heading.marking and (not block.plain_words or place == 0 < last_top):
+            claim = _SITE_NAME_CLAIM
+        start = place if is_top and scope.marking != _ARTICLE else scope.first_block
+        share = (before[scope.places.stop] - before[start]) / max(before[-1], 1)
+        if claim * share > best:
+            story, best = _Story(range(start, scope.places.stop), share, is_top), claim * share
+    return story
+
+
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The visible text blocks of a page in order, and a row of `FEATURES` for each.
 
     Character references are decoded, and white space and single line breaks become one space.
-    Besides the word counts and link densities, a block's features tell whether it is a heading;
-    whether it lies in a menu, footer or the like; whether it lies inside (1) or outside (-1) of
-    what the markup calls the article, if anything (else 0); and how many words its container has
-    in proportion to the page's fullest.
+    Besides the word counts and link densities, a block's features tell:
+
+    - whether it is a heading or a paragraph, and whether it lies in a menu, footer or the like;
+    - whether it lies inside (1) or outside (-1) of what the markup calls the article, if anything;
+    - how many words its container has in proportion to the page's fullest;
+    - whether it lies inside (1) or outside (-1) of the story that goes with the headline, if any;
+    - how much of the page that story is, and whether its headline is of the top level.
     """
     reader = _BlockReader()
     # Python refuses to convert a number of thousands of digits, which names no character anyway.
@@ -220,6 +309,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     fullest = max(*weights, 1)
     markings = [0 if block.element.furniture else block.element.marking for block in blocks]
     best = max(markings)
+    story = _story(reader.elements, blocks)
     counted = ((block.words, block.linked_words / block.words) for block in blocks)
     shallow = [(0, 0), *counted, (0, 0)]
     features = [
@@ -228,9 +318,13 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
             *shallow[place],
             *shallow[place + 2],
             block.element.tag in _HEADINGS,
+            block.element.tag == "p",
             block.element.furniture,
             0 if not best else 1 if markings[place] == best else -1,
             weights[place] / fullest,
+            0 if not story.places else 1 if place in story.places else -1,
+            story.share,
+            story.has_top_headline,
         )
         for place, block in enumerate(blocks)
     ]

@@ -17,9 +17,12 @@ from tests.llm.odd_corpus import LONG_TEXT, prose, with_clashing_columns
 from tests.support import column, frame, table_rows
 
 LINES = ["A headline", prose(1, 60), "Yes.", prose(2, 90), prose(3, 25)]
-BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
+HEADLINE, PARAGRAPHS = f"<h1>{LINES[0]}</h1>", "".join(f"<p>{line}</p>" for line in LINES[1:])
+BODY = HEADLINE + PARAGRAPHS
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us"))
 OTHER = prose(4, 30)
+COMMENTS = f"<p>{prose(5, 400)}</p><p>{OTHER}</p>"
+TAGS = [f"<{end}{tag}>" for tag in "article button div h1 h2 main p".split() for end in ("", "/")]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{OTHER}</p></header><nav><ul>{MENU}</ul></nav>
@@ -38,6 +41,22 @@ LAYOUTS = {
     "divisions as paragraphs": f"<nav>{MENU}</nav><div>{BODY.replace('p>', 'div>')}</div>",
     "modifier classes": f"<article>{BODY.replace('</h1>', '</h1><div class=has-ads>')}</article>",
     "nothing else": BODY,
+    "comments as articles": f"<article>{BODY}<article>{COMMENTS}</article></article>",
+    "comments under a heading": f"<div>{BODY}<div><h3>2 Comments</h3>{COMMENTS}</div></div>",
+    "unmarked long comments": f"<ul>{MENU}</ul><div>{BODY}</div><div>{COMMENTS}</div>",
+    "comments in the main part": f"<main><div>{BODY}</div><div>{COMMENTS}</div></main>",
+    "a standfirst": f"<div><div>{BODY.replace('</p>', '</p></div><div>', 1)}</div></div><p>© Site",
+    "a share bar": f"<div><div>{HEADLINE}</div><ul class=share>{MENU}</ul>{PARAGRAPHS}</div>",
+    "only a subheading": f"<div><p>{LINES[0]}{PARAGRAPHS.replace('<p>Yes.</p>', '<h2>Yes.</h2>')}",
+    "sections": "<main><section>" + BODY.replace("<p>Yes.</p>", "</section><section><h2>Yes.</h2>"),
+    "teasers": f"""<article>{BODY}</article>
+        <article><h3><a href="/">Read on</a></h3><p>{OTHER}</p></article>""",
+    "a headline above the body": f"<main>{HEADLINE}<div class=entry>{PARAGRAPHS}</div></main>",
+    "a header in the main part": f"<main><header>{HEADLINE}</header>{PARAGRAPHS}</main>",
+    "a linked headline": f'<article><h1><a href="/">{LINES[0]}</a></h1>{PARAGRAPHS}</article>',
+    "a linked paragraph": f"<article>{BODY.replace('Yes.', '<a href=/>Yes.</a>')}</article>",
+    "the site's name on top": f"""<div><h1><a href="/">Site</a></h1></div><ul>{MENU}</ul>
+        <div>{BODY.replace("h1>", "h2>")}</div><div>© A site, 2025</div>""",
 }
 
 
@@ -78,6 +97,14 @@ def test_blocks_know_the_words_and_links_of_their_neighbours():
     assert features[1, :6].tolist() == [1, 0, 2, 0.5, 3, 0]
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(["word ", "Comments", *TAGS])))
+def test_any_nesting_has_one_unbroken_story_at_most(parts):
+    _, features = page_blocks("".join(parts))
+    inside = np.flatnonzero(features[:, FEATURES.index("story_place")] == 1)
+    assert (np.diff(inside) == 1).all()
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from("< </ > <! <![ <!-- &# p div a li td script = \" x ; /".split())))
 def test_no_tag_soup_breaks_the_reader(parts):
@@ -86,7 +113,7 @@ def test_no_tag_soup_breaks_the_reader(parts):
 
 
 def test_the_tree_is_right_on_examples_that_it_has_not_seen(classifier):
-    features, labels = labelled_blocks(example_pages(600)[len(example_pages()) :])
+    features, labels = labelled_blocks(example_pages(1_200)[len(example_pages()) :])
     assert np.mean(predict(classifier, features) == labels) >= 0.98
 
 
