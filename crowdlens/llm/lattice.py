@@ -5,6 +5,7 @@ word of a slice is worked on once. All words advance together, one byte at a tim
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from crowdlens.llm.tokenizer_files import read_tokenizer_file
 
 NO_PIECE = -1
 
+# Most walks through the trie end within so many bytes, which a plain table serves without hashing.
+_TABLED_BYTES = 3
+
 
 class Vocabulary:
     """Pieces by id, as the bytes that they stand for; the word mark is a plain space.
@@ -39,13 +43,23 @@ class Vocabulary:
         # The pieces that end at one place are the longest one and its chain of `shorter` ones.
         self.shorter = np.array([longest_suffix(spelling) for spelling in spellings])
         suffixes = sorted({text[start:] for text in ids for start in range(len(text))})
+        suffixes.sort(key=len)
         nodes = {suffix: node for node, suffix in enumerate([b"", *suffixes])}
         self._trie = pd.Index([256 * nodes[suffix[1:]] + suffix[0] for suffix in suffixes])
         self._node_pieces = np.array([ids.get(suffix, NO_PIECE) for suffix in nodes])
+        self._tabled_nodes = sum(len(suffix) < _TABLED_BYTES for suffix in nodes)
 
     def __len__(self) -> int:
         return len(self.lengths)
 
+    def _children(self, steps: np.ndarray) -> np.ndarray:
+        """The trie node that each step, 256 * node + byte, leads to; 0 for none."""
+        return self._trie.get_indexer(steps) + 1
+
+    @cached_property
+    def _tabled_children(self) -> np.ndarray:
+        return self._children(np.arange(256 * self._tabled_nodes))
+
     def longest_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte of some words, found by reading backwards."""
         longest = self.byte_pieces[data]
@@ -53,7 +67,8 @@ class Vocabulary:
         continues[offsets[:-1]] = False
         places, nodes, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(places):
-            nodes = self._trie.get_indexer(256 * nodes + data[places]) + 1
+            follow = self._tabled_children.take if depth < _TABLED_BYTES else self._children
+            nodes = follow(256 * nodes + data[places])
             pieces = self._node_pieces[nodes]
             found = np.flatnonzero(pieces != NO_PIECE)
             longest[places[found] + depth] = pieces[found]
@@ -105,6 +120,12 @@ def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+def _log_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """`np.logaddexp` for finite values, from the functions that NumPy vectorises."""
+    greater = np.maximum(first, second)
+    return greater + np.log(1 + np.exp(np.minimum(first, second) - greater))
+
+
 class Lattice:
     """The piece lattices of some words.
 
@@ -152,7 +173,7 @@ class Lattice:
         for nodes in self._levels():
             for rank, (sources, pieces, targets) in enumerate(self._edges(nodes)):
                 paths = sums.take(sources, axis=0) + log_weights.take(pieces, axis=0)
-                sums[targets] = np.logaddexp(sums.take(targets, axis=0), paths) if rank else paths
+                sums[targets] = _log_sum(sums.take(targets, axis=0), paths) if rank else paths
         return sums
 
     def log_marginals(self, log_weights: np.ndarray) -> np.ndarray:
