@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import ColumnOrName, bind, or_blank, or_zero
 from crowdlens.functions.text import tokens
 from crowdlens.llm.rows import join_counted
+from crowdlens.session import materialize_as_table
 
-# Terms found in at most a fifth of the documents, and in at least one of 5,000.
-IDF_BAND = (math.log(5), math.log(5_000))
+# Terms found in at most half of the distinct texts, and in at least one of 5,000.
+IDF_BAND = (math.log(2), math.log(5_000))
 
 _SIGNATURE_DIGITS = 12
 _SEPARATOR = ":"
@@ -31,15 +32,32 @@ def _terms(text: ColumnOrName) -> Column:
 def idf_lexicon(
     docs: DataFrame, text: str = "text", band: tuple[float, float] = IDF_BAND
 ) -> DataFrame:
-    """Each hashed `term` whose `idf`, ln(documents / documents with the term), is within `band`.
+    """Each hashed `term` not too rare for `band`, its `idf`, and whether it is too `common` for it.
 
-    Every row counts as a document, also a repeated one or one without text. The lexicon does not
-    grow with the corpus: it has at most exp(band[1]) times a mean document's number of terms.
+    The `idf` is ln(distinct texts / distinct texts with the term), so exact copies make no term
+    common. A term is too rare only if it is so both among the distinct texts and among the rows,
+    so a much-copied text keeps the words that are its own. A null text is the empty text.
+
+    The lexicon does not grow with the corpus: either count admits at most exp(band[1]) times a
+    mean text's number of terms.
     """
-    idf = F.log(F.lit(docs.count()) / F.count("*"))
-    terms = docs.select(F.explode_outer(_terms(text)).alias("term"))
-    rated = terms.groupBy("term").agg(idf.alias("idf"))
-    return rated.where(F.col("term").isNotNull() & F.col("idf").between(*band))
+    hashed = docs.select(or_blank(text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    copies = materialize_as_table(hashed.groupBy("hash").agg(F.count("*").alias("copies")))
+    n_rows, n_texts = copies.agg(or_zero(F.sum("copies")), F.count("*")).first()
+    repeated = join_counted(hashed, copies.where(F.col("copies") > 1), "hash", "inner")
+    # Counting every row and then taking off the surplus copies spares a shuffle of all texts.
+    term = F.explode_outer(_terms("text")).alias("term")
+    counted = hashed.select(term, F.lit(1).alias("rows"), F.lit(1).alias("texts"))
+    surplus = repeated.dropDuplicates(["hash"]).select(term, F.lit(0), 1 - F.col("copies"))
+    idf = F.log(F.lit(n_texts) / F.sum("texts")).alias("idf")
+    row_idf = F.log(F.lit(n_rows) / F.sum("rows")).alias("row_idf")
+    return (
+        counted.union(surplus)
+        .groupBy("term")
+        .agg(idf, row_idf)
+        .where(F.col("term").isNotNull() & (F.least("idf", "row_idf") <= band[1]))
+        .select("term", "idf", (F.col("idf") < band[0]).alias("common"))
+    )
 
 
 def _digits(hashed: Column) -> Column:
@@ -77,12 +95,23 @@ def fingerprints(
     signature. A text with no term of the lexicon is signed by its own hash, so that it resembles
     only its exact copies.
 
+    Common terms are left out, unless they are most of a text's terms in the lexicon. That is so in
+    a group of near copies large enough to make its own words common, whose members would otherwise
+    be signed by nothing but their differences.
+
     A null text is the empty text, a null key is a key like any other, repeated rows give one row,
     and other columns are ignored. Input partitioned by some of the keys is not shuffled again.
     """
     if min(chains, halvings) < 1 or chains * halvings > 64:
         raise ValueError("the chains need from 1 to 64 halvings in all, one for each bit of a hash")
-    listed = lexicon.select("term", F.xxhash64(F.lit(seed), "term")).toDF("_term", "_listed")
+    seeded = F.xxhash64(F.lit(seed), "term")
+    listed = lexicon.select("term", seeded, "common").toDF("_term", "_listed", "_is_common")
+
+    def gather(wanted: Column) -> Column:
+        return F.array_distinct(F.collect_list(F.when(wanted, F.col("_listed"))))
+
+    is_common, in_band, common = F.col("_is_common"), F.col("_in_band"), F.col("_common")
+    signed = F.when(F.size(common) > F.size(in_band), F.concat(in_band, common)).otherwise(in_band)
     occurrences = docs.select(
         *keys, F.xxhash64(or_blank(text)).alias("_text_hash"), _terms(text).alias("_terms")
     ).select(*keys, "_text_hash", F.posexplode_outer("_terms").alias("_place", "_term"))
@@ -91,7 +120,8 @@ def fingerprints(
         # A document's first row stays in any case, or one without listed terms would be lost.
         .where(F.col("_listed").isNotNull() | (or_zero("_place") == 0))
         .groupBy("_text_hash", *keys)
-        .agg(F.sort_array(F.array_distinct(F.collect_list("_listed"))).alias("_terms"))
+        .agg(gather(~is_common).alias("_in_band"), gather(is_common).alias("_common"))
+        .withColumn("_terms", F.sort_array(signed))
     )
     terms = F.col("_terms")
     whole = _digits(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("_text_hash")))

@@ -47,8 +47,15 @@ def test_signatures_hash_the_sorted_terms_of_each_lexicon(spark, monkeypatch, br
     monkeypatch.setattr("crowdlens.llm.rows.MAX_BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, TEXTS)
     found = dict(fingerprints(docs, idf_lexicon(docs, band=BAND)).collect())
-    counts = Counter(term for text in TEXTS for term in term_hashes(text))
-    lexicon = {term for term, n in counts.items() if BAND[0] <= math.log(len(TEXTS) / n) <= BAND[1]}
+    distinct = {text or "" for text in TEXTS}
+    counts = Counter(term for text in distinct for term in term_hashes(text))
+    rows = Counter(term for text in TEXTS for term in term_hashes(text))
+    lexicon = {
+        term
+        for term, n in counts.items()
+        if BAND[0] <= math.log(len(distinct) / n)
+        and math.log(min(len(distinct) / n, len(TEXTS) / rows[term])) <= BAND[1]
+    }
     assert 100 < len(lexicon) < len(counts) and len(found) == len(TEXTS)
     for doc_id, text in enumerate(TEXTS):
         terms = list(map(seeded, term_hashes(text) & lexicon))
@@ -92,3 +99,27 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
 def test_an_empty_table_has_no_fingerprints(spark):
     docs = documents(spark, [])
     assert fingerprints(docs, idf_lexicon(docs)).isEmpty()
+
+
+@pytest.mark.parametrize("exact, near", [(30, 0), (15, 15), (0, 30), (30, 40), (0, 90)])
+def test_a_large_group_of_copies_stays_alike(spark, exact, near):
+    # Made up for the test: copies of one text, some with a word replaced, among 90 rows.
+    words = [f"word{number}" for number in range(300)]
+    original = " ".join(words)
+    variants = [" ".join([*words[:n], f"typo{n}", *words[n + 1 :]]) for n in range(90)]
+    others = [prose(seed, 300) for seed in range(90 - exact - near)]
+    lexicon = idf_lexicon(documents(spark, [original] * exact + variants[:near] + others))
+    probes = [original, variants[0], f"{' '.join(words[:225])} {prose(0, 75)}", prose(1, 300)]
+    found = dict(fingerprints(documents(spark, probes), lexicon).collect())
+    pairs = frame(spark, "a string, b string", [(found[0], found[n]) for n in (1, 2, 3)])
+    one_word, quarter, unrelated = column(pairs, likeness("a", "b"))
+    assert one_word > 0.7 and quarter > 0.1 and unrelated == 0
+
+
+def test_exact_copies_make_no_term_too_common_or_too_rare(spark):
+    texts = ["copied"] * 100 + ["paired one", "paired two", *(f"lone{n}" for n in range(7))]
+    lexicon = idf_lexicon(documents(spark, texts), band=(math.log(2), math.log(6))).collect()
+    [copied], [paired] = term_hashes("copied"), term_hashes("paired")
+    expected = {copied: math.log(10), paired: math.log(5)}
+    assert {row.term: row.idf for row in lexicon} == pytest.approx(expected)
+    assert not any(row.common for row in lexicon)
