@@ -4,6 +4,7 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 The model predicts a token's class and slot from its history (see `maxent`). A frequent token has
 a slot to itself. Rarer ones share a slot with their alphabetical neighbours, in proportion to their
 counts plus one. Every training token, and "unknown", thus has a probability, and these sum to 1.
+As history, every token is known by a hash of its own bytes, however rare it is.
 
 Counts are exact and stay in a table. Only those of the commonest tokens go to the tasks with the
 weights; the counts of all others are joined in.
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import or_zero
 from crowdlens.llm.batches import (
     binary_array,
+    enumerate_lists,
     flat_bytes,
     list_array,
+    mix,
     per_text,
     split_words,
     struct_array,
@@ -46,17 +49,31 @@ _SLICE_BYTES = 2**22
 _UPDATE_BLOCKS = 256
 
 
+def _hash_tokens(tokens: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each token's bytes."""
+    letters, borders = flat_bytes(tokens)
+    _, places = enumerate_lists(np.diff(borders))
+    return sum_lists(mix(256 * (places + 1) + letters), borders).astype(np.uint32)
+
+
 class CommonTokens(NamedTuple):
-    """The commonest tokens. The last of the `counts` and `slots` stands for all other tokens."""
+    """The commonest tokens. The last of the `counts`, `slots` and `hashes` is for all others."""
 
     tokens: pa.Array
     counts: np.ndarray
     slots: np.ndarray
+    hashes: np.ndarray
 
     def find(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place, or -1 if it is not common."""
         return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
 
+    def hash(self, tokens: pa.Array, places: np.ndarray) -> np.ndarray:
+        """Each token's hash: looked up by its place from `find`, or worked out if it has none."""
+        hashes, rare = self.hashes.take(places), np.flatnonzero(places < 0)
+        hashes[rare] = _hash_tokens(tokens.take(rare))
+        return hashes
+
 
 class LanguageModel(NamedTuple):
     """The exact `counts` of all tokens as a table, and the parts of bounded size."""
@@ -103,11 +120,12 @@ def _alphabetical_slots(masses: np.ndarray) -> np.ndarray:
 def _common_tokens(counts: DataFrame, limit: int) -> CommonTokens:
     short = counts.where(F.length("token") <= _MAX_COMMON_BYTES)
     leaders = short.orderBy(F.desc("count"), "token").limit(limit).toArrow().sort_by("token")
-    frequencies = leaders["count"].to_numpy()
+    tokens, frequencies = leaders["token"].combine_chunks(), leaders["count"].to_numpy()
     return CommonTokens(
-        leaders["token"].combine_chunks(),
+        tokens,
         np.append(frequencies, 0),
         np.append(_alphabetical_slots(frequencies + 1), _RARE_SLOT).astype(np.int16),
+        np.append(_hash_tokens(tokens), np.uint32(0)),
     )
 
 
@@ -144,8 +162,10 @@ def _learn_from(
         random = np.random.default_rng(TaskContext.get().partitionId())
         for rows in text_slices(batches, _SLICE_BYTES):
             tokens, offsets = _tokenize(rows["text"])
-            slots = common.slots.take(common.find(tokens))
-            own.descend(history_features(slots, offsets), slots, seen, rate, random)
+            places = common.find(tokens)
+            slots = common.slots.take(places)
+            features = history_features(slots, offsets, common.hash(tokens, places))
+            own.descend(features, slots, seen, rate, random)
         for block in range(_UPDATE_BLOCKS):
             part = np.s_[:, block::_UPDATE_BLOCKS]
             if (new_visits := seen[part] - visits[part]).any():
@@ -175,7 +195,7 @@ def fit_language_model(
     The texts are dealt into `mixings` shares. On each share in turn, the tasks descend from the
     current weights and a shuffle averages their changes (McDonald, Hall and Mann, 2010). The
     weights therefore depend a little on the partitioning; the counts do not. `hash_bits` and
-    `common_tokens` bound what is broadcast, by default to about 13 MB.
+    `common_tokens` bound what is broadcast, by default to about 23 MB.
 
     A null text is the empty text, which is just the end token. Repeated rows count each time.
     Without rows, every token is "unknown", whose probability is then 1.
@@ -217,7 +237,8 @@ def score_texts(
         tokens, offsets = _tokenize(rows["text"])
         places = common.find(tokens)
         slots, rare = common.slots.take(places), np.flatnonzero(places < 0)
-        predicted = softmaxes.log10_probabilities(history_features(slots, offsets), slots)
+        features = history_features(slots, offsets, common.hash(tokens, places))
+        predicted = softmaxes.log10_probabilities(features, slots)
         return struct_array(
             n_tokens=np.diff(offsets),
             log_counts=sum_lists(np.log10(common.counts + 1).take(places), offsets),

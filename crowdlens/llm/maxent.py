@@ -12,17 +12,20 @@ from functools import cached_property
 
 import numpy as np
 
-from crowdlens.llm.batches import enumerate_lists, offsets_of
+from crowdlens.llm.batches import enumerate_lists, mix, offsets_of
 
 # The number of classes, and of slots in each.
 FAN_OUT = 32
 SLOTS = FAN_OUT**2
 
-# How far back each feature looks: a bigram, a trigram and two skip bigrams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How far back a feature looks: a bigram, a trigram and two skip bigrams.
+_REACHES = ((1,), (1, 2), (2,), (3,))
+# Each is taken of the tokens themselves, and of their slots, which help with seldom seen tokens.
+FEATURES = tuple((kind, reach) for kind in ("slot", "token") for reach in _REACHES)
 
 _TOKENS_PER_BATCH = 2048
-_HASH_FACTOR = np.uint16(0x79B1)
+# With a factor for each feature, tokens that share a row in one are told apart by the others.
+_HASH_FACTORS = mix(np.arange(1, len(FEATURES) + 1)).astype(np.uint32) | 1
 # An outcome is drawn in two steps: a run of so many outcomes, and then one of those.
 _RUN = 8
 _RUN_BORDERS = np.tri(FAN_OUT, dtype=np.float32)[_RUN - 1 :: _RUN].copy()
@@ -33,18 +36,28 @@ _PRIOR_VISITS = 64
 _MAX_MOVE = 0.5
 
 
-def history_features(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A 16-bit hash for each token and feature. Before a text lies a symbol of its own."""
+def history_features(
+    slots: np.ndarray, offsets: np.ndarray, token_hashes: np.ndarray | None = None
+) -> np.ndarray:
+    """A 16-bit hash for each token and feature. Before a text lies a symbol of its own.
+
+    The 32-bit `token_hashes` tell apart the tokens of a slot; without them, a slot is one token.
+    """
     _, places = enumerate_lists(np.diff(offsets))
+    symbols = {"slot": slots, "token": slots if token_hashes is None else token_hashes}
     earlier = {
-        distance: np.where(places >= distance, np.roll(slots, distance), SLOTS).astype(np.uint16)
-        for distance in set().union(*FEATURES)
+        (kind, back): np.where(places >= back, np.roll(own, back), SLOTS).astype(np.uint32)
+        for kind, own in symbols.items()
+        for back in set().union(*_REACHES)
     }
-    hashes = np.zeros((len(FEATURES), len(slots)), np.uint16)
-    for hashed, distances in zip(hashes, FEATURES):
-        for distance in distances:
-            hashed += earlier[distance]
-            hashed *= _HASH_FACTOR
+    hashes = np.empty((len(FEATURES), len(slots)), np.uint16)
+    for feature, (kind, reach), factor in zip(hashes, FEATURES, _HASH_FACTORS):
+        hashed = np.zeros(len(slots), np.uint32)
+        for back in reach:
+            hashed += earlier[kind, back]
+            hashed *= factor
+        # The low bits give every slot a row of its own; only the high ones depend on a whole hash.
+        feature[:] = hashed if kind == "slot" else hashed >> 16
     return hashes.T.copy()
 
 
@@ -147,7 +160,8 @@ class Softmaxes:
             repeats = np.bincount(rows.ravel(), minlength=visits.shape[1]).astype(np.float32)
             visits[softmax] += repeats
             caution = np.sqrt(visits[softmax] + _PRIOR_VISITS, dtype=np.float32) / rate
-            growth = (1 + 1 / np.maximum(caution, repeats / _MAX_MOVE)).take(rows.ravel())
+            # The slot's row and the token's row share one step; a whole one each would overshoot.
+            growth = np.sqrt(1 + 1 / np.maximum(caution, repeats / _MAX_MOVE)).take(rows.ravel())
             cells, starts = self.factors[softmax].reshape(-1), rows * FAN_OUT
             np.multiply.at(cells, (starts + outcomes).ravel(), growth)
             np.divide.at(cells, (starts + drawn).ravel(), growth)

@@ -98,3 +98,13 @@ def test_without_training_texts_every_token_is_unknown(spark):
     model = fit_language_model(documents(spark, []), **SMALL)
     [row] = score_texts(documents(spark, ["a b"]), model).collect()
     assert row[1:] == pytest.approx((3, 0, 0, 0, 0), abs=1e-6)
+
+
+def test_words_that_share_a_slot_are_different_histories(spark):
+    lines = [f"cue{n % 8} {['even', 'odd'][n % 2]}" for n in range(40_000)]
+    model = fit_language_model(documents(spark, lines), common_tokens=3, mixings=1)
+    assert model.common.tokens.to_pylist() == [b"", b"even", b"odd"]
+    scored = score_texts(documents(spark, ["cue0 even", "cue1 even"]), model)
+    right, wrong = scored.orderBy("doc_id").collect()
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert wrong.score < right.score - 1
