@@ -1,12 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.columns import ColumnOrName
 from crowdlens.operators.skew import join_lookup
-from crowdlens.session import materialize_as_table
+from crowdlens.session import materialize_as_table, overridden
 
 # Rows of a few fixed-width values each, which makes some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
@@ -20,6 +22,15 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """The text with A-Z, and nothing else, in lower case."""
+    # `lower` is many times faster, and does the same to a text that is all ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
+
+
 def identity(key: str, text: str) -> Column:
     """What tells documents apart even if keys repeat or are null. It sorts by key, nulls last."""
     return F.struct(
@@ -29,6 +40,13 @@ def identity(key: str, text: str) -> Column:
     )
 
 
+def write_step(rows: DataFrame) -> DataFrame:
+    """`materialize_as_table` for a step of a loop, whose shuffle files must not pile up."""
+    drop_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with overridden(rows.sparkSession, drop_shuffles):
+        return materialize_as_table(rows)
+
+
 def join_counted(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join a narrow lookup: by broadcast if its count allows, otherwise by a skew-safe shuffle."""
     lookup = materialize_as_table(lookup)
