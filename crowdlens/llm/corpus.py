@@ -9,6 +9,7 @@ TABLES = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 

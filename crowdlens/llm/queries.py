@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from crowdlens.llm.batches import utf8
 from crowdlens.llm.corpus import read_table
 from crowdlens.llm.decontamination import contamination
+from crowdlens.llm.graph_search import nearest_neighbours
 from crowdlens.llm.html_extraction import fit_block_classifier, main_text
 from crowdlens.llm.language_id import fit_language_identifier, with_language
 from crowdlens.llm.lattice import load_vocabulary
 from crowdlens.llm.lm_scoring import fit_language_model, score_texts
+from crowdlens.llm.neighbour_graph import build_neighbour_graph
 from crowdlens.llm.piece_encoding import with_pieces
 from crowdlens.llm.quality import fit_quality_model, quality_score
 from crowdlens.llm.sharding import even_layout, shard_of, with_shards
 from crowdlens.llm.simhash import near_duplicate_classes
+from crowdlens.llm.token_alignment import alignment_summary, link_counts, rated_alignment
 from crowdlens.llm.token_counts import encoded_length, length_histogram
+from crowdlens.llm.tokenizer_pair import encode_both, load_tokenizer_pair
+from crowdlens.session import materialize_as_table
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +116,24 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(build_neighbour_graph(embeddings), queries, k=20)
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    pair = load_tokenizer_pair(a_path, b_path)
+    tokens = _documents(spark, folder).select("doc_id", encode_both(pair).alias("tokens"))
+    encoded = materialize_as_table(tokens)
+    summary = alignment_summary(pair, rated_alignment(pair, link_counts(encoded, pair)))
+    return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
+
+
 # The result of `benchmark_overlap` in DuckDB's dialect, by comparing all windows directly.
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
