@@ -1,11 +1,15 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import shutil
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
 from copy import copy
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+
+_JOINS_FILES = "fs.capability.paths.concat"
 
 
 class Location:
@@ -13,9 +17,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -31,6 +40,11 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def number_after(self, prefix: str) -> int | None:
+        """The number that follows `prefix` in the name of an entry, if there is such an entry."""
+        found = self._system.listStatus(self._path, self._hadoop.GlobFilter(f"{prefix}*"))
+        return next((int(entry.getPath().getName().removeprefix(prefix)) for entry in found), None)
+
     def has_fewer_files_than(self, count: int) -> bool:
         """Whether this is a file or a flat folder with fewer than `count` entries."""
         entries = self._system.listStatus(self._path)
@@ -42,6 +56,12 @@ class Location:
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
+    def _is_mounted(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def _mounted_path(self) -> str:
+        return self._system.makeQualified(self._path).toUri().getPath()
+
 
 class NewLocation(Location):
     """A path that nothing has used before: `prefix` with a random ending.
@@ -62,13 +82,32 @@ class NewLocation(Location):
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
-    def concatenate(self, head: bytes, parts: Sequence[Location]) -> None:
-        """Write `head` and then the files' bytes here, through a small buffer."""
+    def write(self, content: bytes) -> None:
+        """Make this a small file."""
         with closing(self._unchecked_system().create(self._path, False)) as output:
-            output.write(bytearray(head))
-            for part in parts:
-                with closing(part._system.open(part._path)) as content:
-                    content.transferTo(output)
+            output.write(bytearray(content))
+
+    def concatenate(self, head: bytes, parts: Sequence[Location]) -> None:
+        """Write `head` and then the bytes of files in the same folder, which may be used up.
+
+        On a mounted disk, tasks copy the parts to their places side by side. HDFS joins their
+        blocks without moving a byte. Only a store that can do neither has them streamed through
+        this process.
+        """
+        parts = [part for part in parts if part.size()]
+        if self._is_mounted():
+            self.write(head)
+            self._fill_in_parallel(len(head), parts)
+        elif parts and self._system.hasPathCapability(self._path, _JOINS_FILES):
+            self.write(head)
+            sources = self._java_array(self._hadoop.Path, [part._path for part in parts])
+            self._system.concat(self._path, sources)
+        else:
+            with closing(self._system.create(self._path, False)) as output:
+                output.write(bytearray(head))
+                for part in parts:
+                    with closing(part._system.open(part._path)) as content:
+                        content.transferTo(output)
 
     def publish_as(self, target: Location) -> None:
         """Give this file or folder its final name in one step. A file there is overwritten."""
@@ -76,13 +115,27 @@ class NewLocation(Location):
         system.mkdirs(target._path.getParent())
         if not system.rename(self._path, target._path):
             # HDFS and object stores overwrite only when asked through the newer interface.
-            hadoop = self._spark._jvm.org.apache.hadoop.fs
-            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-            options[0] = hadoop.Options.Rename.OVERWRITE
-            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-            context.rename(self._path, target._path, options)
+            rename = self._hadoop.Options.Rename
+            context = self._hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
+
+    def _fill_in_parallel(self, start: int, parts: Sequence[Location]) -> None:
+        target, sources = self._mounted_path(), [part._mounted_path() for part in parts]
+        places = list(accumulate((part.size() for part in parts), initial=start))
+
+        def copy_part(row: Row) -> None:
+            with open(sources[row.id], "rb") as content, open(target, "r+b") as output:
+                output.seek(places[row.id])
+                shutil.copyfileobj(content, output)
+
+        if parts:
+            self._spark.range(len(parts), numPartitions=len(parts)).foreach(copy_part)
+
+    def _java_array(self, kind, values: Sequence):
+        array = self._spark.sparkContext._gateway.new_array(kind, len(values))
+        array[:] = values
+        return array
 
     def _unchecked_system(self):
         """The file system, without the checksum files that it keeps on a local disk."""
-        is_local = self._system.getUri().getScheme() == "file"
-        return self._system.getRawFileSystem() if is_local else self._system
+        return self._system.getRawFileSystem() if self._is_mounted() else self._system

@@ -13,7 +13,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from crowdlens.functions.json_text import spaced_object
 from crowdlens.functions.times import to_plain_text
 from crowdlens.operators.posts import with_defaults
 from crowdlens.operators.signals import STANDARD_SIGNALS, with_parsed_signals
+from crowdlens.operators.skew import with_preceding
 from crowdlens.schemas import POST, TEXT
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store
 
@@ -50,10 +51,32 @@ class Export:
     records: int
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records, read back from the files."""
-        rows = spark.read.schema(self.schema).csv(
-            self.path, header=True, multiLine=True, mode="FAILFAST", **_FORMAT
+        """The records, read back by one task per file."""
+        reader = spark.read.schema(self.schema).options(header=True, multiLine=True, **_FORMAT)
+        return self._with_blanks(reader.csv(self.path, mode="FAILFAST"))
+
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """The records of a single file with their `record_no` from 1, read back by many tasks.
+
+        Quoted line breaks keep Spark's CSV reader from splitting a file. Its lines can be read in
+        parallel, though, and a line starts a record if an even number of quotes precedes it.
+        """
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = spark.read.text(self.path, lineSep="\n").select("value", place.alias("place"))
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        quoted = with_preceding(lines, [], ["place"], sums={"quotes": quotes})
+        ends_record = ((F.col("quotes") + quotes) % 2 == 0).cast("int")
+        numbered = with_preceding(quoted, [], ["place"], sums={"record_no": ends_record})
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+        options = {name: str(value) for name, value in _FORMAT.items()} | {"mode": "FAILFAST"}
+        records = (
+            numbered.where(F.col("record_no") > 0)
+            .groupBy("record_no")
+            .agg(F.from_csv(text, self.schema.toDDL(), options).alias("record"))
         )
+        return self._with_blanks(records.select("record_no", F.inline(F.array("record"))))
+
+    def _with_blanks(self, rows: DataFrame) -> DataFrame:
         # The reader takes an empty text for null, but only times are ever exported as null.
         texts = (f.name for f in self.schema if f.dataType == TEXT and f.name not in _PROFILE_TIMES)
         return rows.withColumns({name: or_blank(rows[f"`{name}`"]) for name in texts})
@@ -139,8 +162,10 @@ def _export(tables: Mapping[str, DataFrame], folder: str, single_file: bool) ->
     try:
         for table, records in tables.items():
             target = f"{folder}/{table}.csv" if single_file else f"{folder}/{table}"
-            moves |= stage(records, NewLocation(spark, f"{staging.path}/{table}"), target)
-            exports.append(Export(target, records.schema, records.count()))
+            written = Observation()
+            counted = records.observe(written, F.count("*").alias("records"))
+            moves |= stage(counted, NewLocation(spark, f"{staging.path}/{table}"), target)
+            exports.append(Export(target, records.schema, written.get["records"]))
         for target, staged in moves.items():
             staged.publish_as(Location(spark, target))
     finally:

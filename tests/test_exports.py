@@ -50,6 +50,17 @@ def test_awkward_texts_survive(spark, tmp_path):
     assert sorted(column(export.read(spark), "title")) == sorted(titles)
 
 
+def test_a_single_file_is_read_back_in_order_by_many_tasks(spark, tmp_path):
+    titles = ['"', '"\n"', 'a\n\n"b",\n', "\\", "a\rb", "\r\n", "", " ", "#x", "a\0b", "é" * 900]
+    posts = [post(f"{n:03d}", title=titles[n % len(titles)], score=n) for n in range(200)]
+    with overridden(spark, SEVERAL_FILES | {"spark.sql.files.maxPartitionBytes": "1000"}):
+        export = export_posts(frame(spark, POST, posts), tmp_path, single_file=True)
+        assert spark.read.text(export.path).rdd.getNumPartitions() > 20
+        found = export.read_numbered(spark).select("record_no", "id", "title", "score").collect()
+    assert export.records == 200
+    assert sorted(found) == [(n + 1, p["id"], p["title"], n) for n, p in enumerate(posts)]
+
+
 def test_quotes_are_doubled_and_empty_texts_quoted(spark, tmp_path):
     export = export_posts(frame(spark, POST, [post("a", title='say "hi"')]), tmp_path)
     [file] = csv_files(export.path)

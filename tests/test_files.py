@@ -1,5 +1,6 @@
 """Publishing a finished file under its final name."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -22,3 +23,17 @@ def test_a_published_file_takes_the_place_of_the_old_one(spark, tmp_path, plain_
         "part": "body",
         "final": "head body",
     }
+
+
+@pytest.mark.parametrize("store_joins", [True, False])
+def test_a_remote_store_joins_the_parts_itself_if_it_can(spark, tmp_path, store_joins):
+    for name, content in (("a", "one "), ("empty", ""), ("b", "two")):
+        (tmp_path / name).write_text(content)
+    joined = NewLocation(spark, f"{tmp_path}/joined")
+    real = joined._unchecked_system()
+    joined._system = Mock(create=real.create, hasPathCapability=lambda *_: store_joins)
+    joined.concatenate(b"head ", [Location(spark, f"{tmp_path}/{n}") for n in ("a", "empty", "b")])
+    calls = joined._system.concat.mock_calls
+    handed = [[path.getName() for path in call.args[1]] for call in calls]
+    expected = ([["a", "b"]], "head ") if store_joins else ([], "head one two")
+    assert (handed, Path(joined.path).read_text()) == expected
