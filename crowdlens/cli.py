@@ -16,18 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdlens.analytics.audits import control_totals
 from crowdlens.files import Location
 from crowdlens.jobs import batches, landing
-from crowdlens.jobs.cycles import CycleJob
-from crowdlens.jobs.questions import QUESTIONS, ask
-from crowdlens.jobs.replay import replay
+from crowdlens.jobs.cycles import CycleJob, StepFailed
+from crowdlens.jobs.progress import ProgressLog
+from crowdlens.jobs.questions import QUESTIONS, ask, find_posts, find_profiles
+from crowdlens.jobs.replay import FeedReader, replay
 from crowdlens.jobs.snapshot import snapshot_posts, snapshot_profiles
-from crowdlens.operators.ingest import STORY_LIMIT, align_with_cycles
-from crowdlens.operators.messages import POSITION, topic_sizes
+from crowdlens.operators.ingest import STORY_LIMIT
+from crowdlens.operators.messages import POSITION
 from crowdlens.operators.signals import STANDARD_SIGNALS
 from crowdlens.plans.catalog import QUERIES
 from crowdlens.session import build_session
 from crowdlens.sinks import csv_export
 from crowdlens.sinks.database import POSTS, PROFILES, URL_SETTING, Database, DatabaseUnavailable
 from crowdlens.sinks.store import Store
+from crowdlens.sources.added import AddedSource
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.dictionary import load_topics
 from crowdlens.sources.feeds import open_feed
@@ -51,6 +53,12 @@ def timestamp(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def position(text: str) -> tuple[int, int]:
+    """A partition and an offset, written as PARTITION:OFFSET."""
+    partition, offset = map(int, text.split(":"))
+    return partition, offset
+
+
 # Each consumer of the feed, and the table of a store that it starts from, if any.
 CONSUMERS = {
     "mirror": (PostMirror, Store.posts),
@@ -63,6 +71,7 @@ CONSUMERS = {
     "author-sessions": (AuthorSessions, None),
 }
 
+_POSITIONS = {"type": position, "nargs": "+", "default": [], "metavar": "PARTITION:OFFSET"}
 _ARGUMENTS = {
     "input": {"help": "folder of input tables"},
     "store": {"help": "folder of the post and profile tables"},
@@ -82,6 +91,18 @@ _ARGUMENTS = {
         "default": [],
         "help": "input folder whose fetched_posts join the cycles by their time of fetch",
     },
+    "--stamped-source": {
+        "action": "append",
+        "default": [],
+        "help": "input folder whose fetched_posts name the cycles that they join",
+    },
+    "--site": {"help": "only rows with this source"},
+    "--author": {"help": "only posts by this author"},
+    "--tag": {"help": "only posts with this tag"},
+    "--since": {"type": timestamp, "help": "only posts created, or profiles seen, from then on"},
+    "--before": {"type": timestamp, "help": "only posts created before then"},
+    "--start": {**_POSITIONS, "help": "read these partitions from these offsets on"},
+    "--end": {**_POSITIONS, "help": "read these partitions only below these offsets"},
     "--again": {"action": "store_true", "help": "also redo applied cycles, e.g. to rescore them"},
     "--in-parts": {"action": "store_true", "help": "write a folder of files for each table"},
     "--story-limit": {"type": int, "default": STORY_LIMIT, "help": "top stories per cycle"},
@@ -89,7 +110,7 @@ _ARGUMENTS = {
     "--until-caught-up": {"action": "store_true", "help": "exit when there is nothing new"},
     "--stop-file": {"help": "stop after the batch at hand once this file exists"},
     "--signals": {"nargs": "+", "default": STANDARD_SIGNALS, "help": "signals to give a column"},
-    "--limit": {"type": int, "help": "read only so many messages from the start"},
+    "--limit": {"type": int, "help": "read only so many messages, by partition and offset"},
     "--as-of": {"type": timestamp, "help": "bring every profile's recency up to this time"},
     "--set": {
         "action": "append",
@@ -99,7 +120,10 @@ _ARGUMENTS = {
     },
     "--database": {"help": f"JDBC address; by default the setting {URL_SETTING}, if there is one"},
 }
-_JOB_OPTIONS = ("--story-limit", "--dictionary", "--feed", "--database")
+_SOURCE_OPTIONS = ("--source", "--stamped-source")
+_JOB_OPTIONS = ("--story-limit", "--dictionary", "--feed", "--database", *_SOURCE_OPTIONS)
+_RANGE_OPTIONS = ("--limit", "--start", "--end")
+_FIND_OPTIONS = ("--output", "--site", "--since")
 _STREAM_OPTIONS = ("--every", "--until-caught-up", "--stop-file")
 _PARAMETER_PARSERS = {str: str, int: int, float: float, datetime: timestamp}
 _SHOWN_ROWS = 50
@@ -119,16 +143,16 @@ def _database(spark: SparkSession, args: Arguments, needed: bool = True) -> Data
     return Database(spark, url) if url else None
 
 
-def _cycle_job(spark: SparkSession, args: Arguments, sources: Sequence[str] = ()) -> CycleJob:
-    data = Dataset(spark, args.input)
-    fetched = (Dataset(spark, folder).read("fetched_posts") for folder in sources)
+def _cycle_job(spark: SparkSession, args: Arguments) -> CycleJob:
+    by_time = [AddedSource(Dataset(spark, folder)) for folder in args.source]
+    stamped = [AddedSource(Dataset(spark, folder), stamped=True) for folder in args.stamped_source]
     return CycleJob(
-        data,
+        Dataset(spark, args.input),
         Store(spark, args.store),
         story_limit=args.story_limit,
         topics=load_topics(spark, args.dictionary),
-        feed=open_feed(args.feed),
-        further_sources=[align_with_cycles(rows, data.read("crawl_cycles")) for rows in fetched],
+        feed=open_feed(args.feed, receipts=f"{args.store}/feed_receipts"),
+        further_sources=by_time + stamped,
         database=_database(spark, args, needed=False),
     )
 
@@ -157,8 +181,8 @@ def _stream(
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Apply the new finished crawl cycles to a store, and show the latest cycles' counts."""
-    _show(_cycle_job(spark, args, args.source).run(args.again).orderBy("cycle_id", ascending=False))
+    """Apply new crawl cycles and late responses to a store, and show the latest counts."""
+    _show(_cycle_job(spark, args).run(args.again).orderBy("cycle_id", ascending=False))
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -166,6 +190,17 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
     _stream(spark, args, partial(serve, _cycle_job(spark, args)))
 
 
+def _progress(spark: SparkSession, args: Arguments) -> None:
+    """Show the latest steps of a store's cycles, also while the service runs."""
+    steps = ProgressLog(spark, Store.existing(spark, args.store).folder).steps()
+    _show(steps.orderBy("logged_at", "cycle_id", ascending=False), args.output)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold a store's changes together. No job may be writing to the store."""
+    Store.existing(spark, args.store).compact()
+
+
 def _split(spark: SparkSession, args: Arguments) -> None:
     """Write usable and unusable responses apart, and count the verdicts."""
     written = landing.split_responses(Dataset(spark, args.input).read("api_responses"), args.output)
@@ -221,6 +256,17 @@ def _ask(spark: SparkSession, args: Arguments) -> None:
     _show(ask(Store.existing(spark, args.store), args.question), args.output)
 
 
+def _find_posts(spark: SparkSession, args: Arguments) -> None:
+    """Look up a store's posts by source, author, tag or time."""
+    conditions = args.site, args.author, args.tag, args.since, args.before
+    _show(find_posts(Store.existing(spark, args.store), *conditions), args.output)
+
+
+def _find_profiles(spark: SparkSession, args: Arguments) -> None:
+    """Look up a store's profiles by source or by when they were last seen."""
+    _show(find_profiles(Store.existing(spark, args.store), args.site, args.since), args.output)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement on a store."""
     _show(ask(Store.existing(spark, args.store), args.statement), args.output)
@@ -229,17 +275,31 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Stream batches of posts, tagged, into a feed."""
     fetched = Dataset(spark, args.input).stream("fetched_posts")
-    _stream(spark, args, partial(publish_posts, fetched, open_feed(args.feed), args.checkpoint))
+    feed = open_feed(args.feed, receipts=f"{args.checkpoint}/feed_receipts")
+    _stream(spark, args, partial(publish_posts, fetched, feed, args.checkpoint))
+
+
+def _offsets(spark: SparkSession, args: Arguments) -> None:
+    """Size a feed by the offsets of its partitions, without reading any message's value."""
+    extents = open_feed(args.feed).extents(spark)
+    for partition, own in extents.items():
+        print(f"partition {partition}: from {own.start} to {own.stop}")
+    print(f"{sum(own.stop for own in extents.values())} messages written")
 
 
 def _replay(spark: SparkSession, args: Arguments) -> None:
-    """Decode a feed from its start to its current end."""
-    feed = open_feed(args.feed)
-    _show(topic_sizes(feed.read(spark)))
-    replayed = replay(spark, feed, args.output, args.limit)
+    """Decode a feed, or a part of it, into a new folder."""
+    part = args.limit, dict(args.start), dict(args.end)
+    replayed = replay(spark, open_feed(args.feed), args.output, *part)
     _show(replayed.select(*POSITION, "accepted", "id", "author", "title", "score", "tags"))
 
 
+def _read(spark: SparkSession, args: Arguments) -> None:
+    """Decode the next portion of a feed, after those in the folder, and show what is left."""
+    reader = FeedReader(spark, open_feed(args.feed), args.output)
+    _show(reader.read(args.limit, dict(args.start), dict(args.end)).positions)
+
+
 def _consume(spark: SparkSession, args: Arguments) -> None:
     """Run one of the feed's consumers, and show its result when it ends."""
     kind, starting_table = CONSUMERS[args.consumer]
@@ -288,8 +348,10 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("run", _run, "input", "store", *_JOB_OPTIONS, "--source", "--again")
+    add("run", _run, "input", "store", *_JOB_OPTIONS, "--again")
     add("serve", _serve, "input", "store", *_JOB_OPTIONS, *_STREAM_OPTIONS)
+    add("progress", _progress, "store", "--output")
+    add("compact", _compact, "store")
     add("split", _split, "input", "output")
     add("ingest", _ingest, "input", "output", "--story-limit")
     add("merge", _merge, "input", "store", "--dictionary")
@@ -298,9 +360,13 @@ def _parser() -> argparse.ArgumentParser:
     add("deliver", _deliver, "store", "--database")
     add("import", _import, "store", "--database")
     add("ask", _ask, "store", "question", "--output")
+    add("find-posts", _find_posts, "store", *_FIND_OPTIONS, "--before", "--author", "--tag")
+    add("find-profiles", _find_profiles, "store", *_FIND_OPTIONS)
     add("sql", _sql, "store", "statement", "--output")
     add("publish", _publish, "input", "checkpoint", "--feed", *_STREAM_OPTIONS)
-    add("replay", _replay, "feed", "output", "--limit")
+    add("offsets", _offsets, "feed")
+    add("replay", _replay, "feed", "output", *_RANGE_OPTIONS)
+    add("read", _read, "feed", "output", *_RANGE_OPTIONS)
     add("consume", _consume, "consumer", "feed", "output", "--store", *_STREAM_OPTIONS)
     add("query", _query, "name", "input", "--set", "--output")
     commands.add_parser("queries", help="List the ready-made queries.")
@@ -318,7 +384,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("crowdlens").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(), args)
-    except (UsageError, FileNotFoundError, DatabaseUnavailable) as error:
+    except (UsageError, FileNotFoundError, DatabaseUnavailable, StepFailed) as error:
         print(f"crowdlens {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

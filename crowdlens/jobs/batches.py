@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.operators.merging import post_changes, profile_changes
+from crowdlens.operators.skew import with_preceding
 from crowdlens.sinks.database import POSTS, PROFILES, Database
 from crowdlens.sinks.store import Store
 from crowdlens.sources.dictionary import DEFAULT_TOPICS, Topics
@@ -22,6 +23,13 @@ def split_by_cycle(rows: DataFrame, parts: int) -> list[DataFrame]:
     return [*runs, rest]
 
 
+def older_half(cycles: DataFrame) -> DataFrame:
+    """The first half of the finished cycles, rounded up."""
+    done = cycles.dropna(subset="finished_at")
+    ranked = with_preceding(done, [], ["cycle_id"], sums={"earlier": F.lit(1)})
+    return ranked.where(2 * F.col("earlier") < done.count()).drop("earlier")
+
+
 def upsert_posts(store: Store, fetched: DataFrame, commits: int = 2) -> None:
     """Tag the batches and merge them into the post table. A failure loses at most one commit."""
     for run in split_by_cycle(fetched, commits):

@@ -1,10 +1,12 @@
 """Questions answered straight from a store's last committed state, without copying it."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from crowdlens.analytics import audits, lookups
+from crowdlens.schemas import POST, PROFILE
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store, register_views
 
 QUESTIONS: dict[str, Callable[[Store], DataFrame]] = {
@@ -29,3 +31,28 @@ def ask(store: Store, question: str) -> DataFrame:
         return QUESTIONS[question](store)
     register_views(store.posts(), store.profiles())
     return store.spark.sql(question)
+
+
+def find_posts(
+    store: Store,
+    source: str | None = None,
+    author: str | None = None,
+    tag: str | None = None,
+    created_from: datetime | None = None,
+    created_before: datetime | None = None,
+) -> DataFrame:
+    """The current posts that meet every condition given, found by the index or filtered scans."""
+
+    def matching(posts: DataFrame) -> DataFrame:
+        return lookups.find_posts(posts, source, author, tag, created_from, created_before)
+
+    candidates = None if tag is None else store.post_table.ever_tagged(tag)
+    return store.post_table.find(matching, candidates).select(*POST.names)
+
+
+def find_profiles(
+    store: Store, source: str | None = None, seen_since: datetime | None = None
+) -> DataFrame:
+    """The current profiles that meet every condition given, found by filtered scans."""
+    found = store.profile_table.find(lambda rows: lookups.find_profiles(rows, source, seen_since))
+    return found.select(*PROFILE.names)

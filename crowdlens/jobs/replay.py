@@ -1,21 +1,151 @@
-"""Replaying a feed."""
+"""Replaying a feed: all at once, or in portions that each resume where the last one stopped."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.operators.messages import decode_messages, log_order
+from crowdlens.functions.columns import quotient
+from crowdlens.operators.messages import decode_messages
+from crowdlens.schemas import FLAG, LONG, MESSAGE, POST, schema
+from crowdlens.sinks.commits import Commit, CommitFolder
 from crowdlens.sources.feeds import Feed
+from crowdlens.sources.offsets import Ranges, extents_of, first_offsets, narrowed, partition_table
+
+Offsets = Mapping[int, int]
+
+DECODED = schema(*MESSAGE, *schema(accepted=FLAG), *POST)
+POSITIONS = schema(partition_id=LONG, next_offset=LONG, offsets_left=LONG)
+
+# The search for a message by its rank narrows a range by this factor with each count.
+_SEARCH_CELLS = 4096
 
 
-def replay(spark: SparkSession, feed: Feed, folder: str, limit: int | None = None) -> DataFrame:
-    """Decode a feed up to its current end, or its first `limit` messages, into a new folder.
+def _end_of_first(spark: SparkSession, feed: Feed, partition: int, own: range, count: int) -> int:
+    """The offset just after the first `count` messages in a range that has at least so many."""
+    while len(own) > 1:
+        width = -(-len(own) // _SEARCH_CELLS)
+        cell = quotient(F.col("msg_offset") - own.start, F.lit(width))
+        sizes = feed.read(spark, {partition: own}).groupBy(cell).count()
+        for number, size in sorted(sizes.collect()):
+            if size >= count:
+                own = own[number * width : (number + 1) * width]
+                break
+            count -= size
+        else:
+            raise LookupError(f"messages of partition {partition} expired while they were counted")
+    return own.stop
 
-    Posts go to `accepted=true`. Other messages go to `accepted=false` with their bytes.
+
+def first_messages(spark: SparkSession, feed: Feed, ranges: Ranges, limit: int) -> Ranges:
+    """The part of the ranges with their first `limit` messages, by partition and then offset.
+
+    Offsets may have gaps, so ever more of them are counted until they hold enough messages, and the
+    surplus is then cut off. Nothing is sorted or gathered, so the limit may have any size.
     """
-    messages = feed.read(spark)
+    span = limit
+    while True:
+        head = first_offsets(ranges, span)
+        sizes = dict(feed.read(spark, head).groupBy("partition_id").count().collect())
+        if sum(sizes.values()) >= limit or head == ranges:
+            break
+        span *= 8
+    taken = {}
+    for partition, size in sorted(sizes.items()):
+        own = head[partition]
+        if size <= limit:
+            taken[partition] = own
+        elif limit > 0:
+            taken[partition] = range(own.start, _end_of_first(spark, feed, partition, own, limit))
+        limit -= size
+    return taken
+
+
+def _decode(
+    spark: SparkSession, feed: Feed, ranges: Ranges | None, limit: int | None, folder: str
+) -> DataFrame:
     if limit is not None:
-        messages = messages.orderBy(log_order()).limit(limit)
+        if limit < 0:
+            raise ValueError(f"cannot read {limit} messages")
+        ranges = first_messages(spark, feed, ranges, limit)
     undecoded = F.when(~F.col("accepted"), F.col("msg_value"))
-    decoded = decode_messages(messages).withColumn("msg_value", undecoded)
+    decoded = decode_messages(feed.read(spark, ranges)).withColumn("msg_value", undecoded)
     decoded.write.partitionBy("accepted").parquet(folder)
-    return spark.read.schema(decoded.schema).parquet(folder)
+    return spark.read.schema(DECODED).parquet(folder)
+
+
+def replay(
+    spark: SparkSession,
+    feed: Feed,
+    folder: str,
+    limit: int | None = None,
+    starts: Offsets | None = None,
+    ends: Offsets | None = None,
+) -> DataFrame:
+    """Decode a feed up to its current end into a new folder, fetching only what is asked for.
+
+    A partition is read from its offset in `starts` and below that in `ends`, where it has one. A
+    `limit` takes the first so many of those messages, by partition and offset. Posts go to
+    `accepted=true`. Other messages go to `accepted=false` with their bytes.
+    """
+    everything = limit is None and not starts and not ends
+    ranges = None if everything else narrowed(feed.extents(spark), starts or {}, ends or {})
+    return _decode(spark, feed, ranges, limit, folder)
+
+
+class Portion(NamedTuple):
+    """One read: its number from 1, its decoded messages, and all partitions' `POSITIONS` after."""
+
+    number: int
+    messages: DataFrame
+    positions: DataFrame
+
+
+class FeedReader:
+    """Consumes a feed in portions, which it keeps in a folder together with its positions.
+
+    A portion and the positions after it are one commit. A read that fails therefore leaves neither,
+    and every message is delivered exactly once, unless a read is told to go back.
+    """
+
+    def __init__(self, spark: SparkSession, feed: Feed, folder: str):
+        self.spark, self.feed, self.folder = spark, feed, CommitFolder(spark, folder)
+
+    def read(
+        self, limit: int | None = None, starts: Offsets | None = None, ends: Offsets | None = None
+    ) -> Portion:
+        """Take the next portion, as `replay` does. `starts` take the place of saved positions."""
+        extents, positions = self.feed.extents(self.spark), self.positions() | dict(starts or {})
+
+        def write(path: str) -> None:
+            ranges = narrowed(extents, positions, ends or {})
+            messages = _decode(self.spark, self.feed, ranges, limit, f"{path}/messages")
+            reached = {partition: own.start for partition, own in extents.items()} | positions
+            reached |= {partition: own.stop for partition, own in extents_of(messages).items()}
+            left = narrowed(extents, reached, {})
+            saved = partition_table(
+                self.spark,
+                partition_id=iter(reached),
+                next_offset=reached.values(),
+                offsets_left=(len(left.get(partition, ())) for partition in reached),
+            )
+            saved.coalesce(1).write.parquet(f"{path}/positions")
+
+        return self._portion(self.folder.commit("portion", write))
+
+    def positions(self) -> dict[int, int]:
+        """The offset at which the next read starts in each partition that a read has seen."""
+        last = [self._portion(commit).positions for commit in self.folder.commits()[-1:]]
+        return {row.partition_id: row.next_offset for saved in last for row in saved.collect()}
+
+    def portions(self) -> list[Portion]:
+        """All reads so far, oldest first."""
+        return [self._portion(commit) for commit in self.folder.commits()]
+
+    def _portion(self, commit: Commit) -> Portion:
+        return Portion(
+            commit.number,
+            self.spark.read.schema(DECODED).parquet(f"{commit.path}/messages"),
+            self.spark.read.schema(POSITIONS).parquet(f"{commit.path}/positions"),
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import or_blank, or_zero
 from crowdlens.functions.times import from_epoch_seconds
-from crowdlens.operators.posts import with_defaults
+from crowdlens.operators.posts import place_in_cycle, with_defaults
 from crowdlens.operators.responses import (
     HN_ITEM,
     HN_TOP,
@@ -159,43 +159,102 @@ def post_batches(
         .select("cycle_id", "offset", F.posexplode("posts").alias("pos", "post"))
         .select("cycle_id", (F.col("offset") + F.col("pos") + 1).alias("seq"), "post.*")
     )
-    return union_sources([crawled, *further_sources]) if further_sources else crawled
+    return _numbered(union_sources([crawled, *further_sources])) if further_sources else crawled
+
+
+def _numbered(posts: DataFrame) -> DataFrame:
+    counted = with_preceding(posts, ["cycle_id"], ["seq"], sums={"earlier": F.lit(1)})
+    return counted.withColumn("seq", F.col("earlier") + 1).select(*FETCHED_POST.names)
 
 
 def union_sources(sources: Sequence[DataFrame]) -> DataFrame:
-    """Put the sources' batches end to end within each cycle and renumber `seq` from 1."""
-    numbered = [
-        source.select(*FETCHED_POST.names, F.lit(number).alias("source_number"))
+    """Put the sources' batches end to end within each cycle, without a shuffle.
+
+    `seq` becomes a list that sorts in that order: the source's number, then the post's own `seq`.
+    """
+    placed = (
+        source.withColumn("seq", F.concat(F.array(F.lit(number)), place_in_cycle(source)))
         for number, source in enumerate(sources)
-    ]
-    placed = with_preceding(
-        with_defaults(reduce(DataFrame.unionByName, numbered)),
-        ["cycle_id"],
-        ["source_number", "seq"],
-        sums={"earlier": F.lit(1)},
     )
-    return placed.withColumn("seq", F.col("earlier") + 1).select(*FETCHED_POST.names)
+    return with_defaults(reduce(DataFrame.union, (p.select(*FETCHED_POST.names) for p in placed)))
 
 
-def align_with_cycles(fetched: DataFrame, cycles: DataFrame) -> DataFrame:
+def placed_posts(
+    decoded: DataFrame,
+    targets: DataFrame,
+    story_limit: int = STORY_LIMIT,
+    further_sources: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """The posts of `post_batches` in the same order, with the lists of `union_sources` as `seq`.
+
+    Such a place depends on no other response, so it stays the same when more of the cycle lands.
+    """
+    stories = hn_top_stories(decoded, story_limit).withColumnRenamed("story_rank", "seq")
+    children = (
+        select_subreddits(decoded, targets)
+        .select("cycle_id", "list_position", F.posexplode(_listing_posts()).alias("pos", "post"))
+        .select("cycle_id", F.array("list_position", "pos").alias("seq"), "post.*")
+    )
+    return union_sources([stories, children, *further_sources])
+
+
+def is_added() -> Column:
+    """Whether one of the `placed_posts` is from a further source."""
+    return F.col("seq")[0] > 1
+
+
+def hosts_between(cycles: DataFrame, since: int | None, until: int | None) -> DataFrame:
+    """The finished cycles that fetches between two times, in epoch microseconds, can join."""
+    done, start = cycles.where(F.col("finished_at").isNotNull()), F.unix_micros("started_at")
+
+    def host_start(time: int | None) -> Column:
+        return F.coalesce(F.max(F.when(start <= F.lit(time), start)), F.min(start))
+
+    return done.where(start.between(*done.agg(host_start(since), host_start(until)).first()))
+
+
+def _near_turns_of(fetched: DataFrame, turns: DataFrame, cycle_ids: DataFrame) -> DataFrame:
+    """The fetches from the start of the first of these cycles to that of the one after the last."""
+    turn, time = F.struct(F.unix_micros("fetched_at"), "host"), F.col("fetched_at")
+    wanted = turns.join(cycle_ids.toDF("host"), "host", "semi")
+    since, last = wanted.agg(F.min(turn), F.max(F.unix_micros(time))).first()
+    if since is None:
+        return fetched.limit(0)
+    later_start = F.when(F.unix_micros(time) > last, F.unix_micros(time))
+    first, until = turns.agg(F.min(turn), F.min(later_start)).first()
+    if since != first:
+        fetched = fetched.where(time >= F.timestamp_micros(F.lit(since[0])))
+    return fetched if until is None else fetched.where(time < F.timestamp_micros(F.lit(until)))
+
+
+def align_with_cycles(
+    fetched: DataFrame, cycles: DataFrame, cycle_ids: DataFrame | None = None
+) -> DataFrame:
     """Give the distinct fetches of a separate crawler places in the finished `cycles`.
 
-    A fetch joins the last cycle that had started by its time, or else the first, and keeps its own
-    crawler's order there. Without a finished cycle, no fetch has a place.
+    A fetch joins the last cycle that had started by its time, or else the first. Its own cycle and
+    `seq` become its `seq` there. Without a finished cycle, no fetch has a place. Given `cycle_ids`,
+    only the fetches of those are returned, and only their span of time is read.
+
+    Hosts are found for keys and times alone, so the texts are shuffled once, to drop repeats.
     """
-    starts = cycles.where(F.col("finished_at").isNotNull()).select(
-        F.col("started_at").alias("fetched_at"), F.col("cycle_id").alias("opened")
+    key, cycle_ids = ["cycle_id", "seq"], finished(cycles) if cycle_ids is None else cycle_ids
+    turns = cycles.where(F.col("finished_at").isNotNull()).select(
+        F.col("started_at").alias("fetched_at"), F.col("cycle_id").alias("host")
     )
-    first = starts.agg(F.min_by("opened", F.struct("fetched_at", "opened"))).first()[0]
+    nearby = _near_turns_of(fetched, turns, cycle_ids)
     timeline = with_preceding(
-        fetched.distinct().unionByName(starts, allowMissingColumns=True),
+        nearby.select(*key, "fetched_at").distinct().unionByName(turns, allowMissingColumns=True),
         [],
-        ["fetched_at", F.isnull("opened"), "opened", "cycle_id", "seq"],
-        latest={"host": F.col("opened")},
+        ["fetched_at", F.isnull("host"), "host", *key],
+        latest={"open": F.col("host")},
+    )
+    first = turns.agg(F.min_by("host", F.struct("fetched_at", "host"))).first()[0]
+    hosts = timeline.where(F.isnull("host")).select(
+        *key, F.coalesce("open", F.lit(first)).alias("host")
     )
-    hosted = timeline.where(F.isnull("opened")).withColumn("host", F.coalesce("host", F.lit(first)))
-    placed = with_preceding(
-        hosted.dropna(subset="host"), ["host"], ["cycle_id", "seq"], sums={"earlier": F.lit(1)}
+    hosted = nearby.dropDuplicates(key).join(
+        join_lookup(hosts, cycle_ids.toDF("host"), ["host"], "semi"), key
     )
-    places = {"cycle_id": F.col("host"), "seq": F.col("earlier") + 1}
-    return placed.withColumns(places).select(*FETCHED_POST.names)
+    places = {"cycle_id": F.col("host"), "seq": F.array(*key)}
+    return hosted.withColumns(places).select(*FETCHED_POST.names)

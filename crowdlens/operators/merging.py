@@ -4,7 +4,7 @@ Every row carries the place of its first and last arrival. That turns an upsert
 aggregation which gives the same table for any batching, any order of batches and any replay.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from crowdlens.functions.columns import ColumnOrName
-from crowdlens.operators.posts import with_defaults, with_tags
+from crowdlens.operators.posts import place_in_cycle, with_defaults, with_tags
 from crowdlens.operators.profiles import AUTHOR_KEY, latest_profiles
 from crowdlens.operators.signals import with_signals
 from crowdlens.schemas import LONG, POST, PROFILE, UNTAGGED_POST, schema
@@ -30,14 +30,14 @@ REFRESHED_PROFILE_COLUMNS = tuple(
 class MergeRule:
     """How rows with equal `keys` combine. `fold` must be associative and commutative.
 
-    `patch`, if the rule has one, gives the same columns from just two rows as structs, of which
-    the second may be null.
+    `patch`, if the rule has one, gives the same columns from those of just two rows, either of
+    which may be absent and thus all null.
     """
 
     schema: StructType
     keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
-    patch: Callable[[Column, Column], list[Column]] | None = None
+    patch: Callable[[Mapping[str, Column], Mapping[str, Column]], list[Column]] | None = None
 
 
 def arrival(*parts: ColumnOrName) -> Column:
@@ -65,9 +65,10 @@ def upsert_rule(columns: StructType, keys: Sequence[str], refreshed: Sequence[st
             F.max("last_arrival").alias("last_arrival"),
         )
 
-    def patch(row: Column, change: Column) -> list[Column]:
-        is_later = change["last_arrival"] > row["last_arrival"]
-        is_earlier = change["first_arrival"] < row["first_arrival"]
+    def patch(row: Mapping[str, Column], change: Mapping[str, Column]) -> list[Column]:
+        is_new = row["first_arrival"].isNull()
+        is_later = is_new | (change["last_arrival"] > row["last_arrival"])
+        is_earlier = is_new | (change["first_arrival"] < row["first_arrival"])
 
         def patched(name: str) -> Column:
             wins = is_later if name in (*refreshed, "last_arrival") else is_earlier
@@ -98,9 +99,14 @@ POST_RULE = upsert_rule(POST, ["id"], REFRESHED_POST_COLUMNS)
 PROFILE_RULE = upsert_rule(PROFILE, AUTHOR_KEY, REFRESHED_PROFILE_COLUMNS)
 
 
+def crawl_order(fetched: DataFrame) -> Column:
+    """The arrival of fetched posts: by cycle and then by place in the batch, never by time."""
+    return F.concat(arrival("cycle_id"), place_in_cycle(fetched))
+
+
 def in_crawl_order(fetched: DataFrame) -> DataFrame:
-    """Mark fetched posts as arriving by cycle and then by place in the batch, never by time."""
-    return arrived_at(fetched, arrival("cycle_id", "seq"))
+    """Mark fetched posts as single arrivals in `crawl_order`."""
+    return arrived_at(fetched, crawl_order(fetched))
 
 
 def distinct_posts(fetched: DataFrame) -> DataFrame:
@@ -117,11 +123,12 @@ def post_changes(fetched: DataFrame) -> DataFrame:
 def profile_changes(posts: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """What whole cycles of posts bring to the profile table, in its stored form.
 
-    If a cycle is scored twice, say with a new dictionary, the later scoring wins.
+    If a cycle is scored twice, say with a new dictionary or with late posts, the later scoring
+    wins. Late posts can also only bring the first cycle's `first_seen` forward.
     """
     as_json = {name: F.to_json(name) for name in ("active_hours", "top_subreddits", "signals")}
     places = {
-        "first_arrival": arrival("first_cycle_id"),
+        "first_arrival": arrival("first_cycle_id", F.unix_micros("first_seen")),
         "last_arrival": arrival("cycle_id", F.unix_micros(F.current_timestamp())),
     }
     scored = with_signals(latest_profiles(posts), topics)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import bind, evaluated_once, or_blank, or_zero
 from crowdlens.functions.json_text import parse_strictly
 from crowdlens.functions.times import from_rfc3339, to_rfc3339
-from crowdlens.operators.merging import arrival
+from crowdlens.operators.merging import arrival, crawl_order
 from crowdlens.operators.posts import with_defaults
 from crowdlens.schemas import MESSAGE, POST
 
@@ -35,7 +35,7 @@ def encode_posts(tagged: DataFrame) -> DataFrame:
     return with_defaults(tagged).select(
         F.col("id").cast("binary").alias("msg_key"),
         F.to_json(value, {"ignoreNullFields": "true"}).cast("binary").alias("msg_value"),
-        arrival("cycle_id", "seq").alias("arrival"),
+        crawl_order(tagged).alias("arrival"),
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from crowdlens.functions.arrays import most_frequent
 from crowdlens.functions.columns import ColumnOrName, evaluated_once, or_blank, or_zero
@@ -23,6 +24,11 @@ def with_defaults(posts: DataFrame) -> DataFrame:
     return posts.withColumns(texts | counts)
 
 
+def place_in_cycle(posts: DataFrame) -> Column:
+    """The posts' `seq` as a list of numbers, whether it is one already or a single number."""
+    return F.col("seq") if isinstance(posts.schema["seq"].dataType, ArrayType) else F.array("seq")
+
+
 def has_author() -> Column:
     """Whether a post can be credited to someone. Never null."""
     return F.col("author").isNotNull() & ~F.col("author").isin("", DELETED_AUTHOR)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import ColumnOrName, or_zero, quotient
 from crowdlens.session import materialize
 
-# Up to so many keys are named in a filter. More would cost more to plan than they save.
-_MAX_LISTED_KEYS = 500
-
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -32,17 +29,6 @@ def join_lookup(
     )
 
 
-def pruned_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """`rows` behind a filter that lets their scan skip what holds no `key` of `wanted`.
-
-    A few keys are listed, and many give their range. Other rows may remain, so a join must follow.
-    """
-    listed = [row[0] for row in wanted.select(key).distinct().limit(_MAX_LISTED_KEYS + 1).collect()]
-    if len(listed) <= _MAX_LISTED_KEYS:
-        return rows.where(F.col(key).isin(listed))
-    return rows.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:

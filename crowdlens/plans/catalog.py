@@ -16,6 +16,7 @@ from crowdlens.plans import (
     models,
     posts,
     profiles,
+    service,
     store,
     tags,
 )
@@ -31,7 +32,7 @@ def _queries_in(*areas: ModuleType) -> dict[str, Callable[[SparkSession, str], D
 
 
 QUERIES = _queries_in(
-    crawl, posts, profiles, store, feed, authors, tags, communities, links, models
+    crawl, posts, profiles, store, service, feed, authors, tags, communities, links, models
 )
 
 # The same queries as their SQL definitions state them: with the arguments of the worked examples.

@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField
 
-from crowdlens.functions.columns import joined
+from crowdlens.functions.columns import joined, or_zero
+from crowdlens.functions.scores import engagement
+from crowdlens.operators.ingest import HACKER_NEWS, REDDIT
 from crowdlens.operators.signals import signal_columns
 from crowdlens.session import scratch_folder
-from crowdlens.sinks.store import Store
+from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store
+from crowdlens.sources.added import AddedSource
+from crowdlens.sources.dataset import Dataset
+
+ROW_KEY = ["table_name", "source", "row_key"]
 
 
 def or_now(as_of: datetime | None) -> datetime:
@@ -35,3 +41,33 @@ def flattened(rows: DataFrame) -> DataFrame:
 def scratch_store(spark: SparkSession) -> Store:
     """A store in a new scratch folder."""
     return Store(spark, scratch_folder(spark, "store"))
+
+
+def other_sites(archive: Dataset) -> AddedSource:
+    """An archive's fetched posts from sites other than the built-in two, as a further source."""
+    return AddedSource(archive, f"source NOT IN ('{HACKER_NEWS}', '{REDDIT}')", is_over=True)
+
+
+def row_label(table: str, key: str, keywords: str) -> list[Column]:
+    """The first columns of a result that lists the rows of both tables."""
+    return [
+        F.lit(table).alias("table_name"),
+        F.col("source"),
+        F.col(key).alias("row_key"),
+        joined(keywords).alias("keywords"),
+    ]
+
+
+def listed_rows(posts: DataFrame, profiles: DataFrame, *shared: str) -> DataFrame:
+    """The rows of both tables with their engagement, their times and any `shared` columns."""
+    listed_posts = posts.select(
+        *row_label(POST_TABLE, "id", "tags"),
+        engagement().alias("engagement"),
+        F.col("created_at").alias("first_at"),
+        F.col("fetched_at").alias("refreshed_at"),
+        *shared,
+    )
+    label = row_label(PROFILE_TABLE, "username", "top_keywords")
+    return listed_posts.union(
+        profiles.select(*label, or_zero("total_engagement"), "first_seen", "updated_at", *shared)
+    )

@@ -2,7 +2,9 @@
 
 Each .sql file states a result in DuckDB's dialect, over the input tables as views in a UTC
 session. The test suite holds the Spark queries to them. A file may build on others, which it names
-in a line such as `-- uses: tagged_posts, default_topics`.
+in a line such as `-- uses: tagged_posts, default_topics`. A file that starts with a line such as
+`-- repeats: ingest_posts, with api_responses as` stands for another definition, with its own
+statement in place of an input table.
 """
 
 import re
@@ -11,6 +13,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_REPEATS = re.compile(r"-- repeats: (?P<other>\w+), with (?P<table>\w+) as")
 
 
 @cache
@@ -27,6 +30,14 @@ def _needs(name: str) -> dict[str, list[str]]:
     return needs
 
 
+def _statement(name: str) -> str:
+    text = _texts()[name]
+    if not (repeats := _REPEATS.match(text)):
+        return text
+    repeated = f"WITH {repeats['table']} AS (FROM stand_in) FROM ({definition(repeats['other'])})"
+    return f"WITH stand_in AS MATERIALIZED (\n{text}) FROM ({repeated})"
+
+
 def has_definition(name: str) -> bool:
     """Whether a query's result is stated in SQL."""
     return name in _texts()
@@ -35,5 +46,5 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """One self-contained SQL statement for a query's result."""
     ordered = TopologicalSorter(_needs(name)).static_order()
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in ordered)
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_statement(part)})" for part in ordered)
     return f"WITH {parts}\nSELECT * FROM {name}"

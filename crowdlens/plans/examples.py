@@ -4,12 +4,12 @@ Each passes the arguments that the query's SQL definition and tests assume, whic
 crawl of early 2025. The queries themselves, and the command line, assume none of them.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.operators.ingest import HACKER_NEWS, REDDIT
-from crowdlens.plans import models, posts, profiles, store
+from crowdlens.plans import models, posts, profiles, service, store
 
 AS_OF = datetime(2025, 3, 1, tzinfo=UTC)
 POST_CUTOFF = datetime(2025, 2, 15, tzinfo=UTC)
@@ -57,6 +57,25 @@ def lookup_recent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lookup_recent_profiles(spark, data_dir, HACKER_NEWS, POST_CUTOFF)
 
 
+def lookup_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot's posts, two days' posts, those on Python and recent authors, in a changing store."""
+
+    def around_as_of(days: int) -> dict[str, datetime]:
+        return {"created_from": AS_OF - timedelta(days), "created_before": AS_OF + timedelta(days)}
+
+    lookups = {
+        "author": {"source": REDDIT, "author": "zuvo_digest_bot", **around_as_of(14)},
+        "time": around_as_of(1),
+        "tag": {"tag": "python"},
+    }
+    return store.lookup_live_store(spark, data_dir, lookups, HACKER_NEWS, POST_CUTOFF)
+
+
+def switch_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A change from the default topics to the hand-written dictionary."""
+    return service.switch_dictionary(spark, data_dir, "custom.json")
+
+
 def predict_breakout_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakout chances of the posts from 15 February on."""
     return models.predict_breakout_posts(spark, data_dir, POST_CUTOFF)

@@ -1,5 +1,7 @@
 """Queries that publish, replay and consume the post feed."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from crowdlens.analytics import audits
 from crowdlens.functions.columns import joined
 from crowdlens.jobs.batches import split_by_cycle
 from crowdlens.jobs.cycles import CycleJob
-from crowdlens.jobs.replay import replay
+from crowdlens.jobs.replay import FeedReader, replay
 from crowdlens.operators.messages import (
     POSITION,
     VALUE_TYPE,
@@ -15,7 +17,7 @@ from crowdlens.operators.messages import (
     log_order,
     topic_sizes,
 )
-from crowdlens.operators.skew import with_preceding
+from crowdlens.operators.skew import join_lookup, with_preceding
 from crowdlens.plans.common import flattened, scratch_store
 from crowdlens.schemas import POST
 from crowdlens.session import materialize_as_table, scratch_folder
@@ -59,7 +61,7 @@ def feed_round_trip(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFr
     job = CycleJob(data, scratch_store(spark), feed=FolderFeed(f"{folder}/feed"))
     job.prepare()
     for cycles in split_by_cycle(data.read("crawl_cycles"), runs):
-        job.apply_new(cycles)
+        job.apply_due(cycles)
     mirror = PostMirror(spark, f"{folder}/mirror", data.read_or_empty("stored_posts"))
     counts = ("score", "num_comments", "fetched_at")
     mirrored = mirror.catch_up(job.feed.stream(spark)).select(
@@ -81,6 +83,25 @@ def replay_posts(spark: SparkSession, data_dir: str, limit: int | None = None) -
     return shown.withColumn("tags", F.when(F.col("accepted"), F.col("tags")))
 
 
+def resume_feed_reads(spark: SparkSession, data_dir: str, first_limit: int = 3) -> DataFrame:
+    """Every message as one of three reads delivers it: the first few, to halfway, and the rest."""
+    feed = FolderFeed(Dataset(spark, data_dir).path("message_log"))
+    reader = FeedReader(spark, feed, scratch_folder(spark, "reader"))
+    extents = feed.extents(spark)
+    middles = {partition: (own.start + own.stop) // 2 for partition, own in extents.items()}
+    portions = [reader.read(limit=first_limit), reader.read(ends=middles), reader.read()]
+    delivered = (
+        join_lookup(portion.messages, portion.positions, ["partition_id"]).select(
+            *POSITION,
+            F.lit(portion.number).alias("read_no"),
+            *("accepted", "id", "source", "author", "title", "fetched_at"),
+            *("next_offset", "offsets_left"),
+        )
+        for portion in portions
+    )
+    return reduce(DataFrame.union, delivered)
+
+
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the messages ever written, still retained and expired."""
     return topic_sizes(Dataset(spark, data_dir).read("message_log"))

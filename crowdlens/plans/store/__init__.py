@@ -1,22 +1,24 @@
 """Queries that keep, export and search the post and profile tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.analytics import audits, lookups
-from crowdlens.functions.columns import joined, or_zero
+from crowdlens.functions.columns import or_zero
 from crowdlens.functions.scores import engagement
 from crowdlens.jobs import batches
 from crowdlens.jobs.cycles import CycleJob
-from crowdlens.jobs.questions import ask
-from crowdlens.operators.ingest import HACKER_NEWS, REDDIT, align_with_cycles
+from crowdlens.jobs.progress import debuts
+from crowdlens.jobs.questions import ask, find_posts, find_profiles
+from crowdlens.operators.ingest import finished, in_cycles
+from crowdlens.operators.merging import post_changes
 from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.operators.signals import with_parsed_signals
-from crowdlens.plans.common import flattened, scratch_store
+from crowdlens.plans.common import flattened, listed_rows, other_sites, row_label, scratch_store
 from crowdlens.session import materialize, materialize_as_table, scratch_folder
 from crowdlens.sinks import csv_export
 from crowdlens.sinks.database import POSTS, PROFILES, session_database
@@ -50,16 +52,6 @@ def _profiles_with_post_totals(store: Store) -> DataFrame:
     return both.fillna(0, ["table_posts", "table_engagement"])
 
 
-def _row_label(table: str, key: str, keywords: str) -> list[Column]:
-    """The first columns of a result that lists the rows of both tables."""
-    return [
-        F.lit(table).alias("table_name"),
-        F.col("source"),
-        F.col(key).alias("row_key"),
-        joined(keywords).alias("keywords"),
-    ]
-
-
 def run_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, from landed responses to the feed and both tables. Returns its report."""
     store = scratch_store(spark)
@@ -71,7 +63,7 @@ def cycles_to_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = CycleJob(data, scratch_store(spark))
     job.store.create_posts(data.read_or_empty("stored_posts"))
-    job.store_posts(job.tagged_posts(data.read("crawl_cycles")))
+    job.store_posts(job.fold_posts(job.tagged_posts(finished(data.read("crawl_cycles")))))
     return flattened(job.store.posts())
 
 
@@ -80,7 +72,8 @@ def cycles_to_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = CycleJob(data, scratch_store(spark))
     job.store.create_profiles(data.read_or_empty("stored_profiles"))
-    job.store_profiles(materialize(job.tagged_posts(data.read("crawl_cycles"))))
+    posts = materialize(job.tagged_posts(finished(data.read("crawl_cycles"))))
+    job.store_profiles(job.build_profiles(posts))
     return _flat_profiles(job.store)
 
 
@@ -94,9 +87,7 @@ def stream_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_added_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after the cycles have also taken in the posts fetched from other sites."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
-    others = data.read("fetched_posts").where(~F.col("source").isin(HACKER_NEWS, REDDIT))
-    added = align_with_cycles(others, data.read("crawl_cycles"))
-    CycleJob(data, store, further_sources=[added]).run()
+    CycleJob(data, store, further_sources=[other_sites(data)]).run()
     return _profiles_with_post_totals(store)
 
 
@@ -137,21 +128,10 @@ def cycles_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     with session_database(spark) as database:
         batches.deliver_tables(database, data.read("stored_posts"), data.read("stored_profiles"))
         backfill(CycleJob(data, store, database=database))
-        posts = marked(database.read(POSTS), store.post_table).select(
-            *_row_label(POST_TABLE, "id", "tags"),
-            engagement().alias("engagement"),
-            F.col("created_at").alias("first_at"),
-            F.col("fetched_at").alias("refreshed_at"),
-            "delivered",
-        )
-        profiles = marked(database.read(PROFILES), store.profile_table).select(
-            *_row_label(PROFILE_TABLE, "username", "top_keywords"),
-            or_zero("total_engagement"),
-            "first_seen",
-            "updated_at",
-            "delivered",
-        )
-        return materialize_as_table(posts.union(profiles).fillna(False, ["delivered"]))
+        posts = marked(database.read(POSTS), store.post_table)
+        profiles = marked(database.read(PROFILES), store.profile_table)
+        both = listed_rows(posts, profiles, "delivered")
+        return materialize_as_table(both.fillna(False, ["delivered"]))
 
 
 def import_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +144,7 @@ def import_database(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(rows: DataFrame, table: str, key: str, keywords: str) -> DataFrame:
         others = rows.drop("source", key, keywords).columns
         count = F.array_size(keywords).alias("keyword_count")
-        return rows.select(*_row_label(table, key, keywords), count, *others)
+        return rows.select(*row_label(table, key, keywords), count, *others)
 
     return listed(store.posts(), POST_TABLE, "id", "tags").unionByName(
         listed(store.profiles(), PROFILE_TABLE, "username", "top_keywords"),
@@ -183,15 +163,12 @@ def export_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
         ("id", "title", "tags", "score", "fetched_at"),
         ("username", "active_hours", "top_keywords", "total_engagement", "influence_score"),
     )
-    # A file with quoted line breaks is read by one task, which numbers its rows from 0.
     posts, profiles = (
-        materialize_as_table(
-            export.read(spark).select(
-                F.lit(export.path.rpartition("/")[2]).alias("file_name"),
-                (F.monotonically_increasing_id() + 1).alias("record_no"),
-                "source",
-                *columns,
-            )
+        export.read_numbered(spark).select(
+            F.lit(export.path.rpartition("/")[2]).alias("file_name"),
+            "record_no",
+            "source",
+            *columns,
         )
         for export, columns in zip(csv_export.export_store(job.store, folder), shown)
     )
@@ -228,6 +205,71 @@ def query_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(answers("after"))
 
 
+def lookup_live_store(
+    spark: SparkSession,
+    data_dir: str,
+    post_lookups: Mapping[str, Mapping[str, object]] | None = None,
+    profile_source: str | None = None,
+    seen_since: datetime | None = None,
+) -> DataFrame:
+    """Named lookups of posts, and one of profiles, before and after a store takes all batches."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+
+    def answers(stage: str) -> DataFrame:
+        profiles = find_profiles(store, profile_source, seen_since).select(
+            F.lit("profiles").alias("lookup"),
+            "source",
+            F.col("username").alias("row_key"),
+            F.lit(None).cast("string").alias("title"),
+            or_zero("total_engagement").alias("engagement"),
+            F.col("last_seen").alias("posted_at"),
+            F.col("updated_at").alias("refreshed_at"),
+        )
+        posts = (
+            find_posts(store, **conditions).select(
+                F.lit(name), "source", "id", "title", engagement(), "created_at", "fetched_at"
+            )
+            for name, conditions in (post_lookups or {}).items()
+        )
+        together = reduce(DataFrame.union, posts, profiles)
+        return materialize_as_table(together.select(F.lit(stage).alias("stage"), "*"))
+
+    store.create_from(data)
+    before = answers("before")
+    batches.upsert_posts(store, data.read("fetched_posts"))
+    batches.upsert_profiles(store, data.read("fetched_posts", spread=True))
+    return before.union(answers("after"))
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store's control totals after it has taken all batches, and again after its compaction."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+
+    def totals(stage: str) -> DataFrame:
+        found = audits.control_totals(store.posts(), store.profiles())
+        return materialize_as_table(found.select(F.lit(stage).alias("stage"), "*"))
+
+    store.create_from(data)
+    batches.upsert_posts(store, data.read("fetched_posts"))
+    batches.upsert_profiles(store, data.read("fetched_posts", spread=True), commits=1)
+    merged = totals("merged")
+    store.compact()
+    return merged.union(totals("compacted"))
+
+
+def new_posts_by_cycle(spark: SparkSession, data_dir: str, commits: int = 3) -> DataFrame:
+    """How many posts each cycle of a wide crawl adds to a store, counted as its batches merge."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    store.create_posts(data.read_or_empty("stored_posts"))
+    counted = []
+    for run in batches.split_by_cycle(data.read("fetched_posts"), commits):
+        first_met = debuts(store.post_table, store.post_table.append(post_changes(run)))
+        own_cycles = run.select("cycle_id").distinct()
+        counted.append(materialize_as_table(in_cycles(first_met, own_cycles)))
+    by_cycle = reduce(DataFrame.union, counted).groupBy("cycle_id", "source")
+    return by_cycle.agg(F.sum("new_rows").alias("new_posts"))
+
+
 def export_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the post table as CSV, and return the records in the files."""
     posts = Dataset(spark, data_dir).read("stored_posts")

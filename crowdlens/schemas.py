@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -19,6 +20,7 @@ LONG = LongType()
 DOUBLE = DoubleType()
 TIME = TimestampType()
 BYTES = BinaryType()
+FLAG = BooleanType()
 
 
 def schema(*inherited: StructField, **columns: DataType) -> StructType:

@@ -4,9 +4,9 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark's default type for times has no statistics, so filters on it could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A snapshot's buckets are sorted on disk, which spares its join with the changes a sort.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Micro-batches and graph steps repeat the same plans, whose code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -66,13 +68,14 @@ def _temporary_folder() -> str:
     return made
 
 
-def _new_shared_location(spark: SparkSession, purpose: str) -> NewLocation:
+def new_shared_location(spark: SparkSession, purpose: str) -> NewLocation:
+    """A place in the shared folder that nothing has used yet, and that its user may remove."""
     return NewLocation(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return _new_shared_location(spark, purpose).path
+    return new_shared_location(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     filter on the columns to `partition_by` reads only their folders.
     """
     spark = rows.sparkSession
-    table = _new_shared_location(spark, "table")
+    table = new_shared_location(spark, "table")
     _temporary_tables.get([]).append(table)
     rows.write.partitionBy(*partition_by).parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
@@ -97,7 +100,7 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Remove, when the block ends, the tables that this thread materialised within it."""
+    """Remove, when the block ends, the tables that were materialised within it."""
     made: list[NewLocation] = []
     outer = _temporary_tables.set(made)
     try:
@@ -108,16 +111,42 @@ def temporary_tables() -> Iterator[None]:
             table.remove()
 
 
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], object]) -> Future:
+    """Run a step with the caller's job group, and within its `temporary_tables`."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that neither's last tasks leave the cluster idle.
 
     All steps run to their end before the first failure, if there is one, is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [_submit(pool, spark, step) for step in steps]
     return [step.result() for step in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Give a function that queues steps, which run one by one while the block goes on.
+
+    The end of the block waits for them. A failure skips the steps after it and is raised there.
+    """
+    failures: list[Exception] = []
+
+    def attempt(step: Callable[[], object]) -> None:
+        try:
+            if not failures:
+                step()
+        except Exception as error:
+            failures.append(error)
+
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda step: _submit(pool, spark, lambda: attempt(step))
+    if failures:
+        raise failures[0]
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a `with` block."""

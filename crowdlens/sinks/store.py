@@ -6,6 +6,7 @@ from crowdlens.operators.merging import POST_RULE, PROFILE_RULE, arrival, arrive
 from crowdlens.schemas import POST, PROFILE
 from crowdlens.session import side_by_side
 from crowdlens.sinks.tables import MergedTable
+from crowdlens.sinks.tag_index import ids_tagged, write_tag_index
 from crowdlens.sources.dataset import Dataset
 
 POST_TABLE = "raw_posts"
@@ -18,13 +19,30 @@ def register_views(posts: DataFrame, profiles: DataFrame) -> None:
     profiles.createOrReplaceTempView(PROFILE_TABLE)
 
 
+class PostTable(MergedTable):
+    """The post table, with an index of its tags and Bloom filters on the authors in its files."""
+
+    file_options = {
+        "parquet.bloom.filter.enabled#author": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.candidates.number#author": "10",
+    }
+
+    def index(self, path: str) -> None:
+        write_tag_index(self.spark, path)
+
+    def ever_tagged(self, tag: str) -> DataFrame:
+        """The ids of which some version, current or not, has a tag."""
+        return ids_tagged(self.spark, [commit.path for commit in self.live_commits()], tag)
+
+
 class Store:
     """Both tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.post_table = MergedTable(spark, f"{self.folder}/{POST_TABLE}", POST_RULE)
+        self.post_table = PostTable(spark, f"{self.folder}/{POST_TABLE}", POST_RULE)
         self.profile_table = MergedTable(spark, f"{self.folder}/{PROFILE_TABLE}", PROFILE_RULE)
 
     @classmethod
@@ -51,6 +69,10 @@ class Store:
         """Create the profile table if it is absent, as a copy of an earlier table or empty."""
         self.profile_table.create(_before_all_arrivals(inherited))
 
+    def compact(self) -> None:
+        """Fold both tables' changes now, as a table does by itself once it has many."""
+        side_by_side(self.spark, self.post_table.compact, self.profile_table.compact)
+
     def posts(self) -> DataFrame:
         """The current posts, without the arrival columns."""
         return self.post_table.read().select(*POST.names)

@@ -1,18 +1,22 @@
 """Keyed Parquet tables that take upserts.
 
 Plain Parquet has no MERGE, and rewriting a large table for every batch is out of the question. So
-a merge appends only the batch's folded rows, and a read folds those into the last snapshot. Files
-are sorted by key, so that Parquet's statistics let a lookup skip the pages of other keys.
+a merge appends only the batch's folded rows, and a read folds those into the last snapshot. That is
+bucketed by key, so only the changes are ever shuffled to meet it. Files are sorted by key, so that
+Parquet's statistics let a lookup skip the pages of other keys.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.files import Location
 from crowdlens.operators.merging import MergeRule
-from crowdlens.operators.skew import pruned_to
+from crowdlens.operators.pruning import pruned_to
+from crowdlens.sinks.buckets import bucket_count, buckets_for, read_bucketed, write_bucketed
 from crowdlens.sinks.commits import Commit, CommitFolder
-from crowdlens.sources.dataset import empty_table
+from crowdlens.sources.dataset import read_folders
 
 # A snapshot holds the whole table, a digest all changes since the snapshot, a change one batch.
 SNAPSHOT, DIGEST, CHANGE = "snapshot", "digest", "change"
@@ -24,6 +28,9 @@ _REWRITE_SHARE = 0.25
 class MergedTable:
     """A table at `path` whose rows combine by `rule`. One that was never written reads as empty."""
 
+    # Settings of the Parquet writer.
+    file_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str, rule: MergeRule, compact_after: int = 16):
         self.spark = spark
         self.rule = rule
@@ -36,7 +43,9 @@ class MergedTable:
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table with `rows`, one per key, or empty. Does nothing if it exists."""
         if not self.exists():
-            self._write(SNAPSHOT, self._scan([]) if rows is None else rows)
+            rows = self._scan([]) if rows is None else rows
+            estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+            self._write_snapshot(rows, int(str(estimate)))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Fold a batch into the table, all or nothing, and return its rows as written."""
@@ -62,8 +71,8 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows, from one pass over the snapshot's values.
 
-        The snapshot is shuffled once, or not at all if the changes are a small share of it and
-        within the session's broadcast threshold.
+        Under an upsert rule the snapshot is not shuffled. The changes are broadcast if they are a
+        small share of it and within the session's threshold, and otherwise go to its buckets.
         """
         snapshot, changes = self._layers()
         if len(snapshot + changes) < 2:
@@ -72,7 +81,22 @@ class MergedTable:
         few = self._size(changes) <= min(threshold, _REWRITE_SHARE * self._size(snapshot))
         if few and self.rule.patch:
             return self._patched(self._scan(snapshot), self.rule.fold(self._scan(changes)))
-        return self.rule.fold(self._scan(snapshot + changes)).select(*self.rule.schema.names)
+        return self._combined(snapshot, changes)
+
+    def find(
+        self, matching: Callable[[DataFrame], DataFrame], candidates: DataFrame | None = None
+    ) -> DataFrame:
+        """The same rows as `matching(self.read())`, without putting the whole table together.
+
+        The filter first goes to the scans of all versions, for their keys alone. Only the versions
+        of those keys are folded, and the filter then drops the rows whose match was outdated. It
+        may test columns that the first arrival sets, or ones that the last sets, but not both
+        kinds. `candidates`, such as the keys from an index, take the place of the first scan.
+        """
+        if candidates is None and len(self.live_commits()) < 2:
+            return matching(self.read())
+        keys = matching(self.unfolded()) if candidates is None else candidates
+        return matching(self.lookup(keys))
 
     def unfolded(self, without_batch: int | None = None) -> DataFrame:
         """All rows, old and new. Filters on any column reach their scan.
@@ -98,7 +122,8 @@ class MergedTable:
         if not changes:
             return
         if self._size(changes) >= _REWRITE_SHARE * self._size(snapshot):
-            result = self._write(SNAPSHOT, self.rule.fold(self._scan(snapshot + changes)))
+            rows, size = self._combined(snapshot, changes), self._size(snapshot + changes)
+            result = self._write_snapshot(rows, size, self._buckets(snapshot))
         else:
             result = self._write(DIGEST, self.rule.fold(self._scan(changes)))
         # What was live until now stays for one more generation, for readers still at work.
@@ -109,16 +134,38 @@ class MergedTable:
         snapshot, changes = self._layers()
         return snapshot + changes
 
+    def index(self, path: str) -> None:
+        """Add to a newly written folder whatever must be committed with it; here, nothing."""
+
+    def _paired(self, base: DataFrame, changed: DataFrame, how: str) -> DataFrame:
+        """Join rows with their changes, and patch them."""
+        keys, names = list(self.rule.keys), self.rule.schema.names
+        apart = {name: name if name in keys else f"changed_{name}" for name in names}
+        row, change = {n: F.col(n) for n in names}, {n: F.col(apart[n]) for n in names}
+        paired = base.join(changed.withColumnsRenamed(apart), keys, how)
+        return paired.select(*self.rule.patch(row, change))
+
     def _patched(self, base: DataFrame, changed: DataFrame) -> DataFrame:
         """The snapshot with a few folded changes, which are broadcast, so that it stays put."""
-        keys, whole = list(self.rule.keys), F.struct("*")
-        changes = F.broadcast(changed.select(*keys, whole.alias("change")))
-        paired = base.select(*keys, whole.alias("row")).join(changes, keys, "left")
+        keys = list(self.rule.keys)
         known = base.select(*keys).join(F.broadcast(changed.select(*keys)), keys, "semi")
-        return paired.select(*self.rule.patch(F.col("row"), F.col("change"))).unionByName(
+        return self._paired(base, F.broadcast(changed), "left").unionByName(
             changed.join(F.broadcast(known), keys, "anti")
         )
 
+    def _combined(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
+        """The snapshot with any amount of changes, in its own buckets if it has some."""
+        rule, buckets = self.rule, self._buckets(snapshot)
+        if not buckets:
+            return rule.fold(self._scan(snapshot + changes)).select(*rule.schema.names)
+        base = read_bucketed(self.spark, snapshot[0].path, rule.schema, rule.keys, buckets)
+        # Each commit has a key once, so there is no hot key to combine before this shuffle.
+        changed = rule.fold(self._scan(changes).repartition(buckets, *rule.keys))
+        return self._paired(base, changed, "full")
+
+    def _buckets(self, snapshot: list[Commit]) -> int | None:
+        return bucket_count(self.spark, snapshot[0].path) if snapshot else None
+
     def _last_batch(self) -> Commit | None:
         newest_first = reversed(self.folder.commits())
         return next((commit for commit in newest_first if commit.batch_id is not None), None)
@@ -135,13 +182,29 @@ class MergedTable:
         return snapshot, changes
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
-            return empty_table(self.spark, self.rule.schema)
-        return self.spark.read.schema(self.rule.schema).parquet(*(c.path for c in commits))
+        return read_folders(self.spark, self.rule.schema, [commit.path for commit in commits])
 
     def _size(self, commits: list[Commit]) -> int:
         return sum(Location(self.spark, commit.path).size() for commit in commits)
 
-    def _write(self, kind: str, rows: DataFrame, batch_id: int | None = None) -> Commit:
-        ordered = rows.to(self.rule.schema).sortWithinPartitions(*self.rule.keys)
-        return self.folder.commit(kind, ordered.write.parquet, batch_id)
+    def _write_snapshot(self, rows: DataFrame, size: int, in_buckets: int | None = None) -> Commit:
+        """Write about `size` bytes of rows, which may be partitioned `in_buckets` already."""
+        if not self.rule.patch:
+            return self._write(SNAPSHOT, rows)
+        buckets = max(buckets_for(self.spark, size), in_buckets or 0)
+        dealt = rows if buckets == in_buckets else rows.repartition(buckets, *self.rule.keys)
+        return self._write(SNAPSHOT, dealt, buckets=buckets)
+
+    def _write(
+        self, kind: str, rows: DataFrame, batch_id: int | None = None, buckets: int | None = None
+    ) -> Commit:
+        rows, keys = rows.to(self.rule.schema), self.rule.keys
+
+        def write(path: str) -> None:
+            if buckets:
+                write_bucketed(rows, path, keys, buckets, **self.file_options)
+            else:
+                rows.sortWithinPartitions(*keys).write.options(**self.file_options).parquet(path)
+            self.index(path)
+
+        return self.folder.commit(kind, write, batch_id)

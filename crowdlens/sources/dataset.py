@@ -1,5 +1,7 @@
 """A folder of input tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet folders, in one scan."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def spread_out(rows: DataFrame, path: str) -> DataFrame:
     """Share out the rows of a table too small to give each core a piece; leave others alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -32,10 +39,14 @@ def spread_out(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    **options: object,
 ) -> DataFrame:
     """Stream a folder of Parquet files as they land, or a single file."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -49,14 +60,24 @@ def stream_files(
 
 
 class Dataset:
-    """The tables `<folder>/<name>.parquet`, each a file or a folder, read by declared schema."""
+    """The tables `<folder>/<name>.parquet`, each a file or a folder, read by declared schema.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    `elsewhere` gives the paths of any tables that do not lie in the folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.elsewhere = elsewhere or {}
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Land more rows in a table that is a folder, or start it."""
+        rows.select(*INPUT_TABLES[name].names).write.mode("append").parquet(self.path(name))
 
     def has(self, name: str) -> bool:
         return Location(self.spark, self.path(name)).exists()

@@ -4,16 +4,22 @@ Both kinds take rows of msg_key, msg_value and arrival, and read back as `schema
 order, each key's messages then follow their arrival, and those of a later call follow them.
 """
 
+import json
+import re
 import time
+from contextlib import closing
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.files import Location
-from crowdlens.schemas import MESSAGE
-from crowdlens.sources.dataset import empty_table, spread_out, stream_files
+from crowdlens.files import Location, NewLocation
+from crowdlens.operators.merging import ARRIVAL
+from crowdlens.operators.skew import join_lookup
+from crowdlens.schemas import MESSAGE, schema
+from crowdlens.sources.dataset import empty_table, read_folders, spread_out, stream_files
+from crowdlens.sources.offsets import Ranges, extents_of, within
 
 _KAFKA_SCHEME = "kafka://"
 # Spark numbers a task's rows from 0 in the low bits of an id, and the task in the bits above.
@@ -21,20 +27,73 @@ _ROW_BITS, _TASK_BITS = 33, 30
 _MESSAGES_PER_TASK = 250_000
 
 
+class Dispatch(NamedTuple):
+    """What a batch is known by if it comes again: its sender, and a span of that one's numbers."""
+
+    sender: str
+    first: int
+    last: int
+
+
 class Feed(Protocol):
     """A place to publish messages to and to read them from."""
 
     def create(self, spark: SparkSession) -> None:
         """Open the feed to consumers before its first message."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every partition from its start to its current end."""
+    def extents(self, spark: SparkSession) -> Ranges:
+        """The offsets from each partition's start to its end, without reading a message's value."""
+
+    def read(self, spark: SparkSession, ranges: Ranges | None = None) -> DataFrame:
+        """Every partition from its start to its current end, or only the given offsets."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every message from the start, and new ones as they come."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send a batch of messages in order, each at least once."""
+    def publish(self, messages: DataFrame, dispatch: Dispatch | None = None) -> int:
+        """Send a batch of messages in order, and return how many were sent.
+
+        An arrival that went out in an overlapping `dispatch` of the same sender is left out.
+        """
+
+
+class _Sendings:
+    """A folder with one subfolder per finished sending, whose rows name the arrivals it held.
+
+    A subfolder is written under a hidden name and then renamed, so it is there in full or not at
+    all. Its name has its dispatch, so a batch that is not a repeat reads no earlier sending.
+    """
+
+    _NAME = re.compile(r"sending_\d+_(?P<sender>.+)_(?P<first>-?\d+)_(?P<last>-?\d+)")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def unsent(self, messages: DataFrame, dispatch: Dispatch | None) -> DataFrame:
+        names = Location(self.spark, self.path).names() if dispatch else []
+        overlapping = [
+            f"{self.path}/{name[0]}"
+            for name in filter(None, map(self._NAME.fullmatch, names))
+            if name["sender"] == dispatch.sender
+            and int(name["first"]) <= dispatch.last
+            and dispatch.first <= int(name["last"])
+        ]
+        if not overlapping:
+            return messages
+        sent = read_folders(self.spark, schema(arrival=ARRIVAL), overlapping)
+        return join_lookup(messages, sent, ["arrival"], "anti")
+
+    def add(self, rows: DataFrame, micros: int, dispatch: Dispatch | None) -> int:
+        """Add the rows as one sending, unless there are none, and return their number."""
+        name = "_".join(map(str, ["sending", micros, *(dispatch or ())]))
+        staged, written = NewLocation(self.spark, f"{self.path}/_staged"), Observation()
+        try:
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(staged.path)
+            if written.get["rows"]:
+                staged.publish_as(Location(self.spark, f"{self.path}/{name}"))
+        finally:
+            staged.remove()
+        return written.get["rows"]
 
 
 @dataclass(frozen=True)
@@ -42,7 +101,8 @@ class FolderFeed:
     """Messages in Parquet files with their positions: a dump of a topic, or a feed of its own.
 
     Every file that is published here is a partition, numbered in the order of its messages. A
-    folder takes one writer at a time.
+    batch appears together with the record that it was sent, in one rename, so it is delivered
+    exactly once wherever a folder's rename is atomic. A folder takes one writer at a time.
     """
 
     path: str
@@ -50,28 +110,43 @@ class FolderFeed:
     def create(self, spark: SparkSession) -> None:
         Location(spark, self.path).create_folder()
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def extents(self, spark: SparkSession) -> Ranges:
+        return extents_of(self._scan(spark)) if Location(spark, self.path).exists() else {}
+
+    def read(self, spark: SparkSession, ranges: Ranges | None = None) -> DataFrame:
         if not Location(spark, self.path).exists():
             return empty_table(spark, MESSAGE)
-        return spread_out(spark.read.schema(MESSAGE).parquet(self.path), self.path)
+        messages = self._scan(spark)
+        return spread_out(messages if ranges is None else within(messages, ranges), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             raise FileNotFoundError(f"nothing has been published to {self.path} yet")
-        return stream_files(spark, self.path, MESSAGE)
+        return stream_files(spark, self.path, MESSAGE, **self._read_options(spark))
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, dispatch: Dispatch | None = None) -> int:
+        sendings = _Sendings(messages.sparkSession, self.path)
         number, micros = self._next_sending(messages.sparkSession)
         # Even slices of the arrival order keep a hot key out of any single task.
-        placed = messages.orderBy("arrival").withColumn("place", F.monotonically_increasing_id())
-        placed.select(
+        ordered = sendings.unsent(messages, dispatch).orderBy("arrival")
+        placed = ordered.withColumn("place", F.monotonically_increasing_id()).select(
             (F.shiftright("place", _ROW_BITS) + (number << _TASK_BITS)).alias("partition_id"),
             F.col("place").bitwiseAND(2**_ROW_BITS - 1).alias("msg_offset"),
             F.lit(self.path.rstrip("/").rpartition("/")[2]).alias("topic"),
             "msg_key",
             "msg_value",
             F.timestamp_micros(F.lit(micros)).alias("sent_at"),
-        ).write.mode("append").parquet(self.path)
+            "arrival",
+        )
+        return sendings.add(placed, micros, dispatch)
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE).parquet(self.path, **self._read_options(spark))
+
+    def _read_options(self, spark: SparkSession) -> dict[str, bool]:
+        """Subfolders are sendings, unless this is a dump that is partitioned by some column."""
+        names = Location(spark, self.path).names()
+        return {"recursiveFileLookup": not any("=" in name for name in names)}
 
     def _next_sending(self, spark: SparkSession) -> tuple[int, int]:
         """Claim a number and a time after all earlier ones, even if the clock was set back."""
@@ -85,23 +160,59 @@ class FolderFeed:
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """Messages in a Kafka topic. Needs Spark's `spark-sql-kafka-0-10` package."""
+    """Messages in a Kafka topic. Needs Spark's `spark-sql-kafka-0-10` package.
+
+    Spark's sink has no transactions. What a finished sending held is noted in the folder
+    `receipts`, if there is one, and not sent again. One that breaks off is repeated in full.
+    """
 
     brokers: str
     topic: str
+    receipts: str | None = None
 
     def create(self, spark: SparkSession) -> None:
         """Topics are set up on the brokers."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.load(format="kafka", **self._read_options(spark)))
+    def extents(self, spark: SparkSession) -> Ranges:
+        kafka = spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        settings = {"bootstrap.servers": self.brokers}
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            numbers = sorted(info.partition() for info in client.partitionsFor(self.topic))
+            partitions = [kafka.common.TopicPartition(self.topic, number) for number in numbers]
+            starts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+        return {number: range(starts[p], ends[p]) for number, p in zip(numbers, partitions)}
+
+    def read(self, spark: SparkSession, ranges: Ranges | None = None) -> DataFrame:
+        options = self._read_options(spark)
+        if ranges:
+            del options["subscribe"]
+            chosen = {
+                "assign": list(ranges),
+                "startingOffsets": {partition: own.start for partition, own in ranges.items()},
+                "endingOffsets": {partition: own.stop for partition, own in ranges.items()},
+            }
+            options |= {name: json.dumps({self.topic: value}) for name, value in chosen.items()}
+        elif ranges is not None:
+            return empty_table(spark, MESSAGE)
+        return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         per_batch = _MESSAGES_PER_TASK * spark.sparkContext.defaultParallelism
         options = self._read_options(spark) | {"maxOffsetsPerTrigger": per_batch}
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, dispatch: Dispatch | None = None) -> int:
+        if not (self.receipts and dispatch):
+            self.send(messages)
+            return messages.count()
+        receipts = _Sendings(messages.sparkSession, self.receipts)
+        unsent = receipts.unsent(messages, dispatch)
+        self.send(unsent)
+        return receipts.add(unsent.select("arrival"), time.time_ns() // 1000, dispatch)
+
+    def send(self, messages: DataFrame) -> None:
+        """Hand the messages to the brokers, whether or not they had them before."""
         # An idempotent producer keeps the order of its sends also when it retries one.
         options = {"kafka.bootstrap.servers": self.brokers, "kafka.enable.idempotence": "true"}
         to_kafka_records(messages).write.save(format="kafka", topic=self.topic, **options)
@@ -138,7 +249,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def open_feed(address: str | None) -> Feed | None:
+def open_feed(address: str | None, receipts: str | None = None) -> Feed | None:
     """The feed at `kafka://broker,broker/topic` or at a folder; None if there is no address."""
     if not address:
         return None
@@ -147,4 +258,4 @@ def open_feed(address: str | None) -> Feed | None:
     brokers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not brokers or not topic:
         raise ValueError(f"expected {_KAFKA_SCHEME}<brokers>/<topic>, got {address!r}")
-    return KafkaFeed(brokers, topic)
+    return KafkaFeed(brokers, topic, receipts)

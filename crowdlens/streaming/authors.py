@@ -9,8 +9,9 @@ from crowdlens.operators.merging import MergeRule, arrival, arrived_at, upsert_r
 from crowdlens.operators.messages import accepted_posts, log_order
 from crowdlens.operators.posts import attributed, has_author
 from crowdlens.operators.profiles import AUTHOR_KEY
+from crowdlens.operators.pruning import pruned_to
 from crowdlens.operators.sessions import merge_sessions
-from crowdlens.operators.skew import join_lookup, pruned_to
+from crowdlens.operators.skew import join_lookup
 from crowdlens.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from crowdlens.session import materialize_as_table, temporary_tables
 from crowdlens.streaming.consumer import TableConsumer, first_sightings

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crowdlens.operators.merging import MergeRule
 from crowdlens.operators.messages import accepted_posts
-from crowdlens.session import overridden
 from crowdlens.sinks.tables import MergedTable
 from crowdlens.streaming import control
 
@@ -50,13 +49,7 @@ class TableConsumer(Consumer):
         return MergedTable(self.spark, f"{self.folder}/{name}", rule)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
-            # A stateful stream turns adaptive execution off, but its own plan is fixed by now.
-            with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                self.apply(batch, batch_id)
-
-        updates = self.updates(messages).writeStream.outputMode("update")
-        return updates.foreachBatch(apply_adaptively)
+        return control.each_update(self.updates(messages), self.apply)
 
     def updates(self, messages: DataFrame) -> DataFrame:
         """The stream of rows that `apply` gets."""

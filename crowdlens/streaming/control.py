@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crowdlens.session import overridden, runs_in_one_process
@@ -34,6 +34,17 @@ def start(
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def each_update(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `apply` with each micro-batch's changed rows and its number."""
+
+    def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, but its own plan is fixed by now.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(apply_adaptively)
+
+
 def run_until(query: StreamingQuery, stop_requested: Callable[[], bool]) -> None:
     """Wait for the query to end, or stop it on request once the batch at hand is finished."""
     while not query.awaitTermination(_POLL_SECONDS):

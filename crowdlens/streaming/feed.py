@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdlens.operators.messages import encode_posts
 from crowdlens.operators.posts import with_tags
 from crowdlens.session import materialize_as_table, temporary_tables
-from crowdlens.sources.feeds import Feed
+from crowdlens.sources.feeds import Dispatch, Feed
 from crowdlens.streaming import control
 
 
@@ -15,16 +15,17 @@ def publish_posts(
 ) -> StreamingQuery | None:
     """Tag a stream of posts and send each as a message, refetches included, in arrival order.
 
-    The query has no state. A batch that a crash interrupts is sent again. Without a feed, nothing
-    is started.
+    The query has no state. A batch that comes again after a crash is recognised by the query's id
+    and its own number. Without a feed, nothing is started.
     """
     if feed is None:
         return None
 
     @temporary_tables()
-    def send(batch: DataFrame, _: int) -> None:
+    def send(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Sorting reads its input twice, and tagging is the costly part.
-        feed.publish(materialize_as_table(batch))
+        feed.publish(materialize_as_table(batch), Dispatch(query_id, batch_id, batch_id))
 
     writer = encode_posts(with_tags(fetched)).writeStream.foreachBatch(send)
     return control.start(fetched.sparkSession, writer, checkpoint, every)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from crowdlens.plans.definitions import definition
 from crowdlens.schemas import INPUT_TABLES
+from crowdlens.session import overridden
 
 MARCH = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -75,6 +76,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files hand to the plan, after the reader has skipped what it can."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).longMetric("numOutputRows").value() for n in range(leaves.size()))
+
+
 def engagement_of(row: dict) -> int:
     return (row["score"] or 0) + 2 * (row["num_comments"] or 0)
 

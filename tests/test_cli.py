@@ -82,6 +82,27 @@ def test_the_feed_of_a_run_has_no_post_that_its_store_lacks(run, site, tmp_path)
     assert pq.read_table(tmp_path / "new/new_posts").num_rows == 0
 
 
+def test_a_feed_is_sized_and_read_in_portions(run, site, tmp_path, capsys):
+    total = pq.read_table(site / "feed").num_rows
+    assert run("offsets", site / "feed") == 0
+    assert f"{total} messages written" in capsys.readouterr().out
+    for options in (["--limit", 2], ["--end", "0:5"], []):
+        assert run("read", site / "feed", tmp_path, *options) == 0
+    sizes = [pq.read_table(portion).num_rows for portion in sorted(tmp_path.glob("*/messages"))]
+    assert sizes == [2, 3, total - 5]
+
+
+def test_lookups_and_progress_come_straight_from_the_store(spark, run, site, tmp_path, capsys):
+    options = ["--tag", "python", "--site", "reddit", "--output", tmp_path / "found"]
+    assert run("find-posts", site / "store", *options) == 0
+    posts = Store(spark, site / "store").posts()
+    expected = posts.where("array_contains(tags, 'python') AND source = 'reddit'").count()
+    assert pq.read_table(tmp_path / "found").num_rows == expected > 0
+    assert run("find-profiles", site / "store", "--since", "2025-03-01") == 0
+    assert run("progress", site / "store") == 0
+    assert "profiles_stored" in capsys.readouterr().out
+
+
 def test_publish_streams_every_row_until_its_stop_file_appears(run, awkward_dir, tmp_path):
     first_batch_done = tmp_path / "checkpoint/commits/0"
     options = ["--feed", tmp_path / "feed", "--stop-file", first_batch_done]

@@ -4,6 +4,7 @@ import json
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdlens.jobs.replay import replay
 from crowdlens.operators.messages import accepted_posts, encode_posts, log_order, topic_sizes
@@ -13,6 +14,7 @@ from crowdlens.schemas import FETCHED_POST, MESSAGE
 from crowdlens.session import overridden
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.feeds import (
+    Dispatch,
     FolderFeed,
     KafkaFeed,
     from_kafka_records,
@@ -90,6 +92,57 @@ def test_a_later_sending_comes_later_even_if_the_clock_went_back(spark, tmp_path
     assert column(accepted_posts(feed.read(spark)).orderBy("sent_at"), "score") == [0, 1]
 
 
+def messages_of(spark, *places: tuple[int, int]):
+    fetched = [post(f"{cycle}.{seq}", cycle_id=cycle, seq=seq) for cycle, seq in places]
+    return encode_posts(with_tags(frame(spark, FETCHED_POST, fetched)))
+
+
+def test_an_arrival_is_sent_once_however_the_batches_are_cut(spark, tmp_path):
+    feed = FolderFeed(f"{tmp_path}/feed")
+    assert feed.publish(messages_of(spark, (-1, 1), (2, 1)), Dispatch("crawl", -1, 2)) == 2
+    seen = records(feed.read(spark))
+    assert feed.publish(messages_of(spark, (2, 1), (2, 2), (3, 1)), Dispatch("crawl", 2, 3)) == 2
+    assert feed.publish(messages_of(spark, (-1, 1), (3, 1)), Dispatch("crawl", -1, 3)) == 0
+    assert feed.publish(messages_of(spark, (3, 1)), Dispatch("other_crawl", 3, 3)) == 1
+    logged = feed.read(spark).orderBy(log_order())
+    assert column(accepted_posts(logged), "id") == ["-1.1", "2.1", "2.2", "3.1", "3.1"]
+    assert_same_rows(records(logged)[:2], seen)
+
+
+def test_a_sending_that_breaks_off_shows_nothing_and_can_be_repeated(spark, tmp_path):
+    feed, batch = FolderFeed(f"{tmp_path}/feed"), Dispatch("crawl", 1, 1)
+    messages = messages_of(spark, *((1, seq) for seq in range(50))).repartition(4)
+    fails_late = F.when(F.col("arrival")[1] == 49, F.raise_error("lost")).otherwise(b"")
+    with pytest.raises(Exception, match="lost"):
+        feed.publish(messages.withColumn("msg_value", fails_late), batch)
+    assert feed.read(spark).isEmpty() and not list(tmp_path.glob("feed/_staged*"))
+    assert feed.publish(messages, batch) == feed.read(spark).count() == 50
+
+
+def test_a_micro_batch_that_comes_again_is_not_sent_again(spark, tmp_path):
+    class CrashesAfterSending(FolderFeed):
+        def publish(self, messages, dispatch=None):
+            super().publish(messages, dispatch)
+            raise OSError("power cut")
+
+    land(tmp_path, "fetched_posts", [post("a"), post("a")])
+    fetched, folder = Dataset(spark, tmp_path).stream("fetched_posts"), f"{tmp_path}/feed"
+    with pytest.raises(Exception, match="power cut"):
+        publish_posts(fetched, CrashesAfterSending(folder), f"{tmp_path}/log").awaitTermination()
+    land(tmp_path, "fetched_posts", [post("a")])
+    publish_posts(fetched, FolderFeed(folder), f"{tmp_path}/log").awaitTermination()
+    assert FolderFeed(folder).read(spark).count() == 3
+
+
+def test_kafka_is_not_sent_what_has_a_receipt(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaFeed, "send", lambda _, rows: sent.extend(column(rows, "msg_key")))
+    feed = open_feed("kafka://one:9092/posts", receipts=f"{tmp_path}/receipts")
+    assert feed.publish(messages_of(spark, (1, 1)), Dispatch("crawl", 1, 1)) == 1
+    assert feed.publish(messages_of(spark, (1, 1), (1, 2)), Dispatch("crawl", 1, 1)) == 1
+    assert sent == [b"1.1", b"1.2"]
+
+
 def test_a_folder_that_a_file_stream_owns_is_refused(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="only the files of the stream"):
@@ -116,7 +169,7 @@ def test_replay_keeps_the_bytes_of_rejected_messages(spark, awkward_dir, tmp_pat
 
 
 def test_a_limited_replay_takes_the_first_messages(spark, awkward_dir, tmp_path):
-    place = ["sent_at", "partition_id", "msg_offset"]
+    place = ["partition_id", "msg_offset"]
     places = sorted([row[name] for name in place] for row in table_rows(awkward_dir, "message_log"))
     feed = FolderFeed(f"{awkward_dir}/message_log.parquet")
     replayed = records(replay(spark, feed, str(tmp_path / "out"), limit=3))

@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from crowdlens.jobs import landing
 from crowdlens.operators.ingest import (
@@ -14,8 +15,9 @@ from crowdlens.operators.ingest import (
 )
 from crowdlens.operators.responses import decode_responses
 from crowdlens.schemas import CYCLE, FETCHED_POST, RESPONSE, TARGET
+from crowdlens.session import overridden
 from crowdlens.sources.dataset import Dataset
-from tests.support import MARCH, at, column, frame, land, post, records, write_tables
+from tests.support import MARCH, at, column, frame, land, plan_of, post, records, write_tables
 
 
 def response(kind: str, key: str, body: object, status: int | None = 200, cycle_id: int = 1):
@@ -105,7 +107,25 @@ def test_a_separate_crawlers_posts_join_the_latest_finished_cycle(spark):
     ]
     aligned = align_with_cycles(frame(spark, FETCHED_POST, fetched), frame(spark, CYCLE, cycles))
     places = sorted(map(tuple, aligned.select("cycle_id", "seq", "id").collect()))
-    assert places == [(4, 1, "late"), (4, 2, "on time"), (7, 1, "early")]
+    assert places == [(4, [2, 1], "late"), (4, [3, 1], "on time"), (7, [1, 1], "early")]
+    assert sum("Exchange" in line for line in text_steps(aligned)) == 1
+
+
+def text_steps(rows) -> list[str]:
+    """The lines of the plan from its top down to the one scan that reads the posts' bodies."""
+    with overridden(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "100"}):
+        lines = plan_of(rows).splitlines()
+    [scan] = [n for n, line in enumerate(lines) if "Scan" in line and "body" in line]
+    return lines[: scan + 1]
+
+
+@pytest.mark.parametrize("host, ids", [(1, ["0", "1"]), (2, ["2"]), (3, ["3", "4"]), (8, [])])
+def test_one_cycle_gets_just_its_own_fetches(spark, host, ids):
+    cycles = frame(spark, CYCLE, [(hour, at(hours=hour), MARCH) for hour in (1, 2, 3)])
+    fetched = [post(str(hour), seq=hour, fetched_at=at(hours=hour)) for hour in range(5)]
+    wanted = frame(spark, "cycle_id long", [(host,)])
+    aligned = align_with_cycles(frame(spark, FETCHED_POST, fetched), cycles, wanted)
+    assert sorted(column(aligned, "id")) == ids
 
 
 def test_rejects_are_written_apart_with_status_payload_and_reason(spark, tmp_path):

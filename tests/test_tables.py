@@ -11,10 +11,20 @@ from crowdlens.operators.signals import with_parsed_signals
 from crowdlens.plans.common import flattened
 from crowdlens.schemas import FETCHED_POST, LONG, POST, TEXT, schema
 from crowdlens.session import overridden
+from crowdlens.sinks.buckets import bucket_count
 from crowdlens.sinks.store import Store
 from crowdlens.sinks.tables import MergedTable
 from crowdlens.sources.dataset import Dataset
-from tests.support import assert_as_defined, assert_same_rows, at, frame, plan_of, post, records
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    plan_of,
+    post,
+    records,
+)
 
 TALLY = schema(key=TEXT, count=LONG)
 
@@ -59,7 +69,7 @@ def test_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     assert_as_defined(profiles, "upsert_profiles", awkward_dir)
 
 
-def test_a_read_scans_the_snapshot_once_and_shuffles_it_at_most_once(spark, tmp_path):
+def test_a_read_scans_the_snapshot_once_and_never_shuffles_it(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     first = [post(str(n), cycle_id=5, body=str(hash(str(n))), score=5) for n in range(5_000)]
     upsert_posts(store, frame(spark, FETCHED_POST, first), commits=1)
@@ -70,12 +80,28 @@ def test_a_read_scans_the_snapshot_once_and_shuffles_it_at_most_once(spark, tmp_
     patched = store.posts()
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         folded = store.posts()
-        assert (plan_of(folded).count("FileScan"), plan_of(folded).count("Exchange")) == (1, 1)
+        snapshot_side, found, change_side = plan_of(folded).partition("Bucketed: true")
+        assert found and "Exchange" not in snapshot_side and "Sort [" not in snapshot_side
+        assert (change_side.count("FileScan"), change_side.count("Exchange")) == (1, 1)
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(patched)
     assert sum("-snapshot-" in line and "body" in line for line in plan.splitlines()) == 1
     assert "Exchange" not in plan.partition("-snapshot-")[0]
-    assert_same_rows(records(patched), records(folded))
+    expected = records(store.post_table.rule.fold(store.post_table.unfolded()).select(*POST.names))
+    assert_same_rows(records(patched), expected)
+    assert_same_rows(records(folded), expected)
+
+
+def test_buckets_outlast_compaction_and_leave_nothing_in_the_catalog(spark, tmp_path):
+    folder = tmp_path / "it's a store"
+    for ids in (range(300), range(200, 5_000)):
+        store = Store(spark, str(folder))
+        upsert_posts(store, frame(spark, FETCHED_POST, [post(str(n)) for n in ids]), commits=1)
+        store.compact()
+    [snapshot] = store.post_table.live_commits()
+    assert len(list(Path(snapshot.path).glob("part-*"))) == bucket_count(spark, snapshot.path)
+    assert sorted(map(int, column(store.posts(), "id"))) == list(range(5_000))
+    assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_scoring_a_cycle_again_with_another_dictionary_takes_effect(spark, tmp_path):
