@@ -1,13 +1,13 @@
 """Matching posts and authors to subreddits."""
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +50,17 @@ def _word_evidence(training: DataFrame) -> DataFrame:
     return lifted.select("word", "subreddit", evidence.alias("evidence"))
 
 
+def _add_product(sums: np.ndarray, posts: np.ndarray, words: np.ndarray, entries: pa.Array) -> None:
+    """Add to the sums the sparse product of the (post, word) pairs and the words' `entries`."""
+    pairs_at_once = max(1, _SUMS_PER_BLOCK // sums.shape[1])
+    for first in range(0, len(posts), pairs_at_once):
+        some = slice(first, first + pairs_at_once)
+        rows = entries.take(words[some])
+        numbers, evidence = (field.to_numpy() for field in rows.flatten().flatten())
+        starts = np.repeat(posts[some] * sums.shape[1], rows.value_lengths().to_numpy())
+        np.add.at(sums.reshape(-1), starts + numbers, evidence)
+
+
 def _best_classes(uses: DataFrame, classes: int) -> DataFrame:
     """Each post's `class_no` with the most evidence; the least one in a tie.
 
@@ -58,14 +69,13 @@ def _best_classes(uses: DataFrame, classes: int) -> DataFrame:
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros(classes, np.int64))
+        ids, sums = pa.array([], pa.string()), np.zeros((0, classes), np.int64)
         for batch in batches:
-            for ids, entries in zip(batch["ids"].to_pylist(), batch["entries"]):
-                numbers, evidence = (field.to_numpy() for field in entries.values.flatten())
-                for id in ids:
-                    np.add.at(sums[id], numbers, evidence)
-        best = [own.argmax() for own in sums.values()]
-        yield pa.record_batch({"id": list(sums), "class_no": best})
+            users, words = batch["ids"].flatten(), batch["ids"].value_parent_indices().to_numpy()
+            ids = pa.concat_arrays([ids, users]).unique()
+            sums = np.pad(sums, [(0, len(ids) - len(sums)), (0, 0)])
+            _add_product(sums, pc.index_in(users, ids).to_numpy(), words, batch["entries"])
+        yield pa.record_batch({"id": ids, "class_no": sums.argmax(axis=1)})
 
     by_block = uses.select("block", "ids", "entries").groupBy("block")
     return by_block.applyInArrow(choose, "id string, class_no long")
