@@ -5,11 +5,12 @@ sqrt(2 x tokens) of those, and their suffix sums answer any total, quantile or c
 """
 
 import base64
+import re
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import cycle
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,14 @@ from crowdlens.session import materialize_as_table
 # The published rule by which byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The tokenizer's own matcher runs out of stack on a run of about a million blanks.
-_MATCHER_LIMIT = 500_000
+# Unicode's white space, which the pattern means by \s.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The tokenizer's matcher runs out of stack on a run of about a million blanks. The pattern always
+# makes one piece of such a run, less its last blank if a word follows, so this is cut out first.
+_LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{100000,}})(?={_BLANK}|\Z)")
 
 
-def encoded_length(
-    text: ColumnOrName, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN
-) -> Column:
+def encoded_length(text: ColumnOrName, ranks_path: str | None = None) -> Column:
     """The number of tokens in a whole text under a .tiktoken rank file; 0 for null or empty.
 
     The strings of special tokens count as ordinary text.
@@ -38,13 +40,12 @@ def encoded_length(
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     splitting, merging = (
         tiktoken.Encoding("lengths", pat_str=rule, mergeable_ranks=ranks, special_tokens={})
-        for rule in (pattern, r"(?s).+")
+        for rule in (SPLIT_PATTERN, r"(?s).+")
     )
 
     def length(whole: str) -> int:
-        if len(whole) < _MATCHER_LIMIT:
-            return len(splitting.encode_ordinary(whole))
-        return sum(len(merging.encode_ordinary(part[0])) for part in regex.finditer(pattern, whole))
+        parts = zip(cycle([splitting, merging]), _LONG_BLANK_PIECE.split(whole))
+        return sum(len(encoding.encode_ordinary(part)) for encoding, part in parts)
 
     def lengths(rows: pa.RecordBatch) -> pa.Array:
         texts = (data.decode(errors="replace") for data in rows["text"].to_pylist())

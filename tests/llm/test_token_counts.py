@@ -1,12 +1,15 @@
 """The length histogram against lengths from a second implementation of the tokenizer."""
 
+import base64
 import math
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crowdlens.llm.token_counts import (
+    SPLIT_PATTERN,
     encoded_length,
     length_histogram,
     length_quantiles,
@@ -33,6 +36,18 @@ def test_lengths_equal_those_of_another_library(spark):
     assert column(documents(spark, texts), encoded_length("text")) == expected
 
 
+def test_one_matcher_splits_texts_of_every_length(spark):
+    lines = read_tokenizer_file(None, "byte_bpe_50k.tiktoken").splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    plain = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Regular expression engines disagree on whether the recent U+088F is a letter.
+    texts = ["a\u088f's " * times for times in (9, 99_999, 100_002)]
+    runs = ["\n" * 100_001, "\n" * 100_002, " \u3000" * 70_000 + " "]
+    texts += [run.join(ends) for run in runs for ends in (("a", "b"), ("", "\x1c"), (" ", " "))]
+    expected = [len(plain.encode_ordinary(text)) for text in texts]
+    assert column(documents(spark, texts), encoded_length("text")) == expected
+
+
 def test_suffix_sums_give_quantiles_and_truncated_totals(histogram):
     assert sorted(map(tuple, histogram.collect())) == [
         (
