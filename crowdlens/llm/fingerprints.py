@@ -4,6 +4,10 @@ A signature is the hash of a document's sorted distinct terms that lie in a lexi
 others, 2002). One changed term breaks it, so a fingerprint adds signatures under random subsets of
 the lexicon (Kolcz, Chowdhury and Alspector, 2004). The subsets come in halving sizes: the large
 ones survive small edits of short texts, and the small ones large edits of long texts.
+
+Every fingerprint has a second part, made in the same way under a wider band that takes in the
+common terms. A group of near copies that is large enough to make its own words common stays alike
+there.
 """
 
 import math
@@ -21,7 +25,7 @@ from crowdlens.session import materialize_as_table
 IDF_BAND = (math.log(2), math.log(5_000))
 
 _SIGNATURE_DIGITS = 12
-_SEPARATOR = ":"
+_SEPARATOR, _BAND_SEPARATOR = ":", "/"
 
 
 def _terms(text: ColumnOrName) -> Column:
@@ -78,6 +82,17 @@ def _halved(terms: Column, first_bit: Column, halvings: int) -> Column:
     return F.slice(F.aggregate(bits, F.array(terms), halve), 1, halvings)
 
 
+def _signatures(terms: Column, chains: int, halvings: int) -> Column:
+    """The signature of sorted terms, or of the text if there are none, and those of the subsets."""
+    whole = _digits(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("_text_hash")))
+    first_bits = F.lit(list(range(0, chains * halvings, halvings)))
+    subsets = F.flatten(F.transform(first_bits, lambda bit: _halved(terms, bit, halvings)))
+    parts = F.transform(
+        subsets, lambda own: F.when(F.size(own) > 0, _digits(F.xxhash64(own))).otherwise("")
+    )
+    return F.concat_ws(_SEPARATOR, whole, parts)
+
+
 def fingerprints(
     docs: DataFrame,
     lexicon: DataFrame,
@@ -95,9 +110,8 @@ def fingerprints(
     signature. A text with no term of the lexicon is signed by its own hash, so that it resembles
     only its exact copies.
 
-    Common terms are left out, unless they are most of a text's terms in the lexicon. That is so in
-    a group of near copies large enough to make its own words common, whose members would otherwise
-    be signed by nothing but their differences.
+    After a '/' follow the signatures of the wider band, with half as many chains. All texts are
+    signed under the same lexicons, whatever terms they have.
 
     A null text is the empty text, a null key is a key like any other, repeated rows give one row,
     and other columns are ignored. Input partitioned by some of the keys is not shuffled again.
@@ -110,8 +124,7 @@ def fingerprints(
     def gather(wanted: Column) -> Column:
         return F.array_distinct(F.collect_list(F.when(wanted, F.col("_listed"))))
 
-    is_common, in_band, common = F.col("_is_common"), F.col("_in_band"), F.col("_common")
-    signed = F.when(F.size(common) > F.size(in_band), F.concat(in_band, common)).otherwise(in_band)
+    is_common = F.col("_is_common")
     occurrences = docs.select(
         *keys, F.xxhash64(or_blank(text)).alias("_text_hash"), _terms(text).alias("_terms")
     ).select(*keys, "_text_hash", F.posexplode_outer("_terms").alias("_place", "_term"))
@@ -121,20 +134,21 @@ def fingerprints(
         .where(F.col("_listed").isNotNull() | (or_zero("_place") == 0))
         .groupBy("_text_hash", *keys)
         .agg(gather(~is_common).alias("_in_band"), gather(is_common).alias("_common"))
-        .withColumn("_terms", F.sort_array(signed))
+        .withColumn("_in_band", F.sort_array("_in_band"))
+        .withColumn("_in_wide_band", F.sort_array(F.concat("_in_band", "_common")))
     )
-    terms = F.col("_terms")
-    whole = _digits(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("_text_hash")))
-    first_bits = F.lit(list(range(0, chains * halvings, halvings)))
-    subsets = F.flatten(F.transform(first_bits, lambda bit: _halved(terms, bit, halvings)))
-    parts = F.transform(
-        subsets, lambda own: F.when(F.size(own) > 0, _digits(F.xxhash64(own))).otherwise("")
-    )
-    return gathered.select(*keys, F.concat_ws(_SEPARATOR, whole, parts).alias("fingerprint"))
+    narrow = _signatures(F.col("_in_band"), chains, halvings)
+    wide = _signatures(F.col("_in_wide_band"), (chains + 1) // 2, halvings)
+    return gathered.select(*keys, F.concat_ws(_BAND_SEPARATOR, narrow, wide).alias("fingerprint"))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The share of equal signatures in two fingerprints, among those not blank in both."""
+    """The share of equal signatures among those not blank in both, in the band with the greater."""
+    bands = (F.split(fingerprint, _BAND_SEPARATOR) for fingerprint in (first, second))
+    return F.array_max(F.zip_with(*bands, _equal_share))
+
+
+def _equal_share(first: Column, second: Column) -> Column:
     verdicts = F.zip_with(
         F.split(first, _SEPARATOR),
         F.split(second, _SEPARATOR),

@@ -19,7 +19,8 @@ from tests.llm.odd_corpus import (
 from tests.support import column, frame, plan_of
 
 BAND = (math.log(2.1), math.log(30))
-TEXTS = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(40))]
+MOSTLY_COMMON = ["the ing er", "the ing ouwhan", "the ouwhan anwhou"]
+TEXTS = [*ODD_TEXTS, *MOSTLY_COMMON, *(prose(seed, 300) for seed in range(40))]
 
 
 def term_hashes(text: str | None) -> set[int]:
@@ -50,23 +51,26 @@ def test_signatures_hash_the_sorted_terms_of_each_lexicon(spark, monkeypatch, br
     distinct = {text or "" for text in TEXTS}
     counts = Counter(term for text in distinct for term in term_hashes(text))
     rows = Counter(term for text in TEXTS for term in term_hashes(text))
-    lexicon = {
+    wide = {
         term
         for term, n in counts.items()
-        if BAND[0] <= math.log(len(distinct) / n)
-        and math.log(min(len(distinct) / n, len(TEXTS) / rows[term])) <= BAND[1]
+        if math.log(min(len(distinct) / n, len(TEXTS) / rows[term])) <= BAND[1]
     }
-    assert 100 < len(lexicon) < len(counts) and len(found) == len(TEXTS)
-    for doc_id, text in enumerate(TEXTS):
+    narrow = {term for term in wide if BAND[0] <= math.log(len(distinct) / counts[term])}
+
+    def signatures(text: str | None, lexicon: set[int], chains: int) -> str:
         terms = list(map(seeded, term_hashes(text) & lexicon))
         own_hash = xxhash.xxh64_intdigest((text or "").encode(), 42)
-        whole = signature(terms) or f"{own_hash >> 16:012X}"
         parts = [
             signature([term for term in terms if (term >> 10 * chain) % (2 << bit) == 1 << bit])
-            for chain in range(6)
+            for chain in range(chains)
             for bit in range(10)
         ]
-        assert found[doc_id] == ":".join([whole, *parts])
+        return ":".join([signature(terms) or f"{own_hash >> 16:012X}", *parts])
+
+    assert 100 < len(narrow) < len(wide) < len(counts) and len(found) == len(TEXTS)
+    for doc_id, text in enumerate(TEXTS):
+        assert found[doc_id] == f"{signatures(text, narrow, 6)}/{signatures(text, wide, 3)}"
 
 
 def test_an_edited_text_stays_more_alike_than_another_text(spark):
