@@ -85,7 +85,11 @@ def text_slices(batches: Iterator, limit: int = SLICE_BYTES) -> Iterator[pa.Reco
     for batch in batches:
         sizes = np.diff(flat_bytes(batch["text"])[1])
         yield from (batch[rows] for rows in bounded_slices(sizes, limit))
-    # Spark keeps idle workers alive, and they would hold on to their peak memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back at a task's end, since Spark keeps idle workers alive."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -131,3 +135,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
+
+
+def uniform_from(seeds: np.ndarray) -> np.ndarray:
+    """A number from 0 to below 1 for each integer."""
+    return (mix(seeds) >> 11) * 2.0**-53

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import ColumnOrName, or_blank
 from crowdlens.llm.batches import per_text, struct_array, sum_lists, text_slices, utf8
-from crowdlens.llm.lattice import Lattice, Vocabulary, marked_words
+from crowdlens.llm.lattice import Vocabulary, marked_words
+from crowdlens.llm.long_words import expected_pieces, word_marginals
 from crowdlens.llm.rows import with_fields
 from crowdlens.session import materialize_as_table, temporary_tables
 
@@ -37,8 +38,9 @@ class LanguageIdentifier(NamedTuple):
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of texts, with line breaks and tabs as spaces."""
     blanked = (data.translate(_BLANKS) for data in texts.cast(pa.binary()).to_pylist())
-    lowered = [data.decode(errors="replace").lower() for data in blanked]
-    return marked_words(pa.array(lowered, pa.string()))
+    lowered = (data.decode(errors="replace").lower() for data in blanked)
+    words, offsets = marked_words(pa.array(lowered, pa.string()))
+    return words.dictionary_encode(), offsets
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,9 +68,8 @@ def _expected_counts(words: DataFrame, model: LanguageIdentifier) -> np.ndarray:
             for number, language in enumerate(languages.dictionary.to_pylist()):
                 own = rows.filter(languages.indices.to_numpy() == number)
                 column = model.languages.index(language)
-                counts[:, column] += Lattice(model.vocabulary, own["text"]).expected_counts(
-                    model.log_weights[:, column].astype(float), own["count"].to_numpy()
-                )
+                weights, times = model.log_weights[:, column].astype(float), own["count"].to_numpy()
+                counts[:, column] += expected_pieces(model.vocabulary, own["text"], weights, times)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 
@@ -86,11 +87,13 @@ def fit_language_identifier(
     text: str = "text",
     iterations: int = 3,
     smoothing: float = 0.01,
+    max_languages: int = 500,
 ) -> LanguageIdentifier:
     """Learn every language from all whole texts that have a non-null `lang`.
 
     Repeated rows count each time, and null or empty texts not at all. `smoothing` is the share of
-    a language's probability that is spread evenly over all pieces.
+    a language's probability that is spread evenly over all pieces. Every task is sent the model, so
+    labels with more than `max_languages` distinct values, 64 MB of it, are refused as dirty.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), utf8(text).alias("text"))
     counted = labelled.dropna().mapInArrow(_count_words, "lang string, text binary, count long")
@@ -98,7 +101,9 @@ def fit_language_identifier(
         words = materialize_as_table(
             counted.groupBy("lang", "text").agg(F.sum("count").alias("count"))
         )
-        sizes = dict(sorted(words.groupBy("lang").sum("count").collect()))
+        sizes = dict(sorted(words.groupBy("lang").sum("count").limit(max_languages + 1).collect()))
+        if len(sizes) > max_languages:
+            raise ValueError(f"the column {lang} names more than {max_languages} languages")
         even = 1 / len(vocabulary)
         model = LanguageIdentifier(
             vocabulary,
@@ -116,11 +121,11 @@ def fit_language_identifier(
 def log_likelihoods(vocabulary: Vocabulary, log_weights: np.ndarray, texts: pa.Array) -> np.ndarray:
     """For each text and column of weights, the log probability summed over all segmentations."""
     words, offsets = _words(texts)
-    lattice, word_ids = Lattice(vocabulary, words.dictionary), words.indices.to_numpy()
-    columns = []
+    word_ids, columns = words.indices.to_numpy(), []
     for first in range(0, log_weights.shape[1], _MODELS_PER_PASS):
-        by_word = lattice.log_marginals(log_weights[:, first : first + _MODELS_PER_PASS].copy())
-        columns += [sum_lists(own.astype(float)[word_ids], offsets) for own in by_word.T]
+        some = log_weights[:, first : first + _MODELS_PER_PASS].copy()
+        by_word = word_marginals(vocabulary, words.dictionary, some)
+        columns += [sum_lists(own[word_ids], offsets) for own in by_word.T]
     return np.stack(columns, axis=1)
 
 

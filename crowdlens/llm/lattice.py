@@ -1,7 +1,8 @@
 """The lattice of all ways to spell words with the pieces of a SentencePiece vocabulary.
 
 No piece spans two words, so a text's lattice is a chain of its words' lattices, and each distinct
-word of a slice is worked on once. All words advance together, one byte at a time.
+word of a slice is worked on once. All words advance together, one byte at a time; `long_words`
+takes care of those for which that would be too slow.
 """
 
 from collections.abc import Iterator
@@ -60,6 +61,14 @@ class Vocabulary:
     def _tabled_children(self) -> np.ndarray:
         return self._children(np.arange(256 * self._tabled_nodes))
 
+    @cached_property
+    def suffix_pieces(self) -> dict[bytes, int]:
+        """Every ending of a piece, with the piece that it is by itself or else NO_PIECE."""
+        suffixes = [b""]
+        for step in self._trie:
+            suffixes.append(bytes([step % 256]) + suffixes[step // 256])
+        return dict(zip(suffixes, self._node_pieces.tolist()))
+
     def longest_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte of some words, found by reading backwards."""
         longest = self.byte_pieces[data]
@@ -103,7 +112,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     return Vocabulary(spellings, byte_pieces, scores)
 
 
-def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words with their leading spaces, and give each text's offsets into them.
 
     As in SentencePiece, a text that is not empty gets one space in front. Nothing is dropped.
@@ -117,7 +126,7 @@ def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[1:-1] = spaces[1:] & ~spaces[:-1]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _log_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from crowdlens.llm.batches import (
     SPACE,
     binary_array,
+    bounded_slices,
     enumerate_lists,
     flat_bytes,
     list_array,
-    mix,
     offsets_of,
     per_text,
     struct_array,
+    uniform_from,
 )
 from crowdlens.llm.lattice import NO_PIECE, Lattice, Vocabulary, marked_words
+from crowdlens.llm.long_words import LATTICE_BYTES, LONG_WORD_BYTES, Chains
 from crowdlens.llm.rows import with_fields
 
 _SPANS_PER_BLOCK = 2**15
+_IDS_PER_BLOCK = 2**20
 
 
 class _Sampler:
@@ -57,7 +60,7 @@ class _Sampler:
         rows, depths = np.arange(len(spans)), self.lattice.sizes[spans]
         origins = self.lattice.first[spans]
         while len(rows):
-            uniform = (mix(seeds[rows] + depths) >> 11) * 2.0**-53
+            uniform = uniform_from(seeds[rows] + depths)
             pieces = self._pieces_into(origins[rows] + depths, uniform)
             yield rows, depths, pieces
             depths = depths - self.lengths[pieces]
@@ -65,37 +68,83 @@ class _Sampler:
             rows, depths = rows[going], depths[going]
 
 
-def sample_pieces(
-    vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: float
-) -> pa.Array:
-    """One sampled list of piece ids for each text and 64-bit seed."""
-    words, text_words = marked_words(texts)
-    lattice = Lattice(vocabulary, words.dictionary)
-    sampler = _Sampler(lattice, alpha * vocabulary.log_weights)
-    word_ids = words.indices.to_numpy()
-    span_counts = np.diff(lattice.word_spans)[word_ids]
-    owners, places = enumerate_lists(span_counts)
+def _sample_words(
+    vocabulary: Vocabulary, log_weights: np.ndarray, words: pa.Array, seeds: np.ndarray
+) -> np.ndarray:
+    """The sampled piece that ends with each byte of some short words, or NO_PIECE."""
+    coded = words.dictionary_encode()
+    lattice, word_ids = Lattice(vocabulary, coded.dictionary), coded.indices.to_numpy()
+    sampler = _Sampler(lattice, log_weights)
+    owners, places = enumerate_lists(np.diff(lattice.word_spans)[word_ids])
     spans = lattice.word_spans[word_ids[owners]] + places
     starts = offsets_of(lattice.sizes[spans])
-    text_spans = offsets_of(span_counts)[text_words]
-    span_seeds = np.repeat(seeds - starts[text_spans[:-1]], np.diff(text_spans)) + starts[:-1]
+    span_seeds = (seeds - flat_bytes(words)[1][:-1])[owners] + starts[:-1]
 
     by_last_byte = np.full(starts[-1], NO_PIECE, np.int32)
     for first in range(0, len(spans), _SPANS_PER_BLOCK):
         block = slice(first, first + _SPANS_PER_BLOCK)
         for rows, depths, pieces in sampler.walk(spans[block], span_seeds[block]):
             by_last_byte[starts[first + rows] + depths - 1] = pieces
-    ends = np.flatnonzero(by_last_byte != NO_PIECE)
-    return list_array(by_last_byte[ends], np.searchsorted(ends, starts[text_spans]))
+    return by_last_byte
+
+
+def _covering_pieces(
+    vocabulary: Vocabulary, log_weights: np.ndarray, words: pa.Array, seeds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Draw the pieces that cut the long words into short ones, each with the offset of its end."""
+    borders = flat_bytes(words)[1]
+    long = np.flatnonzero(np.diff(borders) > LONG_WORD_BYTES)
+    chains = Chains(vocabulary, words.take(long))
+    weights, drawn = chains.symbol_weights(log_weights), [np.zeros((2, 0), np.int64)]
+    for number, word in enumerate(long):
+        path = chains.draw(number, weights, seeds[word])
+        drawn.append(np.stack([path, borders[word] + np.cumsum(chains.lengths[path])])[:, 1::2])
+    return tuple(np.hstack(drawn))
+
+
+def sample_pieces(
+    vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: float
+) -> pa.Array:
+    """One sampled list of piece ids for each text and 64-bit seed."""
+    (words, text_words), log_weights = marked_words(texts), alpha * vocabulary.log_weights
+    data, borders = flat_bytes(words)
+    text_borders = borders[text_words]
+
+    def seeds_at(places: np.ndarray) -> np.ndarray:
+        owners = np.searchsorted(text_borders, places, "right") - 1
+        return seeds[owners] + (places - text_borders[owners])
+
+    covering, cover_ends = _covering_pieces(vocabulary, log_weights, words, seeds_at(borders[:-1]))
+    cover_starts = cover_ends - vocabulary.lengths[covering]
+    borders = np.sort(np.concatenate([borders, cover_starts, cover_ends]), kind="stable")
+
+    ids, offsets = np.empty(len(data), np.int32), np.zeros(len(text_borders), np.int64)
+    for some in bounded_slices(np.diff(borders), LATTICE_BYTES):
+        first, stop = borders[some.start], borders[some.stop]
+        own = binary_array(data[first:stop], borders[some.start : some.stop + 1] - first)
+        by_last_byte = _sample_words(vocabulary, log_weights, own, seeds_at(borders[some]))
+        for cover in range(*np.searchsorted(cover_starts, [first, stop])):
+            covered = by_last_byte[cover_starts[cover] - first : cover_ends[cover] - first]
+            covered[:-1], covered[-1] = NO_PIECE, covering[cover]
+        ends = np.flatnonzero(by_last_byte != NO_PIECE)
+        ids[offsets[-1] : offsets[-1] + len(ends)] = by_last_byte[ends]
+        offsets += np.searchsorted(ends, text_borders - first)
+    return list_array(ids[: offsets[-1]], offsets)
 
 
 def spell_out(vocabulary: Vocabulary, piece_lists: pa.Array) -> pa.Array:
     """The bytes of each list of piece ids, without the space that encoding puts in front."""
-    ids = piece_lists.flatten()
-    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary)))
-    spelled = vocabulary.spellings.take(pc.if_else(known, ids, None)).fill_null(b"")
-    data, offsets = flat_bytes(spelled)
-    offsets = offsets[offsets_of(piece_lists.value_lengths().fill_null(0).to_numpy())]
+    all_ids, parts = piece_lists.flatten(), [np.zeros(0, np.uint8)]
+    id_offsets = offsets_of(piece_lists.value_lengths().fill_null(0).to_numpy())
+    offsets = np.zeros_like(id_offsets)
+    for first in range(0, len(all_ids), _IDS_PER_BLOCK):
+        ids = all_ids[first : first + _IDS_PER_BLOCK]
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary)))
+        spelled = vocabulary.spellings.take(pc.if_else(known, ids, None)).fill_null(b"")
+        part, borders = flat_bytes(spelled)
+        parts.append(part)
+        offsets += borders[np.clip(id_offsets - first, 0, len(ids))]
+    data = np.concatenate(parts)
     marked = np.diff(offsets) > 0
     marked[marked] = data[offsets[:-1][marked]] == SPACE
     return binary_array(np.delete(data, offsets[:-1][marked]), offsets - offsets_of(marked))

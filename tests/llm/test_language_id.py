@@ -50,6 +50,12 @@ def test_only_labelled_texts_teach_a_language(model):
     assert np.exp(model.log_weights.astype(float)).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_dirty_labels_cannot_make_the_model_grow_without_bound(spark, vocabulary):
+    labelled = frame(spark, LABELLED, [(str(number), "text") for number in range(4)])
+    with pytest.raises(ValueError, match="more than 3 languages"):
+        fit_language_identifier(labelled, vocabulary, max_languages=3)
+
+
 def test_odd_texts(spark, model):
     expected = {
         None: "und",
