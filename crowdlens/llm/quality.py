@@ -150,6 +150,18 @@ def _train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Qualit
     return model
 
 
+def _spread_chunks(data: Column, limit: int) -> Column:
+    """The bytes or, if there are more than `limit`, evenly spaced chunks of them end to end."""
+    count = max(1, limit // CHUNK_STRIDE)
+
+    def with_chunk(so_far: Column, number: Column) -> Column:
+        start = F.floor(number * (F.length(data) / count)).cast("int")
+        return F.concat(so_far, F.substr(data, start + 1, F.lit(CHUNK_STRIDE)))
+
+    spread = F.aggregate(F.sequence(F.lit(0), F.lit(count - 1)), F.lit(b""), with_chunk)
+    return F.when(F.length(data) > limit, spread).otherwise(data)
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -163,10 +175,11 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a bounded sample of the documents to which `labels` gives a 0 or a 1.
 
-    The sample is the `max_rows` labelled keys with the lowest hashes, less the texts longer than
-    `max_text_bytes`, so it never exceeds the product of the two. Other labels, null keys and
-    labels without a document are ignored. A repeated key counts once, with its least label and
-    text. With one class or none, the model gives every text the smoothed share of label 1.
+    The sample is the `max_rows` labelled keys with the lowest hashes. A text that is longer than
+    `max_text_bytes` gives that many, as chunks from all over it, so the sample never exceeds the
+    product of the two. Other labels, null keys and labels without a document are ignored. A
+    repeated key counts once, with its least label and text. With one class or none, the model gives
+    every text the smoothed share of label 1.
     """
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
     chosen = (
@@ -180,7 +193,7 @@ def fit_quality_model(
     )
     sample = (
         texts.join(F.broadcast(chosen), "key")
-        .where(F.length("text") <= max_text_bytes)
+        .withColumn("text", _spread_chunks(F.col("text"), max_text_bytes))
         .groupBy("key", "label")
         .agg(F.min("text").alias("text"))
         .toArrow()

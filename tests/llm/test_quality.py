@@ -6,6 +6,7 @@ import pytest
 
 from crowdlens.llm.quality import (
     CHUNK_BYTES,
+    CHUNK_STRIDE,
     FILTER_WIDTH,
     Chunks,
     QualityModel,
@@ -72,6 +73,35 @@ def test_held_out_documents_are_classified_right(spark, sample_dir):
         assert np.mean([predicted == label for own, predicted in tested if own == label]) >= least
 
 
+def plain_probability(model: QualityModel, text: str | None) -> float:
+    data = list((text or "").encode())
+    data += [256] * (CHUNK_BYTES - len(data))
+    last, described = len(data) - CHUNK_BYTES, []
+    for start in [*range(0, last, CHUNK_STRIDE), last]:
+        places = range(start, start + CHUNK_BYTES - FILTER_WIDTH + 1)
+        windows = [model.embedding[data[at : at + FILTER_WIDTH]].ravel() for at in places]
+        peaks = [max(weights @ window for window in windows) for weights in model.filters]
+        hidden = (peaks + model.filter_bias) @ model.hidden + model.hidden_bias
+        described.append(np.maximum(hidden, 0))
+    return 1 / (1 + np.exp(-np.mean(described, axis=0) @ model.output - model.output_bias[0]))
+
+
+def test_scores_equal_a_pass_over_every_window_in_turn(spark, model):
+    texts = [*ODD_TEXTS, f"{prose(80, 30)} {junk(81, 25)}"]
+    expected = [plain_probability(model, text) for text in texts]
+    scores = column(documents(spark, texts), quality_score(model))
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
+def test_long_labelled_texts_teach_from_all_over(spark):
+    # The texts open alike, and differ only beyond the bound on a sampled text.
+    texts = [f"{prose(0, 12_000)} {(junk if n % 2 else prose)(n, 20_000)}" for n in range(6)]
+    labels = frame(spark, LABELS, [(n, 1 - n % 2) for n in range(4)])
+    model = fit_quality_model(documents(spark, texts), labels, steps=100)
+    good, poor = column(documents(spark, texts[4:]), quality_score(model))
+    assert good > 0.9 and poor < 0.1
+
+
 def test_a_clean_opening_does_not_hide_the_junk_after_it(spark, model):
     texts = [prose(70), junk(71), f"{prose(70, 1000)} {junk(71, 9000)}"]
     clean, poor, mixed = column(documents(spark, texts), quality_score(model))

@@ -1,14 +1,16 @@
 """The weighted hash tree: balance, confined movement, slots and files."""
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from crowdlens.llm.queries import shard_assignments
 from crowdlens.llm.sharding import Shard, even_layout, shard_of, with_shards, write_shards
 from crowdlens.session import overridden
-from tests.llm.odd_corpus import keyed_documents, with_clashing_columns
+from tests.llm.odd_corpus import LONG_TEXT, ODD_TEXTS, keyed_documents, with_clashing_columns
 from tests.support import column
 
 KEYS = 40_000
@@ -27,6 +29,26 @@ def moves(spark, before: list[Shard], after: list[Shard]) -> set[tuple[int, int]
     return {(a, b) for a, b in zip(placement(spark, before), placement(spark, after)) if a != b}
 
 
+def plain_descent(key: str | None, shards: list[Shard]) -> int:
+    seeded = xxh64_intdigest(bytes(4), 42)
+    key_hash = seeded if key is None else xxh64_intdigest(key.encode(), seeded)
+    state = xxh64_intdigest(key_hash.to_bytes(8, "little"), 42)
+    for level in range(3):
+        straws = {}
+        for name in {shard[level] for shard in shards}:
+            uniform = ((xxh64_intdigest(f"{level}/{name}".encode(), state) >> 11) + 1) / 2**53
+            straws[name] = math.log(uniform) / sum(s.weight for s in shards if s[level] == name)
+        shards = [shard for shard in shards if shard[level] == max(straws, key=straws.get)]
+    return shards[0].number
+
+
+def test_the_descent_equals_one_in_plain_python(spark):
+    layout = reweighted(even_layout(19), {0: 4, 9: 0.5, 18: 2})
+    texts = [*ODD_TEXTS, LONG_TEXT, *map(str, range(500))]
+    found = column(keyed_documents(spark, list(enumerate(texts))), shard_of("text", layout))
+    assert found == [plain_descent(text, layout) for text in texts]
+
+
 def test_shards_get_keys_in_proportion_to_their_weight(spark):
     layout = reweighted(even_layout(11), {0: 4, 5: 0, 10: 2})
     counts = Counter(placement(spark, layout))
