@@ -25,6 +25,8 @@ _PARTS = {
 }
 _ARTICLE_PARTS = {"article", "main", "title", "body"}
 _BARE = 2
+# Names that a section of the article could have as well as a box beside it.
+_AMBIGUOUS_NAMES = "social-media related-topics side-note share-price comment-policy".split()
 
 
 class _Page:
@@ -66,6 +68,14 @@ class _Page:
         self.main_blocks.append(f"{plain} {link}".strip())
         return f'<{tag}>{plain} <a href="/">{link}</a></{tag}>'
 
+    def link_box(self) -> str:
+        """A few words such as "Read more", which only the links after them show to be furniture."""
+        tag = self.draw.choice(["h3", "h4", "div"])
+        return f"<{tag}>{self.words(1, 3)}</{tag}>{self.links(6)}"
+
+    def ambiguous(self, inner: str) -> str:
+        return f'<div id="{self.draw.choice(_AMBIGUOUS_NAMES)}">{inner}</div>'
+
     def passage(self) -> str:
         makers = {
             lambda: self.main("p", 20, 150): 8,
@@ -80,6 +90,9 @@ class _Page:
             lambda: f"<div>{self.some(1, 3, lambda: self.main('p', 5, 90))}</div>": 0.5,
             lambda: f'<div class="ad">{self.chatter(3, 30)}</div>': 1,
             lambda: self.links(8): 0.7,
+            self.link_box: 1.5,
+            lambda: self.ambiguous(self.link_box()): 0.7,
+            lambda: self.ambiguous(self.main("h2", 1, 5) + self.main("p", 8, 120)): 1,
         }
         return self.one_of(makers)
 
@@ -92,6 +105,11 @@ class _Page:
         heading = f'<h3><a href="/">{self.words(3, 8)}</a></h3>'
         return self.part("teaser", f"{heading}<p>{self.words(8, 30)}</p>", 0.3)
 
+    def site_name(self) -> str:
+        tag, name = self.draw.choice(["h1", "h2"]), self.words(1, 3)
+        linked = f'<a href="/">{name}</a>'
+        return f"<{tag}>{self.draw.choice([name, linked])}</{tag}>"
+
     def article(self) -> str:
         """Mostly a headline, and then passages that lie beside it or in divisions of their own."""
         headlines = {
@@ -101,12 +119,14 @@ class _Page:
             lambda: "": 1,
         }
         headline = self.perhaps_in("title", self.one_of(headlines), 0.3)
+        share_bar = self.part("menu", self.links(1), 0.15)
         passages, divided = self.draw.choice([0, 2, 6]), self.draw.random() < 0.4
         lead = self.main(self.draw.choice(["p", "p", "div"]), 1, 12 + 20 * passages)
         lead += self.some(0, passages, self.passage)
         rest = self.some(0, passages, self.passage)
         body = self.perhaps_in("body", lead, divided) + self.perhaps_in("body", rest, divided)
-        return self.part(self.draw.choice(["article", "article", "main", "box"]), headline + body)
+        kind = self.draw.choice(["article", "article", "main", "box"])
+        return self.part(kind, headline + share_bar + body)
 
     def html(self) -> str:
         if self.draw.random() < 0.05:
@@ -121,7 +141,7 @@ class _Page:
         return "".join(
             [
                 self.part("notice", f'{self.words(8, 35)} <a href="/">{self.words(0, 2)}</a>', 0.4),
-                self.part("header", f"<h2>{self.words(1, 3)}</h2><p>{self.words(2, 9)}</p>", 0.6),
+                self.part("header", f"{self.site_name()}<p>{self.words(0, 9)}</p>", 0.6),
                 self.part("menu", self.links(2), 0.7),
                 self.part("advert", self.chatter(3, 25), 0.6),
                 self.perhaps_in("main", article + comments, 0.3),

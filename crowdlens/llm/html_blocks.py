@@ -16,9 +16,9 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
+    "heading_rank",
     "is_paragraph",
-    "in_furniture",
+    "furniture_hint",
     "article_marking",
     "container_share",
     "story_place",
@@ -40,6 +40,7 @@ _UNSEEN_ELEMENTS = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+_VOID_ELEMENTS = set("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, as their own end tags are optional.
 _ENDED_BY = {
     "li": {"li"},
@@ -68,10 +69,10 @@ _FURNITURE_HEADING = re.compile(
     r"|related (articles|posts|stories)",
     re.IGNORECASE,
 )
-# How strongly a heading claims to be the headline. Outside the article, one that is a link, or that
-# opens a page with further top-level headings, mostly names the site.
+# How strongly a heading claims to be the headline. Outside the article, one that is a link, the
+# first of several top-level ones, or a few words above a menu, mostly names the site.
 _HEADLINE_CLAIMS = {"h1": 8, "h2": 1}
-_SITE_NAME_CLAIM = 0.5
+_SITE_NAME_CLAIM, _SITE_NAME_WORDS = 0.1, 3
 # A box of so few blocks or words holds only the headline with a byline or standfirst.
 _TITLE_BOX_BLOCKS, _TITLE_BOX_WORDS = 2, 20
 
@@ -88,13 +89,20 @@ class _Element:
     container: int
     first_block: int
     marking: int = 0
-    furniture: bool = False
+    # From 0 to 1: how much of its most telling name consists of words for furniture.
+    hint: float = 0
     unseen: bool = False
     holds_headline: bool = False
     all_blocks: int = 0
     # Words outside links: in the whole subtree, and in the blocks of which this is the container.
     all_words: int = 0
     own_words: int = 0
+    # For an inline element, the parts and linked words of the block that it interrupts.
+    interrupted: tuple[list[str], int] | None = None
+
+    @property
+    def furniture(self) -> bool:
+        return self.hint == 1
 
     @property
     def places(self) -> range:
@@ -120,6 +128,21 @@ class _Story(NamedTuple):
     has_top_headline: bool
 
 
+def _names(tag: str, attributes: dict) -> list[set[str]]:
+    """The words of the tag, and of each of an element's classes, ids and roles."""
+    values = (attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    names = [tag, *_MODIFIER.sub("", " ".join(values)).split()] if attributes else [tag]
+    return [words for name in names if (words := set(map(str.lower, _NAME.findall(name))))]
+
+
+def _furniture_hint(names: list[set[str]]) -> float:
+    return max((len(words & _FURNITURE_NAMES) / len(words) for words in names), default=0)
+
+
+def _is_hidden(attributes: dict) -> bool:
+    return "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style") or ""))
+
+
 class _BlockReader(HTMLParser):
     """Collects the runs of text between block-level tags, each with its enclosing element."""
 
@@ -128,34 +151,42 @@ class _BlockReader(HTMLParser):
         self.elements = [_Element("", 0, 0, 0)]
         self.blocks: list[_Block] = []
         self._open, self._open_tags = [0], Counter()
+        self._plain_inlines = Counter()
         self._parts, self._linked_words = [], 0
         self._link_depth = None
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "a":
-            self._link_depth = len(self._open) if "href" in dict(attrs) else None
-        elif tag in ("hr", "body") or (tag == "br" and self._after_break):
+        attributes = dict(attrs)
+        if tag in ("hr", "body", "html") or (tag == "br" and self._after_break):
             self.end_block()
         elif tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        elif tag in _UNSEEN_ELEMENTS:
-            self._enter(tag, {})
         elif tag in _TEXT_ELEMENTS or tag in _CONTAINERS:
             self.end_block()
             while (inner := self._innermost().tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self._leave()
-            self._enter(tag, dict(attrs))
+            self._enter(tag, attributes)
+        elif tag not in _VOID_ELEMENTS:
+            self._start_inline(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
+        if self._plain_inlines[self._open[-1], tag]:
+            self._plain_inlines[self._open[-1], tag] -= 1
         elif self._open_tags[tag]:
-            if tag not in _UNSEEN_ELEMENTS:
-                self.end_block()
             while self._leave() != tag:
                 pass
+            if tag in _HEADINGS:
+                self._open_thread(tag)
+
+    def close(self) -> None:
+        super().close()
+        while len(self._open) > 1:
+            self._leave()
+        self.end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._innermost().unseen:
@@ -177,12 +208,29 @@ class _BlockReader(HTMLParser):
     def _innermost(self) -> _Element:
         return self.elements[self._open[-1]]
 
+    def _start_inline(self, tag: str, attributes: dict) -> None:
+        """One that is unseen or named as furniture is cut out of its block, which then goes on."""
+        is_named = (attributes or "-" in tag) and _furniture_hint(_names(tag, attributes)) == 1
+        is_furniture = is_named and not self._open_tags["pre"]
+        if is_furniture or tag in _UNSEEN_ELEMENTS or _is_hidden(attributes):
+            self._enter(tag, attributes)
+            self._innermost().interrupted = self._parts, self._linked_words
+            self._parts, self._linked_words = [], 0
+        else:
+            self._plain_inlines[self._open[-1], tag] += 1
+        if tag == "a":
+            self._link_depth = len(self._open) if "href" in attributes else None
+
+    def _open_thread(self, heading: str) -> None:
+        """If a heading announces comments, enclose it and all that follows it in its parent."""
+        last = self.blocks[-1] if self.blocks else None
+        if last and last.element.tag == heading != "h1" and _FURNITURE_HEADING.fullmatch(last.text):
+            self._enter("comments", {})
+            last.element.hint = 1
+
     def _enter(self, tag: str, attributes: dict) -> None:
-        outer, number = self._innermost(), len(self.elements)
-        names = {tag}
-        for attribute in attributes.keys() & {"class", "id", "role", "itemprop"}:
-            roles = _MODIFIER.sub("", attributes[attribute] or "")
-            names.update(map(str.lower, _NAME.findall(roles)))
+        outer, number, all_names = self._innermost(), len(self.elements), _names(tag, attributes)
+        names = set().union(*all_names)
         # An article's own header holds its headline, unlike the header of the page.
         in_article = outer.marking == _ARTICLE or self._open_tags["main"]
         heads_article = "header" in names and (in_article or names & _ARTICLE_NAMES)
@@ -191,35 +239,33 @@ class _BlockReader(HTMLParser):
         element = _Element(tag, self._open[-1], container, len(self.blocks))
         marking = _ARTICLE if names & _ARTICLE_NAMES else _MAIN if names & _MAIN_NAMES else 0
         element.marking = max(outer.marking, marking if contains else 0)
-        named_as_furniture = tag in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES)
-        element.furniture = named_as_furniture and not heads_article and tag not in _HEADINGS
-        hidden = "hidden" in attributes or _HIDDEN.search(attributes.get("style") or "")
-        element.unseen = outer.unseen or tag in _UNSEEN_ELEMENTS or bool(hidden)
+        if not heads_article and tag not in _HEADINGS:
+            element.hint = 1 if tag in _FURNITURE_ELEMENTS else _furniture_hint(all_names)
+        element.unseen = outer.unseen or tag in _UNSEEN_ELEMENTS or _is_hidden(attributes)
         element.holds_headline = tag in ("h1", "main")
         self.elements.append(element)
         self._open.append(number)
         self._open_tags[tag] += 1
 
     def _leave(self) -> str:
-        tag = self.elements[self._open.pop()].tag
+        self.end_block()
+        element = self.elements[self._open.pop()]
+        tag, (self._parts, self._linked_words) = element.tag, element.interrupted or ([], 0)
         self._open_tags[tag] -= 1
         if self._link_depth is not None and len(self._open) < self._link_depth:
             self._link_depth = None
         return tag
 
 
-def _accompanies_article(element: _Element, blocks: list[_Block], has_article: bool) -> bool:
-    """Whether an element holds comments or teasers, by its heading or as a further <article>."""
-    if element.holds_headline or element.tag not in _CONTAINERS or not element.all_blocks:
+def _is_further_article(element: _Element, blocks: list[_Block]) -> bool:
+    """Whether an element is an <article> without the headline, as comments and teasers are."""
+    if element.tag != "article" or element.holds_headline or not element.all_blocks:
         return False
-    before, first = blocks[element.first_block - 1], blocks[element.first_block]
-    if element.tag == "article" and has_article:
-        return before.element.tag != "h1"
-    return first.element.tag in _HEADINGS and bool(_FURNITURE_HEADING.fullmatch(first.text))
+    return blocks[element.first_block - 1].element.tag != "h1"
 
 
 def _weigh_elements(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Count the elements' words, and pass the furniture flag down to what they enclose.
+    """Count the elements' words, and pass their furniture hints down to what they enclose.
 
     An element with the headline and most of the words wraps the page, whatever it is called.
     """
@@ -233,12 +279,10 @@ def _weigh_elements(elements: list[_Element], blocks: list[_Block]) -> None:
     has_article = any(element.tag == "article" and element.holds_headline for element in elements)
     for element in elements[1:]:
         wraps_page = element.holds_headline and 2 * element.all_words > elements[0].all_words
-        is_furniture = element.furniture and (element.tag == "header" or not wraps_page)
-        element.furniture = (
-            is_furniture
-            or elements[element.parent].furniture
-            or _accompanies_article(element, blocks, has_article)
-        )
+        if wraps_page and element.tag != "header":
+            element.hint = 0
+        accompanies = has_article and _is_further_article(element, blocks)
+        element.hint = max(element.hint, elements[element.parent].hint, accompanies)
     for block in blocks:
         _container(elements, block).own_words += block.plain_words
 
@@ -268,14 +312,17 @@ def _story(elements: list[_Element], blocks: list[_Block]) -> _Story:
         wider = _continues_outside(element, elements[outer], blocks)
         scopes.append(scopes[outer] if wider else element)
     before = [0, *accumulate(block.plain_words for block in blocks)]
-    last_top = max((n for n, block in enumerate(blocks) if block.element.tag == "h1"), default=0)
+    tops = [place for place, block in enumerate(blocks) if block.element.tag == "h1"]
+    first_of_several = tops[0] if len(tops) > 1 else None
     story, best = _Story(range(0), 0, False), 0
     for place, block in enumerate(blocks):
         heading, scope = block.element, scopes[block.element.container]
         claim, is_top = _HEADLINE_CLAIMS.get(heading.tag), heading.tag == "h1"
         if not claim or heading.furniture:
             continue
-        if not heading.marking and (not block.plain_words or place == 0 < last_top):
+        by_menu = any(not own.plain_words for own in blocks[place : place + 3])
+        names_site = place == first_of_several or (by_menu and block.words <= _SITE_NAME_WORDS)
+        if not heading.marking and (names_site or not block.plain_words):
             claim = _SITE_NAME_CLAIM
         start = place if is_top and scope.marking != _ARTICLE else scope.first_block
         share = (before[scope.places.stop] - before[start]) / max(before[-1], 1)
@@ -290,7 +337,9 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     Character references are decoded, and white space and single line breaks become one space.
     Besides the word counts and link densities, a block's features tell:
 
-    - whether it is a heading or a paragraph, and whether it lies in a menu, footer or the like;
+    - whether it is a top-level heading (2), another heading (1) or a paragraph;
+    - how clearly the markup around it names a menu, footer or the like: "cookie-banner" does so
+      fully, "social-impact" only by half;
     - whether it lies inside (1) or outside (-1) of what the markup calls the article, if anything;
     - how many words its container has in proportion to the page's fullest;
     - whether it lies inside (1) or outside (-1) of the story that goes with the headline, if any;
@@ -300,7 +349,6 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     # Python refuses to convert a number of thousands of digits, which names no character anyway.
     reader.feed(re.sub(r"&#\d{100,};?", "�", html))
     reader.close()
-    reader.end_block()
     blocks = reader.blocks
     if not blocks:
         return [], np.zeros((0, len(FEATURES)))
@@ -317,9 +365,9 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
             *shallow[place + 1],
             *shallow[place],
             *shallow[place + 2],
-            block.element.tag in _HEADINGS,
+            (block.element.tag in _HEADINGS) + (block.element.tag == "h1"),
             block.element.tag == "p",
-            block.element.furniture,
+            block.element.hint,
             0 if not best else 1 if markings[place] == best else -1,
             weights[place] / fullest,
             0 if not story.places else 1 if place in story.places else -1,

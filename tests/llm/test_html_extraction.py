@@ -57,6 +57,16 @@ LAYOUTS = {
     "a linked paragraph": f"<article>{BODY.replace('Yes.', '<a href=/>Yes.</a>')}</article>",
     "the site's name on top": f"""<div><h1><a href="/">Site</a></h1></div><ul>{MENU}</ul>
         <div>{BODY.replace("h1>", "h2>")}</div><div>© A site, 2025</div>""",
+    "sections named by subject": f"""<article>{HEADLINE}<section id="social-impact"><p>{LINES[1]}
+        </section><section id="side-effects"><h2>{LINES[2]}</h2><p>{LINES[3]}</section>
+        <section id="related-work"><p>{LINES[4]}</section></article>""",
+    "open comments": f'<article class="post comments-open">{BODY.replace("h1>", "h2>")}</article>',
+    "inline furniture": f"""<article>{HEADLINE}<span class="ad">{OTHER}</span>
+        {PARAGRAPHS.replace("Yes.", 'Y<ins class="advert">Buy <ins>it</ins> now</ins>es.')}
+        <cookie-banner><p>{OTHER}</p></cookie-banner></article>""",
+    "hidden words": f"<article>{BODY.replace('Yes.', 'Yes<span hidden>, or no</span>.')}</article>",
+    "comments after a heading": f"<article>{BODY}<h3>Comments</h3>{COMMENTS}</article>",
+    "an unmarked box of links": f"<article>{BODY}<h3>Read more</h3><ul>{MENU}</ul></article>",
 }
 
 
@@ -117,6 +127,15 @@ def test_the_tree_is_right_on_examples_that_it_has_not_seen(classifier):
     assert np.mean(predict(classifier, features) == labels) >= 0.98
 
 
+@pytest.mark.parametrize("prefix", ["words", "link_density", ("previous_", "next_")])
+def test_word_counts_links_and_neighbours_each_decide_blocks(classifier, prefix):
+    features, labels = labelled_blocks(example_pages(1_200)[len(example_pages()) :])
+    errors = np.sum(predict(classifier, features) != labels)
+    chosen = [name.startswith(prefix) for name in FEATURES]
+    features[:, chosen] = np.random.default_rng(0).permutation(features[:, chosen])
+    assert np.sum(predict(classifier, features) != labels) > 1.25 * errors
+
+
 def test_a_tree_learns_an_interaction():
     features = np.random.default_rng(1).integers(0, 4, (200, 3)).astype(float)
     labels = (features[:, 0] > 0) != (features[:, 2] > 2)
