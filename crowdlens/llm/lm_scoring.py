@@ -1,10 +1,10 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token.
-The model predicts a token's class and slot from its history (see `maxent`). A frequent token has
-a slot to itself. Rarer ones share a slot with their alphabetical neighbours, in proportion to their
-counts plus one. Every training token, and "unknown", thus has a probability, and these sum to 1.
-As history, every token is known by a hash of its own bytes, however rare it is.
+The model predicts a token's code from its history (see `maxent`): first its class, a run of the
+alphabet, and then the word within the class, by a hash of its bytes. As in any hashed model, the
+one pair of words in a million that agree in both share their weights; their counts plus one still
+tell them apart. Every training token, and "unknown", thus has a probability, and these sum to 1.
 
 Counts are exact and stay in a table. Only those of the commonest tokens go to the tasks with the
 weights; the counts of all others are joined in.
@@ -12,17 +12,18 @@ weights; the counts of all others are joined in.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import or_zero
 from crowdlens.llm.batches import (
+    SLICE_BYTES,
     binary_array,
     enumerate_lists,
     flat_bytes,
@@ -35,18 +36,26 @@ from crowdlens.llm.batches import (
     text_slices,
     utf8,
 )
-from crowdlens.llm.maxent import FAN_OUT, SLOTS, Softmaxes, history_features
-from crowdlens.operators.skew import join_lookup
-from crowdlens.session import materialize_as_table
+from crowdlens.llm.maxent import (
+    CLASSES,
+    CODES_PER_CLASS,
+    Softmaxes,
+    gradient_step,
+    history_features,
+)
+from crowdlens.llm.rows import lean_execution, write_step
+from crowdlens.operators.skew import join_lookup, with_preceding
+from crowdlens.session import materialize_as_table, temporary_tables
 
 _WHITE_SPACE = b" \t\n\v\f\r"
-_RARE_SLOT = SLOTS - 1
 # A longer token never counts as common, which bounds the bytes that tasks are sent.
 _MAX_COMMON_BYTES = 64
-# Every slice passes once over the common tokens and all weights, so slices should not be small.
-_SLICE_BYTES = 2**22
-# Updates are averaged in so many blocks, each with a share of the rows of every softmax.
-_UPDATE_BLOCKS = 256
+# So many first bytes of a token decide its class.
+_CLASS_BYTES = 4
+# Gradients are summed in so many blocks of weights.
+_GRADIENT_BLOCKS = 256
+# A task hands in its 32-bit counts after a gigabyte of text, well before they could overflow.
+_SLICES_PER_COUNT = 2**30 // SLICE_BYTES
 
 
 def _hash_tokens(tokens: pa.Array) -> np.ndarray:
@@ -56,23 +65,39 @@ def _hash_tokens(tokens: pa.Array) -> np.ndarray:
     return sum_lists(mix(256 * (places + 1) + letters), borders).astype(np.uint32)
 
 
-class CommonTokens(NamedTuple):
-    """The commonest tokens. The last of the `counts`, `slots` and `hashes` is for all others."""
+def _prefixes(tokens: pa.Array) -> np.ndarray:
+    """The first bytes of each token, filled up with zeros, as a number that sorts as they do."""
+    letters, borders = flat_bytes(tokens)
+    letters, prefixes = np.append(letters, np.uint8(0)), np.zeros(len(tokens), np.int64)
+    for place in range(_CLASS_BYTES):
+        places = borders[:-1] + place
+        prefixes = prefixes << 8 | letters[np.where(places < borders[1:], places, -1)]
+    return prefixes
+
+
+def _hashes_and_codes(class_starts: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, classes = _hash_tokens(tokens), class_starts.searchsorted(_prefixes(tokens), "right")
+    return hashes, (classes * CODES_PER_CLASS + hashes % CODES_PER_CLASS).astype(np.int32)
+
 
+class Lexicon(NamedTuple):
+    """Where the classes start, and the commonest tokens with what is known of each.
+
+    The last of the `counts`, `hashes` and `codes` is a blank for all other tokens.
+    """
+
+    class_starts: np.ndarray
     tokens: pa.Array
     counts: np.ndarray
-    slots: np.ndarray
     hashes: np.ndarray
+    codes: np.ndarray
 
-    def find(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's place, or -1 if it is not common."""
-        return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-
-    def hash(self, tokens: pa.Array, places: np.ndarray) -> np.ndarray:
-        """Each token's hash: looked up by its place from `find`, or worked out if it has none."""
-        hashes, rare = self.hashes.take(places), np.flatnonzero(places < 0)
-        hashes[rare] = _hash_tokens(tokens.take(rare))
-        return hashes
+    def describe(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's place among the common ones or else -1, its hash and its code."""
+        places = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
+        hashes, codes, rare = self.hashes[places], self.codes[places], np.flatnonzero(places < 0)
+        hashes[rare], codes[rare] = _hashes_and_codes(self.class_starts, tokens.take(rare))
+        return places, hashes, codes
 
 
 class LanguageModel(NamedTuple):
@@ -81,8 +106,7 @@ class LanguageModel(NamedTuple):
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    common: CommonTokens
-    slot_shares: np.ndarray
+    lexicon: Lexicon
     softmaxes: Softmaxes
 
 
@@ -95,129 +119,115 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, _SLICE_BYTES):
+    for rows in text_slices(batches, 2 * SLICE_BYTES):
         tokens, _ = _tokenize(rows["text"])
         yield pa.record_batch(tokens.value_counts().flatten(), ["token", "count"])
 
 
-def _alphabetical_slots(masses: np.ndarray) -> np.ndarray:
-    """Cut sorted tokens into runs of about equal mass. A heavier token is a run of its own."""
-    slots, running = np.zeros(len(masses), np.int64), np.cumsum(masses)
-    alone = masses > masses.sum() / _RARE_SLOT
-    heavy_left = np.cumsum(alone[::-1])[::-1]
-    light_left = np.cumsum((masses * ~alone)[::-1])[::-1]
-    start = 0
-    for slot in range(_RARE_SLOT):
-        if start == len(masses):
-            break
-        slots[start:] = slot
-        room = light_left[start] / max(1, _RARE_SLOT - slot - heavy_left[start])
-        stop = np.searchsorted(running, running[start] - masses[start] + room, "right")
-        start = max(start + 1, stop)
-    return slots
-
-
-def _common_tokens(counts: DataFrame, limit: int) -> CommonTokens:
+def _class_starts(counts: DataFrame, total_mass: int) -> np.ndarray:
+    """The prefixes at which the second and later classes start, cutting all tokens evenly."""
+    prefix, mass = F.substring("token", 1, _CLASS_BYTES).alias("prefix"), F.col("count") + 1
+    masses = materialize_as_table(counts.groupBy(prefix).agg(F.sum(mass).alias("mass")))
+    ranked = with_preceding(masses, [], ["prefix"], sums={"before": F.col("mass")})
+    middle = (F.col("before") + F.col("mass") / 2) / max(total_mass, 1)
+    firsts = ranked.groupBy(F.floor(middle * CLASSES).alias("number")).agg(F.min("prefix"))
+    numbers, prefixes = firsts.toArrow().sort_by("number").columns
+    starts = np.append(_prefixes(prefixes.combine_chunks()), 256**_CLASS_BYTES)
+    return starts[np.searchsorted(numbers.to_numpy(), np.arange(1, CLASSES))]
+
+
+def _build_lexicon(counts: DataFrame, total_mass: int, limit: int) -> Lexicon:
     short = counts.where(F.length("token") <= _MAX_COMMON_BYTES)
-    leaders = short.orderBy(F.desc("count"), "token").limit(limit).toArrow().sort_by("token")
-    tokens, frequencies = leaders["token"].combine_chunks(), leaders["count"].to_numpy()
-    return CommonTokens(
-        tokens,
-        np.append(frequencies, 0),
-        np.append(_alphabetical_slots(frequencies + 1), _RARE_SLOT).astype(np.int16),
-        np.append(_hash_tokens(tokens), np.uint32(0)),
-    )
+    leaders = short.orderBy(F.desc("count"), "token").limit(limit).toArrow()
+    tokens, class_starts = leaders["token"].combine_chunks(), _class_starts(counts, total_mass)
+    columns = leaders["count"].to_numpy(), *_hashes_and_codes(class_starts, tokens)
+    return Lexicon(class_starts, tokens, *(np.pad(column, (0, 1)) for column in columns))
 
 
-def _average_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average each block's updates as they stream past, weighting rows by their visits."""
-    sums, totals = {}, {}
-    for batch in batches:
-        for block, change, visits in zip(batch["block"].to_pylist(), *batch.columns[1:]):
-            seen = np.frombuffer(visits.as_buffer(), np.float32).astype(float)
-            moved = np.frombuffer(change.as_buffer(), np.float16).reshape(-1, FAN_OUT)
-            sums[block] = sums.get(block, 0) + moved * seen[:, None]
-            totals[block] = totals.get(block, 0) + seen
-    for block, seen in totals.items():
-        yield _update(block, sums[block] / np.maximum(seen, 1)[:, None], seen)
-
-
-def _update(block: int, change: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "block": [block],
-            "change": [change.astype(np.float16).tobytes()],
-            "visits": [visits.astype(np.float32).tobytes()],
-        }
-    )
+def _code_masses(counts: DataFrame, class_starts: np.ndarray) -> np.ndarray:
+    """For each of the million codes, the counts plus one of all tokens that have it."""
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            _, codes = _hashes_and_codes(class_starts, rows["text"])
+            yield pa.record_batch({"code": codes, "count": rows["count"]})
 
-def _learn_from(
-    texts: DataFrame, common: CommonTokens, start: Softmaxes, visits: np.ndarray, rate: float
-) -> tuple[Softmaxes, np.ndarray]:
-    """Let every task descend from `start` on its own texts, and mix their results."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Softmaxes(start.priors, start.weights), visits.copy()
-        random = np.random.default_rng(TaskContext.get().partitionId())
-        for rows in text_slices(batches, _SLICE_BYTES):
-            tokens, offsets = _tokenize(rows["text"])
-            places = common.find(tokens)
-            slots = common.slots.take(places)
-            features = history_features(slots, offsets, common.hash(tokens, places))
-            own.descend(features, slots, seen, rate, random)
-        for block in range(_UPDATE_BLOCKS):
-            part = np.s_[:, block::_UPDATE_BLOCKS]
-            if (new_visits := seen[part] - visits[part]).any():
-                yield _update(block, own.change(part), new_visits)
-
-    columns = "block long, change binary, visits binary"
-    updates = texts.mapInArrow(descend, columns).repartition("block")
-    mixed = updates.mapInArrow(_average_updates, columns).collect()
-    weights, visited = start.weights.copy(), visits.copy()
-    for block, change, new_visits in mixed:
-        part = np.s_[:, block::_UPDATE_BLOCKS]
-        weights[part] += np.frombuffer(change, np.float16).reshape(weights[part].shape)
-        visited[part] += np.frombuffer(new_visits, np.float32).reshape(visited[part].shape)
-    return Softmaxes(start.priors, weights), visited
+    coded = counts.withColumnRenamed("token", "text").mapInArrow(code, "code int, count long")
+    codes, masses = coded.groupBy("code").agg(F.sum(F.col("count") + 1)).toArrow().columns
+    return np.bincount(codes.to_numpy(), masses.to_numpy(), CLASSES * CODES_PER_CLASS)
+
+
+def _sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each block's counts as they stream past, and give the step that they call for."""
+    sums = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+            sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.int32)
+    for block, counts in sums.items():
+        step = gradient_step(*counts.reshape(2, -1)).astype(np.float16)
+        yield pa.record_batch({"block": [block], "step": [step.tobytes()]})
+
+
+def _learn_from(texts: DataFrame, lexicon: Lexicon, model: Softmaxes, rate: float) -> Softmaxes:
+    """One step along the gradient of all the texts, which tasks count and a shuffle sums."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbered = enumerate(text_slices(batches))
+        for _, slices in groupby(numbered, lambda entry: entry[0] // _SLICES_PER_COUNT):
+            counts = np.zeros((2, model.weights.size), np.int32)
+            for _, rows in slices:
+                tokens, offsets = _tokenize(rows["text"])
+                _, hashes, codes = lexicon.describe(tokens)
+                owners, places = enumerate_lists(np.diff(offsets))
+                seeds = rows["seed"].to_numpy()[owners] + places
+                model.count(history_features(hashes, codes, offsets), codes, seeds, counts)
+            for block, own in enumerate(np.array_split(counts, _GRADIENT_BLOCKS, axis=1)):
+                yield pa.record_batch({"block": [block], "counts": [own.tobytes()]})
+
+    counted = texts.mapInArrow(count, "block long, counts binary").repartition("block")
+    blocks = counted.mapInArrow(_sum_gradients, "block long, step binary").toArrow()
+    step = flat_bytes(blocks.sort_by("block")["step"].combine_chunks())[0].view(np.float16)
+    return model.moved(step.reshape(model.weights.shape), rate) if len(step) else model
 
 
 def fit_language_model(
     docs: DataFrame,
+    key: str = "doc_id",
     text: str = "text",
-    hash_bits: int = 10,
-    mixings: int = 3,
-    rate: float = 0.7,
+    hash_bits: int = 13,
+    steps: int = 8,
+    rate: float = 1.5,
     common_tokens: int = 2**17,
+    tasks: int | None = None,
 ) -> LanguageModel:
-    """Count all tokens of all texts, and take a gradient step on each of them.
+    """Count all tokens of all texts, and learn from each of them in one of the gradient `steps`.
 
-    The texts are dealt into `mixings` shares. On each share in turn, the tasks descend from the
-    current weights and a shuffle averages their changes (McDonald, Hall and Mann, 2010). The
-    weights therefore depend a little on the partitioning; the counts do not. `hash_bits` and
-    `common_tokens` bound what is broadcast, by default to about 23 MB.
+    A hash of its `key` and text deals each row to a step and seeds its draws. A step's gradient is
+    a sum of whole numbers, so the model is the same for any partitioning and any number of `tasks`.
+    `hash_bits`, at most 16, sizes the weights, and `common_tokens` the lookup that is sent with
+    them, by default 21 MB in all. The latter changes no score.
 
     A null text is the empty text, which is just the end token. Repeated rows count each time.
     Without rows, every token is "unknown", whose probability is then 1.
     """
-    texts = docs.select(utf8(text).alias("text"))
-    partial = texts.mapInArrow(_count_tokens, "token binary, count long")
-    counts = materialize_as_table(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    texts = docs.select(utf8(text).alias("text"), F.xxhash64(key, utf8(text)).alias("seed"))
+    with lean_execution(docs.sparkSession):
+        partial = texts.select("text").mapInArrow(_count_tokens, "token binary, count long")
+        counts = materialize_as_table(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
-    common = _common_tokens(counts, common_tokens)
-    masses = np.bincount(common.slots[:-1], common.counts[:-1] + 1, SLOTS)
-    masses[_RARE_SLOT] = total + distinct + 1 - masses.sum()
-    slot_shares = masses / masses.sum()
-
-    softmaxes = Softmaxes.unigram(slot_shares, hash_bits)
-    visits = np.zeros(softmaxes.weights.shape[:2])
-    # A task sends back a whole table of changes, so it should have read tokens to match.
-    worthwhile = math.ceil(2 * total / mixings / softmaxes.weights.size)
-    tasks = min(worthwhile, 8 * docs.sparkSession.sparkContext.defaultParallelism)
-    for number in range(mixings if total else 0):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixings)) == number)
-        softmaxes, visits = _learn_from(share.coalesce(tasks), common, softmaxes, visits, rate)
-    return LanguageModel(counts, total, distinct, common, slot_shares, softmaxes)
+
+    with lean_execution(docs.sparkSession), temporary_tables():
+        lexicon = _build_lexicon(counts, total + distinct, common_tokens)
+        shares = _code_masses(counts, lexicon.class_starts) / max(total + distinct, 1)
+        softmaxes = Softmaxes.unigram(shares, hash_bits)
+        # A task sends back counts for all weights, so it should have read tokens to match.
+        worthwhile = math.ceil(4 * total / steps / softmaxes.weights.size)
+        tasks = tasks or min(worthwhile, 8 * docs.sparkSession.sparkContext.defaultParallelism)
+        dealt = materialize_as_table(texts.withColumn("step", F.pmod("seed", F.lit(steps))), "step")
+        for step in range(steps if total else 0):
+            batch = dealt.where(F.col("step") == step).coalesce(tasks)
+            softmaxes = _learn_from(batch, lexicon, softmaxes, rate)
+    return LanguageModel(counts, total, distinct, lexicon, softmaxes)
 
 
 def score_texts(
@@ -231,35 +241,37 @@ def score_texts(
     A null text is the empty text. Every row gives one row, whether its keys are null or repeated,
     and other columns are ignored.
     """
-    common, softmaxes, slot_shares = model.common, model.softmaxes, model.slot_shares
+    lexicon, softmaxes = model.lexicon, model.softmaxes
 
     def score(rows: pa.RecordBatch) -> pa.Array:
         tokens, offsets = _tokenize(rows["text"])
-        places = common.find(tokens)
-        slots, rare = common.slots.take(places), np.flatnonzero(places < 0)
-        features = history_features(slots, offsets, common.hash(tokens, places))
-        predicted = softmaxes.log10_probabilities(features, slots)
+        places, hashes, codes = lexicon.describe(tokens)
+        gains = softmaxes.log10_gains(history_features(hashes, codes, offsets), codes)
+        # Only the join tells whether a rare token is known, and an unknown one gains nothing.
+        rare = np.flatnonzero(places < 0)
+        pending = struct_array(token=tokens.take(rare), gain=gains[rare].astype(np.float32))
         return struct_array(
             n_tokens=np.diff(offsets),
-            log_counts=sum_lists(np.log10(common.counts + 1).take(places), offsets),
-            gain=sum_lists(predicted - np.log10(slot_shares[common.slots]).take(places), offsets),
-            rare=list_array(tokens.take(rare), np.searchsorted(rare, offsets)),
+            log_counts=sum_lists(np.log10(lexicon.counts + 1).take(places), offsets),
+            gain=sum_lists(np.where(places < 0, 0, gains), offsets),
+            rare=list_array(pending, np.searchsorted(rare, offsets)),
         )
 
-    result = "struct<n_tokens: long, log_counts: double, gain: double, rare: array<binary>>"
-    sums = per_text(score, result, text, slice_bytes=_SLICE_BYTES)
+    result = """struct<n_tokens: long, log_counts: double, gain: double,
+        rare: array<struct<token: binary, gain: float>>>"""
+    sums = per_text(score, result, text)
     scored = docs.select(F.struct(*keys).alias("keys"), sums.alias("own"))
     # Once written, the row numbers stay the same whichever task is retried.
-    scored = materialize_as_table(
-        scored.select("keys", "own.*", F.monotonically_increasing_id().alias("row"))
-    )
-    rare_tokens = scored.select("row", F.explode("rare").alias("token"))
+    row = F.monotonically_increasing_id().alias("row")
+    scored = write_step(scored.select("keys", "own.*", row))
+    rare_tokens = scored.select("row", F.inline("rare"))
     rare_sums = (
         join_lookup(rare_tokens, model.counts, ["token"])
         .groupBy("row")
         .agg(
             F.count_if(F.col("count").isNull()).alias("unknown"),
             F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+            F.sum(F.when(F.col("count").isNotNull(), F.col("gain"))).alias("rare_gain"),
         )
     )
     n_tokens = F.col("n_tokens")
@@ -271,5 +283,5 @@ def score_texts(
         (n_tokens - or_zero("unknown")).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        F.least(base_score + F.col("gain"), F.lit(0.0)).alias("score"),
+        F.least(base_score + F.col("gain") + or_zero("rare_gain"), F.lit(0.0)).alias("score"),
     )

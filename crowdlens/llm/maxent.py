@@ -1,9 +1,9 @@
 """The arithmetic of a hashed maximum-entropy language model (Mikolov and others, 2011).
 
-A token is predicted in two softmax steps: its class, and its slot in that class. The logits of
-either are the log unigram probabilities plus one row of weights for each feature of the history.
-Rows are found by hashing, so the model has the same size for any corpus. Tokens are taken softmax
-by softmax, which keeps the weights in use within the processor's cache.
+A token is predicted by four softmaxes in a row, one for each digit of its code: two for its class,
+and two for the word within that class. The logits of each are the log unigram probabilities plus
+one row of weights for each feature of the history. A row is found by hashing the feature with the
+digits so far, so the model has the same size for any corpus.
 """
 
 from collections.abc import Iterator
@@ -14,154 +14,129 @@ import numpy as np
 
 from crowdlens.llm.batches import enumerate_lists, mix, offsets_of
 
-# The number of classes, and of slots in each.
 FAN_OUT = 32
-SLOTS = FAN_OUT**2
+CLASSES = CODES_PER_CLASS = FAN_OUT**2
 
 # How far back a feature looks: a bigram, a trigram and two skip bigrams.
 _REACHES = ((1,), (1, 2), (2,), (3,))
-# Each is taken of the tokens themselves, and of their slots, which help with seldom seen tokens.
-FEATURES = tuple((kind, reach) for kind in ("slot", "token") for reach in _REACHES)
+# Each is taken of the tokens themselves, and of their classes, which help with seldom seen tokens.
+FEATURES = tuple((kind, reach) for kind in ("token", "class") for reach in _REACHES)
+# How many of the features each softmax uses. Words are chosen by the preceding tokens alone.
+LEVEL_FEATURES = (8, 8, 4, 4)
 
 _TOKENS_PER_BATCH = 2048
 # With a factor for each feature, tokens that share a row in one are told apart by the others.
-_HASH_FACTORS = mix(np.arange(1, len(FEATURES) + 1)).astype(np.uint32) | 1
+HASH_FACTORS = mix(np.arange(1, len(FEATURES) + 1)).astype(np.uint32) | 1
+NODE_FACTOR = 0x9E3779B1
 # An outcome is drawn in two steps: a run of so many outcomes, and then one of those.
 _RUN = 8
-_RUN_BORDERS = np.tri(FAN_OUT, dtype=np.float32)[_RUN - 1 :: _RUN].copy()
-_RUNNING_SUM = np.tri(_RUN, dtype=np.float32)
-# A row's steps shrink with the root of its visits, counted from this number.
-_PRIOR_VISITS = 64
-# However often a batch repeats a history, it moves no weight further than this.
-_MAX_MOVE = 0.5
+_RUN_BORDERS = np.tri(FAN_OUT + 1, FAN_OUT, -1, np.float32)[::_RUN].copy()
+_RUNNING_SUM = np.tri(_RUN, dtype=np.float32)[:-1]
+# Added to a weight's curvature, this keeps a single token from moving it far.
+_PRIOR_CURVATURE = 4
 
 
-def history_features(
-    slots: np.ndarray, offsets: np.ndarray, token_hashes: np.ndarray | None = None
-) -> np.ndarray:
-    """A 16-bit hash for each token and feature. Before a text lies a symbol of its own.
-
-    The 32-bit `token_hashes` tell apart the tokens of a slot; without them, a slot is one token.
-    """
+def history_features(hashes: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 16-bit hash for each feature and token. Before a text lies a symbol of its own."""
     _, places = enumerate_lists(np.diff(offsets))
-    symbols = {"slot": slots, "token": slots if token_hashes is None else token_hashes}
-    earlier = {
-        (kind, back): np.where(places >= back, np.roll(own, back), SLOTS).astype(np.uint32)
-        for kind, own in symbols.items()
-        for back in set().union(*_REACHES)
-    }
-    hashes = np.empty((len(FEATURES), len(slots)), np.uint16)
-    for feature, (kind, reach), factor in zip(hashes, FEATURES, _HASH_FACTORS):
-        hashed = np.zeros(len(slots), np.uint32)
+    symbols = {"token": hashes, "class": (codes // CODES_PER_CLASS).astype(np.uint32)}
+    features = np.empty((len(FEATURES), len(codes)), np.uint16)
+    for feature, (kind, reach), factor in zip(features, FEATURES, HASH_FACTORS):
+        hashed = np.zeros(len(codes), np.uint32)
         for back in reach:
-            hashed += earlier[kind, back]
+            hashed += np.where(places >= back, np.roll(symbols[kind], back), np.uint32(CLASSES))
             hashed *= factor
-        # The low bits give every slot a row of its own; only the high ones depend on a whole hash.
-        feature[:] = hashed if kind == "slot" else hashed >> 16
-    return hashes.T.copy()
+        feature[:] = hashed >> 16
+    return features
 
 
-def draw_outcomes(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """For each row, one of its `FAN_OUT` columns, drawn in proportion to the row's odds."""
+def draw_outcomes(odds: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
+    """For each row, the column at which its running sum of odds passes the share `uniforms`."""
+    rows, borders = np.arange(len(odds)), _RUN_BORDERS @ odds.T
+    thresholds = borders[-1] * uniforms
+    runs = (borders[1:-1] < thresholds).sum(axis=0)
+    chosen = odds.reshape(-1, _RUN).take(rows * (FAN_OUT // _RUN) + runs, axis=0)
+    return runs * _RUN + (_RUNNING_SUM @ chosen.T < thresholds - borders[runs, rows]).sum(axis=0)
 
-    def pick(running: np.ndarray) -> np.ndarray:
-        thresholds = running[-1] * random.random(len(odds), np.float32)
-        return (running[:-1] < thresholds).sum(axis=0, dtype=np.uint8)
 
-    runs = pick(_RUN_BORDERS @ odds.T)
-    by_run = odds.reshape(-1, _RUN)
-    chosen = by_run.take(np.arange(0, len(by_run), len(_RUN_BORDERS)) + runs, axis=0)
-    return runs * _RUN + pick(_RUNNING_SUM @ chosen.T)
+def gradient_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The gradient of the log likelihood for each weight, over an estimate of its curvature."""
+    return (observed - expected) / ((observed + expected) / 2 + _PRIOR_CURVATURE)
 
 
 @dataclass
 class Softmaxes:
-    """The softmax over the classes and then that of each class: fixed `priors`, learned `weights`.
+    """The unigram probability of each code, and the learned weights in half precision.
 
-    Weights are kept and sent in half precision. A task computes with their exponentials, the
-    `factors`, and multiplies the priors into those of the first feature once and for all.
+    The weights are one table of rows for each level and feature.
     """
 
-    priors: np.ndarray
+    code_shares: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, slot_shares: np.ndarray, hash_bits: int) -> "Softmaxes":
-        """The model that ignores history, with 2 ** `hash_bits` rows per softmax and feature."""
-        shares = np.maximum(slot_shares, 1e-20).reshape(FAN_OUT, FAN_OUT)
-        classes = shares.sum(axis=1)
-        priors = np.vstack([classes, shares / classes[:, None]]).astype(np.float32)
-        return cls(priors, np.zeros((len(priors), len(FEATURES) << hash_bits, FAN_OUT), np.float16))
+    def unigram(cls, code_shares: np.ndarray, hash_bits: int) -> "Softmaxes":
+        """The model that ignores history, with 2 ** `hash_bits` rows in each table."""
+        shape = sum(LEVEL_FEATURES), 2**hash_bits, FAN_OUT
+        # No known token has a code without a share, but its logarithm must still be finite.
+        return cls(np.maximum(code_shares, 1e-25).astype(np.float32), np.zeros(shape, np.float16))
+
+    def moved(self, step: np.ndarray, rate: float) -> "Softmaxes":
+        """The model after a `gradient_step`, which the features of each level share."""
+        shares = (rate / np.repeat(LEVEL_FEATURES, LEVEL_FEATURES)).astype(np.float16)
+        return Softmaxes(self.code_shares, self.weights + step * shares[:, None, None])
 
-    @property
-    def _rows_per_feature(self) -> int:
-        return self.weights.shape[1] // len(FEATURES)
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        return np.exp(self.weights, dtype=np.float32).reshape(-1, FAN_OUT)
 
     @cached_property
-    def factors(self) -> np.ndarray:
-        factors = np.exp(self.weights, dtype=np.float32)
-        factors[:, : self._rows_per_feature] *= self.priors[:, None]
-        return factors
-
-    def change(self, part: tuple[slice, slice]) -> np.ndarray:
-        """How far `descend` has moved the weights of some softmaxes and rows."""
-        softmaxes, rows = part
-        with_priors = np.arange(self.weights.shape[1])[rows, None] < self._rows_per_feature
-        priors = np.where(with_priors, self.priors[softmaxes, None], 1)
-        return np.log(self.factors[part] / priors) - self.weights[part]
-
-    def _batches(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """Batches of (softmax, tokens, active rows, unscaled odds, true outcomes).
-
-        Each batch overwrites the odds of the one before.
+    def _priors(self) -> list[np.ndarray]:
+        nodes = (FAN_OUT**level for level in range(len(LEVEL_FEATURES)))
+        return [self.code_shares.reshape(count, FAN_OUT, -1).sum(axis=2) for count in nodes]
+
+    def _batches(self, features: np.ndarray, codes: np.ndarray) -> Iterator[tuple]:
+        """Batches of (level, tokens, active rows, unscaled odds, true outcomes).
+
+        Tokens come class by class, which keeps the rows in use within the processor's cache. Each
+        batch overwrites the odds of the one before.
         """
-        size = self._rows_per_feature
-        regions = size * np.arange(len(FEATURES))[:, None]
-        classes, members = (part.astype(np.uint8) for part in np.divmod(slots, FAN_OUT))
-        borders = offsets_of(np.bincount(classes))[1:-1]
-        by_class = np.split(np.argsort(classes, kind="stable"), borders)
+        size, first_tables = self.weights.shape[1], offsets_of(LEVEL_FEATURES)
+        by_class = np.argsort((codes // CODES_PER_CLASS).astype(np.uint16), kind="stable")
+        features = features.take(by_class, axis=1)
         buffers = np.empty((2, _TOKENS_PER_BATCH, FAN_OUT), np.float32)
-        for softmax, everyone in enumerate([np.arange(len(slots)), *by_class]):
-            factors = self.factors[softmax]
-            for first in range(0, len(everyone), _TOKENS_PER_BATCH):
-                tokens = everyone[first : first + _TOKENS_PER_BATCH]
-                rows = (features.take(tokens, axis=0).T.copy() & (size - 1)) + regions
-                odds, spare = buffers[:, : len(tokens)]
+        for level, used in enumerate(LEVEL_FEATURES):
+            tables = size * (first_tables[level] + np.arange(used))[:, None]
+            so_far = codes.take(by_class) // FAN_OUT ** (len(LEVEL_FEATURES) - 1 - level)
+            for first in range(0, len(codes), _TOKENS_PER_BATCH):
+                some = slice(first, first + _TOKENS_PER_BATCH)
+                nodes = (so_far[some] // FAN_OUT).astype(np.uint32)
+                hashed = features[:used, some] + (nodes * NODE_FACTOR >> 16).astype(np.uint16)
+                rows = (hashed & (size - 1)) + tables
+                odds, spare = buffers[:, : len(nodes)]
                 # No row is out of range, but only this mode writes straight into the buffer.
-                factors.take(rows[0], axis=0, out=odds, mode="clip")
-                for own in rows[1:]:
-                    odds *= factors.take(own, axis=0, out=spare, mode="clip")
-                yield softmax, tokens, rows, odds, (members if softmax else classes)[tokens]
-
-    def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's slot, given its history."""
-        probabilities = np.ones(len(slots))
-        for _, tokens, _, odds, outcomes in self._batches(features, slots):
-            probabilities[tokens] *= odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
-        return np.log10(probabilities)
-
-    def descend(
-        self,
-        features: np.ndarray,
-        slots: np.ndarray,
-        visits: np.ndarray,
-        rate: float,
-        random: np.random.Generator,
+                self._priors[level].take(nodes, axis=0, out=odds, mode="clip")
+                for own in rows:
+                    odds *= self._factors.take(own, axis=0, out=spare, mode="clip")
+                yield level, by_class[some], rows, odds, so_far[some] & (FAN_OUT - 1)
+
+    def log10_gains(self, features: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The log10 of each token's probability given its history, over that among unigrams."""
+        gains = 1 / self.code_shares.take(codes).astype(float)
+        for _, tokens, _, odds, outcomes in self._batches(features, codes):
+            gains[tokens] *= odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
+        return np.log10(gains)
+
+    def count(
+        self, features: np.ndarray, codes: np.ndarray, seeds: np.ndarray, counts: np.ndarray
     ) -> None:
-        """Learn from every token once, in random order, changing `factors` and `visits` in place.
+        """Add to the two rows of `counts` how often each weight is observed and expected.
 
-        The gradient is the true outcome less the expected one. An outcome drawn from the model
-        estimates the latter without bias, so an update touches two cells of a row, not all.
+        Their difference is the gradient. An outcome drawn from the model, by the token's seed,
+        estimates the expectation without bias, so a token touches two cells of a row and not all.
         """
-        order = random.permutation(len(slots))
-        shuffled = self._batches(features.take(order, axis=0), slots[order])
-        for softmax, _, rows, odds, outcomes in shuffled:
-            drawn = draw_outcomes(odds, random)
-            repeats = np.bincount(rows.ravel(), minlength=visits.shape[1]).astype(np.float32)
-            visits[softmax] += repeats
-            caution = np.sqrt(visits[softmax] + _PRIOR_VISITS, dtype=np.float32) / rate
-            # The slot's row and the token's row share one step; a whole one each would overshoot.
-            growth = np.sqrt(1 + 1 / np.maximum(caution, repeats / _MAX_MOVE)).take(rows.ravel())
-            cells, starts = self.factors[softmax].reshape(-1), rows * FAN_OUT
-            np.multiply.at(cells, (starts + outcomes).ravel(), growth)
-            np.divide.at(cells, (starts + drawn).ravel(), growth)
+        randomness = mix(seeds).view(np.uint16).reshape(len(seeds), -1)
+        for level, tokens, rows, odds, outcomes in self._batches(features, codes):
+            drawn = draw_outcomes(odds, (randomness[tokens, level] + np.float32(0.5)) / 2**16)
+            for own, chosen in zip(counts, (outcomes, drawn)):
+                np.add.at(own, (rows * FAN_OUT + chosen).ravel(), own.dtype.type(1))

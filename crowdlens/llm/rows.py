@@ -2,8 +2,9 @@
 
 import string
 import uuid
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import ColumnOrName
@@ -40,10 +41,18 @@ def identity(key: str, text: str) -> Column:
     )
 
 
+def lean_execution(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, shuffle files go when their query ends, and Python gets small batches."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    }
+    return overridden(spark, settings)
+
+
 def write_step(rows: DataFrame) -> DataFrame:
-    """`materialize_as_table` for a step of a loop, whose shuffle files must not pile up."""
-    drop_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(rows.sparkSession, drop_shuffles):
+    """`materialize_as_table` for one of several steps, whose files and buffers must not pile up."""
+    with lean_execution(rows.sparkSession):
         return materialize_as_table(rows)
 
 

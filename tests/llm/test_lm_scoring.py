@@ -2,13 +2,25 @@
 
 import math
 import random
+from bisect import bisect
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from crowdlens.llm.batches import mix
 from crowdlens.llm.lm_scoring import fit_language_model, score_texts
-from crowdlens.llm.maxent import FAN_OUT, SLOTS, Softmaxes, draw_outcomes, history_features
+from crowdlens.llm.maxent import (
+    CLASSES,
+    FAN_OUT,
+    FEATURES,
+    HASH_FACTORS,
+    LEVEL_FEATURES,
+    NODE_FACTOR,
+    Softmaxes,
+    draw_outcomes,
+    history_features,
+)
 from crowdlens.llm.queries import language_model_scores
 from tests.llm.odd_corpus import (
     LONG_TEXT,
@@ -20,15 +32,49 @@ from tests.llm.odd_corpus import (
 )
 from tests.support import column
 
-SMALL = {"hash_bits": 5, "mixings": 2}
+SMALL = {"hash_bits": 8}
 
 
 def tokens(text: str | None) -> list[bytes | None]:
     return [*(text or "").encode().lower().split(), None]
 
 
+def plain_score(model, counts: Counter, text: str | None) -> float:
+    """The log10 probability of a text, token by token and softmax by softmax."""
+
+    def symbols(token: bytes | None) -> dict[str, int]:
+        salted = [256 * place + byte for place, byte in enumerate(token or b"", 1)]
+        prefix = int.from_bytes((token or b"")[:4].ljust(4, b"\0"))
+        hashed = sum(mix(np.array(salted, np.int64)).tolist()) % 2**32
+        return {"token": hashed, "class": bisect(model.lexicon.class_starts, prefix)}
+
+    def path(token: bytes | None) -> list[tuple[int, int]]:
+        code = 1024 * symbols(token)["class"] + symbols(token)["token"] % 1024
+        return [divmod(code >> 5 * (3 - level), FAN_OUT) for level in range(4)]
+
+    masses, room = Counter(), counts.total() + len(counts) + 1
+    for token, count in counts.items():
+        masses.update(dict.fromkeys(enumerate(path(token)), count + 1))
+    total, history = 0, [{"token": CLASSES, "class": CLASSES}] * 3
+    for token in tokens(text):
+        total += math.log10(1 - 1 / room if token in counts else 1 / room)
+        tables = iter(model.softmaxes.weights)
+        for level, (node, outcome) in enumerate(path(token) if token in counts else []):
+            odds = np.array([masses[level, (node, other)] for other in range(FAN_OUT)], float)
+            used = FEATURES[: LEVEL_FEATURES[level]]
+            for (kind, reach), factor, table in zip(used, HASH_FACTORS.tolist(), tables):
+                hashed = 0
+                for back in reach:
+                    hashed = (hashed + history[-back][kind]) * factor % 2**32
+                row = (hashed >> 16) + (node * NODE_FACTOR >> 16)
+                odds *= np.exp(table[row % len(table)].astype(float))
+            total += math.log10(odds[outcome] / odds.sum())
+        history.append(symbols(token))
+    return total
+
+
 @pytest.mark.parametrize("common_tokens", [3, 100_000])
-def test_counts_are_exact_however_few_tokens_are_common(spark, common_tokens):
+def test_counts_and_scores_are_exact_however_few_tokens_are_common(spark, common_tokens):
     training = [*ODD_TEXTS, *map(prose, range(5))]
     model = fit_language_model(documents(spark, training), common_tokens=common_tokens, **SMALL)
     counts = Counter(token for text in training for token in tokens(text))
@@ -41,6 +87,8 @@ def test_counts_are_exact_however_few_tokens_are_common(spark, common_tokens):
         assert row[1:4] == (len(own), sum(token in counts for token in own), counts.total())
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / room) for t in own))
         assert -math.inf < row.score < 0
+        if len(own) < 1_000:
+            assert row.score == pytest.approx(plain_score(model, counts, dict(rows)[row.doc_id]))
 
 
 def test_the_probabilities_of_all_texts_sum_to_one(spark):
@@ -56,31 +104,39 @@ def test_the_probabilities_of_all_texts_sum_to_one(spark):
 def test_outcomes_are_drawn_in_proportion_to_their_odds():
     odds = np.arange(FAN_OUT, dtype=np.float32) % 5
     odds[8:16] = 0
-    drawn = draw_outcomes(np.tile(odds, (200_000, 1)), np.random.default_rng(0))
+    drawn = draw_outcomes(np.tile(odds, (200_000, 1)), np.random.default_rng(0).random(200_000))
     shares = np.bincount(drawn, minlength=FAN_OUT) / len(drawn)
     assert shares == pytest.approx(odds / odds.sum(), abs=0.002)
     assert not shares[odds == 0].any()
 
 
-def test_the_reported_change_rebuilds_what_a_task_learned():
+def test_observed_less_expected_counts_are_the_slope_of_the_likelihood():
     draw = np.random.default_rng(0)
-    slots = draw.integers(0, SLOTS, 5_000)
-    features = history_features(slots, np.array([0, len(slots)]))
-    learner = Softmaxes.unigram(draw.dirichlet(np.ones(SLOTS)), hash_bits=4)
-    learner.descend(features, slots, np.zeros(learner.weights.shape[:2]), 0.7, draw)
-    weights = np.zeros(learner.weights.shape)
-    for first in range(3):
-        weights[:, first::3] = learner.change(np.s_[:, first::3])
-    rebuilt = Softmaxes(learner.priors, weights).log10_probabilities(features, slots)
-    assert abs(weights).max() > 0.1
-    assert rebuilt == pytest.approx(learner.log10_probabilities(features, slots), abs=1e-5)
+    model = Softmaxes.unigram(draw.dirichlet(np.ones(CLASSES**2)), hash_bits=2)
+    codes = draw.choice(draw.integers(0, CLASSES**2, 5), 100_000)
+    features = history_features(codes.astype(np.uint32), codes, np.array([0, len(codes)]))
+    counts = np.zeros((2, model.weights.size), np.int32)
+    model.count(features, codes, np.arange(len(codes)), counts)
+    gradient = (counts[0] - counts[1]).reshape(model.weights.shape)
+    nudge = 1e-3 * np.sign(gradient)
+    rise = Softmaxes(model.code_shares, nudge).log10_gains(features, codes).sum() * math.log(10)
+    assert rise == pytest.approx((gradient * nudge).sum(), rel=0.02)
+
+
+def test_the_model_is_the_same_for_any_number_of_tasks(spark):
+    docs = documents(spark, [prose(seed, lang=["en", "de"][seed % 2]) for seed in range(400)])
+    one, eight, many = (
+        fit_language_model(docs.repartition(tasks), tasks=tasks, steps=2, **SMALL).softmaxes.weights
+        for tasks in (1, 8, 32)
+    )
+    assert one.any() and np.array_equal(one, eight) and np.array_equal(one, many)
 
 
 def test_a_skip_feature_is_learned_by_several_tasks(spark):
     draw = random.Random(1)
     fillers = (f"x{draw.randrange(9)} y{draw.randrange(9)}" for _ in range(60_000))
     lines = [f"open{n % 4} {filler} close{n % 4}" for n, filler in enumerate(fillers)]
-    model = fit_language_model(documents(spark, lines).repartition(3), **SMALL)
+    model = fit_language_model(documents(spark, lines).repartition(3), tasks=3)
     scored = score_texts(documents(spark, ["open1 x2 y3 close1", "open1 x2 y3 close2"]), model)
     right, wrong = scored.orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
@@ -100,11 +156,11 @@ def test_without_training_texts_every_token_is_unknown(spark):
     assert row[1:] == pytest.approx((3, 0, 0, 0, 0), abs=1e-6)
 
 
-def test_words_that_share_a_slot_are_different_histories(spark):
-    lines = [f"cue{n % 8} {['even', 'odd'][n % 2]}" for n in range(40_000)]
-    model = fit_language_model(documents(spark, lines), common_tokens=3, mixings=1)
-    assert model.common.tokens.to_pylist() == [b"", b"even", b"odd"]
-    scored = score_texts(documents(spark, ["cue0 even", "cue1 even"]), model)
+def test_a_rare_word_picks_between_two_rare_words_of_one_class(spark):
+    lines = [f"signal{n % 8} answer{n % 2}" for n in range(40_000)]
+    model = fit_language_model(documents(spark, lines), common_tokens=1, **SMALL)
+    assert model.lexicon.tokens.to_pylist() == [b""]
+    scored = score_texts(documents(spark, ["signal0 answer0", "signal1 answer0"]), model)
     right, wrong = scored.orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
     assert wrong.score < right.score - 1
