@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.llm.corpus import read_table
-from crowdlens.session import temporary_tables
+from crowdlens.session import new_shared_location, temporary_tables
 from crowdlens.sinks.commits import CommitFolder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -47,3 +47,22 @@ def run_stages(
         docs = spark.read.parquet(commits[place].path)
         results.append(StageResult(name, rows_in, docs.count(), commits[place].path))
     return results
+
+
+def apply_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], corpus: str
+) -> DataFrame:
+    """The last stage's rows, which are all that this leaves in the shared folder.
+
+    Each stage reads the Parquet that the one before wrote. That is removed, with the stage's own
+    intermediate tables, as soon as the stage has written its result.
+    """
+    docs, last_result = read_table(spark, corpus, "documents", spread=True), None
+    for _, stage in stages:
+        result = new_shared_location(spark, "stage")
+        with temporary_tables():
+            stage(spark, docs, corpus).write.parquet(result.path)
+        if last_result:
+            last_result.remove()
+        docs, last_result = spark.read.parquet(result.path), result
+    return docs
