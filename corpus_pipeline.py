@@ -7,9 +7,12 @@ empty table passes through every stage as an empty table.
 """
 
 import argparse
+from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from crowdlens.functions.columns import bind
 from crowdlens.llm.corpus import read_table
 from crowdlens.llm.decontamination import drop_contaminated
 from crowdlens.llm.language_id import fit_language_identifier, language_guess
@@ -17,21 +20,29 @@ from crowdlens.llm.lattice import load_vocabulary
 from crowdlens.llm.piece_encoding import with_pieces
 from crowdlens.llm.quality import fit_quality_model, quality_score
 from crowdlens.llm.simhash import drop_near_duplicates
-from crowdlens.llm.stages import run_stages
-from crowdlens.session import build_session, materialize_as_table
+from crowdlens.llm.stages import apply_stages, run_stages
+from crowdlens.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 MIN_QUALITY_SCORE = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the corpus's languages.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents that are more likely than not in one of the wanted `languages`.
 
-    Texts that are null or have no letter go. A row's own `lang` plays no part in its verdict.
+    By default, all that the corpus is labelled with are wanted. Texts that are null or have no
+    letter go. A row's own `lang` plays no part in its verdict.
     """
     labelled = read_table(spark, sf_dir, "documents", spread=True)
     model = fit_language_identifier(labelled, load_vocabulary())
-    return docs.where(language_guess(model)["score"] >= MIN_LANGUAGE_SCORE)
+    wanted = list(model.languages if languages is None else languages)
+
+    def is_wanted(guess: Column) -> Column:
+        return guess["lang_pred"].isin(wanted) & (guess["score"] >= MIN_LANGUAGE_SCORE)
+
+    return docs.where(bind(language_guess(model), is_wanted))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,10 +91,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads the Parquet that the last wrote."""
-    docs = read_table(spark, sf_dir, "documents", spread=True)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    return apply_stages(spark, STAGES, sf_dir)
 
 
 def main() -> None:
@@ -91,9 +99,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    parser.add_argument("--languages", nargs="+", help="languages to keep; by default, all known")
     options = parser.parse_args()
+    chosen = {"language_id": partial(keep_known_languages, languages=options.languages)}
+    stages = list((dict(STAGES) | chosen).items())
     spark = build_session("corpus pipeline")
-    for name, rows_in, rows_out, path in run_stages(spark, STAGES, options.corpus, options.output):
+    for name, rows_in, rows_out, path in run_stages(spark, stages, options.corpus, options.output):
         print(f"{name}: kept {rows_out} of {rows_in} in {path}")
 
 
