@@ -3,9 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from crowdlens.files import Location
 from crowdlens.llm.corpus import read_table
 from crowdlens.llm.piece_encoding import decoded_text
-from crowdlens.session import materialize_as_table
+from crowdlens.session import materialize_as_table, shared_folder
 from tests.llm.odd_corpus import prose, with_clashing_columns, write_corpus
 from tests.support import column
 
@@ -46,10 +47,19 @@ def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, corpus_dir
 
 
 def test_the_result_decodes_to_the_clean_documents(spark, corpus_dir, vocabulary):
+    shared = Location(spark, shared_folder(spark))
+    before = set(shared.names())
     result = corpus_pipeline.run(spark, corpus_dir)
+    assert len(set(shared.names()) - before) == 1
     decoded = result.select("doc_id", decoded_text(vocabulary)).collect()
     assert sorted(map(tuple, decoded)) == sorted(CLEAN.items())
 
 
+def test_only_the_wanted_languages_are_kept(spark, corpus_dir):
+    docs = read_table(spark, corpus_dir, "documents").where("doc_id < 200")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir, ["de"])
+    assert sorted(column(kept, "doc_id")) == list(range(1, 40, 2))
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
