@@ -18,6 +18,7 @@ from crowdlens.llm.lm_scoring import fit_language_model, score_texts
 from crowdlens.llm.neighbour_graph import build_neighbour_graph
 from crowdlens.llm.piece_encoding import with_pieces
 from crowdlens.llm.quality import fit_quality_model, quality_score
+from crowdlens.llm.rows import lean_execution, with_fields
 from crowdlens.llm.sharding import even_layout, shard_of, with_shards
 from crowdlens.llm.simhash import near_duplicate_classes
 from crowdlens.llm.token_alignment import alignment_summary, link_counts, rated_alignment
@@ -129,9 +130,10 @@ def token_alignments(
     """How each document's tokens under two tokenizers line up, and how usual their links are."""
     pair = load_tokenizer_pair(a_path, b_path)
     tokens = _documents(spark, folder).select("doc_id", encode_both(pair).alias("tokens"))
-    encoded = materialize_as_table(tokens)
-    summary = alignment_summary(pair, rated_alignment(pair, link_counts(encoded, pair)))
-    return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
+    with lean_execution(spark):
+        encoded = materialize_as_table(tokens)
+        summary = alignment_summary(pair, rated_alignment(pair, link_counts(encoded, pair)))
+        return materialize_as_table(with_fields(encoded, summary).drop("tokens"))
 
 
 # The result of `benchmark_overlap` in DuckDB's dialect, by comparing all windows directly.

@@ -24,6 +24,7 @@ from crowdlens.llm.batches import (
     flat_bytes,
     flat_lists,
     list_array,
+    release_memory,
     struct_array,
     sum_lists,
 )
@@ -114,6 +115,7 @@ def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for encoded in batches:
         sizes = encoded.field("a_ids").value_lengths().to_numpy()
         yield from (encoded[rows] for rows in bounded_slices(sizes, _TOKENS_PER_SLICE))
+    release_memory()
 
 
 def _per_slice(work: Callable[[pa.Array], pa.Array], fields: str, encoded: ColumnOrName) -> Column:
