@@ -1,8 +1,8 @@
 """Encode texts with two public tokenizers at once: a byte-level BPE (A) and a SentencePiece (B).
 
-A text is cut wherever both tokenizers must end a token, and each distinct chunk of a slice of texts
-is encoded once. That gives the ids of the whole text for about a third of the work, and neither
-library ever holds a long document.
+A text is cut wherever both tokenizers must end a token, and a task encodes each distinct chunk only
+once. That gives the ids of the whole text for a fraction of the work, and neither library ever
+holds a long document.
 """
 
 import json
@@ -36,7 +36,7 @@ ENCODED = "a_ids: array<int>, b_ids: array<int>"
 _WITHOUT_LEADING_SPACE = b"\x1a\x02\x18\x00"
 # The last UTF-8 byte of each white space character beyond ASCII.
 _WIDE_BLANK_ENDINGS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL, _BYTES_PER_SLICE, _REMEMBERED_BYTES = 2**15, 2**20, 2**21
 
 
 class TokenizerPair(NamedTuple):
@@ -133,26 +133,52 @@ def _misspelt(chunks: pa.Array, ids: pa.Array, token_bytes: pa.Array) -> np.ndar
     return pc.not_equal(spelled, chunks).to_numpy(zero_copy_only=False)
 
 
+class _ChunkEncoder:
+    """Encodes chunks, and remembers a bounded number of them: the first, and so the commonest."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair, self.known = pair, None
+
+    def encode(self, chunks: pa.Array) -> pa.Array:
+        """A struct for each of the distinct chunks, with its ids and whether they are `faulty`."""
+        known = self._encoded(chunks[:0]) if self.known is None else self.known
+        places = pc.index_in(known.field("chunk"), chunks).fill_null(-1).to_numpy()
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(known) + np.arange(len(new))
+        grown = pa.concat_arrays([known, self._encoded(chunks.take(new))])
+        if len(flat_bytes(grown.field("chunk"))[0]) <= _REMEMBERED_BYTES:
+            self.known = grown
+        return grown.take(rows)
+
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        pair = self.pair
+        a_ids, b_ids = _encode_chunks(pair, chunks)
+        faulty = _misspelt(chunks, a_ids, pair.a_bytes) | _misspelt(chunks, b_ids, pair.b_bytes)
+        return struct_array(chunk=chunks, a_ids=a_ids, b_ids=b_ids, faulty=faulty)
+
+
 def encode_both(pair: TokenizerPair, text: ColumnOrName = "text") -> Column:
     """The `a_ids` and `b_ids` of a space followed by the whole text, as a struct.
 
     The strings of special tokens are plain text. Both lists are empty for a null or empty text, and
     for one that either tokenizer does not spell back byte for byte, such as a text with U+2581.
     """
+    encoder = _ChunkEncoder(pair)
 
     def encode(rows: pa.RecordBatch) -> pa.Array:
         chunks, offsets = _chunks(rows["text"], pair.cuts)
         coded = chunks.dictionary_encode()
-        distinct, places, sizes = coded.dictionary, coded.indices.to_numpy(), np.diff(offsets)
-        a_ids, b_ids = _encode_chunks(pair, distinct)
-        faulty = _misspelt(distinct, a_ids, pair.a_bytes) | _misspelt(distinct, b_ids, pair.b_bytes)
-        sound = ~sum_lists(faulty[places], offsets)
+        distinct, places = encoder.encode(coded.dictionary), coded.indices.to_numpy()
+        faulty = distinct.field("faulty").to_numpy(zero_copy_only=False)
+        sound, sizes = ~sum_lists(faulty[places], offsets), np.diff(offsets)
         kept, kept_offsets = places[np.repeat(sound, sizes)], offsets_of(sizes * sound)
 
-        def by_text(ids: pa.Array) -> pa.Array:
-            in_order = ids.take(kept)
+        def by_text(side: str) -> pa.Array:
+            in_order = distinct.field(side).take(kept)
             return list_array(in_order.values, in_order.offsets.to_numpy()[kept_offsets])
 
-        return struct_array(a_ids=by_text(a_ids), b_ids=by_text(b_ids))
+        return struct_array(a_ids=by_text("a_ids"), b_ids=by_text("b_ids"))
 
-    return per_text(encode, f"struct<{ENCODED}>", text)
+    return per_text(encode, f"struct<{ENCODED}>", text, _BYTES_PER_SLICE)

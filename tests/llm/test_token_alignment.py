@@ -105,6 +105,16 @@ def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, pair, rule):
             assert found[f"{name}_groups"] == [sum(x < e for x in a.keys() & b) for e in side]
 
 
+def test_a_task_that_cannot_remember_all_chunks_gives_the_same_ids(spark, pair, monkeypatch):
+    monkeypatch.setattr("crowdlens.llm.tokenizer_pair._BYTES_PER_SLICE", 500)
+    monkeypatch.setattr("crowdlens.llm.tokenizer_pair._REMEMBERED_BYTES", 2_000)
+    texts = [*map(prose, range(40)), *ODD_TEXTS]
+    found = column(documents(spark, texts), encode_both(pair))
+    assert [list(own.values()) for own in found] == [
+        [list(side.values()) for side in ids_by_end(text)] for text in texts
+    ]
+
+
 def test_a_pair_that_was_never_counted_is_rated_zero(spark, pair):
     counted, rated = (
         documents(spark, texts).withColumn("tokens", encode_both(pair))
