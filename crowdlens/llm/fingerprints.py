@@ -110,8 +110,8 @@ def fingerprints(
     signature. A text with no term of the lexicon is signed by its own hash, so that it resembles
     only its exact copies.
 
-    After a '/' follow the signatures of the wider band, with half as many chains. All texts are
-    signed under the same lexicons, whatever terms they have.
+    After a '/' follow the signatures of the wider band. All texts are signed under the same
+    lexicons, whatever terms they have.
 
     A null text is the empty text, a null key is a key like any other, repeated rows give one row,
     and other columns are ignored. Input partitioned by some of the keys is not shuffled again.
@@ -137,9 +137,8 @@ def fingerprints(
         .withColumn("_in_band", F.sort_array("_in_band"))
         .withColumn("_in_wide_band", F.sort_array(F.concat("_in_band", "_common")))
     )
-    narrow = _signatures(F.col("_in_band"), chains, halvings)
-    wide = _signatures(F.col("_in_wide_band"), (chains + 1) // 2, halvings)
-    return gathered.select(*keys, F.concat_ws(_BAND_SEPARATOR, narrow, wide).alias("fingerprint"))
+    bands = (_signatures(F.col(terms), chains, halvings) for terms in ("_in_band", "_in_wide_band"))
+    return gathered.select(*keys, F.concat_ws(_BAND_SEPARATOR, *bands).alias("fingerprint"))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:

@@ -58,19 +58,19 @@ def test_signatures_hash_the_sorted_terms_of_each_lexicon(spark, monkeypatch, br
     }
     narrow = {term for term in wide if BAND[0] <= math.log(len(distinct) / counts[term])}
 
-    def signatures(text: str | None, lexicon: set[int], chains: int) -> str:
+    def signatures(text: str | None, lexicon: set[int]) -> str:
         terms = list(map(seeded, term_hashes(text) & lexicon))
         own_hash = xxhash.xxh64_intdigest((text or "").encode(), 42)
         parts = [
             signature([term for term in terms if (term >> 10 * chain) % (2 << bit) == 1 << bit])
-            for chain in range(chains)
+            for chain in range(6)
             for bit in range(10)
         ]
         return ":".join([signature(terms) or f"{own_hash >> 16:012X}", *parts])
 
     assert 100 < len(narrow) < len(wide) < len(counts) and len(found) == len(TEXTS)
     for doc_id, text in enumerate(TEXTS):
-        assert found[doc_id] == f"{signatures(text, narrow, 6)}/{signatures(text, wide, 3)}"
+        assert found[doc_id] == f"{signatures(text, narrow)}/{signatures(text, wide)}"
 
 
 def test_an_edited_text_stays_more_alike_than_another_text(spark):
