@@ -9,6 +9,7 @@ from itertools import accumulate
 
 from pyspark.sql import Row, SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 _JOINS_FILES = "fs.capability.paths.concat"
 
 
@@ -16,9 +17,8 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self.path, self._spark = path, spark
+        self._path = self._java(_PATH_CLASS)(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -37,13 +37,18 @@ class Location:
 
     def names(self) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        if not self.exists():
+            return []
+        # As one text, the listing crosses from the JVM in one call instead of several per entry.
+        entries = self._system.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def number_after(self, prefix: str) -> int | None:
         """The number that follows `prefix` in the name of an entry, if there is such an entry."""
-        found = self._system.listStatus(self._path, self._hadoop.GlobFilter(f"{prefix}*"))
-        return next((int(entry.getPath().getName().removeprefix(prefix)) for entry in found), None)
+        endings = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
+        return next(map(int, endings), None)
 
     def has_fewer_files_than(self, count: int) -> bool:
         """Whether this is a file or a flat folder with fewer than `count` entries."""
@@ -56,6 +61,9 @@ class Location:
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
     def _is_mounted(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
@@ -71,7 +79,6 @@ class NewLocation(Location):
 
     def __init__(self, spark: SparkSession, prefix: str):
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex[:16]}")
-        self._spark = spark
 
     def entry(self, name: str) -> "NewLocation":
         """A file or folder inside this one, which is just as new."""
@@ -100,7 +107,7 @@ class NewLocation(Location):
             self._fill_in_parallel(len(head), parts)
         elif parts and self._system.hasPathCapability(self._path, _JOINS_FILES):
             self.write(head)
-            sources = self._java_array(self._hadoop.Path, [part._path for part in parts])
+            sources = self._java_array(self._java(_PATH_CLASS), [part._path for part in parts])
             self._system.concat(self._path, sources)
         else:
             with closing(self._system.create(self._path, False)) as output:
@@ -115,8 +122,9 @@ class NewLocation(Location):
         system.mkdirs(target._path.getParent())
         if not system.rename(self._path, target._path):
             # HDFS and object stores overwrite only when asked through the newer interface.
-            rename = self._hadoop.Options.Rename
-            context = self._hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            rename = hadoop.Options.Rename
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
             context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
 
     def _fill_in_parallel(self, start: int, parts: Sequence[Location]) -> None:
