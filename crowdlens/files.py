@@ -42,7 +42,7 @@ class Location:
         # As one text, the listing crosses from the JVM in one call instead of several per entry.
         entries = self._system.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def number_after(self, prefix: str) -> int | None:

@@ -1,4 +1,4 @@
-"""Publishing a finished file under its final name."""
+"""Listing, joining and publishing files."""
 
 from pathlib import Path
 from unittest.mock import Mock
@@ -37,3 +37,12 @@ def test_a_remote_store_joins_the_parts_itself_if_it_can(spark, tmp_path, store_
     handed = [[path.getName() for path in call.args[1]] for call in calls]
     expected = ([["a", "b"]], "head ") if store_joins else ([], "head one two")
     assert (handed, Path(joined.path).read_text()) == expected
+
+
+def test_a_folder_lists_its_entries_whatever_their_names(spark, tmp_path):
+    assert Location(spark, str(tmp_path)).names() == Location(spark, f"{tmp_path}/no").names() == []
+    names = ["_count-12", "a b, c", "é=%20"]
+    for name in names:
+        (tmp_path / name).touch()
+    folder = Location(spark, str(tmp_path))
+    assert (sorted(folder.names()), folder.number_after("_count-")) == (names, 12)
