@@ -50,23 +50,22 @@ def _word_evidence(training: DataFrame) -> DataFrame:
     return lifted.select("word", "subreddit", evidence.alias("evidence"))
 
 
-def _add_product(sums: np.ndarray, posts: np.ndarray, words: np.ndarray, entries: pa.Array) -> None:
-    """Add to the sums the sparse product of the (post, word) pairs and the words' `entries`."""
-    pairs_at_once = max(1, _SUMS_PER_BLOCK // sums.shape[1])
-    for first in range(0, len(posts), pairs_at_once):
-        some = slice(first, first + pairs_at_once)
-        rows = entries.take(words[some])
-        numbers, evidence = (field.to_numpy() for field in rows.flatten().flatten())
-        starts = np.repeat(posts[some] * sums.shape[1], rows.value_lengths().to_numpy())
-        np.add.at(sums.reshape(-1), starts + numbers, evidence)
-
-
 def _best_classes(uses: DataFrame, classes: int) -> DataFrame:
     """Each post's `class_no` with the most evidence; the least one in a tie.
 
     A row of `uses` has the `ids` of one `block`'s posts with some word, and that word's evidence.
     The rows stream through a task, which holds only the block's sums.
     """
+    pairs_at_once = 1 + _SUMS_PER_BLOCK // (classes + 1)
+
+    def add_product(sums: np.ndarray, posts: np.ndarray, words: np.ndarray, entries: pa.Array):
+        """Add the sparse product of the (post, word) pairs and the words' entries."""
+        for first in range(0, len(posts), pairs_at_once):
+            some = slice(first, first + pairs_at_once)
+            rows = entries.take(words[some])
+            numbers, evidence = (field.to_numpy() for field in rows.flatten().flatten())
+            starts = np.repeat(posts[some] * classes, rows.value_lengths().to_numpy())
+            np.add.at(sums.reshape(-1), starts + numbers, evidence)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sums = pa.array([], pa.string()), np.zeros((0, classes), np.int64)
@@ -74,7 +73,7 @@ def _best_classes(uses: DataFrame, classes: int) -> DataFrame:
             users, words = batch["ids"].flatten(), batch["ids"].value_parent_indices().to_numpy()
             ids = pa.concat_arrays([ids, users]).unique()
             sums = np.pad(sums, [(0, len(ids) - len(sums)), (0, 0)])
-            _add_product(sums, pc.index_in(users, ids).to_numpy(), words, batch["entries"])
+            add_product(sums, pc.index_in(users, ids).to_numpy(), words, batch["entries"])
         yield pa.record_batch({"id": ids, "class_no": sums.argmax(axis=1)})
 
     by_block = uses.select("block", "ids", "entries").groupBy("block")
