@@ -59,7 +59,7 @@ def _score_requests(requests: pa.RecordBatch, block: np.ndarray) -> pa.RecordBat
     """The `entries` of the candidates that come up to their probe's `bar`."""
     candidates, offsets = flat_lists(requests["candidates"])
     owners, _ = enumerate_lists(np.diff(offsets))
-    probes = as_matrix(requests["vector"], block.shape[1])
+    probes = as_matrix(requests["vector"], block.shape[1]).astype(float)
     losses, step = np.empty(len(owners)), max(1, _VALUES_PER_PRODUCT // block.shape[1])
     for some in (slice(first, first + step) for first in range(0, len(owners), step)):
         vectors = block[candidates[some] % 2**BLOCK_BITS]
@@ -78,7 +78,7 @@ def _scored(asking: DataFrame, blocks: DataFrame, dimensions: int) -> DataFrame:
             heads = np.flatnonzero(batch["vectors"].is_valid().to_numpy(zero_copy_only=False))
             for first, stop in pairwise(np.unique([0, *heads, len(batch)])):
                 if first in heads:
-                    block = as_matrix(batch["vectors"][first].values, dimensions)
+                    block = as_matrix(batch["vectors"][first].values, dimensions).astype(float)
                 yield _score_requests(batch[first:stop], block)
 
     requests = asking.mapInArrow(_split_by_block, asking.withColumn("block", F.col("probe")).schema)
@@ -143,7 +143,7 @@ def _final_beams(graph: NeighbourGraph, queries: DataFrame, width: int, stride:
 
 
 def _best_rows(graph: NeighbourGraph, beams: DataFrame, count: int) -> DataFrame:
-    """Each beam's `vector` with its `best` rows. Of many copies, only the least ids can be those."""
+    """Each beam's `vector` with its `best` rows. Of many copies, only the least ids contend."""
 
     def contends(entry: Column) -> Column:
         return entry["loss"] <= F.coalesce(F.get("beam", count - 1)["loss"], entry["loss"])

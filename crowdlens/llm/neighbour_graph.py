@@ -6,10 +6,12 @@ to it, joins in their vectors, and lets the members of each circle try one anoth
 a newly found link are tried, and a node keeps its best few.
 
 The work is linear in the nodes. Equal vectors are one node, and a hub's circle takes a sample of
-the nodes that point to it, so no group outgrows the degree. Circles are handled in blocks, and a
-vector travels once to each block that needs it.
+the nodes that point to it, so no group outgrows the degree. Circles are handled in teams as large
+as a task's memory allows. A vector travels once to each team that needs it, so at most once per
+circle that it is in.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,6 +28,8 @@ from crowdlens.session import materialize_as_table
 # Nodes whose numbers differ only in so many last bits form a block.
 BLOCK_BITS = 11
 
+# The vectors of a team's circles have at most so many components in all.
+_VALUES_PER_TEAM = 2**25
 _CIRCLES_PER_PRODUCT = 128
 _MAX_PENDING_PAIRS = 2**20
 _LISTS = "node long, neighbours array<long>, scores array<double>"
@@ -46,7 +50,7 @@ class NeighbourGraph(NamedTuple):
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """The `vec_id` and `vector` of the rows that take part; of repeated ids, the greatest vector."""
+    """The `vec_id` and `vector` of the rows that take part; of repeated ids, the greatest."""
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col(key).isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     by_id = rows.where(usable).groupBy(F.col(key).alias("vec_id"))
@@ -59,11 +63,11 @@ def block_of(node: str) -> Column:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows in double precision, cut or filled with zeros to so many dimensions."""
+    """Vectors as the rows of a matrix, cut or filled with zeros to so many dimensions."""
     values, offsets = flat_lists(vectors)
     sizes = np.diff(offsets)
     present = np.arange(sizes.max(initial=dimensions)) < sizes[:, None]
-    matrix = np.zeros(present.shape)
+    matrix = np.zeros(present.shape, values.dtype)
     matrix[present] = values
     return matrix[:, :dimensions]
 
@@ -103,7 +107,7 @@ def _pointing_at(links: DataFrame, order: list[Column], limit: int) -> DataFrame
     return top_per_group(links, ["node"], [*order, F.col("source")], limit, "place")
 
 
-def _circles(graph: DataFrame, degree: int, draw: int) -> DataFrame:
+def _circles(graph: DataFrame, degree: int, draw: int, teams: int) -> DataFrame:
     """For each node with a new link: itself and the `members` next to it, the `n_fresh` first."""
     links = graph.select(
         F.col("node").alias("source"),
@@ -120,7 +124,7 @@ def _circles(graph: DataFrame, degree: int, draw: int) -> DataFrame:
     return (
         graph.join(reverse, "node", "left")
         .select(
-            block_of("node"),
+            (F.col("node") % teams).alias("team"),
             F.array_union(fresh, others).alias("members"),
             F.size(fresh).alias("n_fresh"),
         )
@@ -129,7 +133,7 @@ def _circles(graph: DataFrame, degree: int, draw: int) -> DataFrame:
 
 
 def _try_pairs(circles: pa.Table, known: pa.Table, degree: int, dimensions: int) -> pa.Table:
-    """For each member of a block's circles, the best of its fellows that beat its `bar`."""
+    """For each member of a team's circles, the best of its fellows that beat its `bar`."""
     known = known.sort_by("node")
     nodes, vectors = known["node"].to_numpy(), as_matrix(known["vector"], dimensions)
     bars = known["bar"].fill_null(-np.inf).to_numpy()
@@ -143,7 +147,7 @@ def _try_pairs(circles: pa.Table, known: pa.Table, degree: int, dimensions: int)
     kept, pending = _Pairs(), []
     for first in range(0, len(seats), _CIRCLES_PER_PRODUCT):
         some = slice(first, first + _CIRCLES_PER_PRODUCT)
-        seated = vectors[seats[some]]
+        seated = vectors[seats[some]].astype(float)
         scores = seated @ seated.transpose(0, 2, 1)
         untried = fresh[some, :, None] & taken[some, None, :] & (places[:, None] != places)
         better = (untried | untried.transpose(0, 2, 1)) & (scores > bars[seats[some], None])
@@ -159,7 +163,8 @@ def _keep_best(batches: Iterator[pa.RecordBatch], degree: int) -> pa.RecordBatch
     """Merge a block's lists as they stream past. Neighbours that only offers named are `fresh`."""
     kept, held = _Pairs(), [_Pairs()]
     for batch in batches:
-        (others, offsets), (scores, _) = flat_lists(batch["neighbours"]), flat_lists(batch["scores"])
+        others, offsets = flat_lists(batch["neighbours"])
+        scores, _ = flat_lists(batch["scores"])
         rows, _ = enumerate_lists(np.diff(offsets))
         listed = _Pairs(batch["node"].to_numpy()[rows], others, scores)
         held.append(listed.take(~batch["is_offer"].to_numpy(zero_copy_only=False)[rows]))
@@ -187,9 +192,10 @@ def _improve(
         yield _keep_best(batches, degree)
 
     bars = graph.select("node", F.get("scores", degree - 1).alias("bar"))
-    needs = circles.select(F.col("block").alias("asker"), F.explode("members").alias("node"))
+    needs = circles.select(F.col("team").alias("asker"), F.explode("members").alias("node"))
     known = join_lookup(needs.distinct(), vectors.join(bars, "node", "left"), ["node"])
-    offers = circles.groupBy("block").cogroup(known.groupBy("asker")).applyInArrow(try_pairs, _LISTS)
+    with_vectors = circles.groupBy("team").cogroup(known.groupBy("asker"))
+    offers = with_vectors.applyInArrow(try_pairs, _LISTS)
     return (
         graph.select(*offers.columns, F.lit(False).alias("is_offer"))
         .union(offers.withColumn("is_offer", F.lit(True)))
@@ -244,10 +250,12 @@ def build_neighbour_graph(
     vectors = materialize_as_table(with_preceding(distinct, [], shuffled, {"node": F.lit(1)}))
     size, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
 
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     graph, draw = _random_graph(vectors, size, degree, seed), seed
     while size > 1 and graph.agg(F.sum(F.size("fresh"))).first()[0] > tolerance * size * degree:
         draw += 1
-        circles = write_step(_circles(graph, degree, draw).repartition("block"))
+        teams = max(cores, math.ceil(size * (2 * degree + 1) * dimensions / _VALUES_PER_TEAM))
+        circles = write_step(_circles(graph, degree, draw, teams).repartition("team"))
         graph = write_step(_improve(graph, circles, vectors, degree, dimensions))
     members = join_lookup(usable, vectors, ["vector"]).select("node", "vec_id")
     links = materialize_as_table(_search_links(graph, degree))
