@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from crowdlens.analytics import audits, lookups
 from crowdlens.schemas import POST, PROFILE
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store, register_views
+from crowdlens.sinks.tag_index import ids_tagged
 
 QUESTIONS: dict[str, Callable[[Store], DataFrame]] = {
     "table_counts": lambda store: lookups.row_counts(
@@ -46,7 +48,7 @@ def find_posts(
     def matching(posts: DataFrame) -> DataFrame:
         return lookups.find_posts(posts, source, author, tag, created_from, created_before)
 
-    candidates = None if tag is None else store.post_table.ever_tagged(tag)
+    candidates = None if tag is None else partial(ids_tagged, store.spark, tag=tag)
     return store.post_table.find(matching, candidates).select(*POST.names)
 
 

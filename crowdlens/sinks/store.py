@@ -6,7 +6,7 @@ from crowdlens.operators.merging import POST_RULE, PROFILE_RULE, arrival, arrive
 from crowdlens.schemas import POST, PROFILE
 from crowdlens.session import side_by_side
 from crowdlens.sinks.tables import MergedTable
-from crowdlens.sinks.tag_index import ids_tagged, write_tag_index
+from crowdlens.sinks.tag_index import write_tag_index
 from crowdlens.sources.dataset import Dataset
 
 POST_TABLE = "raw_posts"
@@ -31,10 +31,6 @@ class PostTable(MergedTable):
     def index(self, path: str) -> None:
         write_tag_index(self.spark, path)
 
-    def ever_tagged(self, tag: str) -> DataFrame:
-        """The ids of which some version, current or not, has a tag."""
-        return ids_tagged(self.spark, [commit.path for commit in self.live_commits()], tag)
-
 
 class Store:
     """Both tables under one folder."""

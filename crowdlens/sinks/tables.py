@@ -84,19 +84,24 @@ class MergedTable:
         return self._combined(snapshot, changes)
 
     def find(
-        self, matching: Callable[[DataFrame], DataFrame], candidates: DataFrame | None = None
+        self,
+        matching: Callable[[DataFrame], DataFrame],
+        candidates: Callable[[list[str]], DataFrame] | None = None,
     ) -> DataFrame:
         """The same rows as `matching(self.read())`, without putting the whole table together.
 
         The filter first goes to the scans of all versions, for their keys alone. Only the versions
         of those keys are folded, and the filter then drops the rows whose match was outdated. It
         may test columns that the first arrival sets, or ones that the last sets, but not both
-        kinds. `candidates`, such as the keys from an index, take the place of the first scan.
+        kinds. `candidates` can take the place of the first scan, with keys from an index of the
+        commits' folders. All scans see the same commits, whatever is merged meanwhile.
         """
-        if candidates is None and len(self.live_commits()) < 2:
-            return matching(self.read())
-        keys = matching(self.unfolded()) if candidates is None else candidates
-        return matching(self.lookup(keys))
+        live = self.live_commits()
+        rows = self._scan(live)
+        if not candidates and len(live) < 2:
+            return matching(rows)
+        keys = candidates([commit.path for commit in live]) if candidates else matching(rows)
+        return matching(self.rule.fold(self._with_keys_of(rows, keys)))
 
     def unfolded(self, without_batch: int | None = None) -> DataFrame:
         """All rows, old and new. Filters on any column reach their scan.
@@ -108,9 +113,7 @@ class MergedTable:
 
     def versions(self, wanted: DataFrame, without_batch: int | None = None) -> DataFrame:
         """The `unfolded` rows of the keys that occur in `wanted`."""
-        keys = list(self.rule.keys)
-        nearby = pruned_to(self.unfolded(without_batch), wanted, keys[0])
-        return nearby.join(wanted.select(*keys), keys, "semi")
+        return self._with_keys_of(self.unfolded(without_batch), wanted)
 
     def lookup(self, wanted: DataFrame, without_batch: int | None = None) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
@@ -137,6 +140,10 @@ class MergedTable:
     def index(self, path: str) -> None:
         """Add to a newly written folder whatever must be committed with it; here, nothing."""
 
+    def _with_keys_of(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        keys = list(self.rule.keys)
+        return pruned_to(rows, wanted, keys[0]).join(wanted.select(*keys), keys, "semi")
+
     def _paired(self, base: DataFrame, changed: DataFrame, how: str) -> DataFrame:
         """Join rows with their changes, and patch them."""
         keys, names = list(self.rule.keys), self.rule.schema.names

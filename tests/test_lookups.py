@@ -71,7 +71,8 @@ def test_filters_and_then_keys_reach_the_scans_and_nothing_is_written(store, cap
 
 
 def test_a_tag_is_read_from_one_partition_of_the_index(store):
-    read = {Path(file).parent.name for file in store.post_table.ever_tagged("tag1").inputFiles()}
+    files = find_posts(store, tag="tag1").inputFiles()
+    read = {Path(file).parent.name for file in files if "_by_tag" in file}
     present = {folder.name for folder in Path(store.folder).rglob("tag_hash=*")}
     assert len(read) == 1 and read < present
 
