@@ -7,8 +7,8 @@ chain of small transfer matrices, of stretches and of covering pieces in turn, a
 draws stay exact. Equal links of the chains are worked on once.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +21,8 @@ from crowdlens.llm.lattice import NO_PIECE, Lattice, Vocabulary
 LONG_WORD_BYTES = 2048
 LATTICE_BYTES = 2**20
 _LINK_BYTES = 512
+# So many distinct matrices are kept at hand, which serves a word that repeats itself.
+_REMEMBERED = 1024
 
 
 def _advance(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -35,23 +37,21 @@ class Chains:
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        self.vocabulary, self._numbers, self._known = vocabulary, {}, {}
-        self.chains = [list(self._links(word.as_py())) for word in words]
+        self.vocabulary, self._numbers = vocabulary, {}
+        matrices = lru_cache(_REMEMBERED)(self._covering), lru_cache(_REMEMBERED)(self._between)
+        self.chains = [list(self._links(word.as_py(), *matrices)) for word in words]
         self.stretches = pa.array(iter(self._numbers), pa.binary())
         self.lengths = np.append(vocabulary.lengths, pc.binary_length(self.stretches))
-        del self._numbers, self._known
+        del self._numbers
 
-    def _links(self, word: bytes) -> Iterator[np.ndarray]:
+    def _links(self, word: bytes, covering: Callable, between: Callable) -> Iterator[np.ndarray]:
         reach, start, afters = int(self.vocabulary.lengths.max()), 0, (0,)
         step = max(_LINK_BYTES, 2 * reach)
         for border in range(step, len(word) - reach, step):
-            context = word[border - reach : border + reach]
-            if context not in self._known:
-                self._known[context] = self._covering(context, reach)
-            befores, next_afters, pieces = self._known[context]
-            yield from (self._between(word[start:border], afters, befores), pieces)
+            befores, next_afters, pieces = covering(word[border - reach : border + reach], reach)
+            yield from (between(word[start:border], afters, befores), pieces)
             start, afters = border, next_afters
-        yield self._between(word[start:], afters, (0,))
+        yield between(word[start:], afters, (0,))
 
     def _covering(self, context: bytes, place: int) -> tuple[tuple, tuple, np.ndarray]:
         """The pieces that cover a byte, by how far before it they start and after it they end."""
@@ -69,11 +69,9 @@ class Chains:
 
     def _between(self, link: bytes, afters: tuple, befores: tuple) -> np.ndarray:
         """The stretches of a link that the covering pieces at its two ends can leave."""
-        if (key := (link, afters, befores)) not in self._known:
-            stretches = (link[after : len(link) - before] for after in afters for before in befores)
-            cells = [self._numbers.setdefault(stretch, len(self._numbers)) for stretch in stretches]
-            self._known[key] = np.reshape(cells, (len(afters), -1)) + len(self.vocabulary)
-        return self._known[key]
+        stretches = (link[after : len(link) - before] for after in afters for before in befores)
+        cells = [self._numbers.setdefault(stretch, len(self._numbers)) for stretch in stretches]
+        return np.reshape(cells, (len(afters), -1)) + len(self.vocabulary)
 
     def symbol_weights(self, log_weights: np.ndarray) -> np.ndarray:
         """The log weight of every symbol, from those of the pieces."""
