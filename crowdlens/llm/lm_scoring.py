@@ -161,8 +161,8 @@ def _sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Add up each block's counts as they stream past, and give the step that they call for."""
     sums = {}
     for batch in batches:
-        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-            sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.int32)
+        for block, kind, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(counts, kind)
     for block, counts in sums.items():
         step = gradient_step(*counts.reshape(2, -1)).astype(np.float16)
         yield pa.record_batch({"block": [block], "step": [step.tobytes()]})
@@ -182,9 +182,11 @@ def _learn_from(texts: DataFrame, lexicon: Lexicon, model: Softmaxes, rate: floa
                 seeds = rows["seed"].to_numpy()[owners] + places
                 model.count(history_features(hashes, codes, offsets), codes, seeds, counts)
             for block, own in enumerate(np.array_split(counts, _GRADIENT_BLOCKS, axis=1)):
-                yield pa.record_batch({"block": [block], "counts": [own.tobytes()]})
+                kind = np.min_scalar_type(own.max()).name
+                narrowed = own.astype(kind).tobytes()
+                yield pa.record_batch({"block": [block], "kind": [kind], "counts": [narrowed]})
 
-    counted = texts.mapInArrow(count, "block long, counts binary").repartition("block")
+    counted = texts.mapInArrow(count, "block long, kind string, counts binary").repartition("block")
     blocks = counted.mapInArrow(_sum_gradients, "block long, step binary").toArrow()
     step = flat_bytes(blocks.sort_by("block")["step"].combine_chunks())[0].view(np.float16)
     return model.moved(step.reshape(model.weights.shape), rate) if len(step) else model
@@ -221,8 +223,8 @@ def fit_language_model(
         shares = _code_masses(counts, lexicon.class_starts) / max(total + distinct, 1)
         softmaxes = Softmaxes.unigram(shares, hash_bits)
         # A task sends back counts for all weights, so it should have read tokens to match.
-        worthwhile = math.ceil(4 * total / steps / softmaxes.weights.size)
-        tasks = tasks or min(worthwhile, 8 * docs.sparkSession.sparkContext.defaultParallelism)
+        worthwhile = math.ceil(16 * total / steps / softmaxes.weights.size)
+        tasks = tasks or min(worthwhile, docs.sparkSession.sparkContext.defaultParallelism)
         dealt = materialize_as_table(texts.withColumn("step", F.pmod("seed", F.lit(steps))), "step")
         for step in range(steps if total else 0):
             batch = dealt.where(F.col("step") == step).coalesce(tasks)

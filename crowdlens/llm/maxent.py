@@ -6,11 +6,14 @@ one row of weights for each feature of the history. A row is found by hashing th
 digits so far, so the model has the same size for any corpus.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 from crowdlens.llm.batches import enumerate_lists, mix, offsets_of
 
@@ -24,7 +27,13 @@ FEATURES = tuple((kind, reach) for kind in ("token", "class") for reach in _REAC
 # How many of the features each softmax uses. Words are chosen by the preceding tokens alone.
 LEVEL_FEATURES = (8, 8, 4, 4)
 
-_TOKENS_PER_BATCH = 2048
+# Weights are 16-bit multiples of this unit, small enough for those of all features to be added.
+WEIGHT_UNIT = 2.0**-10
+_MAX_WEIGHT = 2**15 // len(FEATURES) - 1
+
+# A block of tokens goes through one table after another, and a part of it through the softmax, so
+# that either stays in the processor's cache.
+_TOKENS_PER_BLOCK, _TOKENS_PER_SOFTMAX = 2**15, 2**11
 # With a factor for each feature, tokens that share a row in one are told apart by the others.
 HASH_FACTORS = mix(np.arange(1, len(FEATURES) + 1)).astype(np.uint32) | 1
 NODE_FACTOR = 0x9E3779B1
@@ -54,9 +63,10 @@ def draw_outcomes(odds: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
     """For each row, the column at which its running sum of odds passes the share `uniforms`."""
     rows, borders = np.arange(len(odds)), _RUN_BORDERS @ odds.T
     thresholds = borders[-1] * uniforms
-    runs = (borders[1:-1] < thresholds).sum(axis=0)
+    runs = (borders[1:-1] < thresholds).sum(axis=0, dtype=np.uint8).astype(np.int64)
+    thresholds -= borders.take(runs * len(odds) + rows)
     chosen = odds.reshape(-1, _RUN).take(rows * (FAN_OUT // _RUN) + runs, axis=0)
-    return runs * _RUN + (_RUNNING_SUM @ chosen.T < thresholds - borders[runs, rows]).sum(axis=0)
+    return runs * _RUN + (_RUNNING_SUM @ chosen.T < thresholds).sum(axis=0, dtype=np.uint8)
 
 
 def gradient_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -64,9 +74,23 @@ def gradient_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return (observed - expected) / ((observed + expected) / 2 + _PRIOR_CURVATURE)
 
 
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
+class _Decisions(NamedTuple):
+    """A block of tokens at one level: their row in each table, and their odds part by part."""
+
+    level: int
+    tokens: slice
+    outcomes: np.ndarray
+    rows: dict[int, np.ndarray]
+    odds: Iterator[tuple[slice, np.ndarray]]
+
+
 @dataclass
 class Softmaxes:
-    """The unigram probability of each code, and the learned weights in half precision.
+    """The unigram probability of each code, and the learned weights in `WEIGHT_UNIT`s.
 
     The weights are one table of rows for each level and feature.
     """
@@ -79,64 +103,76 @@ class Softmaxes:
         """The model that ignores history, with 2 ** `hash_bits` rows in each table."""
         shape = sum(LEVEL_FEATURES), 2**hash_bits, FAN_OUT
         # No known token has a code without a share, but its logarithm must still be finite.
-        return cls(np.maximum(code_shares, 1e-25).astype(np.float32), np.zeros(shape, np.float16))
+        return cls(np.maximum(code_shares, 1e-25).astype(np.float32), np.zeros(shape, np.int16))
+
+    def __getstate__(self) -> bytes:
+        """Compressed, since executors keep the copy of every step on their disks for a while."""
+        return zstandard.compress(pickle.dumps((self.code_shares, self.weights)), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.code_shares, self.weights = pickle.loads(zstandard.decompress(state))
 
     def moved(self, step: np.ndarray, rate: float) -> "Softmaxes":
         """The model after a `gradient_step`, which the features of each level share."""
-        shares = (rate / np.repeat(LEVEL_FEATURES, LEVEL_FEATURES)).astype(np.float16)
-        return Softmaxes(self.code_shares, self.weights + step * shares[:, None, None])
-
-    @cached_property
-    def _factors(self) -> np.ndarray:
-        return np.exp(self.weights, dtype=np.float32).reshape(-1, FAN_OUT)
+        shares = np.float32(rate / WEIGHT_UNIT / np.repeat(LEVEL_FEATURES, LEVEL_FEATURES))
+        moved = np.empty_like(self.weights)
+        for table, share in enumerate(shares):
+            exact = self.weights[table] + step[table] * share
+            moved[table] = np.rint(exact).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+        return Softmaxes(self.code_shares, moved)
 
     @cached_property
     def _priors(self) -> list[np.ndarray]:
         nodes = (FAN_OUT**level for level in range(len(LEVEL_FEATURES)))
         return [self.code_shares.reshape(count, FAN_OUT, -1).sum(axis=2) for count in nodes]
 
-    def _batches(self, features: np.ndarray, codes: np.ndarray) -> Iterator[tuple]:
-        """Batches of (level, tokens, active rows, unscaled odds, true outcomes).
-
-        Tokens come class by class, which keeps the rows in use within the processor's cache. Each
-        batch overwrites the odds of the one before.
-        """
+    def _decisions(self, features: np.ndarray, codes: np.ndarray) -> Iterator[_Decisions]:
         size, first_tables = self.weights.shape[1], offsets_of(LEVEL_FEATURES)
-        by_class = np.argsort((codes // CODES_PER_CLASS).astype(np.uint16), kind="stable")
-        features = features.take(by_class, axis=1)
-        buffers = np.empty((2, _TOKENS_PER_BATCH, FAN_OUT), np.float32)
         for level, used in enumerate(LEVEL_FEATURES):
-            tables = size * (first_tables[level] + np.arange(used))[:, None]
-            so_far = codes.take(by_class) // FAN_OUT ** (len(LEVEL_FEATURES) - 1 - level)
-            for first in range(0, len(codes), _TOKENS_PER_BATCH):
-                some = slice(first, first + _TOKENS_PER_BATCH)
-                nodes = (so_far[some] // FAN_OUT).astype(np.uint32)
-                hashed = features[:used, some] + (nodes * NODE_FACTOR >> 16).astype(np.uint16)
-                rows = (hashed & (size - 1)) + tables
-                odds, spare = buffers[:, : len(nodes)]
-                # No row is out of range, but only this mode writes straight into the buffer.
-                self._priors[level].take(nodes, axis=0, out=odds, mode="clip")
-                for own in rows:
-                    odds *= self._factors.take(own, axis=0, out=spare, mode="clip")
-                yield level, by_class[some], rows, odds, so_far[some] & (FAN_OUT - 1)
+            tables = range(first_tables[level], first_tables[level + 1])
+            so_far = codes // FAN_OUT ** (len(LEVEL_FEATURES) - 1 - level)
+            for tokens in _parts(len(codes), _TOKENS_PER_BLOCK):
+                nodes = (so_far[tokens] // FAN_OUT).astype(np.uint32)
+                rows = features[:used, tokens] + (nodes * NODE_FACTOR >> 16).astype(np.uint16)
+                rows = dict(zip(tables, rows & (size - 1)))
+                odds = self._odds(self._priors[level], nodes, rows)
+                yield _Decisions(level, tokens, so_far[tokens] & (FAN_OUT - 1), rows, odds)
+
+    def _odds(self, priors: np.ndarray, nodes: np.ndarray, rows: dict) -> Iterator[tuple]:
+        logits, spare = np.zeros((2, len(nodes), FAN_OUT), np.int16)
+        for table, own in rows.items():
+            # No row is out of range, but only this mode writes straight into the buffer.
+            logits += self.weights[table].take(own, axis=0, out=spare, mode="clip")
+        for part in _parts(len(nodes), _TOKENS_PER_SOFTMAX):
+            odds = logits[part].astype(np.float32)
+            odds *= WEIGHT_UNIT
+            np.exp(odds, out=odds)
+            odds *= priors.take(nodes[part], axis=0)
+            yield part, odds
 
     def log10_gains(self, features: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The log10 of each token's probability given its history, over that among unigrams."""
         gains = 1 / self.code_shares.take(codes).astype(float)
-        for _, tokens, _, odds, outcomes in self._batches(features, codes):
-            gains[tokens] *= odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
+        for block in self._decisions(features, codes):
+            for part, odds in block.odds:
+                chosen = odds.take(np.arange(0, odds.size, FAN_OUT) + block.outcomes[part])
+                gains[block.tokens][part] *= chosen / np.einsum("ij->i", odds)
         return np.log10(gains)
 
     def count(
         self, features: np.ndarray, codes: np.ndarray, seeds: np.ndarray, counts: np.ndarray
     ) -> None:
-        """Add to the two rows of `counts` how often each weight is observed and expected.
+        """Add to the two halves of `counts` how often each weight is observed and expected.
 
         Their difference is the gradient. An outcome drawn from the model, by the token's seed,
         estimates the expectation without bias, so a token touches two cells of a row and not all.
         """
-        randomness = mix(seeds).view(np.uint16).reshape(len(seeds), -1)
-        for level, tokens, rows, odds, outcomes in self._batches(features, codes):
-            drawn = draw_outcomes(odds, (randomness[tokens, level] + np.float32(0.5)) / 2**16)
-            for own, chosen in zip(counts, (outcomes, drawn)):
-                np.add.at(own, (rows * FAN_OUT + chosen).ravel(), own.dtype.type(1))
+        randomness, one = mix(seeds).view(np.uint16).reshape(len(seeds), -1), counts.dtype.type(1)
+        observed, expected = counts.reshape(2, len(self.weights), -1)
+        for block in self._decisions(features, codes):
+            uniforms = (randomness[block.tokens, block.level] + np.float32(0.5)) / 2**16
+            drawn = np.hstack([draw_outcomes(odds, uniforms[part]) for part, odds in block.odds])
+            for table, rows in block.rows.items():
+                starts = rows.astype(np.int64) * FAN_OUT
+                np.add.at(observed[table], starts + block.outcomes, one)
+                np.add.at(expected[table], starts + drawn, one)

@@ -17,6 +17,7 @@ from crowdlens.llm.maxent import (
     HASH_FACTORS,
     LEVEL_FEATURES,
     NODE_FACTOR,
+    WEIGHT_UNIT,
     Softmaxes,
     draw_outcomes,
     history_features,
@@ -67,7 +68,7 @@ def plain_score(model, counts: Counter, text: str | None) -> float:
                 for back in reach:
                     hashed = (hashed + history[-back][kind]) * factor % 2**32
                 row = (hashed >> 16) + (node * NODE_FACTOR >> 16)
-                odds *= np.exp(table[row % len(table)].astype(float))
+                odds *= np.exp(table[row % len(table)] * WEIGHT_UNIT)
             total += math.log10(odds[outcome] / odds.sum())
         history.append(symbols(token))
     return total
@@ -118,9 +119,9 @@ def test_observed_less_expected_counts_are_the_slope_of_the_likelihood():
     counts = np.zeros((2, model.weights.size), np.int32)
     model.count(features, codes, np.arange(len(codes)), counts)
     gradient = (counts[0] - counts[1]).reshape(model.weights.shape)
-    nudge = 1e-3 * np.sign(gradient)
+    nudge = np.sign(gradient).astype(np.int16)
     rise = Softmaxes(model.code_shares, nudge).log10_gains(features, codes).sum() * math.log(10)
-    assert rise == pytest.approx((gradient * nudge).sum(), rel=0.02)
+    assert rise == pytest.approx((gradient * nudge).sum() * WEIGHT_UNIT, rel=0.02)
 
 
 def test_the_model_is_the_same_for_any_number_of_tasks(spark):
