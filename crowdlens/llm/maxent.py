@@ -41,6 +41,8 @@ NODE_FACTOR = 0x9E3779B1
 _RUN = 8
 _RUN_BORDERS = np.tri(FAN_OUT + 1, FAN_OUT, -1, np.float32)[::_RUN].copy()
 _RUNNING_SUM = np.tri(_RUN, dtype=np.float32)[:-1]
+# The share of a code that no known token has, whose logarithm must still be finite.
+_NO_SHARE = 1e-23
 # Added to a weight's curvature, this keeps a single token from moving it far.
 _PRIOR_CURVATURE = 4
 
@@ -79,10 +81,10 @@ def _parts(count: int, size: int) -> Iterator[slice]:
 
 
 class _Decisions(NamedTuple):
-    """A block of tokens at one level: their row in each table, and their odds part by part."""
+    """The tokens that have a choice at one level: their row in each table, and their odds."""
 
     level: int
-    tokens: slice
+    tokens: np.ndarray
     outcomes: np.ndarray
     rows: dict[int, np.ndarray]
     odds: Iterator[tuple[slice, np.ndarray]]
@@ -102,8 +104,7 @@ class Softmaxes:
     def unigram(cls, code_shares: np.ndarray, hash_bits: int) -> "Softmaxes":
         """The model that ignores history, with 2 ** `hash_bits` rows in each table."""
         shape = sum(LEVEL_FEATURES), 2**hash_bits, FAN_OUT
-        # No known token has a code without a share, but its logarithm must still be finite.
-        return cls(np.maximum(code_shares, 1e-25).astype(np.float32), np.zeros(shape, np.int16))
+        return cls(np.float32(np.maximum(code_shares, _NO_SHARE)), np.zeros(shape, np.int16))
 
     def __getstate__(self) -> bytes:
         """Compressed, since executors keep the copy of every step on their disks for a while."""
@@ -126,37 +127,50 @@ class Softmaxes:
         nodes = (FAN_OUT**level for level in range(len(LEVEL_FEATURES)))
         return [self.code_shares.reshape(count, FAN_OUT, -1).sum(axis=2) for count in nodes]
 
+    @cached_property
+    def _forks(self) -> list[np.ndarray]:
+        """Whether several outcomes of a node lead to known tokens; if not, it needs no softmax."""
+        return [(priors > _NO_SHARE * CLASSES**2).sum(axis=1) > 1 for priors in self._priors]
+
     def _decisions(self, features: np.ndarray, codes: np.ndarray) -> Iterator[_Decisions]:
         size, first_tables = self.weights.shape[1], offsets_of(LEVEL_FEATURES)
         for level, used in enumerate(LEVEL_FEATURES):
-            tables = range(first_tables[level], first_tables[level + 1])
             so_far = codes // FAN_OUT ** (len(LEVEL_FEATURES) - 1 - level)
-            for tokens in _parts(len(codes), _TOKENS_PER_BLOCK):
-                nodes = (so_far[tokens] // FAN_OUT).astype(np.uint32)
-                rows = features[:used, tokens] + (nodes * NODE_FACTOR >> 16).astype(np.uint16)
-                rows = dict(zip(tables, rows & (size - 1)))
-                odds = self._odds(self._priors[level], nodes, rows)
-                yield _Decisions(level, tokens, so_far[tokens] & (FAN_OUT - 1), rows, odds)
+            tokens = np.flatnonzero(self._forks[level].take(so_far // FAN_OUT))
+            so_far = so_far.take(tokens).astype(np.int64)
+            nodes, rows = so_far // FAN_OUT, features[:used].take(tokens, axis=1)
+            rows += (nodes * NODE_FACTOR >> 16).astype(np.uint16)
+            rows &= size - 1
+            by_table = dict(enumerate(rows, first_tables[level]))
+            odds = self._odds(self._priors[level], nodes, by_table)
+            yield _Decisions(level, tokens, so_far & (FAN_OUT - 1), by_table, odds)
 
     def _odds(self, priors: np.ndarray, nodes: np.ndarray, rows: dict) -> Iterator[tuple]:
-        logits, spare = np.zeros((2, len(nodes), FAN_OUT), np.int16)
-        for table, own in rows.items():
+        """Parts of the tokens with their unscaled odds, which the next part overwrites."""
+        sums = np.empty((2, _TOKENS_PER_BLOCK, FAN_OUT), np.int16)
+        products = np.empty((2, _TOKENS_PER_SOFTMAX, FAN_OUT), np.float32)
+        (first_table, first_rows), *others = rows.items()
+        for block in _parts(len(nodes), _TOKENS_PER_BLOCK):
+            logits, spare = sums[:, : len(nodes[block])]
             # No row is out of range, but only this mode writes straight into the buffer.
-            logits += self.weights[table].take(own, axis=0, out=spare, mode="clip")
-        for part in _parts(len(nodes), _TOKENS_PER_SOFTMAX):
-            odds = logits[part].astype(np.float32)
-            odds *= WEIGHT_UNIT
-            np.exp(odds, out=odds)
-            odds *= priors.take(nodes[part], axis=0)
-            yield part, odds
+            self.weights[first_table].take(first_rows[block], axis=0, out=logits, mode="clip")
+            for table, own in others:
+                logits += self.weights[table].take(own[block], axis=0, out=spare, mode="clip")
+            for inner in _parts(len(logits), _TOKENS_PER_SOFTMAX):
+                part = slice(block.start + inner.start, block.start + inner.stop)
+                odds, own_priors = products[:, : len(nodes[part])]
+                odds[:] = logits[inner]
+                np.exp(np.multiply(odds, WEIGHT_UNIT, out=odds), out=odds)
+                odds *= priors.take(nodes[part], axis=0, out=own_priors, mode="clip")
+                yield part, odds
 
     def log10_gains(self, features: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The log10 of each token's probability given its history, over that among unigrams."""
         gains = 1 / self.code_shares.take(codes).astype(float)
-        for block in self._decisions(features, codes):
-            for part, odds in block.odds:
-                chosen = odds.take(np.arange(0, odds.size, FAN_OUT) + block.outcomes[part])
-                gains[block.tokens][part] *= chosen / np.einsum("ij->i", odds)
+        for choice in self._decisions(features, codes):
+            for part, odds in choice.odds:
+                chosen = odds.take(np.arange(0, odds.size, FAN_OUT) + choice.outcomes[part])
+                gains[choice.tokens[part]] *= chosen / np.einsum("ij->i", odds)
         return np.log10(gains)
 
     def count(
@@ -167,12 +181,14 @@ class Softmaxes:
         Their difference is the gradient. An outcome drawn from the model, by the token's seed,
         estimates the expectation without bias, so a token touches two cells of a row and not all.
         """
-        randomness, one = mix(seeds).view(np.uint16).reshape(len(seeds), -1), counts.dtype.type(1)
-        observed, expected = counts.reshape(2, len(self.weights), -1)
-        for block in self._decisions(features, codes):
-            uniforms = (randomness[block.tokens, block.level] + np.float32(0.5)) / 2**16
-            drawn = np.hstack([draw_outcomes(odds, uniforms[part]) for part, odds in block.odds])
-            for table, rows in block.rows.items():
-                starts = rows.astype(np.int64) * FAN_OUT
-                np.add.at(observed[table], starts + block.outcomes, one)
-                np.add.at(expected[table], starts + drawn, one)
+        randomness = mix(seeds).view(np.uint16).reshape(len(seeds), -1)
+        halves = counts.reshape(2, len(self.weights), -1)
+        for choice in self._decisions(features, codes):
+            uniforms = (randomness[:, choice.level].take(choice.tokens) + np.float32(0.5)) / 2**16
+            drawn, starts, cells = np.empty((3, len(uniforms)), np.int64)
+            for part, odds in choice.odds:
+                drawn[part] = draw_outcomes(odds, uniforms[part])
+            for table, rows in choice.rows.items():
+                np.multiply(rows, FAN_OUT, out=starts, dtype=np.int64)
+                for own, outcomes in zip(halves[:, table], (choice.outcomes, drawn)):
+                    np.add.at(own, np.add(starts, outcomes, out=cells), own.dtype.type(1))
