@@ -25,7 +25,7 @@ from crowdlens.llm.rows import lower_ascii, write_step
 from crowdlens.operators.skew import join_lookup
 
 # Letters of ASCII and Latin-1, with the two signs that lie among the latter.
-LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
+LATIN_LETTER = "[A-Za-zÀ-ÿ]"
 
 # A node is a prefix of the words of one size, read in one direction.
 _NODE = ["backward", "size", "node"]

@@ -24,7 +24,7 @@ from tests.llm.odd_corpus import (
 )
 from tests.support import column, frame, records, table_rows
 
-_PARTS = [*"aZ9 '\t\n\r-.é中🚀\xa0\x85 　\x1c", "  ", "'s", "'re", "the", "<s>", "\n\n"]
+_PARTS = [*"aZ9 '\t\n\r-.é中🚀\xa0\x85\u2003\u3000\x1c", "  ", "'s", "'re", "the", "<s>", "\n\n"]
 JUMBLES = ["".join(random.Random(seed).choices(_PARTS, k=40)) for seed in range(300)]
 RULES = {
     "overlap": lambda a, b: a[0] < b[1] and b[0] < a[1],
