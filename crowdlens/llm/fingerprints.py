@@ -82,11 +82,9 @@ def _halved(terms: Column, first_bit: Column, halvings: int) -> Column:
     return F.slice(F.aggregate(bits, F.array(terms), halve), 1, halvings)
 
 
-def _signatures(terms: Column, chains: int, halvings: int) -> Column:
+def _signatures(terms: Column, subsets: Column) -> Column:
     """The signature of sorted terms, or of the text if there are none, and those of the subsets."""
     whole = _digits(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("_text_hash")))
-    first_bits = F.lit(list(range(0, chains * halvings, halvings)))
-    subsets = F.flatten(F.transform(first_bits, lambda bit: _halved(terms, bit, halvings)))
     parts = F.transform(
         subsets, lambda own: F.when(F.size(own) > 0, _digits(F.xxhash64(own))).otherwise("")
     )
@@ -134,11 +132,15 @@ def fingerprints(
         .where(F.col("_listed").isNotNull() | (or_zero("_place") == 0))
         .groupBy("_text_hash", *keys)
         .agg(gather(~is_common).alias("_in_band"), gather(is_common).alias("_common"))
-        .withColumn("_in_band", F.sort_array("_in_band"))
-        .withColumn("_in_wide_band", F.sort_array(F.concat("_in_band", "_common")))
+        .withColumn("_terms", F.sort_array(F.concat("_in_band", "_common")))
     )
-    bands = (_signatures(F.col(terms), chains, halvings) for terms in ("_in_band", "_in_wide_band"))
-    return gathered.select(*keys, F.concat_ws(_BAND_SEPARATOR, *bands).alias("fingerprint"))
+    terms, first_bits = F.col("_terms"), F.lit(list(range(0, chains * halvings, halvings)))
+    subsets = F.flatten(F.transform(first_bits, lambda bit: _halved(terms, bit, halvings)))
+    # Halving is the costly part, so the band's own subsets are cut from those of the wider one.
+    narrowed = F.transform("_subsets", lambda own: F.array_except(own, "_common"))
+    narrow = _signatures(F.sort_array("_in_band"), narrowed)
+    both = F.concat_ws(_BAND_SEPARATOR, narrow, _signatures(terms, F.col("_subsets")))
+    return gathered.withColumn("_subsets", subsets).select(*keys, both.alias("fingerprint"))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
