@@ -1,25 +1,24 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is a table of segments. Each holds the postings of all terms of about a megabyte of whole
-documents, so even the commonest term is spread evenly, and neither building nor searching shuffles.
+documents, so even the commonest term is spread evenly, and building the index shuffles nothing.
 A search starts from the postings of a phrase's rarest term and intersects them with those of the
-next rarest, each shifted by its term's offset in the phrase.
+next rarest, each shifted by its term's offset in the phrase. A few phrases go to every segment;
+many go only to the segments that have their rarest terms (see `phrase_routing`).
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from crowdlens.functions.columns import ColumnOrName, or_zero
+from crowdlens.functions.columns import ColumnOrName, or_blank, or_zero
 from crowdlens.llm.batches import (
     bounded_slices,
     enumerate_lists,
@@ -29,6 +28,10 @@ from crowdlens.llm.batches import (
     text_slices,
     utf8,
 )
+from crowdlens.llm.phrase_routing import bundles
+from crowdlens.llm.rows import write_step
+from crowdlens.operators.pruning import pruned_to
+from crowdlens.operators.skew import join_lookup
 from crowdlens.session import materialize_as_table
 
 WINDOW_WORDS = 10
@@ -85,11 +88,16 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 class _Phrases:
-    """Some items, whose words take four bytes each. Windows are cut only where they may match."""
+    """Some items, whose words take four bytes each. Windows are cut only where they may match.
+
+    Rows with the same `item` are excerpts of one, for which the first of them stands in a match.
+    """
 
     def __init__(self, items: pa.Table, window: int):
         self.words, self.offsets = _words(items["text"].combine_chunks())
         self.item_ids, self.window = items["item_id"].combine_chunks(), window
+        _, firsts, owners = np.unique(items["item"], return_index=True, return_inverse=True)
+        self.firsts = firsts[owners]
 
     def _starts(self, known: np.ndarray) -> np.ndarray:
         """Where the windows start whose words are all `known`."""
@@ -112,7 +120,7 @@ class _Phrases:
             items = np.searchsorted(self.offsets, block, "right") - 1
             lengths = np.minimum(sizes[items], self.window)
             reach = np.minimum(np.arange(self.window), lengths[:, None] - 1)
-            yield items, lengths, words[block[:, None] + reach]
+            yield self.firsts[items], lengths, words[block[:, None] + reach]
 
 
 class _Segment:
@@ -175,12 +183,15 @@ def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
     return np.vstack([matches[:3, opening], np.maximum.reduceat(ends, opening)])
 
 
-def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
-    phrases = _Phrases(items.toArrow(), window)
-
+def _search(
+    index: DataFrame,
+    phrases_for: Callable[[pa.RecordBatch], _Phrases],
+    id_type: DataType,
+    slop: int,
+) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            segment = _Segment(row)
+            segment, phrases = _Segment(row), phrases_for(row)
             if blocks := [_merge_overlaps(block) for block in segment.search(phrases, slop)]:
                 found, places, starts, ends = _merge_overlaps(np.hstack(blocks))
                 yield pa.record_batch(
@@ -197,9 +208,9 @@ def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataF
     columns = (
         StructType.fromDDL("segment long, place int, start long, end long")
         .add("key", index.schema["keys"].dataType.elementType)
-        .add("item_id", items.schema["item_id"].dataType)
+        .add("item_id", id_type)
     )
-    return index.mapInArrow(search, columns)
+    return write_step(index.mapInArrow(search, columns))
 
 
 def find_passages(
@@ -207,7 +218,7 @@ def find_passages(
     items: DataFrame,
     window: int = WINDOW_WORDS,
     slop: int = 0,
-    block_bytes: int = 2**24,
+    broadcast_bytes: int = 2**20,
 ) -> DataFrame:
     """The spans of indexed documents in which windows of the items (`item_id`, `text`) occur.
 
@@ -218,14 +229,21 @@ def find_passages(
     A row has the document's `segment`, `place` and `key`, the `item_id`, and the words from `start`
     up to `end`, counted from 0. Overlapping occurrences of one row of `items` are one span.
 
-    The items go to the tasks in blocks of about `block_bytes`, with one scan of the index each.
+    Items of up to `broadcast_bytes` in all, by default no more than a segment's own text, are
+    broadcast. More stay in tables and are joined to the segments that have their rarest terms; no
+    other segment is opened. Either way the postings are read once, and the spans are the same.
     """
-    items = items.select("item_id", utf8("text").alias("text")).distinct()
-    size = items.agg(or_zero(F.sum(F.length("text") + 8))).first()[0]
-    blocks = max(1, math.ceil(size / block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [
-        materialize_as_table(_search(index, items.where(block == number), window, slop))
-        for number in range(blocks)
-    ]
-    return reduce(DataFrame.unionByName, found)
+    items = items.select("item_id", or_blank("text").alias("text")).distinct()
+    size = items.agg(or_zero(F.sum(F.octet_length("text") + 8))).first()[0]
+    items = items.withColumn("item", F.monotonically_increasing_id())
+    id_type = items.schema["item_id"].dataType
+    if size <= broadcast_bytes:
+        phrases = _Phrases(items.withColumn("text", utf8("text")).toArrow(), window)
+        return _search(index, lambda row: phrases, id_type, slop)
+
+    def own_phrases(row: pa.RecordBatch) -> _Phrases:
+        return _Phrases(pa.Table.from_struct_array(row["excerpts"].flatten()), window)
+
+    wanted = write_step(bundles(index, items, window, _SEPARATORS))
+    paired = join_lookup(wanted, pruned_to(index, wanted, "segment"), ["segment"], "inner")
+    return _search(paired, own_phrases, id_type, slop)

@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pytest
 
 from crowdlens.llm.decontamination import contamination, drop_contaminated
 from crowdlens.llm.phrase_index import build_index, find_passages
+from crowdlens.llm.phrase_routing import bundles
 from crowdlens.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 from tests.llm.odd_corpus import (
     LONG_TEXT,
@@ -40,6 +42,14 @@ def scanned(text: str | None, items: list[tuple], window: int, slop: int) -> tup
     return len(own), len(hit), sorted(found), bool(hit)
 
 
+@pytest.fixture
+def joined(monkeypatch):
+    """Search as for a large benchmark, and fail if anything is fetched as a whole table."""
+    unbroadcast = partial(find_passages, broadcast_bytes=0)
+    monkeypatch.setattr("crowdlens.llm.decontamination.find_passages", unbroadcast)
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.toArrow", None)
+
+
 @pytest.mark.parametrize(("window", "slop"), [(1, 0), (4, 0), (10, 0), (6, 1)])
 def test_matches_equal_a_scan_of_every_position(spark, monkeypatch, window, slop):
     monkeypatch.setattr("crowdlens.llm.phrase_index._SEGMENT_BYTES", 500)
@@ -56,12 +66,38 @@ def test_matches_equal_a_scan_of_every_position(spark, monkeypatch, window, slop
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_a_stored_index_gives_spans_for_items_in_any_blocks(spark, tmp_path):
+@pytest.mark.parametrize(("window", "slop"), [(10, 0), (4, 1)])
+def test_joined_items_match_as_in_a_scan(spark, monkeypatch, joined, window, slop):
+    monkeypatch.setattr("crowdlens.llm.phrase_index._SEGMENT_BYTES", 100)
+    monkeypatch.setattr("crowdlens.llm.phrase_routing._EXCERPTS_PER_BUNDLE", 3)
+    draw, vocabulary = random.Random(window), [f"É{rank}" for rank in range(300)]
+    shares = [1 / (rank + 1) for rank in range(300)]
+    made = [draw.choices(vocabulary, shares, k=draw.randrange(60)) for _ in range(200)]
+    spliced = [" ".join([*made[n][5:35], "new", *made[n + 1], *made[n][:12]]) for n in range(150)]
+    odd_items = [(3, spliced[3]), (3, "two_words"), (None, "É0"), (20, None), (21, "!")]
+    items, texts = [*enumerate(spliced), *odd_items], [*map(" ".join, made), *ODD_TEXTS]
+    docs = documents(spark, texts).coalesce(1)
+    found = contamination(docs, frame(spark, ITEMS, items), window=window, slop=slop)
+    expected = [(doc_id, *scanned(text, items, window, slop)) for doc_id, text in enumerate(texts)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_window_goes_only_where_its_rarest_terms_meet(spark, monkeypatch):
+    monkeypatch.setattr("crowdlens.llm.phrase_index._SEGMENT_BYTES", 1)
+    texts = ["the owl", "the elm", "elm and the owl", *["the and"] * 5]
+    index = build_index(documents(spark, texts))
+    rows = [(0, 7, "the owl elm"), (1, 8, "the unseen owl")]
+    sent = bundles(index, frame(spark, f"item long, {ITEMS}", rows), 3, b" ").join(index, "segment")
+    assert [tuple(row) for row in sent.select("keys", "excerpts.item_id").collect()] == [([2], [7])]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [20, 2**20])
+def test_a_stored_index_gives_the_same_spans_by_join(spark, tmp_path, broadcast_bytes):
     texts = ["so one two", "three four", "x one, two THREE four y one two three", LONG_TEXT]
     build_index(documents(spark, texts).coalesce(1)).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     items = frame(spark, ITEMS, [(1, "One two three four"), (2, "the very end")])
-    spans = find_passages(index, items, window=3, block_bytes=20)
+    spans = find_passages(index, items, window=3, broadcast_bytes=broadcast_bytes)
     found = sorted(map(tuple, spans.select("key", "item_id", "start", "end").collect()))
     assert found == [(2, 1, 1, 5), (2, 1, 6, 9), (3, 2, 400_000, 400_003)]
 
