@@ -4,12 +4,14 @@ The index is a table of segments. Each holds the postings of all terms of about
 documents, so even the commonest term is spread evenly, and building the index shuffles nothing.
 A search starts from the postings of a phrase's rarest term and intersects them with those of the
 next rarest, each shifted by its term's offset in the phrase. A few phrases go to every segment;
-many go only to the segments that have their rarest terms (see `phrase_routing`).
+many go only to the segments that may hold them (see `phrase_routing`).
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from crowdlens.llm.batches import (
     text_slices,
     utf8,
 )
-from crowdlens.llm.phrase_routing import bundles
+from crowdlens.llm.phrase_routing import bundles, excerpts_of, listed_runs
 from crowdlens.llm.rows import write_step
 from crowdlens.operators.pruning import pruned_to
 from crowdlens.operators.skew import join_lookup
@@ -136,6 +138,12 @@ class _Segment:
         owners = np.repeat(np.arange(len(self.terms)), self.frequencies)
         self.postings = np.append(owners << 32 | self.positions, np.iinfo(np.int64).max)
 
+    def words(self) -> pa.DictionaryArray:
+        """The term at each position."""
+        terms = np.empty(len(self.positions), np.int32)
+        terms[self.positions] = self.postings[:-1] >> 32
+        return pa.DictionaryArray.from_arrays(terms, self.terms)
+
     def _occurs(self, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether each term has a posting from `low` to `high`."""
         lists = terms << 32
@@ -183,6 +191,10 @@ def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
     return np.vstack([matches[:3, opening], np.maximum.reduceat(ends, opening)])
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(number, 1) for batch in batches for number in range(len(batch)))
+
+
 def _search(
     index: DataFrame,
     phrases_for: Callable[[pa.RecordBatch], _Phrases],
@@ -190,7 +202,7 @@ def _search(
     slop: int,
 ) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+        for row in _rows(batches):
             segment, phrases = _Segment(row), phrases_for(row)
             if blocks := [_merge_overlaps(block) for block in segment.search(phrases, slop)]:
                 found, places, starts, ends = _merge_overlaps(np.hstack(blocks))
@@ -213,12 +225,35 @@ def _search(
     return write_step(index.mapInArrow(search, columns))
 
 
+def _search_everywhere(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
+    phrases = _Phrases(items.toArrow(), window)
+    return _search(index, lambda row: phrases, items.schema["item_id"].dataType, slop)
+
+
+def _search_by_join(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    excerpts = excerpts_of(items, window, _SEPARATORS)
+    widths = [row["width"] for row in excerpts.select("width").distinct().collect()]
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            runs = listed_runs(_Segment(row).words(), widths)
+            yield pa.record_batch({"segment": pa.repeat(row["segment"][0], len(runs)), "run": runs})
+
+    def own_phrases(row: pa.RecordBatch) -> _Phrases:
+        return _Phrases(pa.Table.from_struct_array(row["excerpts"].flatten()), window)
+
+    wanted = write_step(bundles(excerpts, index.mapInArrow(list_runs, "segment long, run long")))
+    paired = join_lookup(wanted, pruned_to(index, wanted, "segment"), ["segment"], "inner")
+    return _search(paired, own_phrases, items.schema["item_id"].dataType, slop=0)
+
+
 def find_passages(
     index: DataFrame,
     items: DataFrame,
     window: int = WINDOW_WORDS,
     slop: int = 0,
     broadcast_bytes: int = 2**20,
+    block_bytes: int = 2**24,
 ) -> DataFrame:
     """The spans of indexed documents in which windows of the items (`item_id`, `text`) occur.
 
@@ -229,21 +264,18 @@ def find_passages(
     A row has the document's `segment`, `place` and `key`, the `item_id`, and the words from `start`
     up to `end`, counted from 0. Overlapping occurrences of one row of `items` are one span.
 
-    Items of up to `broadcast_bytes` in all, by default no more than a segment's own text, are
-    broadcast. More stay in tables and are joined to the segments that have their rarest terms; no
-    other segment is opened. Either way the postings are read once, and the spans are the same.
+    Items of up to `broadcast_bytes` in all, by default a segment's own size, are broadcast. More
+    stay in tables and are joined to the segments that may hold them, in two scans of the index. The
+    spans are the same either way. With `slop` no run of words is certain, so any amount of items is
+    broadcast, in blocks of about `block_bytes` with one scan each.
     """
-    items = items.select("item_id", or_blank("text").alias("text")).distinct()
-    size = items.agg(or_zero(F.sum(F.octet_length("text") + 8))).first()[0]
+    items = items.select("item_id", utf8("text").alias("text")).distinct()
+    size = items.agg(or_zero(F.sum(F.length("text") + 8))).first()[0]
     items = items.withColumn("item", F.monotonically_increasing_id())
-    id_type = items.schema["item_id"].dataType
-    if size <= broadcast_bytes:
-        phrases = _Phrases(items.withColumn("text", utf8("text")).toArrow(), window)
-        return _search(index, lambda row: phrases, id_type, slop)
-
-    def own_phrases(row: pa.RecordBatch) -> _Phrases:
-        return _Phrases(pa.Table.from_struct_array(row["excerpts"].flatten()), window)
-
-    wanted = write_step(bundles(index, items, window, _SEPARATORS))
-    paired = join_lookup(wanted, pruned_to(index, wanted, "segment"), ["segment"], "inner")
-    return _search(paired, own_phrases, id_type, slop)
+    if size > broadcast_bytes and not slop:
+        return _search_by_join(index, items, window)
+    blocks = max(1, math.ceil(size / block_bytes))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    parts = (items.where(block == number) for number in range(blocks))
+    found = (_search_everywhere(index, part, window, slop) for part in parts)
+    return reduce(DataFrame.unionByName, found)

@@ -1,112 +1,112 @@
-"""Send each window of a large set of items to just the index segments that may hold it.
+"""Send the windows of a large set of items to just the index segments that may hold them exactly.
 
-A directory lists the segments that have a term, as one 64-bit mask per shelf of 64 segments. A
-window can only occur where its rarest terms all do, so their masks are intersected, rarest first.
-A window with a term that the corpus lacks goes nowhere. Terms are known here by their hashes, whose
-collisions can only send a window to more segments; the search there is exact.
+Single terms cannot tell, since a megabyte of text has most words of most windows. Runs of words
+can. Wherever a window of ten words occurs, one of its five runs of six words starts at a position
+that five divides. So a directory of each segment's runs at such positions, joined to all runs of
+the items, misses no occurrence, and the join grows with corpus plus items, not with their product.
+A collision of hashes can only send a window to one more segment; the search there is exact.
 """
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from crowdlens.functions.columns import or_zero
-from crowdlens.llm.batches import list_array, per_text, split_words
+from pyspark.sql.types import StructType
+
+from crowdlens.llm.batches import (
+    enumerate_lists,
+    flat_bytes,
+    list_array,
+    mix,
+    offsets_of,
+    split_words,
+    sum_lists,
+    text_slices,
+)
 from crowdlens.llm.rows import join_counted, write_step
 from crowdlens.operators.skew import join_lookup
 
-_SHELF_BITS = 6
-_SHELF_SEGMENTS = 2**_SHELF_BITS
-# The columns for a window's rarest terms. Each further one costs a join and rules out less.
-_CLUES = ("rarest", "second", "third")
+_WINDOWS_PER_EXCERPT = 32
 # A segment that is sent more excerpts than this is searched by several tasks.
-_EXCERPTS_PER_BUNDLE = 2**15
+_EXCERPTS_PER_BUNDLE = 2**14
 
 
-def _directory(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each of the `terms` and each `shelf` that has it, the `holders` there as a mask."""
-    segment, term = F.col("segment"), F.xxhash64("word").alias("term")
-    listed = index.select(segment, F.explode("terms").alias("word")).select(segment, term)
-    place = segment.bitwiseAND(_SHELF_SEGMENTS - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    return (
-        join_counted(listed, terms.distinct(), "term", "semi")
-        .groupBy("term", F.shiftright(segment, _SHELF_BITS).alias("shelf"))
-        .agg(F.bit_or(bit).alias("holders"))
-    )
+def _run_words(width: np.ndarray | int) -> np.ndarray | int:
+    return width // 2 + 1
 
 
-def _excerpts(worded: DataFrame, placed: DataFrame, directory: DataFrame, window: int) -> DataFrame:
-    """Runs of an item's windows that have the same rarest terms, with these and their `text`."""
-    spread = directory.groupBy("term").agg(F.sum(F.bit_count("holders")).alias("spread"))
-    rating = F.struct(or_zero("spread").alias("spread"), "term").alias("rating")
-    in_order = F.sort_array(F.collect_list(F.struct("place", rating)))["rating"].alias("ratings")
-    rated = join_counted(placed, spread, "term", "left").groupBy("item").agg(in_order)
-
-    def rarest(start: Column) -> Column:
-        return F.slice(F.sort_array(F.slice("ratings", start + 1, window)), 1, len(_CLUES))
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size("ratings") - window, F.lit(0)))
-    windows = rated.select("item", F.posexplode(F.transform(starts, rarest)).alias("start", "rare"))
-    terms = F.col("rare.term")
-    clues = (F.coalesce(F.get(terms, n), terms[0]).alias(name) for n, name in enumerate(_CLUES))
-    runs = (
-        windows.where(F.col("rare")[0]["spread"] > 0)
-        .groupBy("item", F.floor(F.col("start") / window), *clues)
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    )
-    # An item's runs meet its words in one row, so that a long item is not copied for each of them.
-    gathered = runs.groupBy("item").agg(
-        F.collect_list(F.struct(*_CLUES, "first", "last")).alias("runs")
-    )
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    letters, borders = flat_bytes(words)
+    _, places = enumerate_lists(np.diff(borders))
+    return sum_lists(mix(256 * (places + 1) + letters), borders)
 
-    def excerpt(run: Column) -> Column:
-        words = F.slice("words", run["first"] + 1, run["last"] - run["first"] + window)
-        text = F.array_join(words.cast("array<string>"), " ").cast("binary")
-        return run.withField("text", text).dropFields("first", "last")
-
-    cut = gathered.join(worded, "item")
-    return cut.select("item", "item_id", F.inline(F.transform("runs", excerpt)))
-
-
-def _routes(excerpts: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each `excerpt` with every `segment` that has all of its rarest terms."""
-    routes, shelf = excerpts.select("excerpt", *_CLUES, F.lit(-1).cast("long").alias("mask")), []
-    for clue in _CLUES:
-        routes = (
-            join_lookup(routes, directory.withColumnRenamed("term", clue), [clue, *shelf], "inner")
-            .withColumn("mask", F.col("mask").bitwiseAND(F.col("holders")))
-            .where(F.col("mask") != 0)
-            .drop(clue, "holders")
-        )
-        shelf = ["shelf"]
-    places = F.filter(F.lit(list(range(_SHELF_SEGMENTS))), lambda n: F.getbit("mask", n) == 1)
-    segment = F.shiftleft("shelf", _SHELF_BITS) + F.col("place")
-    listed = routes.select("excerpt", "shelf", F.explode(places).alias("place"))
-    return listed.select("excerpt", segment.alias("segment"))
-
-
-def bundles(index: DataFrame, items: DataFrame, window: int, separators: bytes) -> DataFrame:
-    """What to look for in which `segment`: lists of `excerpts` (`item`, `item_id`, `text`).
-
-    `items` has these three columns too, with a number of its own as each row's `item`. Every window
-    of an excerpt is a window of its item, and every window that occurs in a segment is in one of
-    the excerpts sent there. One item's excerpts for a segment are all in the same list.
-    """
 
-    def split(rows: pa.RecordBatch) -> pa.Array:
-        return list_array(*split_words(rows["text"], separators))
+def _run_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for place in range(np.max(lengths, initial=0)):
+        longer = mix(hashes + words.take(starts + place, mode="clip"))
+        hashes = np.where(place < lengths, longer, hashes)
+    return hashes.view(np.int64)
 
-    words = per_text(split, "array<binary>", "text").alias("words")
-    worded = write_step(items.select("item", "item_id", words))
-    placed = worded.select("item", F.posexplode("words").alias("place", "word")).select(
-        "item", "place", F.xxhash64("word").alias("term")
-    )
-    directory = write_step(_directory(index, placed.select("term")))
-    excerpts = _excerpts(worded, placed, directory, window)
+
+def listed_runs(words: pa.DictionaryArray, widths: Sequence[int]) -> np.ndarray:
+    """The hashes of enough runs of the words to have one within any window of these widths."""
+    hashes, runs = _word_hashes(words.dictionary)[words.indices.to_numpy()], [np.empty(0, np.int64)]
+    for width in widths:
+        length = _run_words(width)
+        starts = np.arange(0, len(hashes) - length + 1, width - length + 1)
+        runs.append(_run_hashes(hashes, starts, length))
+    return pc.unique(np.concatenate(runs)).to_numpy()
+
+
+def excerpts_of(items: DataFrame, window: int, separators: bytes) -> DataFrame:
+    """Cut items (`item`, `item_id`, `text`) into numbered excerpts that share out their windows.
+
+    Each has the hashes of all its `runs` for a `width`: the window's or, to keep the widths few,
+    the greatest power of two that a shorter item reaches. An item without words gives none.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            words, offsets = split_words(rows["text"], separators)
+            windows = np.maximum(np.diff(offsets) - window + 1, np.diff(offsets) > 0)
+            owners, numbers = enumerate_lists(-(-windows // _WINDOWS_PER_EXCERPT))
+            firsts = offsets[owners] + numbers * _WINDOWS_PER_EXCERPT
+            sizes = np.minimum(offsets[owners + 1] - firsts, _WINDOWS_PER_EXCERPT + window - 1)
+            widths = np.where(sizes < window, 2 ** np.log2(sizes).astype(np.int64), window)
+            excerpts, places = enumerate_lists(sizes)
+            quoted = list_array(words.take(firsts[excerpts] + places), offsets_of(sizes))
+            lengths = _run_words(widths)
+            excerpts, places = enumerate_lists(sizes - lengths + 1)
+            runs = _run_hashes(_word_hashes(words), firsts[excerpts] + places, lengths[excerpts])
+            yield pa.record_batch(
+                {
+                    "text": pc.binary_join(quoted, b" "),
+                    "width": widths,
+                    "runs": list_array(runs, offsets_of(sizes - lengths + 1)),
+                    "item": rows["item"].take(owners),
+                    "item_id": rows["item_id"].take(owners),
+                }
+            )
+
+    columns = StructType.fromDDL("text binary, width long, runs array<long>, item long")
+    excerpts = items.mapInArrow(cut, columns.add("item_id", items.schema["item_id"].dataType))
     # Once written, the numbers stay the same whichever task is retried.
-    excerpts = write_step(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
-    routes = write_step(_routes(excerpts, directory))
+    return write_step(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
+
+
+def bundles(excerpts: DataFrame, directory: DataFrame) -> DataFrame:
+    """Lists of `excerpts` for each `segment` of the directory that shares a `run` with them.
+
+    One item's excerpts for a segment are all in the same list, so that their matches can be merged.
+    """
+    runs = excerpts.select("excerpt", F.explode(F.array_distinct("runs")).alias("run"))
+    # Spark's size estimates miss the fan-out of both sides, so neither may be broadcast.
+    shared = join_lookup(runs, directory.hint("merge"), ["run"], "inner")
+    routes = write_step(shared.drop("run").distinct())
     parts = F.ceil(F.count("*") / _EXCERPTS_PER_BUNDLE).alias("parts")
     sized = join_counted(routes, routes.groupBy("segment").agg(parts), "segment", "inner")
     return (

@@ -6,11 +6,12 @@ from collections import Counter
 from functools import partial
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from crowdlens.llm.decontamination import contamination, drop_contaminated
 from crowdlens.llm.phrase_index import build_index, find_passages
-from crowdlens.llm.phrase_routing import bundles
+from crowdlens.llm.phrase_routing import excerpts_of, listed_runs
 from crowdlens.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 from tests.llm.odd_corpus import (
     LONG_TEXT,
@@ -66,8 +67,8 @@ def test_matches_equal_a_scan_of_every_position(spark, monkeypatch, window, slop
     assert sorted(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize(("window", "slop"), [(10, 0), (4, 1)])
-def test_joined_items_match_as_in_a_scan(spark, monkeypatch, joined, window, slop):
+@pytest.mark.parametrize("window", [10, 3])
+def test_joined_items_match_as_in_a_scan(spark, monkeypatch, joined, window):
     monkeypatch.setattr("crowdlens.llm.phrase_index._SEGMENT_BYTES", 100)
     monkeypatch.setattr("crowdlens.llm.phrase_routing._EXCERPTS_PER_BUNDLE", 3)
     draw, vocabulary = random.Random(window), [f"É{rank}" for rank in range(300)]
@@ -77,27 +78,38 @@ def test_joined_items_match_as_in_a_scan(spark, monkeypatch, joined, window, slo
     odd_items = [(3, spliced[3]), (3, "two_words"), (None, "É0"), (20, None), (21, "!")]
     items, texts = [*enumerate(spliced), *odd_items], [*map(" ".join, made), *ODD_TEXTS]
     docs = documents(spark, texts).coalesce(1)
-    found = contamination(docs, frame(spark, ITEMS, items), window=window, slop=slop)
-    expected = [(doc_id, *scanned(text, items, window, slop)) for doc_id, text in enumerate(texts)]
+    found = contamination(docs, frame(spark, ITEMS, items), window=window)
+    expected = [(doc_id, *scanned(text, items, window, 0)) for doc_id, text in enumerate(texts)]
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_a_window_goes_only_where_its_rarest_terms_meet(spark, monkeypatch):
-    monkeypatch.setattr("crowdlens.llm.phrase_index._SEGMENT_BYTES", 1)
-    texts = ["the owl", "the elm", "elm and the owl", *["the and"] * 5]
-    index = build_index(documents(spark, texts))
-    rows = [(0, 7, "the owl elm"), (1, 8, "the unseen owl")]
-    sent = bundles(index, frame(spark, f"item long, {ITEMS}", rows), 3, b" ").join(index, "segment")
-    assert [tuple(row) for row in sent.select("keys", "excerpts.item_id").collect()] == [([2], [7])]
+@pytest.mark.parametrize("window", [1, 3, 10])
+def test_an_occurrence_shares_a_listed_run_wherever_it_starts(spark, window):
+    text = [f"w{place}" for place in range(30)]
+    spans = [(start, end) for start in range(30) for end in range(start + 1, min(start + 11, 31))]
+    rows = [(n, n, " ".join(text[start:end]).encode()) for n, (start, end) in enumerate(spans)]
+    items = frame(spark, "item long, item_id long, text binary", rows)
+    excerpts = excerpts_of(items, window, b" ").collect()
+    assert len(excerpts) == len(spans)
+    forwards, backwards = (pa.array(own).dictionary_encode() for own in (text, text[::-1]))
+    for excerpt in excerpts:
+        runs, widths = set(excerpt.runs), [excerpt.width]
+        assert runs.intersection(listed_runs(forwards, widths))
+        assert widths == [1] or runs.isdisjoint(listed_runs(backwards, widths))
+
+
+def test_a_join_without_words_on_either_side_finds_nothing(spark, joined):
+    found = contamination(documents(spark, [None, "?"]), frame(spark, ITEMS, [(1, None), (2, "!")]))
+    assert [row.contaminated for row in found.collect()] == [False, False]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [20, 2**20])
-def test_a_stored_index_gives_the_same_spans_by_join(spark, tmp_path, broadcast_bytes):
+@pytest.mark.parametrize("limit", ["block_bytes", "broadcast_bytes"])
+def test_a_stored_index_gives_the_same_spans_in_blocks_and_by_join(spark, tmp_path, limit):
     texts = ["so one two", "three four", "x one, two THREE four y one two three", LONG_TEXT]
     build_index(documents(spark, texts).coalesce(1)).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     items = frame(spark, ITEMS, [(1, "One two three four"), (2, "the very end")])
-    spans = find_passages(index, items, window=3, broadcast_bytes=broadcast_bytes)
+    spans = find_passages(index, items, window=3, **{limit: 20})
     found = sorted(map(tuple, spans.select("key", "item_id", "start", "end").collect()))
     assert found == [(2, 1, 1, 5), (2, 1, 6, 9), (3, 2, 400_000, 400_003)]
 
