@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from crowdlens.functions.columns import ColumnOrName
-from crowdlens.operators.posts import place_in_cycle, with_defaults, with_tags
+from crowdlens.operators.posts import attributed, place_in_cycle, with_defaults, with_tags
 from crowdlens.operators.profiles import AUTHOR_KEY, latest_profiles
 from crowdlens.operators.signals import with_signals
 from crowdlens.schemas import LONG, POST, PROFILE, UNTAGGED_POST, schema
@@ -120,6 +120,12 @@ def post_changes(fetched: DataFrame) -> DataFrame:
     return with_tags(distinct_posts(fetched))
 
 
+def profile_arrivals(posts: DataFrame) -> DataFrame:
+    """The keys of `profile_changes` and the cycle of their `first_arrival`, without profiling."""
+    first_cycle = arrival(F.min("cycle_id")).alias("first_arrival")
+    return attributed(posts).groupBy(*AUTHOR_KEY).agg(first_cycle)
+
+
 def profile_changes(posts: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """What whole cycles of posts bring to the profile table, in its stored form.
 

@@ -126,6 +126,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+@contextmanager
+def working_ahead(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], Future]]:
+    """Give a function that starts a step at once, for a result that is needed only later.
+
+    A step's failure is raised where its result is asked for. The end of the block waits for all.
+    """
+    with ThreadPoolExecutor() as pool:
+        yield lambda step: _submit(pool, spark, step)
+
+
 @contextmanager
 def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
     """Give a function that queues steps, which run one by one while the block goes on.

@@ -137,6 +137,10 @@ class MergedTable:
         snapshot, changes = self._layers()
         return snapshot + changes
 
+    def size(self) -> int:
+        """The bytes that the live commits take."""
+        return self._size(self.live_commits())
+
     def index(self, path: str) -> None:
         """Add to a newly written folder whatever must be committed with it; here, nothing."""
 
