@@ -8,68 +8,89 @@ shared word, level by level, until its parts are small or all their members have
 Only pairs that share no further word are missed by splitting. If the bucket's words alone make
 such a pair similar, they do so for any smaller set too, so every member of a crowded bucket is
 also tried against the bucket's smallest sets.
+
+Each level multiplies a set's entries, so Spark splits a bucket only until a task can hold it. The
+further levels are that task's, and none of their entries or pairs are shuffled.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import evaluated_once, quotient
+from crowdlens.functions.columns import quotient
+from crowdlens.operators.bucket_search import search_buckets
 from crowdlens.operators.skew import join_lookup, top_per_group
-from crowdlens.session import materialize, materialize_as_table
-
-# Members of a crowded bucket first meet in random blocks of about this size. That settles
-# clusters of near copies at once, before splitting could multiply them.
-_TRIAL_BLOCK = 4
-_MASKS = ("mask_0", "mask_1")
+from crowdlens.session import materialize_as_table
 
 
 def similar_sets(
-    sets: DataFrame, threshold: Fraction, limit: int, bucket_limit: int = 384
+    sets: DataFrame,
+    threshold: Fraction,
+    limit: int,
+    bucket_limit: int = 384,
+    task_limit: int = 200_000,
 ) -> DataFrame:
     """For each `node` with distinct `words`, `limit` of its matches, or all if it has fewer.
 
     A match is an `other` node whose Jaccard `similarity` is at least `threshold`.
-    `bucket_limit` trades levels against work per level and has no effect on completeness.
+    `bucket_limit` trades levels against work per level, and `task_limit` is about the most members
+    of a bucket that one task holds. Neither has an effect on completeness.
     """
     members = materialize_as_table(_rarest_first(sets))
     parents = members.withColumns(
         {"bucket": F.lit(0).cast("long"), "used": F.lit(0), "searching": F.lit(True)}
     )
-    crowded = F.col("crowd") > bucket_limit
-    found, level = None, 1
+    found = members.select("node", F.col("node").alias("other"), F.lit(0.0).alias("similarity"))
+    found, level = found.limit(0), 1
+    least_teams = 2 * sets.sparkSession.sparkContext.defaultParallelism
+
+    def search(team: pa.Table) -> pa.Table:
+        return search_buckets(team, level, threshold, limit, bucket_limit)
+
     while True:
-        entries = materialize(_live_buckets(_split(parents, level, threshold)))
-        candidates = _candidates(entries, crowded, threshold, limit)
-        matches = _verified(candidates, members, threshold)
-        matches = matches if found is None else matches.union(found).distinct()
+        entries = _split(parents, level, threshold)
+        blocks = F.ceil(F.count("*") / task_limit).alias("blocks")
+        oversize = materialize_as_table(entries.groupBy("bucket").agg(blocks).where("blocks > 1"))
+        teams = max(least_teams, entries.count() // task_limit)
+        fitting = entries if oversize.isEmpty() else _in_blocks(entries, oversize, limit)
+        matches = (
+            fitting.drop("size")
+            .withColumn("team", F.pmod("bucket", F.lit(teams)))
+            .groupBy("team")
+            .applyInArrow(search, found.schema.simpleString())
+            .union(found)
+            .repartition("node")
+            .distinct()
+        )
         best = top_per_group(matches, ["node"], [F.desc("similarity"), "other"], limit, "rank")
-        if entries.where(crowded).isEmpty():
-            return best.drop("rank")
         best = materialize_as_table(best)
-        found, level = best.drop("rank"), level + 1
+        found = best.drop("rank")
+        if fitting is entries:
+            return found
         satisfied = best.where(F.col("rank") == limit).select("node", "rank")
-        status = members.join(satisfied, "node", "left").withColumn("searching", F.isnull("rank"))
-        unsplit = materialize_as_table(entries.where(crowded).select("node", "bucket", "used"))
-        parents = unsplit.join(status, "node")
+        unsplit = materialize_as_table(
+            join_lookup(entries, oversize, ["bucket"], "semi")
+            .join(satisfied, "node", "left")
+            .withColumn("searching", F.isnull("rank"))
+        )
+        wanted = unsplit.where("searching").select("bucket").distinct()
+        parents, level = join_lookup(unsplit, wanted, ["bucket"], "semi"), level + 1
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Non-empty sets with their words reordered, their `size`, and 128 bits that sketch them."""
+    """Non-empty sets with their `size`, and their words as numbers that ascend with frequency."""
     uses = sets.select("node", F.explode("words").alias("word"))
-    frequencies = uses.groupBy("word").agg(F.count("*").alias("frequency"))
-    position = F.pmod(F.hash("word"), F.lit(64 * len(_MASKS)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-    masks = (
-        F.bit_or(F.when(F.shiftright(position, 6) == index, bit).otherwise(0)).alias(name)
-        for index, name in enumerate(_MASKS)
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
+    ranked = uses.groupBy("word").count().orderBy("count", "word")
+    number = F.monotonically_increasing_id().alias("number")
+    numbers = materialize_as_table(ranked.select("word", number))
+    ordered = F.sort_array(F.collect_list("number"))
     return (
-        join_lookup(uses, frequencies, ["word"])
+        join_lookup(uses, numbers, ["word"])
+        .repartition("node")
         .groupBy("node")
-        .agg(ordered.alias("words"), F.count("*").cast("int").alias("size"), *masks)
+        .agg(ordered.alias("words"), F.count("*").cast("int").alias("size"))
     )
 
 
@@ -84,57 +105,29 @@ def _split(parents: DataFrame, level: int, threshold: Fraction) -> DataFrame:
     return parents.select("*", F.posexplode(next_words).alias("skipped", "word")).select(
         "node",
         "size",
-        *_MASKS,
+        "words",
         "searching",
         F.xxhash64("bucket", "word").alias("bucket"),
         (used + F.col("skipped") + 1).alias("used"),
     )
 
 
-def _live_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of buckets in which someone still searches, with the bucket's size as `crowd`."""
-    crowds = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("crowd"), F.bool_or("searching").alias("wanted"))
-        .where(F.col("wanted") & (F.col("crowd") > 1))
-    )
-    return join_lookup(entries, crowds.drop("wanted"), ["bucket"], "inner")
-
-
-def _enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+def _in_blocks(entries: DataFrame, oversize: DataFrame, limit: int) -> DataFrame:
+    """Cut each oversize bucket into random `blocks`, all of which also get its smallest sets.
 
-
-def _candidates(entries: DataFrame, crowded: Column, threshold: Fraction, limit: int) -> DataFrame:
-    """The pairs worth checking. Each entry meets a bounded number of others."""
-    blocks = F.when(crowded, F.ceil(F.col("crowd") / _TRIAL_BLOCK)).otherwise(1)
-    placed = entries.withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks))
-    partner = [F.col(name).alias(f"other_{name}") for name in ("node", "size", *_MASKS)]
-    seekers = placed.where("searching")
-    smallest = top_per_group(placed.where(crowded), ["bucket"], ["size", "node"], limit + 1, "rank")
-    in_block = seekers.join(placed.select("bucket", "block", *partner), ["bucket", "block"])
-    with_smallest = join_lookup(
-        seekers.where(crowded), smallest.select("bucket", *partner), ["bucket"], "inner"
-    )
-
-    # Every bit on which two sketches differ stands for a word that only one of the sets has.
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _MASKS)
-    sizes = F.col("size") + F.col("other_size")
-    return (
-        in_block.unionByName(with_smallest)
-        .where(F.col("node") != F.col("other_node"))
-        .where(_enough(F.shiftright(sizes - differing, 1), sizes, threshold))
-        .select("node", F.col("other_node").alias("other"))
-        .distinct()
+    That settles clusters of near copies at once, before splitting could multiply them.
+    """
+    block = F.pmod(F.xxhash64("node", "bucket"), F.coalesce("blocks", F.lit(1)))
+    placed = join_lookup(entries, oversize, ["bucket"]).withColumn("block", block)
+    cut = placed.dropna(subset="blocks")
+    guests = (
+        top_per_group(cut, ["bucket"], ["size", "node"], limit + 1, "rank")
+        .withColumn("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where(F.col("host") != F.col("block"))
+        .withColumns({"block": F.col("host"), "searching": F.lit(False)})
     )
-
-
-def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    words = members.select("node", "words")
-    overlap, sizes = F.col("overlap"), F.size("words") + F.size("other_words")
     return (
-        join_lookup(candidates.join(words, "node"), words.toDF("other", "other_words"), ["other"])
-        .withColumn("overlap", evaluated_once(F.size(F.array_intersect("words", "other_words"))))
-        .where(_enough(overlap, sizes, threshold))
-        .select("node", "other", (overlap / (sizes - overlap)).alias("similarity"))
+        placed.union(guests.select(*placed.columns))
+        .withColumn("bucket", F.xxhash64("bucket", "block"))
+        .select(*entries.columns)
     )

@@ -1,6 +1,8 @@
 """Builders for test rows, and comparisons of results."""
 
 import math
+import random
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -85,6 +87,24 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(leaves.apply(n).longMetric("numOutputRows").value() for n in range(leaves.size()))
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the session's tasks write to shuffles while `work` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+def noise(seed: int, length: int) -> str:
+    """A made-up text that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def engagement_of(row: dict) -> int:
     return (row["score"] or 0) + 2 * (row["num_comments"] or 0)
 

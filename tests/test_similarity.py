@@ -8,7 +8,8 @@ import pytest
 
 from crowdlens.operators.similarity import similar_sets
 from crowdlens.plans.models import lookalike_authors
-from tests.support import frame, table_rows
+from crowdlens.session import overridden
+from tests.support import bytes_shuffled, frame, table_rows
 
 
 def assert_complete(found: list[tuple], sets: dict, threshold: Fraction, limit: int) -> None:
@@ -46,3 +47,22 @@ def test_crowded_buckets_are_split_without_losing_a_match(spark, threshold):
     rows = frame(spark, "node long, words array<string>", [(n, list(s)) for n, s in sets.items()])
     found = similar_sets(rows, threshold, limit=3, bucket_limit=4).collect()
     assert_complete(found, sets, threshold, 3)
+
+
+def test_buckets_too_large_for_a_task_are_split_without_losing_a_match(spark):
+    chance = random.Random(3)
+    words, frequencies = [f"w{n}" for n in range(80)], [1 / (n + 3) for n in range(80)]
+    lists = [chance.choices(words, frequencies, k=chance.randrange(9)) for _ in range(400)]
+    sets = dict(enumerate(map(set, lists + [words[70:]] * 100)))
+    rows = frame(spark, "node long, words array<string>", [(n, list(s)) for n, s in sets.items()])
+    found = similar_sets(rows, Fraction(3, 10), limit=3, bucket_limit=4, task_limit=20).collect()
+    assert_complete(found, sets, Fraction(3, 10), 3)
+
+
+def test_crowded_buckets_add_nothing_to_the_shuffle(spark):
+    chance, words = random.Random(5), [f"w{n}" for n in range(100)]
+    sets = [(node, chance.sample(words, 10)) for node in range(5000)]
+    rows = frame(spark, "node long, words array<string>", sets)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = bytes_shuffled(spark, lambda: similar_sets(rows, Fraction(3, 10), 5).collect())
+    assert moved < 2000 * len(sets)
