@@ -1,9 +1,11 @@
 """Learning from post text which words belong together, to extend a topic dictionary."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import or_zero
 from crowdlens.functions.text import keyword_tokens, post_text
 from crowdlens.operators.pairs import both_ways
 from crowdlens.operators.skew import join_lookup, top_per_group
@@ -11,6 +13,8 @@ from crowdlens.session import materialize, materialize_as_table
 
 # Every word is taken to have so many further uses, spread like all words, which calms rare ones.
 _PRIOR_USES = 10
+# Posts are fitted in blocks of about so many words, of which a task holds one at a time.
+_USES_PER_BLOCK = 4_000_000
 
 
 def discover_topics(
@@ -20,24 +24,25 @@ def discover_topics(
 
     A post is taken to draw half its distinct words from one topic and half from common talk.
     Expectation-maximisation fits that mixture in `passes` over all posts and all their words. The
-    model is a table with one row per word, so nothing limits the vocabulary.
+    model is a table with one row per word, so nothing limits the vocabulary. In a pass, a word's
+    row travels once to each block of posts that has the word, however often it is used there.
 
     A keyword's `weight` is its probability in the topic times the topic's share of its use, which
     keeps words that are common everywhere off the lists.
     """
-    words = F.array_distinct(keyword_tokens(post_text()))
-    uses = materialize_as_table(posts.select("id", F.explode_outer(words).alias("word")).dropna())
+    blocks, routes = _blocks_of_posts(posts)
     names = [f"topic_{number}" for number in range(topics)]
-    model = uses.select("word").distinct()
+    model = routes.select("word").distinct()
     lifts = [-F.log(_uniform(F.col("word"), F.lit(name), F.lit(seed))) for name in names]
     for _ in range(passes):
-        shares = _topic_shares(uses, model.select("word", *lifts).toDF("word", *names), names)
-        model = materialize_as_table(
-            shares.select(F.explode("words").alias("word"), *names)
+        evidence = model.select("word", *map(F.log1p, lifts)).toDF("word", *names)
+        sums = materialize_as_table(
+            _expected_uses(blocks, join_lookup(routes, evidence, ["word"]), names)
             .groupBy("word")
             .agg(*(F.sum(name).alias(name) for name in names))
             .withColumn("uses", sum(map(F.col, names)))
         )
+        model = sums.where(F.isnotnull("word"))
         totals = [1 + (total or 0) for total in model.agg(*map(F.sum, names)).first()]
         lifts = [
             (F.col(name) * (sum(totals) / total) + _PRIOR_USES) / (F.col("uses") + _PRIOR_USES)
@@ -48,12 +53,11 @@ def discover_topics(
     rated = model.select(
         F.col("word").alias("keyword"), F.posexplode(F.array(*weights)).alias("topic_no", "weight")
     )
-    main_topic = F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1
-    sizes = shares.groupBy(main_topic.cast("int").alias("topic_no")).count()
+    counts = F.posexplode(F.array(*names).cast("array<bigint>"))
+    sizes = sums.where(F.isnull("word")).select(counts.alias("topic_no", "topic_posts"))
     return (
         top_per_group(rated, ["topic_no"], [F.desc("weight"), "keyword"], keywords, "keyword_rank")
         .join(sizes, "topic_no", "left")
-        .withColumn("topic_posts", or_zero("count"))
         .select("topic_no", "keyword_rank", "keyword", "weight", "topic_posts")
     )
 
@@ -63,17 +67,55 @@ def _uniform(*values: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 11) + 1) / 2.0**53
 
 
-def _topic_shares(uses: DataFrame, lifts: DataFrame, names: list[str]) -> DataFrame:
-    """Each post's `words` and its probability of each topic, given the words' lifts in them."""
-    beliefs = (
-        join_lookup(uses, lifts, ["word"])
-        .groupBy("id")
-        .agg(F.collect_list("word").alias("words"), *(F.sum(F.log1p(n)).alias(n) for n in names))
-    )
-    best = F.array_max(F.array(*names))
-    odds = beliefs.select("words", *(F.exp(F.col(name) - best).alias(name) for name in names))
-    total = sum(map(F.col, names))
-    return odds.select("words", *((F.col(name) / total).alias(name) for name in names))
+def _blocks_of_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the posts that have words to blocks. Returns them, and each `block`'s distinct words.
+
+    A post is a list of `slots`, the places of its words in the sorted words of its block.
+    """
+    words = F.array_distinct(keyword_tokens(post_text())).alias("words")
+    texts = materialize_as_table(posts.dropna(subset="id").select("id", words))
+    uses = texts.agg(F.sum(F.size("words"))).first()[0] or 0
+    count = max(posts.sparkSession.sparkContext.defaultParallelism, -(-uses // _USES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("id"), F.lit(count))
+    dealt = texts.where(F.size("words") > 0).withColumn("block", block)
+
+    def numbered(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        words = pc.list_flatten(block["words"])
+        slots = pc.index_in(words, pc.unique(words).sort()).combine_chunks()
+        # Rows that share an id are one post.
+        last_rows = pc.run_end_encode(block["id"].combine_chunks()).run_ends.to_numpy() - 1
+        ends = np.cumsum(pc.list_value_length(block["words"]))[last_rows]
+        lists = pa.ListArray.from_arrays(np.append(0, ends), slots)
+        return pa.table({"block": block["block"][: len(lists)], "slots": lists})
+
+    blocks = dealt.groupBy("block").applyInArrow(numbered, "block long, slots array<int>")
+    routes = dealt.repartition("block").select("block", F.explode("words").alias("word")).distinct()
+    return materialize_as_table(blocks), materialize_as_table(routes)
+
+
+def _expected_uses(blocks: DataFrame, evidence: DataFrame, names: list[str]) -> DataFrame:
+    """Block by block, each `word`'s uses shared out by its posts' probability of each topic.
+
+    `evidence` is what a word adds to the log odds of each topic, for every block that has it. A
+    further row per block, without a word, counts the posts that are mainly on each topic.
+    """
+
+    def expect(block: pa.Table, words: pa.Table) -> pa.Table:
+        words = words.sort_by("word")
+        slots = pc.list_flatten(block["slots"]).to_numpy()
+        lengths = pc.list_value_length(block["slots"]).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        beliefs = np.array([np.add.reduceat(words[n].to_numpy()[slots], starts) for n in names])
+        shares = np.exp(beliefs - beliefs.max(axis=0), out=beliefs)
+        shares /= shares.sum(axis=0)
+        sizes = np.bincount(shares.argmax(axis=0), minlength=len(names))
+        sums = (np.bincount(slots, np.repeat(share, lengths)) for share in shares)
+        labels = pa.chunked_array([*words["word"].chunks, pa.nulls(1, words["word"].type)])
+        return pa.table([labels, *map(np.append, sums, sizes)], ["word", *names])
+
+    columns = ", ".join(["word string", *(f"{name} double" for name in names)])
+    return blocks.groupBy("block").cogroup(evidence.groupBy("block")).applyInArrow(expect, columns)
 
 
 def word_vectors(posts: DataFrame, window: int = 4, min_count: int = 3) -> DataFrame:

@@ -15,12 +15,14 @@ from crowdlens.operators.signals import STANDARD_SIGNALS
 from crowdlens.plans import examples, models
 from crowdlens.plans.examples import FETCH_CUTOFF, POST_CUTOFF
 from crowdlens.schemas import FETCHED_POST, POST
+from crowdlens.session import overridden
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.dictionary import DEFAULT_TOPICS
 from tests.support import (
     assert_same_rows,
     at,
     authored,
+    bytes_shuffled,
     column,
     defined_result,
     engagement_of,
@@ -262,6 +264,15 @@ def test_topics_are_fitted_on_every_post_and_word(spark):
     assert set(column(found, "topic_posts")) == {2_000}
 
 
+def test_a_pass_does_not_shuffle_the_model_once_per_use_of_a_word(spark):
+    draws = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: F.abs(F.hash("id", n)) % 200)
+    words = F.transform(draws, lambda number: F.concat(F.lit("word"), number.cast("string")))
+    posts = spark.range(10_000).withColumns({"title": F.array_join(words, " "), "body": F.lit("")})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = bytes_shuffled(spark, lambda: vocabulary.discover_topics(posts, passes=3).collect())
+    assert moved < 1200 * 10_000
+
+
 def test_neighbours_equal_the_cosines_of_whole_vectors(spark):
     draw, size = random.Random(1), 300
     texts = [draw.choices(range(size), k=30) for _ in range(200)]
