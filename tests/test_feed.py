@@ -25,10 +25,12 @@ from crowdlens.streaming.feed import publish_posts
 from tests.support import (
     MARCH,
     assert_same_rows,
+    bytes_shuffled,
     column,
     defined_result,
     frame,
     land,
+    noise,
     post,
     records,
     table_rows,
@@ -109,6 +111,17 @@ def test_an_arrival_is_sent_once_however_the_batches_are_cut(spark, tmp_path):
     assert_same_rows(records(logged)[:2], seen)
 
 
+def test_a_retry_does_not_shuffle_the_messages_that_went_out(spark, tmp_path):
+    feed, batch = FolderFeed(f"{tmp_path}/feed"), Dispatch("crawl", 1, 1)
+    fetched = [post(str(seq), seq=seq, url=noise(seq, 5000)) for seq in range(201)]
+    messages = encode_posts(with_tags(frame(spark, FETCHED_POST, fetched)))
+    assert feed.publish(messages.where("arrival[1] < 200"), batch) == 200
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bytes_shuffled(spark, lambda: feed.publish(messages, batch)) < 100_000
+    logged = accepted_posts(feed.read(spark)).orderBy(log_order())
+    assert column(logged, "id") == [row["id"] for row in fetched]
+
+
 def test_a_sending_that_breaks_off_shows_nothing_and_can_be_repeated(spark, tmp_path):
     feed, batch = FolderFeed(f"{tmp_path}/feed"), Dispatch("crawl", 1, 1)
     messages = messages_of(spark, *((1, seq) for seq in range(50))).repartition(4)
