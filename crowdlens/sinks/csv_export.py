@@ -13,7 +13,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,6 @@ from crowdlens.functions.json_text import spaced_object
 from crowdlens.functions.times import to_plain_text
 from crowdlens.operators.posts import with_defaults
 from crowdlens.operators.signals import STANDARD_SIGNALS, with_parsed_signals
-from crowdlens.operators.skew import with_preceding
 from crowdlens.schemas import POST, TEXT
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE, Store
 
@@ -61,20 +60,13 @@ class Export:
         Quoted line breaks keep Spark's CSV reader from splitting a file. Its lines can be read in
         parallel, though, and a line starts a record if an even number of quotes precedes it.
         """
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = spark.read.text(self.path, lineSep="\n").select("value", place.alias("place"))
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        quoted = with_preceding(lines, [], ["place"], sums={"quotes": quotes})
-        ends_record = ((F.col("quotes") + quotes) % 2 == 0).cast("int")
-        numbered = with_preceding(quoted, [], ["place"], sums={"record_no": ends_record})
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+        lines = _numbered_lines(spark.read.text(self.path, lineSep="\n")).where("record_no > 0")
+        pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+        rejoined = lines.where(~F.col("whole")).groupBy("record_no").agg(F.array_join(pieces, "\n"))
+        texts = lines.where("whole").select("record_no", "value").union(rejoined)
         options = {name: str(value) for name, value in _FORMAT.items()} | {"mode": "FAILFAST"}
-        records = (
-            numbered.where(F.col("record_no") > 0)
-            .groupBy("record_no")
-            .agg(F.from_csv(text, self.schema.toDDL(), options).alias("record"))
-        )
-        return self._with_blanks(records.select("record_no", F.inline(F.array("record"))))
+        record = F.from_csv("value", self.schema.toDDL(), options)
+        return self._with_blanks(texts.select("record_no", F.inline(F.array(record))))
 
     def _with_blanks(self, rows: DataFrame) -> DataFrame:
         # The reader takes an empty text for null, but only times are ever exported as null.
@@ -82,6 +74,39 @@ class Export:
         return rows.withColumns({name: or_blank(rows[f"`{name}`"]) for name in texts})
 
 
+def _numbered_lines(file: DataFrame) -> DataFrame:
+    """Give the lines of a CSV file their `record_no` from 0, and tell those that are `whole`.
+
+    Lines are counted within the splits that the file is read in. What carries over from one split
+    to the next comes from a summary of one row per split, for which no text is shuffled.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    so_far = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = file.select(
+        "value",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (quotes % 2).alias("odd"),
+    ).withColumn("parity", F.sum("odd").over(so_far) % 2)
+
+    # A line ends a record if its parity is 1 in a split that starts within quotes, and else 0.
+    before = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.when(F.col("quoted") == 1, F.col("ones")).otherwise(F.col("lines") - F.col("ones"))
+    starts = (
+        lines.groupBy("split")
+        .agg(F.sum("odd").alias("odd"), F.sum("parity").alias("ones"), F.count("*").alias("lines"))
+        .withColumn("quoted", or_zero(F.sum("odd").over(before)) % 2)
+        .select("split", "quoted", or_zero(F.sum(ended).over(before)).alias("earlier"))
+    )
+    ends = F.col("parity") == F.col("quoted")
+    return lines.join(F.broadcast(starts), "split").withColumns(
+        {
+            "record_no": F.col("earlier") + F.sum(ends.cast("int")).over(so_far) - ends.cast("int"),
+            "whole": ends & (F.col("odd") == 0),
+        }
+    )
+
+
 def fixed_point(number: ColumnOrName, decimals: int) -> Column:
     """A double as text with exactly so many decimals, halves away from zero; null as zero.
 

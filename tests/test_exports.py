@@ -11,7 +11,15 @@ from crowdlens.schemas import POST, PROFILE
 from crowdlens.session import overridden
 from crowdlens.sinks.csv_export import export_posts, export_profiles, fixed_point
 from crowdlens.sources.dataset import Dataset
-from tests.support import assert_same_rows, column, defined_result, frame, post
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled,
+    column,
+    defined_result,
+    frame,
+    noise,
+    post,
+)
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -61,6 +69,14 @@ def test_a_single_file_is_read_back_in_order_by_many_tasks(spark, tmp_path):
     assert sorted(found) == [(n + 1, p["id"], p["title"], n) for n, p in enumerate(posts)]
 
 
+def test_numbering_records_shuffles_the_text_once(spark, tmp_path):
+    posts = [post(str(n), title=noise(n, 5000)) for n in range(200)]
+    export = export_posts(frame(spark, POST, posts), tmp_path, single_file=True)
+    [file] = csv_files(export.path)
+    moved = bytes_shuffled(spark, lambda: export.read_numbered(spark).collect())
+    assert moved < 1.5 * file.stat().st_size
+
+
 def test_quotes_are_doubled_and_empty_texts_quoted(spark, tmp_path):
     export = export_posts(frame(spark, POST, [post("a", title='say "hi"')]), tmp_path)
     [file] = csv_files(export.path)
