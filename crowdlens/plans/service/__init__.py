@@ -14,7 +14,7 @@ from crowdlens.operators.profiles import AUTHOR_KEY
 from crowdlens.operators.signals import with_parsed_signals
 from crowdlens.operators.skew import join_lookup
 from crowdlens.plans.common import ROW_KEY, listed_rows, other_sites, scratch_store
-from crowdlens.session import materialize_as_table, scratch_folder
+from crowdlens.session import materialize_as_table, scratch_folder, working_ahead
 from crowdlens.sinks.store import POST_TABLE, PROFILE_TABLE
 from crowdlens.sources.dataset import Dataset
 from crowdlens.sources.dictionary import load_named_topics
@@ -91,16 +91,18 @@ def recover_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), scratch_store(spark)
     attempts = [(_PostTableOutage, _halfway(data)), (_ProfileTableOutage, data), (CycleJob, data)]
     found = []
-    for number, (kind, seen) in enumerate(attempts, 1):
-        job = kind(seen, store, feed=FolderFeed(f"{store.folder}/feed"))
-        try:
-            job.run()
-        except StepFailed as failure:
-            if not isinstance(failure.__cause__, _Outage):
-                raise
-        numbered = _holdings(job).select(F.lit(number).alias("attempt"), "*")
-        found.append(materialize_as_table(numbered))
-    return reduce(DataFrame.union, found)
+    with working_ahead(spark) as ahead:
+        for number, (kind, seen) in enumerate(attempts, 1):
+            job = kind(seen, store, feed=FolderFeed(f"{store.folder}/feed"))
+            try:
+                job.run()
+            except StepFailed as failure:
+                if not isinstance(failure.__cause__, _Outage):
+                    raise
+            # The files are listed here and never change, so the next attempt need not wait.
+            numbered = _holdings(job).select(F.lit(number).alias("attempt"), "*")
+            found.append(ahead(lambda rows=numbered: materialize_as_table(rows)))
+    return reduce(DataFrame.union, (counted.result() for counted in found))
 
 
 def stream_cycle_progress(spark: SparkSession, data_dir: str) -> DataFrame:
