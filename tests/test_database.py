@@ -1,6 +1,9 @@
 """Delivery to a relational database, on Derby embedded in the session's own JVM."""
 
+from contextlib import closing
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crowdlens.jobs.batches import deliver_batches, deliver_tables
@@ -52,6 +55,25 @@ def test_rows_that_were_staged_twice_arrive_once(spark, database):
     assert sorted(column(database.read(POSTS), "id")) == ["a", "b"]
 
 
+def test_rows_are_staged_while_another_connection_reads_the_catalog(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_beside_a_reader(*arguments):
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as reader:
+            reader.setAutoCommit(False)
+            reader.createStatement().executeQuery("SELECT * FROM sys.syssequences WITH RR").next()
+            try:
+                write(*arguments)
+            finally:
+                reader.rollback()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_beside_a_reader)
+    posts = [post(id, body=id * 100_000) for id in "ab"]
+    database.upsert(POSTS, frame(spark, POST, posts * 2))
+    stored = sorted((row["id"], row["body"]) for row in records(database.read(POSTS)))
+    assert stored == [(row["id"], row["body"]) for row in posts]
+
+
 def test_a_delivery_with_one_bad_row_changes_nothing(spark, database):
     database.upsert(POSTS, frame(spark, POST, [post("a", score=1)]))
     database.execute("CREATE UNIQUE INDEX one_per_score ON raw_posts (score)")
